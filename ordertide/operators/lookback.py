@@ -1,0 +1,34 @@
+"""Time-based window frames over a category's rows, computed one day at a time.
+
+Rows from the end of a day are lent to the next, so frames cross midnight although no task sees
+more than a day of one category.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ordertide.functions.clock import DAY, day_of, epoch_micros, interval
+
+
+def lookback() -> WindowSpec:
+    """The window for the columns of :func:`with_lookback`. Its range is in microseconds."""
+    return Window.partitionBy("product_category", "_day").orderBy("_micros")
+
+
+def is_own_day() -> Column:
+    """Inside such a window, whether a row is the day's own rather than lent by the day before."""
+    return F.col("_day") == day_of("window_start")
+
+
+def with_lookback(rows: DataFrame, reach_seconds: int, **outputs: Column) -> DataFrame:
+    """Add columns whose frames reach back at most ``reach_seconds`` beyond a row's own day."""
+    if not 0 <= reach_seconds <= DAY:
+        raise ValueError(f"frames can reach back a day at most, not {reach_seconds} seconds")
+    start = F.col("window_start")
+    days = F.array_distinct(F.array(day_of(start), day_of(start + interval(reach_seconds))))
+    return (
+        rows.select("*", epoch_micros(start).alias("_micros"), F.explode(days).alias("_day"))
+        .withColumns(outputs)
+        .where(is_own_day())
+        .drop("_micros", "_day")
+    )

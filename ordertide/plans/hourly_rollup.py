@@ -1,0 +1,47 @@
+"""A stored hourly rollup of the metrics table, kept current without being rebuilt."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordertide.analytics.rollups import HOUR_KEY, hourly_totals, with_hour
+from ordertide.functions.clock import HOUR, interval
+from ordertide.functions.money import or_zero
+from ordertide.operators.lookups import by_time_range
+from ordertide.schemas import LONG, TEXT, TIME, TOTAL, columns
+from ordertide.sources.scratch import materialize
+from ordertide.sources.table import DailyTable, Layout
+
+HOURLY_ROLLUP = Layout.keyed(
+    columns(hour_start=TIME, product_category=TEXT, revenue=TOTAL, order_volume=LONG), HOUR_KEY
+)
+
+
+def build_rollup(metrics: DataFrame, rollup_folder: str) -> DailyTable:
+    """Write revenue and volume per hour and category for all of ``metrics``."""
+    rollup = DailyTable(metrics.sparkSession, rollup_folder, HOURLY_ROLLUP)
+    rollup.overwrite(hourly_totals(metrics))
+    return rollup
+
+
+def refresh_rollup(metrics: DataFrame, changed: DataFrame, rollup_folder: str) -> DataFrame:
+    """Redo the hours and categories in which ``metrics`` have received the ``changed`` rows.
+
+    They are summed afresh rather than adjusted, so refreshing twice does no harm. Only the span of
+    time that they cover is read. Returns each with its revenue and volume before and after.
+    """
+    rollup = DailyTable(changed.sparkSession, rollup_folder, HOURLY_ROLLUP)
+    touched = with_hour(changed).select(*HOUR_KEY)
+    start, end = touched.agg(F.min("hour_start"), F.max("hour_start") + interval(HOUR)).first()
+    hours = hourly_totals(by_time_range(metrics, start, end))
+    fresh = materialize(hours.join(touched.distinct(), list(HOUR_KEY), "left_semi"))
+    before = rollup.read_around(fresh).withColumnsRenamed(
+        {"revenue": "old_revenue", "order_volume": "old_order_volume"}
+    )
+    rollup.upsert(fresh)
+    return fresh.join(before, list(HOUR_KEY), "left").select(
+        *HOUR_KEY,
+        or_zero("old_revenue").alias("old_revenue"),
+        "revenue",
+        F.coalesce("old_order_volume", F.lit(0)).alias("old_order_volume"),
+        "order_volume",
+    )

@@ -1,0 +1,44 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.session import is_local
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path, unique to this call, that every executor can reach."""
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    application_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(_SETTING, None)
+        if not shared and not is_local(spark):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ordertide-"))
+    return context.getCheckpointDir()
