@@ -2,31 +2,55 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.clock import MICROS, floor_time, interval
-from ordertide.operators.lookback import lookback, with_lookback
+from ordertide.functions.clock import HOUR, floor_time, interval
+from ordertide.operators.profiles import sum_of
+from ordertide.operators.window_counts import counts_by_slot, slot_in, slot_start
 from ordertide.schemas import WINDOW_SECONDS
 
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """A spike has at least ``min_orders``, and over ``factor`` times the mean of the windows before."""
+    """A spike has ``min_orders`` or more, and over ``factor`` times the mean of those before it."""
 
     min_orders: int = 5
     factor: int = 3
     windows_before: int = 10
 
+    def __post_init__(self):
+        if not 0 < self.windows_before * WINDOW_SECONDS <= HOUR:
+            raise ValueError("a window can be compared with at most the hour before it")
 
-def volume_spikes(volumes: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """The spikes among per-key ``order_volume`` rows, each with its ``previous_volume``."""
-    reach = rule.windows_before * WINDOW_SECONDS
-    previous = F.sum("order_volume").over(lookback().rangeBetween(-reach * MICROS, -1))
-    volume = F.col("order_volume")
-    return with_lookback(volumes, reach, previous_volume=F.coalesce(previous, F.lit(0))).where(
-        (volume >= rule.min_orders)
-        & (volume * rule.windows_before > F.col("previous_volume") * rule.factor)
+    def holds(self) -> Column:
+        """Whether a row of :func:`busy_windows` is a spike."""
+        return F.col("order_volume") * self.windows_before > F.col("previous_volume") * self.factor
+
+
+def busy_windows(orders: DataFrame, rule: SpikeRule) -> DataFrame:
+    """The keys with enough orders for a spike, each with the ``previous_volume`` to judge it by.
+
+    Windows are counted per hour and category, and an hour's last minutes also count towards the
+    next. That makes it a single aggregate, which runs on batches and streams alike.
+    """
+    start, slot = F.col("window_start"), F.col("slot")
+    reach = interval(rule.windows_before * WINDOW_SECONDS)
+    hours = F.array_distinct(F.array(floor_time(start, HOUR), floor_time(start + reach, HOUR)))
+    windows = counts_by_slot(slot_in("hour_start"), HOUR // WINDOW_SECONDS + rule.windows_before)
+    before = F.filter("windows", lambda other: (slot - other.slot).between(1, rule.windows_before))
+    return (
+        orders.withColumn("hour_start", F.explode(hours))
+        .groupBy("hour_start", "product_category")
+        .agg(windows.alias("windows"))
+        .select("*", F.inline("windows"))
+        .where((slot >= 0) & (F.col("orders") >= rule.min_orders))
+        .select(
+            slot_start("hour_start", slot).alias("window_start"),
+            "product_category",
+            F.col("orders").alias("order_volume"),
+            sum_of(before.orders).alias("previous_volume"),
+        )
     )
 
 

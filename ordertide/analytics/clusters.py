@@ -1,38 +1,38 @@
-"""Grouping categories by the time of day at which they sell."""
+"""Grouping categories by the time of day at which they sell.
 
+This is k-means, started from the plain rule of filing each category under the busiest part of its
+day. No step makes the groups looser, so the result is never worse than that rule and needs no
+random seed. MLlib's k-means can't be given such a start. Each step is one aggregation, of which
+only the few mean profiles leave the cluster.
+"""
+
+import json
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts, sum_of
 from ordertide.sources.scratch import materialize
 
+Profile = list[float]
+
+_MAX_STEPS = 25
+_LEAST_GAIN = 0.005
+
 
 @dataclass(frozen=True)
 class Clustering:
     members: DataFrame
-    """Per category: ``order_volume``, ``cluster_id`` and ``squared_distance`` to the group's mean."""
-    mean_profiles: DataFrame
-    """Per ``cluster_id``: the unweighted ``mean_profile`` of its categories."""
-
-    def cost(self) -> float:
-        """The sum of all squared distances."""
-        return self.members.agg(F.sum("squared_distance")).first()[0] or 0.0
-
+    """Per category: ``order_volume``, ``cluster_id`` and ``squared_distance`` to its mean."""
+    mean_profiles: dict[int, Profile]
+    """The unweighted mean profile of each group."""
 
-def cluster_profiles(
-    orders: DataFrame, groups: int = 4, min_orders: int = 20, seed: int = 0
-) -> Clustering:
-    """Cluster the profiles, 24 hourly shares of orders, of the categories with ``min_orders``.
 
-    K-means can settle in a poor optimum. Its result is therefore kept only if it beats the plain
-    rule of cutting the day into ``groups`` parts and filing each category under its busiest.
-    """
-    if not 2 <= groups <= len(HOURS_OF_DAY):
-        raise ValueError(f"there can be 2 to 24 groups, not {groups}")
+def cluster_profiles(orders: DataFrame, groups: int = 4, min_orders: int = 20) -> Clustering:
+    """Cluster the profiles, 24 hourly shares of orders, of the categories with ``min_orders``."""
+    if not 1 <= groups <= len(HOURS_OF_DAY):
+        raise ValueError(f"there can be 1 to 24 groups, not {groups}")
     volume = F.col("order_volume")
     profiles = materialize(
         hourly_counts(orders)
@@ -40,33 +40,67 @@ def cluster_profiles(
         .where(volume >= min_orders)
         .withColumn("profile", F.transform("counts", lambda count: count / volume))
     )
-    by_rule = _describe(_by_busiest_part(profiles, groups))
-    rule_cost = by_rule.cost()
-    if rule_cost == 0:
-        return by_rule
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit(points)
-    learned = _describe(model.transform(points))
-    return learned if learned.cost() <= rule_cost else by_rule
-
-
-def _by_busiest_part(profiles: DataFrame, parts: int) -> DataFrame:
-    def orders_in(part):
+    group = _busiest_part(groups)
+    means, cost = _summarize(profiles, group)
+    for _ in range(_MAX_STEPS if cost else 0):
+        group = _nearest(_topped_up(profiles, list(means.values()), groups)).cluster_id
+        earlier_cost = cost
+        means, cost = _summarize(profiles, group)
+        if cost >= earlier_cost * (1 - _LEAST_GAIN):
+            break
+
+    own_mean = _constant([means.get(number) for number in range(groups)])[F.col("cluster_id")]
+    members = profiles.withColumn("cluster_id", group).select(
+        "product_category", volume, "cluster_id", _distance(own_mean).alias("squared_distance")
+    )
+    return Clustering(members, means)
+
+
+def _busiest_part(parts: int) -> Column:
+    def orders_in(part: Column) -> Column:
         hours = len(HOURS_OF_DAY)
         return sum_of(F.filter("counts", lambda _, hour: F.floor(hour * parts / hours) == part))
 
-    totals = F.transform(F.lit(list(range(parts))), orders_in)
-    busiest = F.array_position(totals, F.array_max(totals)) - 1
-    return profiles.withColumn("cluster_id", busiest.cast("int"))
+    totals = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), orders_in)
+    return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
 
 
-def _describe(assigned: DataFrame) -> Clustering:
-    means = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS_OF_DAY))
-    mean_profiles = assigned.groupBy("cluster_id").agg(means.alias("mean_profile"))
-    squares = F.zip_with("profile", "mean_profile", lambda share, mean: (share - mean) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    # There are at most 24 mean profiles of 24 numbers each.
-    members = assigned.join(F.broadcast(mean_profiles), "cluster_id").select(
-        "product_category", "order_volume", "cluster_id", distance.alias("squared_distance")
+def _summarize(profiles: DataFrame, group: Column) -> tuple[dict[int, Profile], float]:
+    """Each group's mean profile, and the sum of all squared distances to those means."""
+    cells = (
+        profiles.select(group.alias("cluster_id"), "profile")
+        .select("cluster_id", F.posexplode("profile").alias("hour", "share"))
+        .groupBy("cluster_id", "hour")
+        .agg(F.avg("share").alias("mean"), (F.var_pop("share") * F.count("*")).alias("squares"))
+        .collect()
     )
-    return Clustering(members, mean_profiles)
+    means: dict[int, Profile] = {}
+    for cell in sorted(cells):
+        means.setdefault(cell.cluster_id, []).append(cell.mean)
+    return means, sum(cell.squares for cell in cells)
+
+
+def _topped_up(profiles: DataFrame, centers: list[Profile], groups: int) -> list[Profile]:
+    """Start each empty group at the profile that lies farthest from all centers so far."""
+    while len(centers) < groups:
+        farthest = F.max(F.struct(_nearest(centers).distance, "profile")).profile
+        centers = [*centers, profiles.agg(farthest).first()[0]]
+    return centers
+
+
+def _nearest(centers: list[Profile]) -> Column:
+    """The ``distance`` to a profile's nearest center, and that center's ``cluster_id``."""
+
+    def candidate(center: Column, number: Column) -> Column:
+        return F.struct(_distance(center).alias("distance"), number.alias("cluster_id"))
+
+    return F.array_min(F.transform(_constant(centers), candidate))
+
+
+def _distance(center: Column) -> Column:
+    squares = F.zip_with("profile", center, lambda share, mean: (share - mean) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+
+def _constant(profiles: list[Profile | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(profiles)), "array<array<double>>")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, HOUR, day_of, floor_time
 from ordertide.functions.text import product_list
-from ordertide.operators.metrics import average_order_value, summed_sales
-from ordertide.schemas import PRODUCTS, REVENUE, VOLUME
+from ordertide.operators.metrics import average_order_value, sales, summed_sales
+from ordertide.operators.window_counts import counts_by_slot, slot_in, slot_start
+from ordertide.schemas import PRODUCTS, REVENUE, VOLUME, WINDOW_SECONDS
 
 HOUR_KEY = ("hour_start", "product_category")
 
@@ -34,17 +35,25 @@ def daily_totals(metrics: DataFrame) -> DataFrame:
     return stored_sales(metrics).groupBy(day, "product_category").agg(*summed_sales())
 
 
-def hourly_peaks(window_sales: DataFrame) -> DataFrame:
-    """Hourly totals from sales per key, with the hour's busiest window, the earliest on a tie."""
-    busiest_first = F.struct((-F.col("order_volume")).alias("rank"), "window_start")
+def hourly_peaks(orders: DataFrame) -> DataFrame:
+    """Hourly totals of windowed orders, with the hour's busiest window, the earliest on a tie.
+
+    This is a single aggregate, so it also runs on a stream whose late orders revise windows.
+    """
+    windows = counts_by_slot(slot_in("hour_start"), HOUR // WINDOW_SECONDS)
+    peaks = F.filter("windows", lambda window: window.orders == F.col("peak_volume"))
     return (
-        with_hour(window_sales)
+        with_hour(orders)
         .groupBy(*HOUR_KEY)
-        .agg(
-            *summed_sales(),
-            F.count("*").cast("int").alias("active_windows"),
-            F.min(busiest_first).window_start.alias("peak_window_start"),
-            F.max("order_volume").alias("peak_volume"),
+        .agg(*sales(), windows.alias("windows"))
+        .withColumn("peak_volume", F.array_max("windows.orders"))
+        .select(
+            *HOUR_KEY,
+            "revenue",
+            "order_volume",
+            F.size("windows").alias("active_windows"),
+            slot_start("hour_start", F.array_min(peaks.slot)).alias("peak_window_start"),
+            "peak_volume",
         )
     )
 

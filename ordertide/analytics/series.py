@@ -9,12 +9,13 @@ from ordertide.functions.clock import (
     MICROS,
     as_utc,
     ceil_moment,
+    day_of,
+    epoch_micros,
     floor_time,
     interval,
     time_literal,
     within,
 )
-from ordertide.operators.lookback import is_own_day, lookback, with_lookback
 from ordertide.schemas import AVERAGE, KEY, REVENUE, TOTAL, VOLUME, WINDOW_SECONDS
 
 _TRAILING_SECONDS = 300
@@ -55,15 +56,29 @@ def dense_series(metrics: DataFrame, start: datetime, end: datetime) -> DataFram
 
 
 def moving_revenue(metrics: DataFrame) -> DataFrame:
-    """Each row's trailing five-minute revenue, day-to-date revenue and change since 30 s before."""
-    revenue = F.col("revenue")
-    trailing = lookback().rangeBetween(-_TRAILING_SECONDS * MICROS + 1, 0)
-    one_window_ago = lookback().rangeBetween(-WINDOW_SECONDS * MICROS, -WINDOW_SECONDS * MICROS)
+    """Each row's trailing five-minute revenue, day-to-date revenue and change since 30 s before.
+
+    A task sees one day of one category. Each day also borrows the last five minutes of the day
+    before, so that the trailing sums cross midnight.
+    """
+    start, revenue = F.col("window_start"), F.col(REVENUE)
+    days = F.array_distinct(F.array(day_of(start), day_of(start + interval(_TRAILING_SECONDS))))
+    is_own = F.col("day") == day_of(start)
+
+    so_far = Window.partitionBy("product_category", "day").orderBy("micros")
+    trailing = so_far.rangeBetween(-_TRAILING_SECONDS * MICROS + 1, 0)
+    one_window_ago = so_far.rangeBetween(-WINDOW_SECONDS * MICROS, -WINDOW_SECONDS * MICROS)
     previous = F.coalesce(F.max(revenue).over(one_window_ago), F.lit(0))
-    return with_lookback(
-        metrics.select(*KEY, F.col(REVENUE).alias("revenue")),
-        _TRAILING_SECONDS,
-        revenue_5_minutes=F.sum(revenue).over(trailing).cast(TOTAL),
-        revenue_day_to_date=F.sum(F.when(is_own_day(), revenue)).over(lookback()).cast(TOTAL),
-        revenue_change=revenue - previous,
+    return (
+        metrics.withColumns({"micros": epoch_micros(start), "day": F.explode(days)})
+        .select(
+            *KEY,
+            revenue.alias("revenue"),
+            F.sum(revenue).over(trailing).cast(TOTAL).alias("revenue_5_minutes"),
+            F.sum(F.when(is_own, revenue)).over(so_far).cast(TOTAL).alias("revenue_day_to_date"),
+            (revenue - previous).alias("revenue_change"),
+            is_own.alias("is_own"),
+        )
+        .where("is_own")
+        .drop("is_own")
     )

@@ -10,9 +10,8 @@ def hourly_counts(orders: DataFrame) -> DataFrame:
     """Per category, ``counts``: its number of orders in each of the 24 hours of the day."""
     per_hour = orders.groupBy("product_category", F.hour("event_time").alias("hour")).count()
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    counts = F.transform(
-        F.lit(list(HOURS_OF_DAY)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0))
-    )
+    hours = F.sequence(F.lit(HOURS_OF_DAY[0]), F.lit(HOURS_OF_DAY[-1]))
+    counts = F.transform(hours, lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
     return (
         per_hour.groupBy("product_category")
         .agg(by_hour.alias("by_hour"))

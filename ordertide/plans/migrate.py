@@ -1,22 +1,20 @@
 """Moving a stored metrics table between schema revisions.
 
-Every migration writes a complete copy to a new location and only then records it as current, so
-the table is readable throughout and a failed run changes nothing.
+A migration writes a complete copy to new subfolders and only then records the new revision, so a
+failed run changes nothing. The old copy stays readable through ``DailyTable.read_version``.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ordertide.operators.constraints import ConstraintError
-from ordertide.schemas import INT, KEY, LONG, METRICS, TEXT, TIME, VOLUME, columns
-from ordertide.sources.files import Journal
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.schemas import INT, LONG, METRICS, TEXT, TIME, VOLUME, columns
+from ordertide.sources.table import DailyTable
 
 
 @dataclass(frozen=True)
@@ -51,61 +49,31 @@ REVISIONS = (
 )
 
 
-class RevisedTable:
-    """A table folder and its revisions. A folder that was never migrated is at the first."""
-
-    def __init__(
-        self, spark: SparkSession, table_folder: str, revisions: Sequence[Revision] = REVISIONS
-    ):
-        self._spark = spark
-        self._folder = table_folder
-        self._revisions = {revision.name: revision for revision in revisions}
-        self._journal = Journal(spark, f"{table_folder}/_revisions")
-
-    def revision(self) -> str:
-        """The name of the current revision."""
-        return self._state()[1]
-
-    def table(self) -> DailyTable:
-        """The table in its current revision."""
-        return self._table_at(*self._state()[1:])
-
-    def migrate(self, target: str) -> DailyTable:
-        """Upgrade or downgrade to the named revision; do nothing if it is the current one.
-
-        Raises :class:`ConstraintError` if any value would be cut or lost.
-        """
-        if target not in self._revisions:
-            raise ValueError(f"unknown revision {target!r}; known: {', '.join(self._revisions)}")
-        number, current, location = self._state()
-        source = self._table_at(current, location)
-        if not source.version():
-            raise FileNotFoundError(f"no table in {self._folder}")
-        if target == current:
-            return source
-        new_location = f"/_revision-{target}-{uuid4().hex[:12]}"
-        migrated = self._table_at(target, new_location)
-        migrated.overwrite(self._convert(source.read(), current, target))
-        self._journal.add(number, {"revision": target, "location": new_location})
-        return migrated
-
-    def _state(self) -> tuple[int, str, str]:
-        number, entry = self._journal.latest()
-        return number, entry.get("revision", next(iter(self._revisions))), entry.get("location", "")
-
-    def _table_at(self, revision: str, location: str) -> DailyTable:
-        layout = Layout.keyed(self._revisions[revision].schema, KEY)
-        return DailyTable(self._spark, self._folder + location, layout)
-
-    def _convert(self, rows: DataFrame, current: str, target: str) -> DataFrame:
-        names, chain = list(self._revisions), list(self._revisions.values())
-        start, end = names.index(current), names.index(target)
-        for newer in chain[start + 1 : end + 1]:
-            old_names = {new: old for old, new in newer.renamed.items()}
-            rows = rewrite(rows, newer.schema, old_names, newer.defaults)
-        for newer, older in pairwise(reversed(chain[end : start + 1])):
-            rows = rewrite(rows, older.schema, newer.renamed, newer.defaults)
-        return rows
+def migrate(
+    spark: SparkSession, table_folder: str, target: str, revisions: Sequence[Revision] = REVISIONS
+) -> DailyTable:
+    """Upgrade or downgrade a table to the named revision; do nothing if that is its current one.
+
+    Raises :class:`ConstraintError` if any value would be cut or lost.
+    """
+    names = [revision.name for revision in revisions]
+    if target not in names:
+        raise ValueError(f"unknown revision {target!r}; known: {', '.join(names)}")
+    table = DailyTable.open(spark, table_folder)
+    start, end = names.index(table.layout.revision), names.index(target)
+    if table.layout.schema != revisions[start].schema:
+        raise ValueError(f"{table_folder} doesn't have the columns of revision {names[start]}")
+    if start == end:
+        return table
+
+    rows = table.read()
+    for newer in revisions[start + 1 : end + 1]:
+        old_names = {new: old for old, new in newer.renamed.items()}
+        rows = rewrite(rows, newer.schema, old_names, newer.defaults)
+    for newer, older in pairwise(reversed(revisions[end : start + 1])):
+        rows = rewrite(rows, older.schema, newer.renamed, newer.defaults)
+    table.overwrite_as(replace(table.layout, schema=revisions[end].schema, revision=target), rows)
+    return table
 
 
 def rewrite(

@@ -1,5 +1,6 @@
 """Approximate answers and learned models."""
 
+import json
 import logging
 from datetime import date, datetime
 
@@ -12,6 +13,7 @@ from ordertide.analytics.clusters import cluster_profiles
 from ordertide.analytics.forecast import forecast_day
 from ordertide.analytics.robust_value import clipped_order_value
 from ordertide.queries._inputs import landed, orders, stored
+from ordertide.sources.files import Folder
 from ordertide.sources.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
@@ -42,21 +44,21 @@ def robust_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's hourly orders on 2024-03-11, forecast from the nine days before."""
     forecast = forecast_day(orders(spark, data_dir), date(2024, 3, 11), training_days=9)
-    _report("forecast-errors", forecast.errors())
+    _report(spark, "forecast-errors", forecast.errors().first().asDict())
     return forecast.hours.drop("baseline_orders")
 
 
 def category_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories in up to four groups by the time of day at which they sell."""
     clustering = cluster_profiles(orders(spark, data_dir), groups=4, min_orders=20)
-    _report("mean-profiles", clustering.mean_profiles)
+    _report(spark, "mean-profiles", clustering.mean_profiles)
     return clustering.members
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each product that lacks one or was received from 2024-03-10 on."""
     result = categorize_products(landed(spark, data_dir), train_before=datetime(2024, 3, 10))
-    _report("category-accuracy", result.accuracy())
+    _report(spark, "category-accuracy", result.accuracy().first().asDict())
     return result.predictions
 
 
@@ -65,8 +67,8 @@ def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_windows(stored(spark, data_dir))
 
 
-def _report(name: str, rows: DataFrame) -> None:
-    """Save a model's side result as JSON lines, and log where."""
-    folder = scratch_folder(rows.sparkSession, name)
-    rows.write.json(folder, ignoreNullFields=False)
-    _log.info("wrote %s to %s", name, folder)
+def _report(spark: SparkSession, name: str, figures: dict) -> None:
+    """Log the few figures that describe a model, and save them as JSON."""
+    folder = Folder(spark, scratch_folder(spark, "report"))
+    folder.create_text(f"{name}.json", json.dumps(figures))
+    _log.info("%s: %s, saved in %s", name, figures, folder.path)

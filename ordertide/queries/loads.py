@@ -8,7 +8,7 @@ from ordertide.operators.constraints import is_valid, key_violations, valid_rows
 from ordertide.operators.loads import screen_loads, upsert, winning_rows
 from ordertide.plans import load
 from ordertide.plans.hourly_rollup import build_rollup, refresh_rollup
-from ordertide.plans.migrate import RevisedTable
+from ordertide.plans.migrate import migrate
 from ordertide.queries._inputs import copy_of_stored, staged, stored
 from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.store import Quarantine
@@ -75,11 +75,11 @@ def metrics_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_schema_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table upgraded to revision 2: wider numbers, a plainer name, a window length."""
-    return RevisedTable(spark, copy_of_stored(spark, data_dir)).migrate("2").read()
+    return migrate(spark, copy_of_stored(spark, data_dir), "2").read()
 
 
 def metrics_schema_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after an upgrade to revision 2 has been rolled back."""
-    table = RevisedTable(spark, copy_of_stored(spark, data_dir))
-    table.migrate("2")
-    return table.migrate("1").read()
+    folder = copy_of_stored(spark, data_dir)
+    migrate(spark, folder, "2")
+    return migrate(spark, folder, "1").read()

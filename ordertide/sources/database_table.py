@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ordertide.functions.clock import as_utc
 from ordertide.schemas import (
@@ -25,6 +26,7 @@ from ordertide.schemas import (
     PRODUCTS,
     REVENUE,
     VOLUME,
+    extend,
 )
 from ordertide.sources.database import Database
 
@@ -32,7 +34,8 @@ from ordertide.sources.database import Database
 TABLE_NAME = "metrics_in_30_seconds"
 INDEXES = {"idx_product_category": "product_category", "idx_window_start": "window_start"}
 
-_ROWS_PER_INSERT = 5_000
+_ROWS_PER_CALL = 5_000
+_STAGED = extend(METRICS, removed=BooleanType())
 
 
 class DatabaseTable:
@@ -74,12 +77,12 @@ class DatabaseTable:
         with self._staged(rows) as stage:
             self.database.execute(self.spark, f"DELETE FROM {self.name}", self._insert_from(stage))
 
-    def upsert(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
-        """Replace or add rows by key. ``changed`` holds their keys plus any keys to delete."""
-        if changed is not None:
-            storable = changed.where(F.length("product_category") <= MAX_CATEGORY_LENGTH)
-            withdrawn = storable.select(*KEY).join(rows, list(KEY), "left_anti")
-            rows = rows.unionByName(withdrawn, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace or add ``rows``, which have unique keys, and delete the other keys ``removed``."""
+        if removed is not None:
+            storable = removed.where(F.length("product_category") <= MAX_CATEGORY_LENGTH)
+            marks = storable.select(*KEY, F.lit(True).alias("removed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         with self._staged(rows) as stage:
             staged_key = f"SELECT 1 FROM {stage} s WHERE {self._same_key('s', self.name)}"
             delete = f"DELETE FROM {self.name} WHERE EXISTS ({staged_key})"
@@ -111,21 +114,21 @@ class DatabaseTable:
     def _select(self, table: str, slices: list[str] | None = None) -> DataFrame:
         options = self.database.options() | {
             "preferTimestampNTZ": "true",
-            "fetchsize": str(_ROWS_PER_INSERT),
+            "fetchsize": str(_ROWS_PER_CALL),
             "pushDownPredicate": str(not self.database.dialect.pads_text).lower(),
         }
         return self.spark.read.jdbc(self.database.url, table, predicates=slices, properties=options)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds ``rows`` at least once each. Keys to delete have null values."""
+        """A new table that holds ``rows`` at least once each, for the length of a block."""
         stage = f"stage_{uuid4().hex}"
         columns = self._column_definitions(required=KEY)
-        copy_number = "copy_number BIGINT GENERATED ALWAYS AS IDENTITY"
-        self.database.execute(self.spark, f"CREATE TABLE {stage} ({columns}, {copy_number})")
+        marks = "removed BOOLEAN, copy_number BIGINT GENERATED ALWAYS AS IDENTITY"
+        self.database.execute(self.spark, f"CREATE TABLE {stage} ({columns}, {marks})")
         try:
-            options = self.database.options() | {"batchsize": str(_ROWS_PER_INSERT)}
-            spread = rows.select(*METRICS.names).repartition(self.connections, *KEY)
+            options = self.database.options() | {"batchsize": str(_ROWS_PER_CALL)}
+            spread = rows.to(_STAGED).repartition(self.connections, *KEY)
             spread.write.jdbc(self.database.url, stage, mode="append", properties=options)
             index = f"CREATE INDEX {stage}_key ON {stage} ({', '.join(self._key)}, copy_number)"
             self.database.execute(self.spark, index)
@@ -141,7 +144,7 @@ class DatabaseTable:
         )
         return (
             f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {stage} s"
-            f" WHERE s.{VOLUME} IS NOT NULL AND NOT EXISTS ({earlier_copy})"
+            f" WHERE s.removed IS NULL AND NOT EXISTS ({earlier_copy})"
         )
 
     def _same_key(self, left: str, right: str) -> str:

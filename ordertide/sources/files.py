@@ -76,14 +76,18 @@ class Journal:
         self._folder = Folder(spark, path)
         entries = [name for name in self._folder.names() if name.endswith(".json")]
         self._number = int(entries[-1].removesuffix(".json")) if entries else 0
+        self._last_read = None, ""
 
     def latest(self) -> tuple[int, dict]:
         """The last entry and its number; 0 and an empty entry if there is none."""
         while self._folder.exists(self._name(self._number + 1)):
             self._number += 1
-        if self._number == 0:
-            return 0, {}
-        return self._number, json.loads(self._folder.read_text(self._name(self._number)))
+        return self._number, self.entry(self._number) if self._number else {}
+
+    def entry(self, number: int) -> dict:
+        if number != self._last_read[0]:
+            self._last_read = number, self._folder.read_text(self._name(number))
+        return json.loads(self._last_read[1])
 
     def add(self, after: int, entry: dict) -> None:
         """Record the entry that follows number ``after``."""

@@ -18,7 +18,7 @@ from ordertide.sources.table import DailyTable, Layout
 
 ORDER_TOPIC = "orders"
 RETENTION_HOURS = 168
-ARCHIVE = Layout(LOG_RECORD, "record_time", key=LOG_POSITION, sort_by=LOG_POSITION)
+ARCHIVE = Layout(LOG_RECORD, "record_time", key=LOG_POSITION, rebalance=False)
 
 _KAFKA = "kafka://"
 _BATCH_RECORDS_PER_CORE = 5_000_000

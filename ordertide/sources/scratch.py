@@ -25,9 +25,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    """Compute ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
     try:
+        rows.persist().write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

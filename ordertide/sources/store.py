@@ -96,7 +96,7 @@ class KeyedTable(Protocol):
 
     def append(self, rows: DataFrame) -> None: ...
 
-    def upsert(self, rows: DataFrame, changed: DataFrame | None = None) -> object: ...
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None: ...
 
     def overwrite(self, rows: DataFrame) -> None: ...
 
@@ -129,9 +129,15 @@ class MetricsStore:
         More orders can push a row over a limit or bring it back. A key then moves between table
         and quarantine, unless ``withdraw_invalid`` is off and the table keeps its older row.
         """
-        withdrawn = computed if withdraw_invalid else None
+        valid, invalid = valid_rows(computed), invalid_rows(computed)
+        held = self.quarantine.metric_rows
+
+        def update_quarantine() -> None:
+            recovered = held.read_around(computed).select(*KEY).join(valid.select(*KEY), list(KEY))
+            held.upsert(invalid, removed=recovered)
+
         side_by_side(
             computed.sparkSession,
-            lambda: self.table.upsert(valid_rows(computed), changed=withdrawn),
-            lambda: self.quarantine.metric_rows.upsert(invalid_rows(computed), changed=computed),
+            lambda: self.table.upsert(valid, removed=invalid if withdraw_invalid else None),
+            update_quarantine,
         )

@@ -2,46 +2,57 @@
 
 Overwriting Parquet in place loses rows if the job stops halfway. Here every write goes to new
 subfolders, ``day=<date>/write=<id>``, and takes effect when a journal entry names them.
+
+Late orders make each batch touch many days, which are too large to rewrite every time. An upsert
+therefore writes only its own rows, as a patch that reads lay over the day. A day is rewritten once
+it has gathered many patches.
 """
 
 import time
 from collections import deque
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from ordertide.functions.clock import as_utc, day_of, within
+from ordertide.functions.clock import as_utc, within
+from ordertide.schemas import LONG, extend
 from ordertide.sources.files import Folder, Journal
 
+WritesByDay = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and key, and how its rows are filed.
 
-    Rows go to the folder of ``time_column``'s date, which serves reads by time. Files are sorted
-    by ``sort_by``, so that Parquet statistics serve reads by those columns.
+    Rows go to the folder of ``time_column``'s date, which serves reads by time; a key must always
+    come with the same time. Files are sorted by ``sort_by``, so that Parquet statistics serve reads
+    by those columns. ``rebalance`` spends a shuffle on getting files of an even size.
     """
 
     schema: StructType
     time_column: str
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
+    revision: str = "1"
 
     @classmethod
     def keyed(cls, schema: StructType, key: tuple[str, ...]) -> "Layout":
         """For a key that starts with a time: filed by that time, sorted by the rest of the key."""
         time_column, *rest = key
-        return cls(schema.toNullable(), time_column, key, sort_by=(*rest, time_column))
+        plain_schema = extend(schema.toNullable())
+        return cls(plain_schema, time_column, key, sort_by=(*rest, time_column))
 
     def day(self) -> Column:
         """A row's day as it appears in folder names: an ISO date, or ``undated``."""
-        return F.coalesce(day_of(self.time_column).cast("string"), F.lit("undated"))
+        return F.expr(f"coalesce(string(date({self.time_column})), 'undated')")
 
 
 class Batch(NamedTuple):
@@ -51,18 +62,52 @@ class Batch(NamedTuple):
     number: int
 
 
-class _Version(NamedTuple):
+@dataclass(frozen=True)
+class _Version:
+    """One journal entry: all that the table consists of after a change."""
+
     number: int
-    writes_by_day: dict[str, list[str]]
-    last_batches: dict[str, int]
+    layout: Layout
+    writes: WritesByDay = field(default_factory=dict)
+    patches: WritesByDay = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_entry(cls, entry: dict) -> "_Version":
+        layout = {name: tuple(v) if isinstance(v, list) else v for name, v in entry["layout"].items()}
+        layout["schema"] = StructType.fromJson(layout["schema"])
+        return cls(**entry | {"layout": Layout(**layout)})
+
+    def to_entry(self) -> dict:
+        entry = asdict(self)
+        entry["layout"]["schema"] = self.layout.schema.jsonValue()
+        return entry
+
+    def without(self, days: Collection[str]) -> "_Version":
+        writes, patches = (
+            {day: ids for day, ids in by_day.items() if day not in days}
+            for by_day in (self.writes, self.patches)
+        )
+        return replace(self, writes=writes, patches=patches)
+
+    def adding(self, write: str, days: Collection[str], is_patch: bool) -> "_Version":
+        """A day's first write needs no merging; any write after a patch has to overrule it."""
+        writes, patches = dict(self.writes), dict(self.patches)
+        for day in days:
+            target = patches if day in patches or (is_patch and day in writes) else writes
+            target[day] = [*target.get(day, ()), write]
+        return replace(self, writes=writes, patches=patches)
+
+    def subfolders(self) -> set[str]:
+        return {*_subfolders(self.writes, self.writes), *_subfolders(self.patches, self.patches)}
 
 
 class DailyTable:
     """A table folder with one writer at a time and any number of readers.
 
-    A change rewrites only the days that it touches. Subfolders that this object wrote and later
-    replaced are removed once readers have had ``reader_grace`` to finish with them. Those of
-    earlier runs are never removed; :meth:`obsolete_folders` lists them.
+    Subfolders that this object wrote and later replaced are removed once readers have had
+    ``reader_grace`` to finish with them. Those of earlier runs are never removed;
+    :meth:`obsolete_folders` lists them.
     """
 
     def __init__(
@@ -70,31 +115,41 @@ class DailyTable:
         spark: SparkSession,
         path: str,
         layout: Layout,
+        max_patches: int = 60,
         reader_grace: timedelta = timedelta(minutes=30),
     ):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "_journal")
+        self._max_patches = max_patches
         self._grace_seconds = reader_grace.total_seconds()
         self._own_folders: set[str] = set()
         self._replaced_own_folders: deque[tuple[float, str]] = deque()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "DailyTable":
+        """An existing table, with the layout that it was last written in."""
+        number, entry = Journal(spark, f"{path}/_journal").latest()
+        if not number:
+            raise FileNotFoundError(f"no table in {path}")
+        return cls(spark, path, _Version.from_entry(entry).layout)
+
     def version(self) -> int:
         """How many changes the table has had."""
         return self._current().number
 
     def days(self) -> list[str]:
-        """The days that have rows, in order."""
-        return sorted(self._current().writes_by_day)
+        """The days that have a folder, in order."""
+        return sorted(self._current().writes)
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.number <= self._current().last_batches.get(batch.stream, -1)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The table as it stands now, or only some of its days."""
+        """The table, or some of its days, as it stands now. Later changes don't show."""
         current = self._current()
-        return self._read(current, current.writes_by_day if days is None else days)
+        return self._read(current, current.writes if days is None else days)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose time is in ``[start, end)``. Other days' folders aren't even listed."""
@@ -104,140 +159,157 @@ class DailyTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The days that ``rows`` fall on: all stored rows that could share a key with them."""
-        return self.read(self._days_of(rows))
+        return self.read(self.days() and rows.agg(F.collect_set(self.layout.day())).first()[0])
+
+    def read_version(self, number: int) -> DataFrame:
+        """The table after an earlier change, in its layout of then, while those files exist."""
+        version = _Version.from_entry(self._journal.entry(number))
+        return self._read(version, version.writes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Nothing happens if ``batch`` has been applied before."""
         if batch is None or not self.has_applied(batch):
-            self._change(self._current(), rows, (), batch)
+            self._change(rows, batch=batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
-        current = self._current()
-        self._change(current, rows, current.writes_by_day, batch)
+        self._change(rows, replaced=self.days(), batch=batch)
+
+    def overwrite_as(self, layout: Layout, rows: DataFrame) -> None:
+        """Replace all rows and the layout. Jobs that expect the old columns fail from then on."""
+        self._change(rows, replaced=self.days(), layout=layout)
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Replace all rows of ``days``. Those for which ``rows`` has nothing become empty."""
-        self._change(self._current(), rows, days)
-
-    def sync(self, rows: DataFrame) -> None:
-        """Make the table equal to ``rows``, which have unique keys, rewriting only days that differ."""
-        if not self.days():
-            self.overwrite(rows)
-            return
-        both = self.read().unionByName(rows)
-        days = self._days_of(both.groupBy(*both.columns).count().where(F.col("count") == 1))
-        if days:
-            self.replace_days(rows.where(self.layout.day().isin(days)), days)
-
-    def upsert(self, rows: DataFrame, changed: DataFrame | None = None) -> list[str]:
-        """Replace or add rows by key, and return the days that were touched.
+        self._change(rows, replaced=days)
 
-        ``changed`` holds the keys of ``rows`` plus any keys to delete. Both inputs are evaluated
-        more than once, so cache them if they are costly.
-        """
-        current = self._current()
-        keys = (rows if changed is None else changed).select(*self._key_and_time())
-        days = self._days_of(keys) & set(current.writes_by_day) if current.writes_by_day else ()
-        rows = rows.select(*self.layout.schema.names)
-        if days:
-            kept = self._read(current, days).join(keys, list(self.layout.key), "left_anti")
-            rows = kept.unionByName(rows)
-        return self._change(current, rows, days)
-
-    def compact(self) -> list[str]:
-        """Rewrite the days that appends have split over several writes, and return them."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace or add ``rows``, which have unique keys, and delete the other keys ``removed``."""
+        layout = self.layout
+        if not layout.key:
+            raise ValueError(f"{self._folder.path} has no key to replace rows by")
+        if removed is not None and self.days():
+            marks = removed.where(layout.day().isin(self.days())).select(
+                *{*layout.key, layout.time_column}, F.lit(True).alias("_removed")
+            )
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._change(rows, is_patch=True)
+        patches = self._current().patches
+        self._rewrite([day for day in patches if len(patches[day]) > self._max_patches])
+
+    def compact(self) -> None:
+        """Rewrite each day that consists of several writes as one."""
         current = self._current()
-        days = [day for day, writes in current.writes_by_day.items() if len(writes) > 1]
-        return self._change(current, self._read(current, days), days) if days else []
+        self._rewrite({day for day, ids in current.writes.items() if ids[1:]} | {*current.patches})
 
     def obsolete_folders(self) -> list[str]:
         """Subfolders that are no part of the table: replaced, expired or left by a failed write.
 
         They can be deleted whenever no writer is running and earlier readers have finished.
         """
-        current = self._current()
-        live = set(self._subfolders(current, current.writes_by_day))
+        live = self._current().subfolders()
         present = (
-            f"{day}/{write}" for day in self._day_folders() for write in self._folder.names(day)
+            f"day={day}/{write}"
+            for day in self._days_on_disk()
+            for write in self._folder.names(f"day={day}")
         )
         return [self._folder / name for name in present if name not in live]
 
     def _current(self) -> _Version:
         number, entry = self._journal.latest()
-        return _Version(number, entry.get("days", {}), entry.get("batches", {}))
-
-    def _key_and_time(self) -> list[str]:
-        if not self.layout.key:
-            raise ValueError(f"{self._folder.path} has no key to replace rows by")
-        return list(dict.fromkeys([*self.layout.key, self.layout.time_column]))
-
-    def _days_of(self, rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(self.layout.day())).first()[0])
-
-    def _day_folders(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith("day=")]
-
-    def _subfolder(self, day: str, write: str) -> str:
-        return f"day={day}/write={write}"
-
-    def _subfolders(self, version: _Version, days: Collection[str]) -> list[str]:
-        return [
-            self._subfolder(day, write)
-            for day in sorted(set(days))
-            for write in version.writes_by_day.get(day, ())
-        ]
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.layout.schema)
+        version = _Version.from_entry(entry) if number else _Version(0, self.layout)
+        found, expected = version.layout.schema, self.layout.schema
+        if found != expected:
+            raise ValueError(
+                f"{self._folder.path} holds {found.simpleString()}, not {expected.simpleString()}"
+            )
+        return version
+
+    def _days_on_disk(self) -> list[str]:
+        return [name[len("day=") :] for name in self._folder.names() if name.startswith("day=")]
+
+    def _scan(self, schema: StructType, subfolders: list[str]) -> DataFrame:
+        if subfolders:
+            return self.spark.read.schema(schema).parquet(*(self._folder / s for s in subfolders))
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) {column.name}" for column in schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _read(self, version: _Version, days: Collection[str]) -> DataFrame:
-        paths = [self._folder / name for name in self._subfolders(version, days)]
-        if not paths:
-            return self._no_rows()
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
+        schema, key = version.layout.schema, list(version.layout.key)
+        patched = set(days) & set(version.patches)
+        plain = self._scan(schema, _subfolders(version.writes, set(days) - patched))
+        if not patched:
+            return plain
+        patches = self._scan(_with_marks(schema), _subfolders(version.patches, patched))
+        before = self._scan(schema, _subfolders(version.writes, patched))
+        untouched = before.join(patches.select(*key), key, "left_anti")
+        if any(version.patches[day][1:] for day in patched):
+            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+            patches = patches.withColumn("_age", age).where("_age = 1")
+        latest = patches.where("_removed IS NULL").select(*schema.names)
+        return plain.unionByName(untouched).unionByName(latest)
+
+    def _rewrite(self, days: Collection[str]) -> None:
+        if days:
+            self._change(self.read(days), replaced=days)
 
     def _change(
-        self, base: _Version, rows: DataFrame, replaced: Collection[str], batch: Batch | None = None
-    ) -> list[str]:
-        """Publish ``base`` without the ``replaced`` days and with ``rows`` added."""
-        write = uuid4().hex[:16]
-        written = self._write(rows, write)
-        touched = sorted({*written, *(day for day in replaced if day in base.writes_by_day)})
-        if touched or batch or base.number == 0:
-            days = {day: ids for day, ids in base.writes_by_day.items() if day not in replaced}
-            days |= {day: [*days.get(day, ()), write] for day in written}
-            batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-            self._journal.add(base.number, {"days": days, "batches": batches})
-        self._own_folders.update(self._subfolder(day, write) for day in written)
-        self._release(self._subfolders(base, replaced))
-        return touched
-
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        """Write unpublished subfolders, and return the days that got one."""
-        layout = self.layout
-        # Starting from the table's session matters for a stateful stream's batch, whose own
-        # session has adaptive execution off: the rebalance needs it to split big days over tasks.
-        (
-            self._no_rows()
-            .union(rows.select(*layout.schema.names))
-            .to(layout.schema)
-            .withColumn("day", layout.day())
-            .hint("rebalance", "day")
-            .withColumn("write", F.lit(write))
-            .sortWithinPartitions("day", "write", *layout.sort_by)
-            .write.partitionBy("day", "write")
-            .parquet(self._folder.path, mode="append")
+        self,
+        rows: DataFrame,
+        replaced: Collection[str] = (),
+        is_patch: bool = False,
+        batch: Batch | None = None,
+        layout: Layout | None = None,
+    ) -> None:
+        """Publish a version without the ``replaced`` days and with ``rows`` added."""
+        before, layout, write = self._current(), layout or self.layout, uuid4().hex[:16]
+        number = before.number + 1
+        self._write(rows.withColumn("_version", F.lit(number)), layout, write)
+        written = [day for day in self._days_on_disk() if self._folder.exists(_subfolder(day, write))]
+
+        after = replace(
+            before.without(replaced).adding(write, written, is_patch),
+            layout=layout,
+            last_batches=before.last_batches | dict([batch] if batch else []),
         )
-        days = (name.partition("=")[2] for name in self._day_folders())
-        return [day for day in days if self._folder.exists(self._subfolder(day, write))]
+        if after != before or before.number == 0:
+            self._journal.add(before.number, replace(after, number=number).to_entry())
+        self.layout = layout
+        self._own_folders.update(_subfolder(day, write) for day in written)
+        self._release(before.subfolders() - after.subfolders())
+
+    def _write(self, rows: DataFrame, layout: Layout, write: str) -> None:
+        schema = _with_marks(layout.schema)
+        # The union moves the write to the table's session. That of a stateful stream's batch has
+        # adaptive execution off, which the rebalance needs to split a large day over tasks.
+        filed = (
+            self._scan(schema, [])
+            .union(rows.to(schema))
+            .withColumns({"day": layout.day(), "write": F.lit(write)})
+        )
+        if layout.rebalance:
+            filed = filed.hint("rebalance", "day")
+        ordered = filed.sortWithinPartitions("day", "write", *layout.sort_by)
+        ordered.write.partitionBy("day", "write").parquet(self._folder.path, mode="append")
 
-    def _release(self, replaced_folders: list[str]) -> None:
+    def _release(self, replaced_folders: set[str]) -> None:
         """Remove this object's own replaced subfolders whose grace period is over."""
         now = time.monotonic()
         waiting = self._replaced_own_folders
-        waiting.extend((now, name) for name in replaced_folders if name in self._own_folders)
-        self._own_folders.difference_update(replaced_folders)
+        waiting.extend((now, name) for name in replaced_folders & self._own_folders)
+        self._own_folders -= replaced_folders
         while waiting and now - waiting[0][0] >= self._grace_seconds:
             self._folder.remove(waiting.popleft()[1])
+
+
+def _with_marks(schema: StructType) -> StructType:
+    """A file's columns: the table's, the change that wrote each row, and whether it deletes."""
+    return extend(schema, _version=LONG, _removed=BooleanType())
+
+
+def _subfolder(day: str, write: str) -> str:
+    return f"day={day}/write={write}"
+
+
+def _subfolders(writes: WritesByDay, days: Collection[str]) -> list[str]:
+    return [_subfolder(day, write) for day in sorted(days) for write in writes.get(day, ())]

@@ -1,21 +1,15 @@
 """Streams that watch for unusual trade. Late orders raise, revise and withdraw their alerts."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordertide.analytics.activity import SpikeRule, busy_spans, silences, volume_spikes
+from ordertide.analytics.activity import SpikeRule, busy_spans, busy_windows, silences
 from ordertide.functions.clock import HOUR
 from ordertide.operators.orders import complete_orders, windowed_orders
-from ordertide.schemas import KEY, LONG, TEXT, TIME, columns, extend
+from ordertide.schemas import KEY, TEXT, TIME, columns
 from ordertide.sources.scratch import cached
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.sources.table import Batch, DailyTable, Layout
 from ordertide.streaming.runner import Job, Run
 
-_VOLUMES = Layout.keyed(columns(window_start=TIME, product_category=TEXT, order_volume=LONG), KEY)
-_SPIKES = Layout.keyed(extend(_VOLUMES.schema, previous_volume=LONG), KEY)
 _SPANS = Layout.keyed(
     columns(product_category=TEXT, first_order=TIME, last_order=TIME),
     ("first_order", "product_category"),
@@ -29,21 +23,15 @@ _SILENCES = Layout.keyed(
 def stream_volume_spikes(
     landed: DataFrame, table_folder: str, run: Run, rule: SpikeRule = SpikeRule()
 ) -> Job:
-    """Keep a table of the windows in which a category's orders jump far above the ones before.
-
-    A changed window also alters the baseline of those after it, across midnight too. Alerts are
-    therefore redone for each touched day and the next, from the counts of those and the day before.
-    """
-    spark = landed.sparkSession
-    volumes = run.state_table(spark, "volumes", _VOLUMES)
-    alerts = DailyTable(spark, table_folder, _SPIKES)
+    """Keep a table of the windows in which a category's orders jump far above the ones before."""
+    changes = busy_windows(windowed_orders(landed), rule)
+    alerts = DailyTable(landed.sparkSession, table_folder, Layout.keyed(changes.schema, KEY))
+    is_spike = rule.holds()
 
-    def write(changed_windows: DataFrame, _) -> None:
-        days = _with_neighbours(volumes.upsert(changed_windows), +1)
-        spikes = volume_spikes(volumes.read(_with_neighbours(days, -1)), rule)
-        alerts.replace_days(spikes.where(_SPIKES.day().isin(days)), days)
+    def write(windows: DataFrame, _: Batch) -> None:
+        with cached(windows):
+            alerts.upsert(windows.where(is_spike), removed=windows.where(~is_spike))
 
-    changes = windowed_orders(landed).groupBy(*KEY).agg(F.count("*").alias("order_volume"))
     return Job(run, alerts.read).start("volumes", changes, write)
 
 
@@ -57,16 +45,17 @@ def stream_silences(landed: DataFrame, table_folder: str, run: Run, seconds: int
     spans = run.state_table(spark, "busy_spans", _SPANS)
     table = DailyTable(spark, table_folder, _SILENCES)
 
-    def write(orders: DataFrame, _) -> None:
+    def write(orders: DataFrame, _: Batch) -> None:
         with cached(busy_spans(orders, spans.read(), seconds)) as merged:
-            spans.sync(merged)
-        table.sync(silences(spans.read(), seconds))
+            _write_differences(table, silences(merged, seconds))
+            _write_differences(spans, merged)
 
     order_times = complete_orders(landed).select("product_category", "event_time")
     return Job(run, table.read).start("orders", order_times, write)
 
 
-def _with_neighbours(days: Collection[str], step: int) -> list[str]:
-    """The given ISO dates, plus the date ``step`` days from each."""
-    numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
-    return [str(date.fromordinal(n)) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+def _write_differences(table: DailyTable, rows: DataFrame) -> None:
+    """Make the table equal to ``rows`` by writing only what has changed."""
+    stored = table.read()
+    gone = stored.join(rows, list(table.layout.key), "left_anti")
+    table.upsert(rows.subtract(stored), removed=gone)

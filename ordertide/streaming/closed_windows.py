@@ -62,9 +62,12 @@ class _WindowCloser:
         self._closes = closing_time(lateness_seconds)
 
     def write(self, landed: DataFrame, batch: Batch) -> None:
+        if not self._open.has_applied(batch):
+            with cached(landed):
+                self._apply(landed, batch)
+
+    def _apply(self, landed: DataFrame, batch: Batch) -> None:
         """Every append is done once per batch, and the state moves on only after all of them."""
-        if self._open.has_applied(batch):
-            return
         before, after = map(time_literal, self._advance_clock(landed, batch))
         orders = windowed_orders(landed)
         is_late = F.greatest("received_at", before) >= self._closes
@@ -93,7 +96,7 @@ class _WindowCloser:
         number, entry = self._clock.latest()
         if entry.get("batch") != batch.number:
             before = datetime.fromisoformat(entry["after"]) if entry else datetime.min
-            after = max(before, landed.agg(F.max("received_at")).first()[0])
+            after = max(before, landed.agg(F.max("received_at")).first()[0] or before)
             entry = {"batch": batch.number, "before": str(before), "after": str(after)}
             self._clock.add(number, entry)
         return datetime.fromisoformat(entry["before"]), datetime.fromisoformat(entry["after"])

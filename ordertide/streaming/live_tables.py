@@ -11,7 +11,6 @@ from ordertide.operators.metrics import average_order_value, continent_volume, s
 from ordertide.operators.orders import complete_orders, tumbling_window, windowed_orders
 from ordertide.schemas import KEY
 from ordertide.sources.log import stream_log
-from ordertide.sources.table import DailyTable, Layout
 from ordertide.streaming.runner import Job, Run, keep_current
 
 
@@ -89,18 +88,5 @@ def stream_product_estimates(landed: DataFrame, table_folder: str, run: Run) ->
 
 
 def stream_hourly_rollup(landed: DataFrame, table_folder: str, run: Run) -> Job:
-    """Hourly totals per category, with each hour's busiest 30-second window.
-
-    Spark can't feed revised windows into a second streaming aggregate. So the windows are kept in
-    a table, and the hours of the days that a batch touched are derived from it again.
-    """
-    spark = landed.sparkSession
-    changes = windowed_orders(landed).groupBy(*KEY).agg(*sales())
-    windows = run.state_table(spark, "windows", Layout.keyed(changes.schema, KEY))
-    hours = DailyTable(spark, table_folder, Layout.keyed(hourly_peaks(changes).schema, HOUR_KEY))
-
-    def write(changed_windows: DataFrame, _) -> None:
-        days = windows.upsert(changed_windows)
-        hours.replace_days(hourly_peaks(windows.read(days)), days)
-
-    return Job(run, hours.read).start("windows", changes, write)
+    """Hourly totals per category, with each hour's busiest 30-second window."""
+    return keep_current(hourly_peaks(windowed_orders(landed)), HOUR_KEY, table_folder, run)

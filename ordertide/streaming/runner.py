@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.session import default_settings
 from ordertide.sources.arrivals import Playback
 from ordertide.sources.files import Folder
-from ordertide.sources.scratch import cached
 from ordertide.sources.table import Batch, DailyTable, Layout
 
 BatchWriter = Callable[[DataFrame, Batch], object]
@@ -51,7 +50,7 @@ class Job:
         self._run = run
 
     def start(self, name: str, stream: DataFrame, write: BatchWriter) -> "Job":
-        """Start a query that hands each batch's new or changed rows, cached, to ``write``.
+        """Start a query that hands each batch's new or changed rows to ``write``.
 
         After a crash the last batch comes again, so ``write`` must be safe to repeat.
         """
@@ -91,9 +90,7 @@ class Job:
         stream_id = f"{name}-{_identity(checkpoint)}"
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            with cached(rows):
-                if rows.count():
-                    write(rows, Batch(stream_id, number))
+            write(rows, Batch(stream_id, number))
             if run.after_batch:
                 run.after_batch()
 
