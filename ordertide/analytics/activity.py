@@ -29,7 +29,7 @@ class SpikeRule:
 
 
 def busy_windows(orders: DataFrame, rule: SpikeRule) -> DataFrame:
-    """The keys with enough orders for a spike, each with the ``previous_volume`` to judge it by.
+    """The keys with enough orders for a spike, each with the ``previous_volume`` before it.
 
     Windows are counted per hour and category, and an hour's last minutes also count towards the
     next. That makes it a single aggregate, which runs on batches and streams alike.

@@ -1,4 +1,8 @@
-"""Scoring stored windows by how far they lie from what is normal for their category and hour."""
+"""Scoring stored windows by how far they lie from what is normal for their category and hour.
+
+Sizes are compared on a logarithmic scale, by median and quantile spread, so that the outliers being
+looked for don't shift what counts as normal. Scores read like standard deviations.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +15,15 @@ _MEASURES = {"revenue": REVENUE, "order_volume": VOLUME, "avg_order_value": AVER
 # In a normal distribution these quantiles lie one standard deviation around the median.
 _QUANTILES = [0.16, 0.5, 0.84]
 _QUANTILE_ACCURACY = 500
-# Where nearly all windows are alike, such as one order each, it takes this much to count as 1.
+# Even where nearly all windows are alike, a change by about a quarter is nothing special.
 _LEAST_SPREAD = 0.25
 
 
 def score_windows(metrics: DataFrame, min_windows: int = 30, threshold: float = 4.0) -> DataFrame:
-    """Give every stored row an ``anomaly_score``: its largest deviation in any of three measures.
+    """Give every stored row a signed score per measure, and the largest as its ``anomaly_score``.
 
-    Measures are compared on a signed logarithmic scale, by median and quantile spread, so that the
-    outliers being looked for don't shift what counts as normal. Each measure's own score says in
-    which direction and by how many spreads it deviates. ``baseline`` names what a row was compared
-    with: its ``category_hour`` if that has ``min_windows`` rows, else its ``category``, else ``all``.
+    ``baseline`` names what the row was compared with: its ``category_hour`` if that has
+    ``min_windows`` rows, else its ``category``, else ``all`` rows.
     """
     rows = metrics.select(
         *KEY,
@@ -32,7 +34,7 @@ def score_windows(metrics: DataFrame, min_windows: int = 30, threshold: float =
         *KEY,
         *_MEASURES,
         F.col("normal.baseline"),
-        *(_deviation(name).alias(f"{name}_score") for name in _MEASURES),
+        *(_score(name).alias(f"{name}_score") for name in _MEASURES),
     )
     worst = F.greatest(
         *(
@@ -49,28 +51,41 @@ def score_windows(metrics: DataFrame, min_windows: int = 30, threshold: float =
     )
 
 
-def _scaled(name: str) -> Column:
-    value = F.col(name).cast("double")
-    return F.signum(value) * F.log1p(F.abs(value))
+def _size(name: str) -> Column:
+    return F.log1p(F.abs(F.col(name).cast("double")))
+
 
+def _score(name: str) -> Column:
+    """A measure's distance from its median, in spreads.
 
-def _deviation(name: str) -> Column:
-    low, median, high = (F.col("normal")[name][index] for index in range(3))
-    return (_scaled(name) - median) / F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD))
+    A count is never expected to be steadier than chance allows. A negative value scores by its size
+    and by how rare negative windows are, so an ordinary refund is no alarm.
+    """
+    low, median, high = (F.col("normal")[name][index] for index in range(len(_QUANTILES)))
+    spread = F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD))
+    if name == "order_volume":
+        spread = F.greatest(spread, F.sqrt(F.expm1(median)) / F.exp(median))
+    distance = (_size(name) - median) / spread
+    if_negative = -F.sqrt(distance**2 - 2 * F.log("normal.negative_share"))
+    return F.when(F.col(name) < 0, if_negative).otherwise(distance)
 
 
 def _baselines(rows: DataFrame, min_windows: int) -> DataFrame:
-    """Per category and hour, the ``normal`` quantiles of the finest group that is large enough."""
-    level = F.get(F.lit(["category_hour", "category", "", "all"]), F.grouping_id().cast("int"))
+    """Per category and hour, what is ``normal`` in the finest group that is large enough."""
+    level = (
+        F.when(F.col("product_category").isNull(), "all")
+        .when(F.col("hour").isNull(), "category")
+        .otherwise("category_hour")
+    )
     quantiles = (
-        F.percentile_approx(_scaled(name), _QUANTILES, _QUANTILE_ACCURACY).alias(name)
+        F.percentile_approx(_size(name), _QUANTILES, _QUANTILE_ACCURACY).alias(name)
         for name in _MEASURES
     )
+    negative_share = (F.count_if(F.col("revenue") < 0) + 1) / (F.count("*") + 2)
     groups = materialize(
-        rows.rollup("product_category", "hour").agg(
-            F.count("*").alias("windows"),
-            F.struct(level.alias("baseline"), *quantiles).alias("normal"),
-        )
+        rows.rollup("product_category", "hour")
+        .agg(F.count("*").alias("windows"), negative_share.alias("negative_share"), *quantiles)
+        .withColumn("normal", F.struct(level.alias("baseline"), "negative_share", *_MEASURES))
     )
     if_large = F.when(F.col("windows") >= min_windows, F.col("normal"))
     category_row_first = Window.partitionBy("product_category").orderBy(F.asc_nulls_first("hour"))

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.clock import DAY, HOUR, floor_time, interval
-from ordertide.functions.money import total
+from ordertide.functions.clock import DAY, HOUR, day_of, floor_time, interval
+from ordertide.functions.money import or_zero, total
 from ordertide.functions.text import plain_spelling
 from ordertide.operators.joins import lookup_join
 from ordertide.operators.orders import tumbling_window
@@ -70,58 +70,49 @@ def lateness_losses(orders: DataFrame, delays: Collection[int] = USUAL_DELAYS) -
     moment, with the first arrival of an order placed at least the delay after its end, and loses
     exactly the orders that arrive later. Those moments come from a table with one row per window.
     """
-    delays = sorted(set(delays))
-    orders = orders.select("event_time", "received_at", "amount")
-    placed = lookup_join(tumbling_window(orders), _closings(orders, delays), ["window_start"])
-
-    window_losses, outcomes = [], []
-    for delay in delays:
-        is_lost = F.col("received_at") > F.col(f"closed_{delay}")
-        window_losses += [
-            F.count_if(is_lost).alias(f"orders_{delay}"),
-            F.sum(F.when(is_lost, F.col("amount"))).alias(f"revenue_{delay}"),
-        ]
-        outcome = F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
-            F.coalesce(F.sum(f"orders_{delay}"), F.lit(0)).alias("dropped_orders"),
-            total(f"revenue_{delay}").alias("dropped_revenue"),
-            F.count_if(F.col(f"orders_{delay}") > 0).alias("affected_windows"),
+    each_delay = F.explode(F.lit(sorted(set(delays)))).alias("delay_seconds")
+    ticks = materialize(
+        tumbling_window(orders, math.gcd(WINDOW_SECONDS, *delays))
+        .groupBy(F.col("window_start").alias("time"))
+        .agg(F.min("received_at").alias("first_arrival"), F.count("*").alias("orders"))
+    )
+    arrivals = tumbling_window(orders).select("window_start", "received_at", "amount")
+    losses = (
+        lookup_join(arrivals, _closings(ticks, each_delay), ["window_start"])
+        .where(F.col("received_at") > F.col("closed_at"))
+        .groupBy("delay_seconds")
+        .agg(
+            F.count("*").alias("dropped_orders"),
+            F.sum("amount").alias("dropped_revenue"),
+            F.count_distinct("window_start").alias("affected_windows"),
         )
-        outcomes.append(outcome)
+    )
     return (
-        placed.groupBy("window_start")
-        .agg(F.count("*").alias("orders"), *window_losses)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
+        ticks.agg(F.sum("orders").alias("total_orders"))
+        .select(each_delay, "total_orders")
+        .join(losses, "delay_seconds", "left")
+        .withColumn("dropped_revenue", or_zero("dropped_revenue"))
+        .fillna(0, ["total_orders", "dropped_orders", "affected_windows"])
     )
 
 
-def _closings(orders: DataFrame, delays: list[int]) -> DataFrame:
-    """Per window, the arrival time ``closed_<delay>`` that closes it; null if none does."""
-    tick_seconds = math.gcd(WINDOW_SECONDS, *delays)
-    ticks = materialize(
-        orders.groupBy(floor_time("event_time", tick_seconds).alias("time")).agg(
-            F.min("received_at").alias("first_arrival")
-        )
-    )
+def _closings(ticks: DataFrame, each_delay: Column) -> DataFrame:
+    """When each window is ``closed_at`` under each delay, if ever.
+
+    ``ticks`` has the first arrival per step of event time, in steps that every deadline falls on.
+    """
+    deadline = F.col("window_start") + interval(1) * (WINDOW_SECONDS + F.col("delay_seconds"))
     deadlines = (
         ticks.select(floor_time("time", WINDOW_SECONDS).alias("window_start"))
         .distinct()
-        .withColumn("delay", F.explode(F.lit(delays)))
-        .withColumn("time", F.col("window_start") + interval(1) * (WINDOW_SECONDS + F.col("delay")))
+        .select("window_start", each_delay, F.lit(False).alias("is_tick"))
+        .withColumn("time", deadline)
     )
     timeline = with_running(
-        ticks.unionByName(deadlines, allowMissingColumns=True).withColumn(
-            "is_tick", F.col("delay").isNull()
-        ),
+        ticks.withColumn("is_tick", F.lit(True)).unionByName(deadlines, allowMissingColumns=True),
         series=[],
-        block=floor_time("time", DAY),
+        block=day_of("time"),
         order=["time", "is_tick"],
         closed_at=running_min("first_arrival").backwards(),
     )
-    closed_at = (
-        F.min(F.when(F.col("delay") == delay, F.col("closed_at"))).alias(f"closed_{delay}")
-        for delay in delays
-    )
-    return timeline.where(~F.col("is_tick")).groupBy("window_start").agg(*closed_at)
+    return timeline.where("NOT is_tick").select("window_start", "delay_seconds", "closed_at")

@@ -1,19 +1,17 @@
 """Each category's typical order value, found by repeatedly discarding outlying amounts.
 
-Orders are read once, into a count per category and amount. Every pass joins that histogram to one
-row of sums per category and sums again. The sums are whole numbers of cents, so an amount at
-exactly the limit is kept whatever the order of addition.
+Orders are read once, into a count per category and amount. What a category keeps is always a range
+of amounts, so a pass joins that histogram to one range per category, sums what lies inside and
+narrows the range. The sums are whole numbers of cents: an amount at exactly the limit stays,
+whatever the order of addition.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.money import ratio
 from ordertide.operators.joins import broadcast_join, fits_broadcast, salted_join
 from ordertide.sources.scratch import materialize
 
-_WHOLE = "decimal(38,0)"
-
 
 def clipped_order_value(orders: DataFrame, deviations: int = 3, passes: int = 10) -> DataFrame:
     """The mean and standard deviation of the amounts that are left after ``passes`` passes.
@@ -21,57 +19,74 @@ def clipped_order_value(orders: DataFrame, deviations: int = 3, passes: int = 10
     A pass discards for good all amounts more than ``deviations`` population standard deviations
     from the mean of those kept. Once one discards nothing, later ones change nothing either.
     """
-    cents = (F.col("amount") * 100).cast("long").alias("cents")
+    if deviations < 1:
+        raise ValueError("less than one deviation could discard all of a category's amounts")
     histogram = materialize(
-        orders.groupBy("product_category", cents).agg(F.count("*").alias("orders"))
+        orders.groupBy("product_category", "amount")
+        .count()
+        .selectExpr("product_category", "count", "CAST(amount * 100 AS BIGINT) AS cents")
     )
     everything = kept = materialize(_moments(histogram))
-    # Every pass has the same categories and columns, so one size check covers them all.
+    # Ranges are smaller than the moments that they come from, so one check covers all passes.
     join = broadcast_join if fits_broadcast(everything) else salted_join
-    stays = _stays(deviations)
     for _ in range(passes):
-        kept = _moments(join(histogram, kept, ["product_category"]).where(stays))
+        bounded = join(histogram, _next_range(kept, deviations), ["product_category"])
+        kept = materialize(_moments(bounded.where("cents BETWEEN lowest AND highest")))
 
-    count, excess = F.col("kept_orders"), ratio(F.col("excess"), F.col("kept_orders"))
-    variance = ratio(F.col("squares"), count) - excess**2
-    volumes = everything.select("product_category", count.alias("order_volume"))
-    return volumes.join(kept, "product_category").select(
+    volumes = everything.selectExpr("product_category", "n AS order_volume")
+    return volumes.join(kept, "product_category").selectExpr(
         "product_category",
         "order_volume",
-        count,
-        ((F.col("center") + excess) / 100).alias("mean_amount"),
-        (F.sqrt(variance) / 100).alias("stddev_amount"),
+        "n AS kept_orders",
+        "(center + mean_offset) / 100 AS mean_amount",
+        "deviation / 100 AS stddev_amount",
     )
 
 
 def _moments(histogram: DataFrame) -> DataFrame:
-    """Per category: the range of its amounts and their sums around ``center``, the mean's floor.
+    """Per category, the range of its ``n`` amounts and their sums around ``center``.
 
-    ``excess`` sums the deviations from the center, and ``squares`` their squares.
+    The center is the mean rounded down. ``excess`` sums the amounts' offsets from it and
+    ``squares`` their squares, both exactly; ``mean_offset`` and ``deviation`` are doubles.
     """
-    weighted = F.col("cents").cast(_WHOLE) * F.col("orders")
-    center, excess, cents = F.col("center"), F.col("excess"), F.col("all_cents")
     return (
         histogram.groupBy("product_category")
         .agg(
-            F.min("cents").alias("lowest"),
-            F.max("cents").alias("highest"),
-            F.sum("orders").alias("kept_orders"),
-            F.sum(weighted).alias("all_cents"),
-            F.sum(weighted * F.col("cents")).alias("squares"),
+            F.expr("min(cents) AS lowest"),
+            F.expr("max(cents) AS highest"),
+            F.expr("sum(count) AS n"),
+            F.expr("sum(CAST(cents AS DECIMAL(12, 0)) * count) AS total"),
+            F.expr("sum(CAST(cents AS DECIMAL(12, 0)) * count * cents) AS total_squares"),
+        )
+        .selectExpr(
+            "*",
+            "pmod(total, n) AS excess",
+            "(total - excess) div n AS center",
+            "total_squares - center * (total + excess) AS squares",
+            "double(excess) / n AS mean_offset",
+            "sqrt(double(squares) / n - mean_offset * mean_offset) AS deviation",
         )
-        .withColumn("excess", F.pmod(cents, "kept_orders"))
-        .withColumn("center", F.expr("(all_cents - excess) div kept_orders"))
-        .withColumn("squares", F.col("squares") - center * (cents + excess))
-        .drop("all_cents")
     )
 
 
-def _stays(deviations: int) -> Column:
-    """``(amount - mean)^2 <= deviations^2 * variance``, rearranged to need no fraction or root."""
-    count, excess = F.col("kept_orders"), F.col("excess")
-    offset = (F.col("cents") - F.col("center")).cast(_WHOLE)
+def _next_range(moments: DataFrame, deviations: int) -> DataFrame:
+    """The ``lowest`` and ``highest`` amount that a category keeps in the next pass.
+
+    Doubles place each limit to within a cent. The exact test that decides on that last cent is
+    ``(offset - mean_offset)^2 <= deviations^2 * variance``, rearranged into whole numbers.
+    """
     limit = deviations**2
-    mean_shift = F.call_function("div", (limit + 1) * excess * excess + count - 1, count)
-    is_near = offset * (offset * count - 2 * excess) + mean_shift <= limit * F.col("squares")
-    return F.col("cents").between(F.col("lowest"), F.col("highest")) & is_near
+
+    def stays(offset: str) -> str:
+        mean_shift = f"({limit + 1} * excess * excess + n - 1) div n"
+        return f"{offset} * ({offset} * n - 2 * excess) + {mean_shift} <= {limit} * squares"
+
+    return moments.selectExpr(
+        "*",
+        f"CAST(mean_offset - {deviations} * deviation AS DECIMAL(18, 0)) AS below",
+        f"CAST(mean_offset + {deviations} * deviation AS DECIMAL(18, 0)) AS above",
+    ).selectExpr(
+        "product_category",
+        f"greatest(lowest, center + bigint(below) + if({stays('below')}, 0, 1)) AS lowest",
+        f"least(highest, center + bigint(above) - if({stays('above')}, 0, 1)) AS highest",
+    )

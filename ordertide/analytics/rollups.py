@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import DAY, HOUR, day_of, floor_time
 from ordertide.functions.text import product_list
 from ordertide.operators.metrics import average_order_value, sales, summed_sales
+from ordertide.operators.parsing import with_parsed
 from ordertide.operators.window_counts import counts_by_slot, slot_in, slot_start
 from ordertide.schemas import PRODUCTS, REVENUE, VOLUME, WINDOW_SECONDS
 
@@ -77,7 +78,8 @@ def rollup_levels(metrics: DataFrame, lengths: Collection[int] = (300, HOUR, DAY
         .withColumn("avg_order_value", average_order_value())
     )
     product_counts = (
-        in_periods(metrics.withColumn("product", F.explode(product_list(PRODUCTS))))
+        in_periods(with_parsed(metrics, "products", product_list(PRODUCTS)))
+        .withColumn("product", F.explode("products"))
         .groupBy(*period)
         .agg(F.count_distinct("product").alias("product_count"))
     )

@@ -43,7 +43,7 @@ def write_product_sketches(orders: DataFrame, table_folder: str) -> DailyTable:
 
 
 def product_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct products per category by ``hour``, by ``day`` and over ``all``, from sketches alone."""
+    """Distinct products per category by ``hour``, by ``day`` and over ``all``, from sketches."""
     hours = sketches.select(
         F.lit("hour").alias("grain"),
         F.col("hour_start").alias("period_start"),

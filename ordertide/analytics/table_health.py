@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import MICROS, day_of, epoch_micros, floor_time, interval, within
 from ordertide.functions.money import average
-from ordertide.functions.text import product_list
+from ordertide.functions.text import product_list, product_text
 from ordertide.operators.metrics import average_order_value, window_totals
 from ordertide.operators.parsing import with_parsed
 from ordertide.operators.quantiles import exact_percentiles
@@ -26,7 +26,7 @@ def reconcile(metrics: DataFrame, orders: DataFrame, start: datetime, end: datet
         (F.col(REVENUE) == F.col("revenue"))
         & (F.col(VOLUME) == F.col("order_volume"))
         & (F.col(AVERAGE) == average_order_value())
-        & (F.sort_array(F.array_distinct(product_list(PRODUCTS))) == F.sort_array("products"))
+        & (product_text(F.array_distinct(product_list(PRODUCTS))) == F.col("products"))
     )
     status = (
         F.when(F.col(VOLUME).isNull(), "missing")
@@ -49,7 +49,7 @@ def reconcile(metrics: DataFrame, orders: DataFrame, start: datetime, end: datet
 
 
 def audit(metrics: DataFrame) -> DataFrame:
-    """The rows that keep the table's constraints but contradict themselves, with a flag per fault."""
+    """The rows that keep the constraints but contradict themselves, with a flag per fault."""
     volume, products = F.col(VOLUME), F.col("products")
     listed = F.size(products)
     products_fit = listed.between(1, volume) & (F.size(F.array_distinct(products)) == listed)
@@ -77,7 +77,7 @@ def outage_gaps(metrics: DataFrame, min_windows: int = 10) -> DataFrame:
 
 
 def load_freshness(metrics: DataFrame, slow_seconds: int = 30) -> DataFrame:
-    """Per day, how many seconds after their window's end rows were loaded. Percentiles are exact."""
+    """Per day, how many seconds after their window's end rows were loaded, in exact figures."""
     lag = epoch_micros("loaded_at") - epoch_micros("window_start") - WINDOW_SECONDS * MICROS
     lags = metrics.select(day_of("window_start").alias("window_date"), lag.alias("lag"))
     counts = lags.groupBy("window_date").agg(

@@ -14,7 +14,16 @@ from pyspark.sql import SparkSession
 
 from ordertide.operators.loads import ConflictPolicy
 from ordertide.operators.metrics import ProductScope
-from ordertide.plans import catch_up, late_repair, load, migrate, rebuild, replay, retention, transcode
+from ordertide.plans import (
+    catch_up,
+    late_repair,
+    load,
+    migrate,
+    rebuild,
+    replay,
+    retention,
+    transcode,
+)
 from ordertide.queries.catalog import all_queries
 from ordertide.schemas import LANDED_ORDER, METRICS, OFFSET_COMMIT, STAGED_METRICS
 from ordertide.session import get_session
@@ -22,7 +31,7 @@ from ordertide.sources.database import Database
 from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.log import ORDER_TOPIC, RETENTION_HOURS
 from ordertide.sources.parquet import read_files, stream_files
-from ordertide.sources.store import METRICS_TABLE
+from ordertide.sources.store import MetricsStore
 from ordertide.sources.table import DailyTable
 from ordertide.streaming import alerts, archive, closed_windows, live_tables, metrics, watermark
 from ordertide.streaming.runner import LogJob, OrderJob, Run
@@ -46,6 +55,7 @@ ORDER_JOBS: dict[str, OrderJob] = {
     "silences": alerts.stream_silences,
 }
 
+_POSTGRES = "postgres"
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "source": {"help": "the order log: kafka://host:port, a Parquet path or an archive"},
@@ -61,11 +71,12 @@ _OPTIONS = {
     "quarantine": {"help": "the folder for rejected rows"},
     "output": {"help": "a new folder for the result"},
     "checkpoint": {"help": "the stream's checkpoint folder; reuse it to resume"},
-    "trigger": {"help": "the batch interval, such as '30 seconds'; without it, stop when caught up"},
+    "trigger": {"help": "a batch interval like '30 seconds'; without one, stop when caught up"},
     "lateness_seconds": {"type": int, "help": "close windows this long after their end"},
     "log_job": {"choices": LOG_JOBS},
     "order_job": {"choices": ORDER_JOBS},
-    "embedded": {"metavar": "FOLDER", "help": "use an embedded database instead of POSTGRES_*"},
+    "positions": {"help": "the folder for the read positions that this job saves"},
+    "database": {"help": f"'{_POSTGRES}' for the one that POSTGRES_* names, or a local folder"},
     "start": _TIME | {"help": "the first event time, inclusive"},
     "end": _TIME | {"help": "the last event time, exclusive"},
     "loaded_at": _TIME | {"help": "the load time to stamp; now if left out"},
@@ -94,10 +105,10 @@ def _stream_database(
     topic=ORDER_TOPIC,
     trigger=None,
     lateness_seconds=None,
-    embedded=None,
+    database=_POSTGRES,
 ):
     """Consume the order log and keep the metrics table in the database current."""
-    table, run = _database_table(spark, embedded), Run(checkpoint, trigger)
+    table, run = _database_table(spark, database), Run(checkpoint, trigger)
     job = metrics.stream_log_to_database(
         spark, source, topic, table, quarantine, run, lateness_seconds
     )
@@ -140,15 +151,16 @@ def _summarize(spark, orders, table, loaded_at=None, product_scope="category"):
 
 
 @_command
-def _replay(spark, source, table, start, end, topic=ORDER_TOPIC, loaded_at=None):
-    """Recompute a time range of the table from the log."""
-    replay.replay(spark, source, topic, table, start, end, loaded_at)
+def _replay(spark, source, table, start, end, topic=ORDER_TOPIC, loaded_at=None, database=None):
+    """Recompute a time range from the log. With a database, the folder only holds rejects."""
+    replay.replay(spark, source, topic, _store(spark, table, database), start, end, loaded_at)
 
 
 @_command
-def _catch_up(spark, source, group, commits, table, topic=ORDER_TOPIC):
-    """Rebuild the rows that a stopped consumer's unread orders touch."""
-    catch_up.catch_up(spark, source, topic, group, read_files(spark, commits, OFFSET_COMMIT), table)
+def _catch_up(spark, source, group, commits, positions, table, topic=ORDER_TOPIC, database=None):
+    """Take over from a stopped consumer. With a database, the folder only holds rejects."""
+    history, store = read_files(spark, commits, OFFSET_COMMIT), _store(spark, table, database)
+    catch_up.catch_up(spark, source, topic, group, history, store, positions)
 
 
 @_command
@@ -170,18 +182,18 @@ def _load(spark, staged, table, on_conflict="replace"):
 
 
 @_command
-def _load_database(spark, staged, quarantine, embedded=None):
+def _load_database(spark, staged, quarantine, database=_POSTGRES):
     """Merge staged loads into the database table."""
     rows = read_files(spark, staged, STAGED_METRICS)
-    written = load.merge_into_database(rows, _database_table(spark, embedded), quarantine)
+    written = load.merge_into_database(rows, _database_table(spark, database), quarantine)
     written.groupBy("change_kind").count().show()
 
 
 @_command
-def _copy_to_database(spark, table, embedded=None):
+def _copy_to_database(spark, table, database=_POSTGRES):
     """Copy a table folder into the database table."""
-    rows = DailyTable(spark, table, METRICS_TABLE).read()
-    load.copy_to_database(rows, _database_table(spark, embedded))
+    rows = DailyTable.open(spark, table).read()
+    load.copy_to_database(rows, _database_table(spark, database))
 
 
 @_command
@@ -238,9 +250,16 @@ def _query(spark, name, data, output=None):
         result.show()
 
 
-def _database_table(spark: SparkSession, embedded: str | None) -> DatabaseTable:
-    database = Database.embedded(spark, embedded) if embedded else Database.from_environment()
-    return DatabaseTable(spark, database)
+def _database_table(spark: SparkSession, database: str) -> DatabaseTable:
+    if database == _POSTGRES:
+        return DatabaseTable(spark, Database.from_environment())
+    return DatabaseTable(spark, Database.embedded(spark, database))
+
+
+def _store(spark: SparkSession, folder: str, database: str | None) -> MetricsStore:
+    if database is None:
+        return MetricsStore.in_folder(spark, folder)
+    return MetricsStore.in_database(_database_table(spark, database), folder)
 
 
 def _parser() -> argparse.ArgumentParser:

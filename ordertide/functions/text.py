@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 _SPACE = r"[ \t\r\n]*+"
 _STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
 _STRING_ARRAY = rf"\A{_SPACE}\[{_SPACE}(?:{_STRING}(?:,{_SPACE}{_STRING})*+)?\]{_SPACE}\z"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
 
 
 def product_text(products: Column | str) -> Column:
@@ -18,9 +20,13 @@ def product_text(products: Column | str) -> Column:
 def product_list(text: Column | str) -> Column:
     """The elements of ``text`` if it is a JSON array of strings, otherwise null.
 
-    ``from_json`` alone would turn numbers into strings and ignore text after the array.
+    ``from_json`` alone would turn numbers into strings and ignore text after the array. The usual
+    list, compact and without escapes, needs no parser at all.
     """
-    return F.when(F.rlike(text, F.lit(_STRING_ARRAY)), F.from_json(text, "array<string>"))
+    inside_outer_quotes = F.substring(text, 3, F.length(text) - 4)
+    return F.when(F.rlike(text, F.lit(_PLAIN_ARRAY)), F.split(inside_outer_quotes, '","')).when(
+        F.rlike(text, F.lit(_STRING_ARRAY)), F.from_json(text, "array<string>")
+    )
 
 
 def plain_spelling(text: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """The sales metrics per 30-second window.
 
 Every function takes complete orders that :func:`~ordertide.operators.orders.tumbling_window` has
-assigned to windows. "Totals" are a key's ``revenue``, ``order_volume`` and distinct ``products``.
+assigned to windows. "Totals" are a key's ``revenue``, ``order_volume`` and distinct ``products``,
+the last as JSON text.
 """
 
 from datetime import datetime
@@ -31,7 +32,7 @@ def summed_sales() -> list[Column]:
 
 def sales_and_products() -> list[Column]:
     """Aggregates that give totals in a single step, as a stream's state needs them."""
-    return [*sales(), F.collect_set("product").alias("products")]
+    return [*sales(), product_text(F.collect_set("product")).alias("products")]
 
 
 def average_order_value() -> Column:
@@ -46,9 +47,7 @@ def product_sales(orders: DataFrame) -> DataFrame:
 
 def totals_of_products(per_product: DataFrame) -> DataFrame:
     """Totals from the rows of :func:`product_sales`."""
-    return per_product.groupBy(*KEY).agg(
-        *summed_sales(), F.collect_list("product").alias("products")
-    )
+    return per_product.groupBy(*KEY).agg(*summed_sales(), _listed_products())
 
 
 def window_totals(orders: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def metric_rows(totals: DataFrame, loaded_at: datetime | None = None) -> DataFra
         F.col("revenue").alias(REVENUE),
         average_order_value().alias(AVERAGE),
         F.col("order_volume").alias(VOLUME),
-        product_text("products").alias(PRODUCTS),
+        F.col("products").alias(PRODUCTS),
     )
     return stamp_loaded_at(rows, loaded_at)
 
@@ -90,7 +89,7 @@ def compute_metrics(
     if product_scope == "category":
         return metric_rows(window_totals(orders), loaded_at)
     if product_scope == "window":
-        totals = lookup_join(category_sales(orders), _products(orders), ["window_start"])
+        totals = lookup_join(category_sales(orders), unique_products(orders), ["window_start"])
         return metric_rows(totals, loaded_at)
     raise ValueError(f"unknown product scope: {product_scope!r}")
 
@@ -108,17 +107,14 @@ def category_sales(orders: DataFrame) -> DataFrame:
 
 def unique_products(orders: DataFrame, *within_window: str) -> DataFrame:
     """The distinct products of each window, or of each group in it, as JSON text and a count."""
-    return _products(orders, *within_window).select(
-        "window_start",
-        *within_window,
-        product_text("products").alias("products"),
-        F.size("products").alias("product_count"),
-    )
+    group = ["window_start", *within_window]
+    distinct = orders.select(*group, "product").distinct()
+    return distinct.groupBy(*group).agg(_listed_products(), _row_count("product_count"))
 
 
 def continent_volume(orders: DataFrame) -> DataFrame:
     """The number of orders per window and continent, for a batch or a stream."""
-    return orders.groupBy("window_start", "continent").agg(_order_count())
+    return orders.groupBy("window_start", "continent").agg(_row_count("order_volume"))
 
 
 def continent_breakdown(orders: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def continent_breakdown(orders: DataFrame) -> DataFrame:
     shares = F.sort_array(F.collect_list(F.struct("continent", "order_volume")))
     per_key = (
         orders.groupBy(*KEY, "continent")
-        .agg(_order_count())
+        .agg(_row_count("order_volume"))
         .groupBy(*KEY)
         .agg(
             F.sum("order_volume").cast("int").alias("order_volume"),
@@ -147,11 +143,10 @@ def continent_breakdown(orders: DataFrame) -> DataFrame:
     )
 
 
-def _order_count() -> Column:
-    return F.count("*").cast("int").alias("order_volume")
+def _row_count(name: str) -> Column:
+    return F.count("*").cast("int").alias(name)
 
 
-def _products(orders: DataFrame, *within_window: str) -> DataFrame:
-    group = ["window_start", *within_window]
-    distinct = orders.select(*group, "product").distinct()
-    return distinct.groupBy(*group).agg(F.collect_list("product").alias("products"))
+def _listed_products() -> Column:
+    """Aggregate over rows whose products are distinct already."""
+    return product_text(F.collect_list("product")).alias("products")

@@ -10,4 +10,4 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     Catalyst copies a plain column's expression into every filter on that column. This adds it
     through a one-row generator, which filters can't move past.
     """
-    return rows.select("*", F.explode(F.array(parse)).alias(name))
+    return rows.select("*", F.stack(F.lit(1), parse).alias(name))

@@ -19,29 +19,29 @@ from ordertide.sources.table import DailyTable, Layout
 _COMMITS = Layout(OFFSET_COMMIT, "committed_at")
 
 
-def saved_commits(spark: SparkSession, table_folder: str) -> DailyTable:
-    """The read positions that :func:`catch_up` has saved for a table."""
-    return DailyTable(spark, f"{table_folder}/_offset_commits", _COMMITS)
-
-
 def catch_up(
-    spark: SparkSession, source: str, topic: str, group: str, commits: DataFrame, table_folder: str
-) -> MetricsStore:
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    group: str,
+    commits: DataFrame,
+    store: MetricsStore,
+    positions_folder: str,
+) -> None:
     """Rebuild every metric row that the group's unread orders touch, then move its positions.
 
-    ``commits`` are the stopped consumer's; those of earlier catch-ups are added to them. Rows are
-    rebuilt from all their orders, read or not, and positions are saved last. So a run that fails
-    can be repeated, and a run with nothing unread writes nothing.
+    ``commits`` are the stopped consumer's; this job's own are kept in ``positions_folder``. Rows
+    are rebuilt from all their orders, read or not, and positions are saved last. So a run that
+    fails can be repeated, and a run with nothing unread writes nothing.
     """
-    store = MetricsStore.in_folder(spark, table_folder)
-    saved = saved_commits(spark, table_folder)
+    saved = DailyTable(spark, positions_folder, _COMMITS)
     commits = commits.unionByName(saved.read())
     records = read_log(spark, source, topic)
 
     backlog = materialize(_backlog(records, commits, group))
     behind = backlog.where(F.col("next_offset") < F.col("end_offset"))
     if behind.isEmpty():
-        return store
+        return
 
     offset = F.col("record_offset")
     placed = lookup_join(records, backlog, PARTITION).where(offset < F.col("end_offset"))
@@ -55,7 +55,6 @@ def catch_up(
             lambda: store.quarantine.messages.upsert(rejected_records(unread)),
         )
     saved.append(_commits_at_end(behind, commits, group))
-    return store
 
 
 def _backlog(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:

@@ -25,11 +25,11 @@ def replay(
     spark: SparkSession,
     source: str,
     topic: str,
-    table_folder: str,
+    store: MetricsStore,
     start: datetime,
     end: datetime,
     loaded_at: datetime | None = None,
-) -> MetricsStore:
+) -> None:
     """Replace or add the rows of all orders placed in the range. Other stored rows stay.
 
     The whole topic is read, because a late or misdated order may be anywhere in it. A recomputed
@@ -37,7 +37,5 @@ def replay(
     """
     in_range = within("event_time", *whole_windows(start, end))
     orders = log_orders(read_log(spark, source, topic)).where(in_range)
-    store = MetricsStore.in_folder(spark, table_folder)
     computed = materialize(compute_metrics(tumbling_window(orders), loaded_at))
     store.replace_keys(computed, withdraw_invalid=False)
-    return store

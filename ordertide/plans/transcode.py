@@ -1,9 +1,11 @@
 """Moving orders between the log's messages and typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordertide.operators.messages import decode, encode
+from ordertide.operators.messages import OK, decode, encode
 from ordertide.operators.orders import complete_orders, incomplete_orders
+from ordertide.schemas import ORDER
 from ordertide.session import side_by_side
 from ordertide.sources.log import read_log, write_log
 from ordertide.sources.parquet import read_files
@@ -16,7 +18,8 @@ def decode_log(spark: SparkSession, source: str, topic: str, output_folder: str)
     Accepted orders land in ``status=ok``. Rejected records land in one subfolder per reason, with
     their position and original bytes.
     """
-    decoded = decode(read_log(spark, source, topic))
+    only_if_ok = {name: F.when(F.col("status") == OK, F.col(name)) for name in ORDER.names}
+    decoded = decode(read_log(spark, source, topic)).withColumns(only_if_ok)
     decoded.write.partitionBy("status").parquet(output_folder)
     return read_files(spark, output_folder, decoded.schema)
 

@@ -20,7 +20,7 @@ _log = logging.getLogger(__name__)
 
 
 def approx_unique_products_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products per category by hour, by day and overall, from stored sketches."""
+    """Distinct products per category by hour, day and overall, estimated from stored sketches."""
     folder = scratch_folder(spark, "sketches")
     stored_sketches = sketches.write_product_sketches(orders(spark, data_dir), folder)
     return sketches.product_estimates(stored_sketches.read())

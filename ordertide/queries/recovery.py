@@ -15,6 +15,7 @@ from ordertide.queries._inputs import LOAD_TIME, copy_of_stored, landed, log_sou
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ORDER_TOPIC, read_log
 from ordertide.sources.scratch import scratch_folder
+from ordertide.sources.store import MetricsStore
 
 
 def order_log_to_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +26,12 @@ def order_log_to_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after a day of it, from 2024-03-02 18:00:40, is replayed from the log."""
-    store = replay(
+    store = MetricsStore.in_folder(spark, copy_of_stored(spark, data_dir))
+    replay(
         spark,
         log_source(spark, data_dir),
         ORDER_TOPIC,
-        copy_of_stored(spark, data_dir),
+        store,
         start=datetime(2024, 3, 2, 18, 0, 40),
         end=datetime(2024, 3, 3, 18, 1, 10),
         loaded_at=LOAD_TIME,
@@ -39,13 +41,15 @@ def order_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_catch_up_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric rows touched by what the group ``metrics_writer`` hasn't read, rebuilt whole."""
-    store = catch_up(
+    store = MetricsStore.in_folder(spark, scratch_folder(spark, "metrics"))
+    catch_up(
         spark,
         log_source(spark, data_dir),
         ORDER_TOPIC,
         group="metrics_writer",
         commits=Dataset(spark, data_dir).read("offset_commits"),
-        table_folder=scratch_folder(spark, "metrics"),
+        store=store,
+        positions_folder=scratch_folder(spark, "positions"),
     )
     return store.table.read()
 

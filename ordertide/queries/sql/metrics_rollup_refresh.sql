@@ -4,7 +4,8 @@ WITH both_tables AS (
     SELECT *, false FROM ({{metrics_load}})
 ), hours AS (
     SELECT date_trunc('hour', window_start) AS hour_start, product_category,
-           CAST(sum(if(is_old, revenue_per_window_per_category, 0)) AS DECIMAL(25, 2)) AS old_revenue,
+           CAST(sum(if(is_old, revenue_per_window_per_category, 0)) AS DECIMAL(25, 2))
+               AS old_revenue,
            CAST(sum(if(is_old, 0, revenue_per_window_per_category)) AS DECIMAL(25, 2)) AS revenue,
            CAST(sum(if(is_old, order_volume_per_continent, 0)) AS BIGINT) AS old_order_volume,
            CAST(sum(if(is_old, 0, order_volume_per_continent)) AS BIGINT) AS order_volume

@@ -15,7 +15,8 @@ WITH texts AS (
 ), typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(
-                    time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
+                    time_text,
+                    '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
                 THEN TRY_CAST(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                      - coalesce(TRY_CAST(ltrim(regexp_extract(time_text, '[+-]\d\d:\d\d$'), '+')
                                          || ':00' AS INTERVAL), INTERVAL 0 SECOND)

@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +57,9 @@ class Database:
         """A Derby database in a local folder. It opens no port; only this process can see it."""
         if not is_local(spark):
             raise RuntimeError(f"executors can't reach an embedded database: set {SETTINGS}")
-        path = unquote(urlparse(folder).path) if folder.startswith("file:") else folder
+        if urlparse(folder).scheme not in ("", "file"):
+            raise ValueError(f"an embedded database needs a local folder, not {folder}")
+        path = os.path.abspath(folder.removeprefix("file:"))
         os.makedirs(path, exist_ok=True)
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{path}/derby.log")

@@ -64,7 +64,7 @@ class DatabaseTable:
         suffix = "" if self.name == TABLE_NAME else f"_{self.name}"
         return [
             f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({', '.join(self._key)}))",
-            *(f"CREATE INDEX {index}{suffix} ON {self.name} ({on})" for index, on in INDEXES.items()),
+            *(f"CREATE INDEX {name}{suffix} ON {self.name} ({on})" for name, on in INDEXES.items()),
         ]
 
     def append(self, rows: DataFrame) -> None:
@@ -78,7 +78,7 @@ class DatabaseTable:
             self.database.execute(self.spark, f"DELETE FROM {self.name}", self._insert_from(stage))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace or add ``rows``, which have unique keys, and delete the other keys ``removed``."""
+        """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
         if removed is not None:
             storable = removed.where(F.length("product_category") <= MAX_CATEGORY_LENGTH)
             marks = storable.select(*KEY, F.lit(True).alias("removed"))
@@ -97,7 +97,7 @@ class DatabaseTable:
         return self._scan(_between(as_utc(start), as_utc(end)))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The span of time that ``rows`` cover: all stored rows that could share a key with them."""
+        """The time span of ``rows``: all stored rows that could share a key with them."""
         first, last = rows.agg(F.min("window_start"), F.max("window_start")).first()
         if first is None:
             return self._scan("1 = 0")
@@ -162,7 +162,8 @@ class DatabaseTable:
             "loaded_at": "TIMESTAMP",
         }
         definitions = [
-            f"{name} {kind}{' NOT NULL' if name in required else ''}" for name, kind in types.items()
+            f"{name} {kind}{' NOT NULL' if name in required else ''}"
+            for name, kind in types.items()
         ]
         if dialect.pads_text:
             definitions.append(

@@ -20,7 +20,7 @@ def stream_files(
 ) -> DataFrame:
     """A Parquet file or folder as a stream.
 
-    A backlog is worked off in batches sized to the cluster, in no promised order. With
+    A backlog is worked off in batches sized to the cluster, oldest files first. With
     ``split_backlog=False`` each batch takes all the files that are waiting.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")

@@ -14,12 +14,12 @@ _SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path, unique to this call, that every executor can reach."""
-    return f"{application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    application_folder(rows.sparkSession)
+    _application_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -33,7 +33,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

@@ -23,6 +23,7 @@ from ordertide.schemas import (
     extend,
 )
 from ordertide.session import side_by_side
+from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.table import DailyTable, Layout
 
 METRICS_TABLE = Layout.keyed(METRICS, KEY)
@@ -115,6 +116,12 @@ class MetricsStore:
     def in_folder(cls, spark: SparkSession, path: str) -> "MetricsStore":
         return cls(DailyTable(spark, path, METRICS_TABLE), Quarantine.of_table(spark, path))
 
+    @classmethod
+    def in_database(cls, table: DatabaseTable, quarantine_folder: str) -> "MetricsStore":
+        """Creates the database table if it is absent."""
+        table.create_if_absent()
+        return cls(table, Quarantine(table.spark, quarantine_folder))
+
     def replace_all(self, computed: DataFrame) -> None:
         """Make ``computed`` the whole content."""
         side_by_side(

@@ -74,7 +74,7 @@ class _Version:
 
     @classmethod
     def from_entry(cls, entry: dict) -> "_Version":
-        layout = {name: tuple(v) if isinstance(v, list) else v for name, v in entry["layout"].items()}
+        layout = {k: tuple(v) if isinstance(v, list) else v for k, v in entry["layout"].items()}
         layout["schema"] = StructType.fromJson(layout["schema"])
         return cls(**entry | {"layout": Layout(**layout)})
 
@@ -184,7 +184,7 @@ class DailyTable:
         self._change(rows, replaced=days)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace or add ``rows``, which have unique keys, and delete the other keys ``removed``."""
+        """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
         layout = self.layout
         if not layout.key:
             raise ValueError(f"{self._folder.path} has no key to replace rows by")
@@ -231,7 +231,7 @@ class DailyTable:
     def _scan(self, schema: StructType, subfolders: list[str]) -> DataFrame:
         if subfolders:
             return self.spark.read.schema(schema).parquet(*(self._folder / s for s in subfolders))
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) {column.name}" for column in schema)
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _read(self, version: _Version, days: Collection[str]) -> DataFrame:
@@ -264,9 +264,7 @@ class DailyTable:
         """Publish a version without the ``replaced`` days and with ``rows`` added."""
         before, layout, write = self._current(), layout or self.layout, uuid4().hex[:16]
         number = before.number + 1
-        self._write(rows.withColumn("_version", F.lit(number)), layout, write)
-        written = [day for day in self._days_on_disk() if self._folder.exists(_subfolder(day, write))]
-
+        written = self._write(rows.withColumn("_version", F.lit(number)), layout, write)
         after = replace(
             before.without(replaced).adding(write, written, is_patch),
             layout=layout,
@@ -278,7 +276,8 @@ class DailyTable:
         self._own_folders.update(_subfolder(day, write) for day in written)
         self._release(before.subfolders() - after.subfolders())
 
-    def _write(self, rows: DataFrame, layout: Layout, write: str) -> None:
+    def _write(self, rows: DataFrame, layout: Layout, write: str) -> list[str]:
+        """Write subfolders that nothing refers to yet, and return the days that got one."""
         schema = _with_marks(layout.schema)
         # The union moves the write to the table's session. That of a stateful stream's batch has
         # adaptive execution off, which the rebalance needs to split a large day over tasks.
@@ -291,6 +290,7 @@ class DailyTable:
             filed = filed.hint("rebalance", "day")
         ordered = filed.sortWithinPartitions("day", "write", *layout.sort_by)
         ordered.write.partitionBy("day", "write").parquet(self._folder.path, mode="append")
+        return [day for day in self._days_on_disk() if self._folder.exists(_subfolder(day, write))]
 
     def _release(self, replaced_folders: set[str]) -> None:
         """Remove this object's own replaced subfolders whose grace period is over."""

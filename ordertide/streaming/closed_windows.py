@@ -74,16 +74,16 @@ class _WindowCloser:
         is_closed = self._closes <= after
         quarantine = self._quarantine
 
-        with cached(self._with_open_sales(orders.where(~is_late))) as per_product:
-            with cached(metric_rows(totals_of_products(per_product.where(is_closed)))) as rows:
-                side_by_side(
-                    self._spark,
-                    lambda: self.table.append(valid_rows(rows), batch),
-                    lambda: quarantine.metric_rows.append(invalid_rows(rows), batch),
-                    lambda: quarantine.late_orders.append(orders.where(is_late), batch),
-                    lambda: quarantine.incomplete_orders.append(incomplete_orders(landed), batch),
-                )
-            self._open.overwrite(per_product.where(~is_closed), batch)
+        per_product = self._with_open_sales(orders.where(~is_late))
+        with cached(metric_rows(totals_of_products(per_product.where(is_closed)))) as rows:
+            side_by_side(
+                self._spark,
+                lambda: self.table.append(valid_rows(rows), batch),
+                lambda: quarantine.metric_rows.append(invalid_rows(rows), batch),
+                lambda: quarantine.late_orders.append(orders.where(is_late), batch),
+                lambda: quarantine.incomplete_orders.append(incomplete_orders(landed), batch),
+            )
+        self._open.overwrite(per_product.where(~is_closed), batch)
 
     def _with_open_sales(self, orders: DataFrame) -> DataFrame:
         new = orders.select(

@@ -58,7 +58,11 @@ def stream_reject_rate(
 
 
 def stream_sliding_revenue(
-    landed: DataFrame, table_folder: str, run: Run, length: str = "5 minutes", step: str = "1 minute"
+    landed: DataFrame,
+    table_folder: str,
+    run: Run,
+    length: str = "5 minutes",
+    step: str = "1 minute",
 ) -> Job:
     """Each category's revenue, volume and average order value in overlapping windows."""
     changes = (

@@ -7,20 +7,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.session import default_settings
+from ordertide.session import default_settings, is_local
 from ordertide.sources.arrivals import Playback
 from ordertide.sources.files import Folder
 from ordertide.sources.table import Batch, DailyTable, Layout
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 
-# State lives on disk, so it may outgrow memory, and each batch uploads only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.5
 
 
@@ -96,7 +90,7 @@ class Job:
 
         trigger = {"processingTime": run.trigger} if run.trigger else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
-        with default_settings(spark, _STATE_SETTINGS):
+        with default_settings(spark, _state_settings(spark)):
             return writer.start(queryName=stream_id, checkpointLocation=checkpoint / name)
 
 
@@ -125,6 +119,20 @@ def play_through(
     return start(playback.stream(), table_folder, run).drain()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State lives on disk, so it may outgrow memory, and each batch uploads only its changes.
+
+    Every state partition commits in every batch, so a single machine gets one per core, not 200.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def _identity(checkpoint: Folder) -> str:
     """An id that lasts as long as the checkpoint does, and so as long as its batch numbers."""
     if not checkpoint.exists("identity"):

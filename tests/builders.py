@@ -38,9 +38,9 @@ def order(seconds: float = 0, amount: str | None = "1.00", **fields) -> dict:
 
 def message(landed: dict) -> bytes:
     """An order as a producer would send it."""
-    fields = {name: json.dumps(landed[name], default=datetime.isoformat) for name in ORDER.names[:5]}
-    fields["amount"] = "null" if landed["amount"] is None else str(landed["amount"])
-    return ("{" + ", ".join(f'"{name}": {text}' for name, text in fields.items()) + "}").encode()
+    texts = {name: landed[name] for name in ORDER.names if name != "amount"}
+    amount = "null" if landed["amount"] is None else landed["amount"]
+    return f'{json.dumps(texts, default=datetime.isoformat)[:-1]}, "amount": {amount}}}'.encode()
 
 
 def record(offset: int, value: dict | bytes | None, **fields) -> dict:

@@ -50,7 +50,7 @@ def test_settings_come_from_the_environment_and_the_password_stays_out_of_sight(
     assert "p@ss" not in repr(database)
 
 
-def test_half_a_configuration_is_an_error_and_no_reason_to_go_embedded(spark, tmp_path, monkeypatch):
+def test_half_a_configuration_is_no_reason_to_go_embedded(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("POSTGRES_HOST", "db.example")
     with pytest.raises(KeyError, match="POSTGRES_USER, POSTGRES_PASSWORD, POSTGRES_PORT"):
         Database.configured_or_embedded(spark, str(tmp_path))
@@ -80,8 +80,9 @@ def test_table_names_are_not_free_text(spark):
 
 def test_upsert_replaces_adds_and_deletes_by_exact_key(table, rows):
     table.append(rows(metric(0, "A"), metric(0, "A "), metric(0, "a"), metric(30, "A")))
+    incoming = rows(metric(0, "A ", "2"), metric(0, "A  ", "3"))
     for _ in range(2):
-        table.upsert(rows(metric(0, "A ", "2"), metric(0, "A  ", "3")), removed=rows(metric(30, "A")))
+        table.upsert(incoming, removed=rows(metric(30, "A")))
     table.create_if_absent()
 
     stored = values(table.read(), "product_category", REVENUE)

@@ -31,13 +31,11 @@ def assert_close_counts(estimated: dict, products: dict):
 
 
 def test_distinct_products_by_hour_day_and_overall(spark, data_dir):
-    products = {}
-    for grain, seconds in (("hour", HOUR), ("day", DAY), ("all", None)):
-
-        def period(row, grain=grain, seconds=seconds):
-            return grain, seconds and floor_moment(row["event_time"], seconds), row["product_category"]
-
-        products |= grouped(read_orders(data_dir), period, "product")
+    products = defaultdict(list)
+    for row in read_orders(data_dir):
+        hour, day = (floor_moment(row["event_time"], seconds) for seconds in (HOUR, DAY))
+        for period in (("hour", hour), ("day", day), ("all", None)):
+            products[*period, row["product_category"]].append(row["product"])
     rows = estimates.approx_unique_products_rollup(spark, data_dir).collect()
     assert len(rows) == len(products)
     assert_close_counts({row[:3]: row[3:] for row in rows}, products)
@@ -52,9 +50,8 @@ def test_distinct_products_per_window_in_a_stream(spark, data_dir):
 
 
 def test_quantiles_are_amounts_near_their_position(spark, data_dir):
-    amounts = grouped(
-        read_orders(data_dir), lambda row: (row["event_time"].date(), row["product_category"]), "amount"
-    )
+    orders = read_orders(data_dir)
+    amounts = grouped(orders, lambda r: (r["event_time"].date(), r["product_category"]), "amount")
     rows = estimates.approx_order_value_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(amounts)
     for row in rows:

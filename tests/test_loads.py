@@ -49,14 +49,14 @@ def one_by_one(staged: list[dict], stored: list[dict], invalid_ids=()) -> list[t
 
 
 @pytest.mark.parametrize(
-    ("policy", "expected", "failed_rows"),
+    ("policy", "expected", "failed"),
     [
         ("replace", [("last", 5), ("new", 3), ("old", 2)], [5, 6, 7]),
         ("ignore", [("last", 5), ("new", 2), ("old", 1)], [5, 6, 7]),
         ("error", [("last", 5), ("old", 1)], [1, 2, 3, 4, 5, 6, 7]),
     ],
 )
-def test_a_load_can_be_repeated_after_a_crash(spark, tmp_path, crash, policy, expected, failed_rows):
+def test_a_load_can_be_repeated_after_a_crash(spark, tmp_path, crash, policy, expected, failed):
     write_table(frame(spark, METRICS, [metric(0, "old")]), str(tmp_path))
     staged = frame(spark, STAGED_METRICS, LOADS)
     with crash(Journal, "add", after_work=True):
@@ -64,7 +64,7 @@ def test_a_load_can_be_repeated_after_a_crash(spark, tmp_path, crash, policy, ex
 
     store = load_metrics(staged, str(tmp_path), policy)
     assert values(store.table.read(), "product_category", REVENUE) == expected
-    assert values(store.quarantine.failed_loads.read(), "row_id") == failed_rows
+    assert values(store.quarantine.failed_loads.read(), "row_id") == failed
 
     again = load_metrics(staged, str(tmp_path), policy)
     assert values(again.table.read(), "product_category", REVENUE) == expected

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, HOUR
 from ordertide.operators.constraints import ConstraintError
-from ordertide.plans.catch_up import catch_up, saved_commits
+from ordertide.plans.catch_up import catch_up
 from ordertide.plans.late_repair import repair_late_orders, store_on_time_orders
 from ordertide.plans.load import write_table
 from ordertide.plans.migrate import migrate
@@ -42,14 +42,15 @@ def test_a_second_rebuild_replaces_the_first(spark, tmp_path):
 
 
 def test_a_replay_covers_whole_windows_and_can_be_repeated(spark, tmp_path):
-    placed = [order(29), order(30), order(59), order(60, amount="100000000.00"), order(119), order(120)]
+    placed = [*map(order, (29, 30, 59, 119, 120)), order(60, amount="100000000.00")]
     source = add_file(tmp_path / "log", LOG_RECORD, [record(*pair) for pair in enumerate(placed)])
     folder = str(tmp_path / "table")
     stale = [metric(seconds, revenue="7") for seconds in (0, 30, 60)] + [metric(30, "B", "7")]
     write_table(frame(spark, METRICS, stale), folder)
+    store = MetricsStore.in_folder(spark, folder)
 
     for _ in range(2):
-        store = replay(spark, source, "orders", folder, at(40), at(100), loaded_at=at(DAY))
+        replay(spark, source, "orders", store, at(40), at(100), loaded_at=at(DAY))
         assert values(store.table.read(), *KEY, REVENUE, "loaded_at") == [
             (at(0), "A", 7, None),
             (at(30), "A", 2, at(DAY)),
@@ -67,10 +68,12 @@ def test_a_range_on_the_grid_is_not_widened_and_an_empty_one_is_refused():
 
 
 def test_catching_up_saves_positions_last_and_then_has_nothing_to_do(spark, tmp_path, crash):
-    log, folder = tmp_path / "log", str(tmp_path / "table")
+    log, positions = tmp_path / "log", tmp_path / "positions"
+    store = MetricsStore.in_folder(spark, str(tmp_path / "table"))
     read = [record(10, order(0)), record(11, order(30)), record(12, b"read")]
-    unread = [record(13, order(31)), record(15, b"unread"), record(4, order(60), record_partition=1)]
-    source = add_file(log, LOG_RECORD, read + unread)
+    unread = [record(13, order(31)), record(15, b"unread")]
+    never_committed = [record(4, order(60), record_partition=1)]
+    source = add_file(log, LOG_RECORD, read + unread + never_committed)
     commit = {"consumer_group": "writer", "topic": "orders", "record_partition": 0}
     history = [
         commit | {"commit_id": 1, "next_offset": 16},
@@ -79,16 +82,17 @@ def test_catching_up_saves_positions_last_and_then_has_nothing_to_do(spark, tmp_
     ]
 
     def run():
-        return catch_up(spark, source, "orders", "writer", frame(spark, OFFSET_COMMIT, history), folder)
+        commits = frame(spark, OFFSET_COMMIT, history)
+        catch_up(spark, source, "orders", "writer", commits, store, str(positions))
 
     with crash(MetricsStore, "replace_keys"):
         run()
-    assert saved_commits(spark, folder).read().isEmpty()
+    assert not positions.exists()
 
-    store = run()
+    run()
     assert values(store.table.read(), "window_start", VOLUME) == [(at(30), 2), (at(60), 1)]
     assert values(store.quarantine.messages.read(), "record_value") == [b"unread"]
-    saved = saved_commits(spark, folder).read()
+    saved = DailyTable.open(spark, str(positions)).read()
     assert values(saved, "record_partition", "next_offset") == [(0, 16), (1, 5)]
 
     files = set(tmp_path.rglob("*"))
@@ -96,7 +100,8 @@ def test_catching_up_saves_positions_last_and_then_has_nothing_to_do(spark, tmp_
     assert set(tmp_path.rglob("*")) == files
 
     add_file(log, LOG_RECORD, [record(16, order(61))])
-    assert values(run().table.read(), "window_start", VOLUME) == [(at(30), 2), (at(60), 2)]
+    run()
+    assert values(store.table.read(), "window_start", VOLUME) == [(at(30), 2), (at(60), 2)]
 
 
 def test_a_repaired_table_equals_a_full_recomputation(spark, tmp_path, awkward):
@@ -162,7 +167,8 @@ def test_jobs_for_the_old_columns_stop_until_the_table_is_downgraded(spark, tmp_
 
 
 @pytest.mark.parametrize(
-    ("column", "value"), [("order_volume", 2**31), (REVENUE, Decimal(10**13)), ("window_seconds", 60)]
+    ("column", "value"),
+    [("order_volume", 2**31), (REVENUE, Decimal(10**13)), ("window_seconds", 60)],
 )
 def test_a_downgrade_fails_rather_than_lose_a_value(spark, tmp_path, stored, column, value):
     upgraded = migrate(spark, str(tmp_path), "2")

@@ -72,7 +72,8 @@ def test_every_landed_row_is_counted_or_set_aside_with_its_reason(spark, tmp_pat
     assert start == at(0) and started <= loaded_at <= as_utc(datetime.now(UTC))
     incomplete = store.quarantine.incomplete_orders.read()
     assert values(incomplete, "missing_fields") == [["product", "continent"]]
-    assert values(store.quarantine.metric_rows.read(), "product_category", AVERAGE, "violations") == [
+    invalid = store.quarantine.metric_rows.read()
+    assert values(invalid, "product_category", AVERAGE, "violations") == [
         ("A", Decimal(100_000_000), [(AVERAGE, "out_of_range")]),
         ("x" * 401, Decimal(1), [("product_category", "too_long")]),
     ]
@@ -96,7 +97,8 @@ def test_limits_are_exact(spark, setting, ansi, column, last_valid, first_invali
     rows = staged_rows([metric() | {column: last_valid}, metric() | {column: first_invalid}])
     staged = frame(spark, STAGED_METRICS, rows)
     assert values(valid_rows(staged, keep=["row_id"]), "row_id") == [1]
-    assert values(invalid_rows(staged), column, "violations") == [(first_invalid, [(column, reason)])]
+    rejected = values(invalid_rows(staged), column, "violations")
+    assert rejected == [(first_invalid, [(column, reason)])]
 
 
 def test_a_dry_run_delivers_conformed_rows_and_unchanged_rejects(spark, tmp_path):

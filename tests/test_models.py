@@ -185,8 +185,9 @@ def test_what_is_normal_in_the_evening_is_an_anomaly_at_night(spark):
         metric(DAY + 3 * HOUR, revenue="1000"),
         metric(DAY + 18 * HOUR, revenue="1000", **{VOLUME: 500}),
     ]
+    refund = [metric(2 * DAY + 3 * HOUR, revenue="-12")]
     rare = [metric(9 * HOUR, revenue="100"), metric(0, "B", revenue="100")]
-    scored = score_windows(frame(spark, METRICS, night + evening + planted + rare))
+    scored = score_windows(frame(spark, METRICS, night + evening + planted + refund + rare))
 
     assert values(scored.where("is_anomaly"), "window_start", "main_measure") == [
         (at(DAY + 3 * HOUR), "revenue"),

@@ -1,7 +1,6 @@
 """The building blocks for skewed data give plain results, and plans keep their intended shape."""
 
 import math
-from decimal import Decimal
 from random import Random
 
 import pytest
@@ -126,7 +125,7 @@ def test_neighbours_in_blocks_equal_one_lag_per_series(series):
 
 def test_percentiles_are_exact(spark):
     random = Random(4)
-    groups = {size: [random.randint(-9, 9) * 10**6 for _ in range(size)] for size in (1, 2, 20, 999)}
+    groups = {n: [random.randint(-9, 9) * 10**6 for _ in range(n)] for n in (1, 2, 20, 999)}
     rows = [{"size": size, "value": value} for size in groups for value in [*groups[size], None]]
     numbers = frame(spark, columns(size=LONG, value=LONG), rows)
     assert values(exact_percentiles(numbers, ["size"], "value", p50=50, p95=95)) == [
@@ -138,7 +137,8 @@ def test_percentiles_are_exact(spark):
 @pytest.mark.parametrize("weight", [0.1, 0.9, 0.0001])
 def test_smoothing_over_years_equals_the_hour_by_hour_recurrence(spark, weight):
     random = Random(6)
-    revenue = {hour: random.randint(1, 10**12) for hour in [0, *random.sample(range(30_000), 3_000)]}
+    hours = [0, *random.sample(range(30_000), 3_000)]
+    revenue = {hour: random.randint(1, 10**12) for hour in hours}
     level, expected = revenue[0], [revenue[0]]
     for hour in range(1, 30_000):
         level = weight * revenue.get(hour, 0) + (1 - weight) * level
@@ -162,7 +162,7 @@ def test_level_trend_lines_are_exactly_level(spark):
         ("level", 0, 0),
         ("rising", pytest.approx(0.01), pytest.approx(1)),
     ]
-    one_day = revenue_trend(frame(spark, METRICS, [metric(revenue=str(Decimal(5)))]))
+    one_day = revenue_trend(frame(spark, METRICS, [metric()]))
     assert values(one_day) == [("A", 1, None, None, None)]
 
 
@@ -189,7 +189,12 @@ def test_log_checks_leave_the_messages_unread(spark, awkward, plan, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["category_revenue_trend", "metrics_as_of_lookup", "metrics_dense_series", "metrics_range_totals"],
+    [
+        "category_revenue_trend",
+        "metrics_as_of_lookup",
+        "metrics_dense_series",
+        "metrics_range_totals",
+    ],
 )
 def test_no_rows_are_paired_with_all_others(spark, awkward, plan, name):
     text = plan(all_queries()[name](spark, awkward))

@@ -105,7 +105,8 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     table.overwrite(rows(metric(0)))
     opened = table.read()
     table.overwrite(rows(metric(30)))
-    assert values(opened, "window_start") == values(table.read_version(1), "window_start") == [at(0)]
+    assert values(opened, "window_start") == [at(0)]
+    assert values(table.read_version(1)) == values(opened)
 
 
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path, table, rows):
