@@ -58,3 +58,23 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             (position.isNotNull() & ~is_retained).alias("out_of_range"),
         )
     )
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group's position back, after which it read records a second time."""
+    series = ["consumer_group", *PARTITION]
+    before, after = F.col("before"), F.col("after")
+    pairs = neighbours(
+        commits,
+        series,
+        block=F.shiftright("commit_id", _BLOCK_BITS),
+        item=F.struct("commit_id", "next_offset", "committed_at"),
+    )
+    return pairs.where(after.next_offset < before.next_offset).select(
+        "after.commit_id",
+        *series,
+        "after.committed_at",
+        before.next_offset.alias("from_offset"),
+        after.next_offset.alias("to_offset"),
+        (before.next_offset - after.next_offset).alias("rewound_offsets"),
+    )

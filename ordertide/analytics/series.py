@@ -16,6 +16,7 @@ from ordertide.functions.clock import (
     time_literal,
     within,
 )
+from ordertide.functions.money import or_zero
 from ordertide.schemas import AVERAGE, KEY, REVENUE, TOTAL, VOLUME, WINDOW_SECONDS
 
 _TRAILING_SECONDS = 300
@@ -59,14 +60,16 @@ def moving_revenue(metrics: DataFrame) -> DataFrame:
     """Each row's trailing five-minute revenue, day-to-date revenue and change since 30 s before.
 
     A task sees one day of one category. Each day also borrows the last five minutes of the day
-    before, so that the trailing sums cross midnight.
+    before, so that the trailing sums cross midnight. They are differences of two running sums,
+    because Spark would add up a sliding frame anew for every row.
     """
     start, revenue = F.col("window_start"), F.col(REVENUE)
     days = F.array_distinct(F.array(day_of(start), day_of(start + interval(_TRAILING_SECONDS))))
     is_own = F.col("day") == day_of(start)
 
     so_far = Window.partitionBy("product_category", "day").orderBy("micros")
-    trailing = so_far.rangeBetween(-_TRAILING_SECONDS * MICROS + 1, 0)
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -_TRAILING_SECONDS * MICROS)
+    trailing = F.sum(revenue).over(so_far) - or_zero(F.sum(revenue).over(expired))
     one_window_ago = so_far.rangeBetween(-WINDOW_SECONDS * MICROS, -WINDOW_SECONDS * MICROS)
     previous = F.coalesce(F.max(revenue).over(one_window_ago), F.lit(0))
     return (
@@ -74,7 +77,7 @@ def moving_revenue(metrics: DataFrame) -> DataFrame:
         .select(
             *KEY,
             revenue.alias("revenue"),
-            F.sum(revenue).over(trailing).cast(TOTAL).alias("revenue_5_minutes"),
+            trailing.cast(TOTAL).alias("revenue_5_minutes"),
             F.sum(F.when(is_own, revenue)).over(so_far).cast(TOTAL).alias("revenue_day_to_date"),
             (revenue - previous).alias("revenue_change"),
             is_own.alias("is_own"),

@@ -5,7 +5,9 @@ trying loads one by one, all checks that need no order run at once. That leaves
 loads that want the same new key, which are settled in passes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from ordertide.schemas import KEY
 from ordertide.sources.scratch import materialize
 
 COMMITTED = "committed"
-_CLAIMS_PER_WALK = 500_000
+_CLAIMS_PER_WALK = 100_000
 
 
 def insert_outcomes(
@@ -61,24 +63,17 @@ def _beaten_loads(claims: DataFrame, claims_per_walk: int) -> DataFrame:
 
     In each pass, loads that are first in line for all of their keys commit, and beat the others
     that want those keys. A chain of loads that each overlap the next would take a pass per link,
-    so later passes also walk through the earliest claims in order, a bounded number at a time.
+    so a pass also walks through a bounded number of the earliest claims in order.
     """
-    beaten = claims.select("load_id").limit(0)
+    decisions = []
     claims = _contested(claims)
-    remaining, first_pass = claims.count(), True
-    while remaining:
-        if remaining <= claims_per_walk and not first_pass:
-            walked = _walk(claims, claims_per_walk, is_whole=True)
-            return beaten.union(walked.where(~F.col("commits")).select("load_id"))
-        winners = _first_in_line(claims)
-        if not first_pass:
-            walked = _walk(claims, claims_per_walk, is_whole=False)
-            winners = winners.union(walked.where("commits").select("load_id"))
-        decided = materialize(_decided_by(winners, claims))
-        beaten = beaten.union(decided.where(~F.col("commits")).select("load_id"))
-        claims = _contested(lookup_join(claims, decided, ["load_id"], "left_anti"))
-        remaining, first_pass = claims.count(), False
-    return beaten
+    while claims.count() > claims_per_walk:
+        walked = _walk(claims, claims_per_walk, is_whole=False)
+        winners = _first_in_line(claims).union(walked.where("commits").select("load_id"))
+        decisions.append(materialize(_decided_by(winners, claims)))
+        claims = _contested(lookup_join(claims, decisions[-1], ["load_id"], "left_anti"))
+    decided = reduce(DataFrame.union, decisions, _walk(claims, claims_per_walk, is_whole=True))
+    return decided.where("NOT commits").select("load_id")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -108,22 +103,21 @@ def _decided_by(winners: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _walk(claims: DataFrame, size: int, is_whole: bool) -> DataFrame:
     """Decide in order the loads that the earliest ``size`` claims hold completely."""
-    key = list(KEY)
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        earliest = pd.concat(batches, ignore_index=True)
-        key_numbers = earliest.groupby(key, sort=False).ngroup()
-        keys_by_load = key_numbers.groupby(earliest["load_id"]).agg(list)
-        if not is_whole:
-            keys_by_load = keys_by_load.iloc[:-1]
-        taken, commits = set(), []
-        for keys in keys_by_load:
-            commits.append(taken.isdisjoint(keys))
-            if commits[-1]:
-                taken.update(keys)
-        yield pd.Series(commits, keys_by_load.index, dtype=bool, name="commits").reset_index()
-
-    earliest_claims = claims.orderBy("load_id").limit(size).coalesce(1)
-    return earliest_claims.select(
-        "load_id", *(F.col(name).cast("string") for name in key)
-    ).mapInPandas(decide, "load_id long, commits boolean")
+        keys_by_load = defaultdict(list)
+        for batch in batches:
+            for load_id, *key in batch.itertuples(index=False):
+                keys_by_load[load_id].append(tuple(key))
+        load_ids = sorted(keys_by_load) if is_whole else sorted(keys_by_load)[:-1]
+        taken, decisions = set(), []
+        for load_id in load_ids:
+            commits = taken.isdisjoint(keys_by_load[load_id])
+            if commits:
+                taken.update(keys_by_load[load_id])
+            decisions.append((load_id, commits))
+        yield pd.DataFrame(decisions, columns=["load_id", "commits"])
+
+    earliest = claims.select("load_id", *KEY).orderBy("load_id").limit(size).coalesce(1)
+    as_text = earliest.withColumn("window_start", F.col("window_start").cast("string"))
+    return as_text.mapInPandas(decide, "load_id long, commits boolean")

@@ -46,3 +46,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind, and whether its position is still retained."""
     data = Dataset(spark, data_dir)
     return log_health.consumer_lag(data.read("order_log"), data.read("offset_commits"))
+
+
+def offset_commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a consumer group moved back in the log, and so may have counted orders twice."""
+    return log_health.rewinds(Dataset(spark, data_dir).read("offset_commits"))

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import metrics
 from ordertide.operators.constraints import valid_rows
-from ordertide.plans.rebuild import rebuild_from_orders
+from ordertide.plans.rebuild import summarize_orders
 from ordertide.queries._inputs import LOAD_TIME, landed, stored, windowed
 from ordertide.schemas import KEY
 from ordertide.sources.scratch import scratch_folder
+from ordertide.sources.store import Quarantine
 
 
 def metrics_in_30_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, average order value, volume and distinct products per window and category."""
-    folder = scratch_folder(spark, "metrics")
-    return rebuild_from_orders(landed(spark, data_dir), folder, LOAD_TIME).table.read()
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    return summarize_orders(landed(spark, data_dir), quarantine, LOAD_TIME)
 
 
 def metrics_window_product_scope(spark: SparkSession, data_dir: str) -> DataFrame:

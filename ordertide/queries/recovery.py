@@ -9,13 +9,14 @@ from ordertide.operators.messages import log_orders
 from ordertide.operators.orders import tumbling_window
 from ordertide.plans.catch_up import catch_up
 from ordertide.plans.late_repair import repair_late_orders, store_on_time_orders
-from ordertide.plans.rebuild import rebuild_from_log
+from ordertide.plans.rebuild import rebuild_from_log, summarize_orders
+from ordertide.plans.refile import file_uncategorized, with_usual_spellings
 from ordertide.plans.replay import replay
 from ordertide.queries._inputs import LOAD_TIME, copy_of_stored, landed, log_source, stored
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ORDER_TOPIC, read_log
 from ordertide.sources.scratch import scratch_folder
-from ordertide.sources.store import MetricsStore
+from ordertide.sources.store import MetricsStore, Quarantine
 
 
 def order_log_to_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,14 @@ def metrics_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of 2024-03-02 and 2024-03-03 against the log, to find what needs a replay."""
     orders = tumbling_window(log_orders(read_log(spark, log_source(spark, data_dir), ORDER_TOPIC)))
     return reconcile(stored(spark, data_dir), orders, datetime(2024, 3, 2), datetime(2024, 3, 4))
+
+
+def metrics_unified_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table with each category's spellings counted together under the usual one."""
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    return summarize_orders(with_usual_spellings(landed(spark, data_dir)), quarantine, LOAD_TIME)
+
+
+def uncategorized_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders rejected only for a missing category, completed so that they can be sent again."""
+    return file_uncategorized(landed(spark, data_dir))

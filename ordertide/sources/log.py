@@ -14,7 +14,7 @@ from ordertide.functions.clock import from_instant
 from ordertide.schemas import LOG_POSITION, LOG_RECORD
 from ordertide.sources.files import Folder
 from ordertide.sources.parquet import read_files, stream_files
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.sources.table import Layout
 
 ORDER_TOPIC = "orders"
 RETENTION_HOURS = 168
@@ -29,10 +29,8 @@ _ROWS_PER_TASK_LIMIT = 2**33  # The part of monotonically_increasing_id that cou
 def read_log(spark: SparkSession, source: str, topic: str) -> DataFrame:
     """All retained records of a topic."""
     if source.startswith(_KAFKA):
-        return from_kafka(spark.read.load(format="kafka", **_subscription(source, topic)))
-    archive = DailyTable(spark, source, ARCHIVE)
-    records = archive.read() if archive.version() else read_files(spark, source, LOG_RECORD)
-    return records.where(F.col("topic") == topic)
+        return from_kafka(spark.read.load(format="kafka", **_subscription(spark, source, topic)))
+    return read_files(spark, source, LOG_RECORD).where(F.col("topic") == topic)
 
 
 def stream_log(spark: SparkSession, source: str, topic: str) -> DataFrame:
@@ -40,9 +38,7 @@ def stream_log(spark: SparkSession, source: str, topic: str) -> DataFrame:
     if source.startswith(_KAFKA):
         batch_size = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
         reader = spark.readStream.option("maxOffsetsPerTrigger", batch_size)
-        return from_kafka(reader.load(format="kafka", **_subscription(source, topic)))
-    if DailyTable(spark, source, ARCHIVE).version():
-        raise ValueError(f"{source} is an archive, whose files get rewritten: read it as a batch")
+        return from_kafka(reader.load(format="kafka", **_subscription(spark, source, topic)))
     return stream_files(spark, source, LOG_RECORD).where(F.col("topic") == topic)
 
 
@@ -89,8 +85,13 @@ def _brokers(address: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": address.removeprefix(_KAFKA)}
 
 
-def _subscription(address: str, topic: str) -> dict[str, str]:
-    return _brokers(address) | {"subscribe": topic, "startingOffsets": "earliest"}
+def _subscription(spark: SparkSession, address: str, topic: str) -> dict[str, str]:
+    """``minPartitions`` cuts a crowded Kafka partition into offset ranges for many tasks."""
+    return _brokers(address) | {
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
 
 
 def _end_offset(spark: SparkSession, folder: str) -> int:

@@ -1,4 +1,4 @@
-"""Plain Parquet inputs, as batches or as streams of newly arriving files."""
+"""Parquet inputs, as batches or as streams of newly arriving files."""
 
 import re
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertide.sources.files import Folder
+from ordertide.sources.table import DailyTable
 
 _BATCH_BYTES_PER_CORE = 2**30
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder with a declared schema."""
+    """A Parquet file, a folder of them or a table folder, with a declared schema."""
+    if DailyTable.exists(spark, path):
+        return DailyTable.open(spark, path).read().select(*schema.names).to(schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -23,6 +26,8 @@ def stream_files(
     A backlog is worked off in batches sized to the cluster, oldest files first. With
     ``split_backlog=False`` each batch takes all the files that are waiting.
     """
+    if DailyTable.exists(spark, path):
+        raise ValueError(f"{path} is a table folder, whose files get rewritten: read it as a batch")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if split_backlog:
         cores = spark.sparkContext.defaultParallelism

@@ -127,6 +127,11 @@ class DailyTable:
         self._own_folders: set[str] = set()
         self._replaced_own_folders: deque[tuple[float, str]] = deque()
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        folder = Folder(spark, path)
+        return not folder.is_file() and folder.exists("_journal")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
         """An existing table, with the layout that it was last written in."""

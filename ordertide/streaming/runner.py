@@ -24,6 +24,7 @@ class Run:
 
     ``trigger`` is an interval such as ``"30 seconds"``. Without one, the job works off what is
     there and stops. Either way, a job started on the same folder continues where the last ended.
+    ``after_batch`` is called whenever the job's first query has written a batch.
     """
 
     checkpoint_folder: str
@@ -82,11 +83,12 @@ class Job:
         run, spark = self._run, stream.sparkSession
         checkpoint = Folder(spark, run.checkpoint_folder)
         stream_id = f"{name}-{_identity(checkpoint)}"
+        after_batch = None if self.queries else run.after_batch
 
         def on_batch(rows: DataFrame, number: int) -> None:
             write(rows, Batch(stream_id, number))
-            if run.after_batch:
-                run.after_batch()
+            if after_batch:
+                after_batch()
 
         trigger = {"processingTime": run.trigger} if run.trigger else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)

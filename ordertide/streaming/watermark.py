@@ -15,20 +15,21 @@ from ordertide.streaming.runner import Job, Run, keep_current
 _CLOCK_SHIFT_MICROS = 730_485 * DAY * MICROS
 
 
-def aggregate_until_closed(
-    orders: DataFrame, time_column: str, delay_seconds: int, *aggregates: Column
-) -> DataFrame:
-    """Aggregate per window of ``time_column`` and category, and forget closed windows.
+def with_watermark(orders: DataFrame, time_column: str, delay_seconds: int) -> DataFrame:
+    """Add a ``clock`` column whose watermark follows ``time_column`` at the given delay."""
+    clock = F.timestamp_micros(epoch_micros(time_column) + _CLOCK_SHIFT_MICROS)
+    return orders.withColumn("clock", clock).withWatermark("clock", f"{delay_seconds} seconds")
+
 
-    A window closes once a batch has seen a time ``delay_seconds`` past its end. Spark drops its
-    orders from the second batch after that one.
+def aggregate_until_closed(watermarked: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate per window of the clock and category, and forget closed windows.
+
+    A window closes with the batch that moves the watermark to its end. Spark drops its orders from
+    the second batch after that one.
     """
-    clock = F.timestamp_micros(epoch_micros(time_column) + _CLOCK_SHIFT_MICROS)
     start = from_epoch_micros(F.unix_micros("window.start") - _CLOCK_SHIFT_MICROS)
     return (
-        orders.withColumn("clock", clock)
-        .withWatermark("clock", f"{delay_seconds} seconds")
-        .groupBy(F.window("clock", f"{WINDOW_SECONDS} seconds"), "product_category")
+        watermarked.groupBy(F.window("clock", f"{WINDOW_SECONDS} seconds"), "product_category")
         .agg(*aggregates)
         .select(start.alias("window_start"), "*")
         .drop("window")
@@ -39,8 +40,8 @@ def stream_admitted_sales(
     landed: DataFrame, table_folder: str, run: Run, delay_seconds: int = LATENESS_SECONDS
 ) -> Job:
     """Keep the revenue and volume of the orders that arrive before their window closes."""
-    changes = aggregate_until_closed(complete_orders(landed), "event_time", delay_seconds, *sales())
-    return keep_current(changes, KEY, table_folder, run)
+    orders = with_watermark(complete_orders(landed), "event_time", delay_seconds)
+    return keep_current(aggregate_until_closed(orders, *sales()), KEY, table_folder, run)
 
 
 def dropped_orders_report(landed: DataFrame, admitted_sales: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -15,7 +16,9 @@ from ordertide.analytics.clusters import cluster_profiles
 from ordertide.analytics.forecast import forecast_day
 from ordertide.analytics.robust_value import clipped_order_value
 from ordertide.functions.clock import DAY, HOUR
+from ordertide.plans.refile import file_uncategorized
 from ordertide.queries import estimates
+from ordertide.queries.recovery import uncategorized_order_recovery
 from ordertide.schemas import LANDED_ORDER, METRICS, VOLUME
 from tests.builders import at, frame, metric, order, read_orders, read_rows, values
 
@@ -172,6 +175,22 @@ def test_held_out_categories_never_influence_a_prediction(spark):
     ]
 
 
+def test_exactly_the_orders_that_lack_only_a_category_are_recovered(spark, data_dir):
+    others = [name for name in LANDED_ORDER.names if name != "product_category"]
+    landed = read_rows(data_dir, "order_events")
+    lacking = [row for row in landed if row["product_category"] is None]
+    expected = [fields for fields in map(itemgetter(*others), lacking) if None not in fields]
+    assert values(uncategorized_order_recovery(spark, data_dir), *others) == sorted(expected)
+
+
+def test_hidden_categories_are_recovered(spark, shop_data):
+    orders = list({row["order_id"]: row for row in read_orders(shop_data)}.values())
+    hidden = {row["order_id"]: row.pop("product_category") for row in orders[::10]}
+    filed = file_uncategorized(frame(spark, LANDED_ORDER, orders))
+    recovered = set(values(filed, "order_id", "product_category"))
+    assert len(recovered & hidden.items()) >= 0.9 * len(hidden)
+
+
 def test_every_stored_window_gets_a_finite_score(spark, data_dir):
     scores = values(estimates.window_anomaly_scores(spark, data_dir), "anomaly_score")
     assert len(scores) == len(read_rows(data_dir, "stored_metrics"))
