@@ -14,6 +14,8 @@ from ordertide.session import is_local
 # The environment variables that hold the connection settings.
 SETTINGS = ("POSTGRES_USER", "POSTGRES_PASSWORD", "POSTGRES_HOST", "POSTGRES_PORT", "POSTGRES_DB")
 
+_SESSION_ZONE = "spark.sql.session.timeZone"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -26,10 +28,18 @@ class Dialect:
     """Whether comparisons ignore trailing spaces, so that ``'a'`` equals ``'a '``."""
 
 
-POSTGRESQL = Dialect("org.postgresql.Driver", f"VARCHAR({MAX_CATEGORY_LENGTH})", "TEXT", False)
+POSTGRESQL = Dialect(
+    jdbc_class="org.postgresql.Driver",
+    category_type=f"VARCHAR({MAX_CATEGORY_LENGTH})",
+    text_type="TEXT",
+    pads_text=False,
+)
 # Derby counts UTF-16 units, of which a code point may take two.
 DERBY = Dialect(
-    "org.apache.derby.jdbc.EmbeddedDriver", f"VARCHAR({2 * MAX_CATEGORY_LENGTH})", "CLOB", True
+    jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
+    category_type=f"VARCHAR({2 * MAX_CATEGORY_LENGTH})",
+    text_type="CLOB",
+    pads_text=True,
 )
 
 
@@ -50,17 +60,24 @@ class Database:
         user, password, host, port, name = (environment[setting] for setting in SETTINGS)
         url = f"jdbc:postgresql://{host}:{int(port)}/{quote(name, safe='')}"
         login = {"user": user, "password": password}
-        return cls(f"{url}?reWriteBatchedInserts=true", POSTGRESQL, login)
+        return cls(f"{url}?stringtype=unspecified&reWriteBatchedInserts=true", POSTGRESQL, login)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
-        """A Derby database in a local folder. It opens no port; only this process can see it."""
+        """A Derby database in a local folder. It opens no port; only this process can see it.
+
+        Derby can't store a time that the JVM's zone skips, so this sets that zone to UTC. The
+        session keeps the zone that it has.
+        """
         if not is_local(spark):
             raise RuntimeError(f"executors can't reach an embedded database: set {SETTINGS}")
         if urlparse(folder).scheme not in ("", "file"):
             raise ValueError(f"an embedded database needs a local folder, not {folder}")
         path = os.path.abspath(folder.removeprefix("file:"))
         os.makedirs(path, exist_ok=True)
+        spark.conf.set(_SESSION_ZONE, spark.conf.get(_SESSION_ZONE))
+        zones = spark._jvm.java.util.TimeZone
+        zones.setDefault(zones.getTimeZone("UTC"))
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
         return cls(f"jdbc:derby:{path}/database;create=true", DERBY)

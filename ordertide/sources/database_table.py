@@ -3,12 +3,14 @@
 Spark's JDBC writer has no upsert, commits task by task, and repeats rows when a task is retried.
 So tasks fill a staging table of this run's own, and one transaction then moves a single copy of
 each staged key into the table.
+
+Times travel as text in both directions, because JDBC would shift them by the JVM's time zone.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 from uuid import uuid4
 
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ordertide.functions.clock import as_utc
+from ordertide.operators.constraints import conform
 from ordertide.schemas import (
     AVERAGE,
     KEY,
@@ -36,6 +39,7 @@ INDEXES = {"idx_product_category": "product_category", "idx_window_start": "wind
 
 _ROWS_PER_CALL = 5_000
 _STAGED = extend(METRICS, removed=BooleanType())
+_TIMES = ("window_start", "loaded_at")
 
 
 class DatabaseTable:
@@ -50,32 +54,33 @@ class DatabaseTable:
         self.database = database
         self.name = name
         self.connections = connections
+        self._dialect = database.dialect
         # Where text is padded for comparison, its length tells 'a' from 'a ' in the key.
-        self._key = (*KEY, "category_length") if database.dialect.pads_text else KEY
+        self._key = (*KEY, "category_length") if self._dialect.pads_text else KEY
 
     def create_if_absent(self) -> None:
         """Create the table with its primary key, six non-null columns and two indexes."""
         if not self.database.has_table(self.spark, self.name):
-            self.database.execute(self.spark, *self.definition())
+            self._execute(*self.definition())
 
     def definition(self) -> list[str]:
         """The statements that create the table, also for an administrator to run by hand."""
-        columns = self._column_definitions(required=(*KEY, *MEASURES))
+        key = f"PRIMARY KEY ({', '.join(self._key)})"
         suffix = "" if self.name == TABLE_NAME else f"_{self.name}"
         return [
-            f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({', '.join(self._key)}))",
+            f"CREATE TABLE {self.name} ({self._columns()}, {key})",
             *(f"CREATE INDEX {name}{suffix} ON {self.name} ({on})" for name, on in INDEXES.items()),
         ]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. If any key exists, the database refuses them all."""
         with self._staged(rows) as stage:
-            self.database.execute(self.spark, self._insert_from(stage))
+            self._execute(self._insert_from(stage))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the key and the indexes."""
         with self._staged(rows) as stage:
-            self.database.execute(self.spark, f"DELETE FROM {self.name}", self._insert_from(stage))
+            self._execute(f"DELETE FROM {self.name}", self._insert_from(stage))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
@@ -86,99 +91,114 @@ class DatabaseTable:
         with self._staged(rows) as stage:
             staged_key = f"SELECT 1 FROM {stage} s WHERE {self._same_key('s', self.name)}"
             delete = f"DELETE FROM {self.name} WHERE EXISTS ({staged_key})"
-            self.database.execute(self.spark, delete, self._insert_from(stage))
+            self._execute(delete, self._insert_from(stage))
 
     def read(self) -> DataFrame:
-        """All rows, scanned in parallel by slices of ``window_start``."""
-        return self._scan("1 = 1")
-
-    def read_range(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows whose window starts in ``[start, end)``, found through the index on it."""
-        return self._scan(_between(as_utc(start), as_utc(end)))
+        """All rows, scanned in parallel."""
+        return self.read_range(None, None)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The time span of ``rows``: all stored rows that could share a key with them."""
         first, last = rows.agg(F.min("window_start"), F.max("window_start")).first()
         if first is None:
-            return self._scan("1 = 0")
-        return self._scan(f"window_start BETWEEN {_timestamp(first)} AND {_timestamp(last)}")
-
-    def _scan(self, condition: str) -> DataFrame:
-        span = "MIN(window_start) AS first_start, MAX(window_start) AS last_start"
-        first, last = self._select(f"(SELECT {span} FROM {self.name} WHERE {condition}) s").first()
-        steps = range(1, self.connections) if first != last else ()
-        cuts = sorted({first + (last - first) / self.connections * step for step in steps})
-        slices = [f"{condition} AND {_between(*ends)}" for ends in pairwise([None, *cuts, None])]
-        return self._select(self.name, slices).select(*METRICS.names).to(METRICS)
-
-    def _select(self, table: str, slices: list[str] | None = None) -> DataFrame:
+            return self.read().limit(0)
+        return self.read_range(first, last + timedelta.resolution if last < datetime.max else None)
+
+    def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows whose window starts in ``[start, end)``, one slice of time per connection."""
+        start, end = (bound and as_utc(bound) for bound in (start, end))
+        bounds = [start, *self._cuts(_between("window_start", start, end)), end]
+        slices = [_between("slice_time", *ends) for ends in pairwise(bounds)]
+        selected = ", ".join(_as_text(c, c) if c in _TIMES else c for c in METRICS.names)
+        query = f"SELECT {selected}, window_start AS slice_time FROM {self.name}"
+        return conform(self._select(query, slices))
+
+    def _cuts(self, condition: str) -> list[datetime]:
+        """Times that divide the span of the matching rows evenly among the connections."""
+        ends = (_as_text(f"{end}(window_start)", f"{end}_start") for end in ("min", "max"))
+        span = self._select(f"SELECT {', '.join(ends)} FROM {self.name} WHERE {condition}").first()
+        if span[0] == span[1]:
+            return []
+        first, last = map(datetime.fromisoformat, span)
+        step = (last - first) / self.connections
+        return sorted({first + step * number for number in range(1, self.connections)})
+
+    def _select(self, query: str, slices: list[str] | None = None) -> DataFrame:
         options = self.database.options() | {
-            "preferTimestampNTZ": "true",
             "fetchsize": str(_ROWS_PER_CALL),
-            "pushDownPredicate": str(not self.database.dialect.pads_text).lower(),
+            "pushDownPredicate": str(not self._dialect.pads_text).lower(),
         }
-        return self.spark.read.jdbc(self.database.url, table, predicates=slices, properties=options)
+        url = self.database.url
+        return self.spark.read.jdbc(url, f"({query}) q", predicates=slices, properties=options)
+
+    def _execute(self, *statements: str) -> None:
+        self.database.execute(self.spark, *statements)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A new table that holds ``rows`` at least once each, for the length of a block."""
         stage = f"stage_{uuid4().hex}"
-        columns = self._column_definitions(required=KEY)
-        marks = "removed BOOLEAN, copy_number BIGINT GENERATED ALWAYS AS IDENTITY"
-        self.database.execute(self.spark, f"CREATE TABLE {stage} ({columns}, {marks})")
+        columns = self._columns(
+            required=KEY,
+            loaded_at="VARCHAR(26)",
+            removed="BOOLEAN",
+            copy_number="BIGINT GENERATED ALWAYS AS IDENTITY",
+        )
+        texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _TIMES}
+        spread = rows.to(_STAGED).repartition(self.connections, *KEY).withColumns(texts)
+        options = self.database.options() | {"batchsize": str(_ROWS_PER_CALL)}
+
+        self._execute(f"CREATE TABLE {stage} ({columns})")
         try:
-            options = self.database.options() | {"batchsize": str(_ROWS_PER_CALL)}
-            spread = rows.to(_STAGED).repartition(self.connections, *KEY)
             spread.write.jdbc(self.database.url, stage, mode="append", properties=options)
-            index = f"CREATE INDEX {stage}_key ON {stage} ({', '.join(self._key)}, copy_number)"
-            self.database.execute(self.spark, index)
+            indexed = ", ".join([*self._key, "copy_number"])
+            self._execute(f"CREATE INDEX {stage}_key ON {stage} ({indexed})")
             yield stage
         finally:
-            self.database.execute(self.spark, f"DROP TABLE {stage}")
+            self._execute(f"DROP TABLE {stage}")
 
     def _insert_from(self, stage: str) -> str:
-        names = ", ".join(METRICS.names)
+        names = ", ".join(name for name in METRICS.names if name != "loaded_at")
         earlier_copy = (
             f"SELECT 1 FROM {stage} e WHERE {self._same_key('e', 's')}"
             " AND e.copy_number < s.copy_number"
         )
         return (
-            f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {stage} s"
+            f"INSERT INTO {self.name} ({names}, loaded_at)"
+            f" SELECT {names}, CAST(NULLIF(loaded_at, '') AS TIMESTAMP) FROM {stage} s"
             f" WHERE s.removed IS NULL AND NOT EXISTS ({earlier_copy})"
         )
 
     def _same_key(self, left: str, right: str) -> str:
         return " AND ".join(f"{left}.{name} = {right}.{name}" for name in self._key)
 
-    def _column_definitions(self, required: tuple[str, ...]) -> str:
-        dialect = self.database.dialect
+    def _columns(self, required: Collection[str] = (*KEY, *MEASURES), **other_types: str) -> str:
+        """The table's column definitions, with ``other_types`` changing or adding some."""
         types = {
             "window_start": "TIMESTAMP",
-            "product_category": dialect.category_type,
+            "product_category": self._dialect.category_type,
             REVENUE: "NUMERIC(15, 2)",
             AVERAGE: "NUMERIC(10, 2)",
             VOLUME: "INTEGER",
-            PRODUCTS: dialect.text_type,
+            PRODUCTS: self._dialect.text_type,
             "loaded_at": "TIMESTAMP",
         }
-        definitions = [
+        if self._dialect.pads_text:
+            length = "INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH(product_category))"
+            types["category_length"] = length
+        return ", ".join(
             f"{name} {kind}{' NOT NULL' if name in required else ''}"
-            for name, kind in types.items()
-        ]
-        if dialect.pads_text:
-            definitions.append(
-                "category_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH(product_category))"
-            )
-        return ", ".join(definitions)
+            for name, kind in (types | other_types).items()
+        )
 
 
-def _timestamp(moment: datetime) -> str:
-    return f"CAST('{moment.isoformat(sep=' ')}' AS TIMESTAMP)"
+def _as_text(time: str, name: str) -> str:
+    return f"CAST({time} AS VARCHAR(29)) AS {name}"
 
 
-def _between(start: datetime | None, end: datetime | None) -> str:
+def _between(column: str, start: datetime | None, end: datetime | None) -> str:
     bounds = [
-        f"window_start {comparison} {_timestamp(bound)}"
+        f"{column} {comparison} CAST('{bound}' AS TIMESTAMP)"
         for comparison, bound in ((">=", start), ("<", end))
         if bound is not None
     ]

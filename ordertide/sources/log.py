@@ -16,8 +16,10 @@ from ordertide.sources.files import Folder
 from ordertide.sources.parquet import read_files, stream_files
 from ordertide.sources.table import Layout
 
+# The topic that holds the orders, and how long the log keeps a record.
 ORDER_TOPIC = "orders"
 RETENTION_HOURS = 168
+
 ARCHIVE = Layout(LOG_RECORD, "record_time", key=LOG_POSITION, rebalance=False)
 
 _KAFKA = "kafka://"

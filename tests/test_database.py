@@ -1,11 +1,12 @@
 """The metrics table in a relational database, on an embedded one."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from ordertide.functions.clock import DAY
+from ordertide.functions.clock import DAY, HOUR
 from ordertide.plans.load import merge_into_database
 from ordertide.schemas import KEY, LOG_RECORD, METRICS, PRODUCTS, REVENUE, STAGED_METRICS, VOLUME
 from ordertide.sources.database import Database
@@ -120,6 +121,26 @@ def test_parallel_reads_miss_and_double_nothing(spark, table, rows, readers):
     assert values(reader.read_range(at(1e-6), at(60)), "window_start") == [at(1e-6), at(30)]
 
 
+@pytest.fixture
+def jvm_in_california(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    yield
+    zones.setDefault(before)
+
+
+def test_times_are_stored_as_they_are_in_any_machine_zone(jvm_in_california, table, rows):
+    skipped_hour, repeated_hour = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30)
+    times = [datetime.min, at(0), skipped_hour, repeated_hour, datetime.max]
+    table.append(rows(*(metric(window_start=time, loaded_at=time) for time in times)))
+
+    assert values(table.read(), "window_start", "loaded_at") == [(time, time) for time in times]
+    assert values(table.read_range(at(1), at(3 * HOUR)), "window_start") == [skipped_hour]
+    hours = catalog(table, f"SELECT TRIM(CHAR(HOUR(window_start))) AS h FROM {table.name}")
+    assert hours == {"0", "1", "2", "23"}
+
+
 def test_merging_twice_leaves_the_same_table_and_quarantine(spark, tmp_path, table, rows):
     table.append(rows(metric(0), metric(30)))
     loads = staged_rows([metric(0, revenue="2.005"), metric(60), metric(0, None)], [metric(30)] * 2)
