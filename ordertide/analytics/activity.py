@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.arrays import sum_of
 from ordertide.functions.clock import HOUR, floor_time, interval
-from ordertide.operators.profiles import sum_of
 from ordertide.operators.window_counts import counts_by_slot, slot_in, slot_start
 from ordertide.schemas import WINDOW_SECONDS
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.joins import lookup_join
 from ordertide.schemas import AVERAGE, KEY, REVENUE, VOLUME
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 _MEASURES = {"revenue": REVENUE, "order_volume": VOLUME, "avg_order_value": AVERAGE}
 # In a normal distribution these quantiles lie one standard deviation around the median.

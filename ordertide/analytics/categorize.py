@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import within
 from ordertide.functions.money import ratio
 from ordertide.operators.joins import lookup_join
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 # Added to a clue's evidence, so that a clue seen once is trusted less than one seen often.
 _DOUBT = 0.1

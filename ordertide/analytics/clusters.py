@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts, sum_of
-from ordertide.sources.scratch import materialize
+from ordertide.functions.arrays import sum_of
+from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts
+from ordertide.scratch import materialize
 
 Profile = list[float]
 
@@ -99,7 +100,7 @@ def _nearest(centers: list[Profile]) -> Column:
 
 def _distance(center: Column) -> Column:
     squares = F.zip_with("profile", center, lambda share, mean: (share - mean) ** 2)
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return sum_of(squares, "double")
 
 
 def _constant(profiles: list[Profile | None]) -> Column:

@@ -6,9 +6,10 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.arrays import sum_of
 from ordertide.functions.clock import HOUR, interval, time_literal, within
-from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts, sum_of
-from ordertide.sources.scratch import materialize
+from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts
+from ordertide.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.operators.orders import all_present
 from ordertide.operators.running import running_max, running_min, running_sum, with_running
 from ordertide.schemas import KEY, MEASURES, REVENUE, VOLUME
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 _BLOCK_BITS = 14
 

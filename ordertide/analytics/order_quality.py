@@ -13,7 +13,7 @@ from ordertide.operators.joins import lookup_join
 from ordertide.operators.orders import tumbling_window
 from ordertide.operators.running import running_min, with_running
 from ordertide.schemas import KEY, WINDOW_SECONDS
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 USUAL_DELAYS = (0, 30, 120, 600, HOUR, DAY)
 

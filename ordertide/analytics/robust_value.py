@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import broadcast_join, fits_broadcast, salted_join
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 
 def clipped_order_value(orders: DataFrame, deviations: int = 3, passes: int = 10) -> DataFrame:

@@ -6,13 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, HOUR, day_of, floor_time
-from ordertide.schemas import BYTES, LONG, TEXT, TIME, columns
-from ordertide.sources.table import DailyTable, Layout
-
-HOURLY_SKETCHES = Layout.keyed(
-    columns(hour_start=TIME, product_category=TEXT, order_volume=LONG, sketch=BYTES),
-    ("hour_start", "product_category"),
-)
 
 # 2**14 HyperLogLog registers: 16 KB at most, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -31,15 +24,12 @@ def product_estimate(sketch: Column | str) -> Column:
     return F.hll_sketch_estimate(sketch).alias("product_estimate")
 
 
-def write_product_sketches(orders: DataFrame, table_folder: str) -> DailyTable:
-    """Store one sketch of the distinct products per hour and category."""
-    table = DailyTable(orders.sparkSession, table_folder, HOURLY_SKETCHES)
-    table.overwrite(
-        orders.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "product_category").agg(
-            F.count("*").alias("order_volume"), product_sketch().alias("sketch")
-        )
+def hourly_sketches(orders: DataFrame) -> DataFrame:
+    """The number of orders and a ``sketch`` of their products, per hour and category."""
+    hour = floor_time("event_time", HOUR).alias("hour_start")
+    return orders.groupBy(hour, "product_category").agg(
+        F.count("*").alias("order_volume"), product_sketch().alias("sketch")
     )
-    return table
 
 
 def product_estimates(sketches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordertide.operators.constraints import is_valid
 from ordertide.operators.joins import lookup_join
 from ordertide.schemas import KEY
-from ordertide.sources.scratch import materialize
+from ordertide.scratch import materialize
 
 COMMITTED = "committed"
 _CLAIMS_PER_WALK = 100_000

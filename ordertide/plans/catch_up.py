@@ -10,11 +10,12 @@ from ordertide.operators.metrics import recompute_keys
 from ordertide.operators.offsets import PARTITION, current_positions, retained_ranges
 from ordertide.operators.orders import tumbling_window
 from ordertide.schemas import OFFSET_COMMIT
+from ordertide.scratch import cached, materialize
 from ordertide.session import side_by_side
+from ordertide.sources.layout import Layout
 from ordertide.sources.log import read_log
-from ordertide.sources.scratch import cached, materialize
 from ordertide.sources.store import MetricsStore
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.sources.table import DailyTable
 
 _COMMITS = Layout(OFFSET_COMMIT, "committed_at")
 

@@ -9,8 +9,8 @@ from ordertide.operators.messages import log_orders
 from ordertide.operators.metrics import compute_metrics
 from ordertide.operators.orders import tumbling_window
 from ordertide.schemas import WINDOW_SECONDS
+from ordertide.scratch import materialize
 from ordertide.sources.log import read_log
-from ordertide.sources.scratch import materialize
 from ordertide.sources.store import MetricsStore
 
 

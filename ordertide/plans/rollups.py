@@ -1,19 +1,31 @@
-"""A stored hourly rollup of the metrics table, kept current without being rebuilt."""
+"""Stored hourly summaries: totals that are refreshed in place, and sketches of products."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.analytics.rollups import HOUR_KEY, hourly_totals, with_hour
+from ordertide.analytics.sketches import hourly_sketches
 from ordertide.functions.clock import HOUR, interval
 from ordertide.functions.money import or_zero
 from ordertide.operators.lookups import by_time_range
-from ordertide.schemas import LONG, TEXT, TIME, TOTAL, columns
-from ordertide.sources.scratch import materialize
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.schemas import BYTES, LONG, TEXT, TIME, TOTAL, columns
+from ordertide.scratch import materialize
+from ordertide.sources.layout import Layout
+from ordertide.sources.table import DailyTable
 
 HOURLY_ROLLUP = Layout.keyed(
     columns(hour_start=TIME, product_category=TEXT, revenue=TOTAL, order_volume=LONG), HOUR_KEY
 )
+HOURLY_SKETCHES = Layout.keyed(
+    columns(hour_start=TIME, product_category=TEXT, order_volume=LONG, sketch=BYTES), HOUR_KEY
+)
+
+
+def write_product_sketches(orders: DataFrame, table_folder: str) -> DailyTable:
+    """Store one sketch of bounded size per hour and category, in place of product lists."""
+    table = DailyTable(orders.sparkSession, table_folder, HOURLY_SKETCHES)
+    table.overwrite(hourly_sketches(orders))
+    return table
 
 
 def build_rollup(metrics: DataFrame, rollup_folder: str) -> DailyTable:

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators.orders import complete_orders, windowed_orders
+from ordertide.scratch import scratch_folder
 from ordertide.sources.dataset import Dataset
-from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.store import METRICS_TABLE
 from ordertide.sources.table import DailyTable
 

@@ -12,9 +12,10 @@ from ordertide.analytics.categorize import categorize_products
 from ordertide.analytics.clusters import cluster_profiles
 from ordertide.analytics.forecast import forecast_day
 from ordertide.analytics.robust_value import clipped_order_value
+from ordertide.plans.rollups import write_product_sketches
 from ordertide.queries._inputs import landed, orders, stored
+from ordertide.scratch import scratch_folder
 from ordertide.sources.files import Folder
-from ordertide.sources.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
@@ -22,7 +23,7 @@ _log = logging.getLogger(__name__)
 def approx_unique_products_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products per category by hour, day and overall, estimated from stored sketches."""
     folder = scratch_folder(spark, "sketches")
-    stored_sketches = sketches.write_product_sketches(orders(spark, data_dir), folder)
+    stored_sketches = write_product_sketches(orders(spark, data_dir), folder)
     return sketches.product_estimates(stored_sketches.read())
 
 

@@ -7,10 +7,10 @@ from ordertide.analytics.history import version_history
 from ordertide.operators.constraints import is_valid, key_violations, valid_rows, validate
 from ordertide.operators.loads import screen_loads, upsert, winning_rows
 from ordertide.plans import load
-from ordertide.plans.hourly_rollup import build_rollup, refresh_rollup
 from ordertide.plans.migrate import migrate
+from ordertide.plans.rollups import build_rollup, refresh_rollup
 from ordertide.queries._inputs import copy_of_stored, staged, stored
-from ordertide.sources.scratch import scratch_folder
+from ordertide.scratch import scratch_folder
 from ordertide.sources.store import Quarantine
 
 

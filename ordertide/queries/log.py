@@ -9,9 +9,9 @@ from ordertide.plans.retention import expire_archive
 from ordertide.plans.transcode import decode_log, publish_orders
 from ordertide.queries._inputs import landed, log_source
 from ordertide.schemas import ORDER
+from ordertide.scratch import scratch_folder
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ARCHIVE, ORDER_TOPIC, read_log
-from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.table import DailyTable
 
 

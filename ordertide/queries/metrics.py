@@ -7,7 +7,7 @@ from ordertide.operators.constraints import valid_rows
 from ordertide.plans.rebuild import summarize_orders
 from ordertide.queries._inputs import LOAD_TIME, landed, stored, windowed
 from ordertide.schemas import KEY
-from ordertide.sources.scratch import scratch_folder
+from ordertide.scratch import scratch_folder
 from ordertide.sources.store import Quarantine
 
 

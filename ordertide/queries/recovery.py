@@ -13,9 +13,9 @@ from ordertide.plans.rebuild import rebuild_from_log, summarize_orders
 from ordertide.plans.refile import file_uncategorized, with_usual_spellings
 from ordertide.plans.replay import replay
 from ordertide.queries._inputs import LOAD_TIME, copy_of_stored, landed, log_source, stored
+from ordertide.scratch import scratch_folder
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ORDER_TOPIC, read_log
-from ordertide.sources.scratch import scratch_folder
 from ordertide.sources.store import MetricsStore, Quarantine
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import day_of, within
 from ordertide.queries._inputs import landed, log_source
+from ordertide.scratch import scratch_folder
 from ordertide.sources.arrivals import Playback
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ORDER_TOPIC
-from ordertide.sources.scratch import scratch_folder
 from ordertide.streaming import alerts, live_tables, metrics, watermark
 from ordertide.streaming.archive import archive_log
 from ordertide.streaming.closed_windows import stream_closed_windows

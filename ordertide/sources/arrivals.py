@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import day_of
+from ordertide.scratch import scratch_folder
 from ordertide.sources.files import Folder
 from ordertide.sources.parquet import stream_files
-from ordertide.sources.scratch import scratch_folder
 
 
 class Playback:
@@ -36,9 +36,9 @@ class Playback:
 
     def deliver_next(self) -> None:
         """Move the lowest waiting slice to the inbox, if any is left."""
-        names = [name for name in self._folder.names("waiting") if name.startswith("slice=")]
-        if names:
-            self.deliver(min(int(name.removeprefix("slice=")) for name in names))
+        waiting = [int(name.partition("=")[2]) for name in self._folder.glob("waiting/slice=*")]
+        if waiting:
+            self.deliver(min(waiting))
 
     def deliver(self, number: int) -> None:
         """Move one slice to the inbox. A slice without rows delivers nothing."""

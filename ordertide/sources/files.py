@@ -1,11 +1,16 @@
 """Small-file operations on whatever file system a path names: local, HDFS or an object store."""
 
-import json
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches only ``path``."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop settings. Names are relative to it."""
 
@@ -23,12 +28,13 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted names inside a subfolder; none if it doesn't exist."""
-        if not self.exists(name):
-            return []
-        entries = self._fs.listStatus(self._at(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def glob(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a pattern such as ``day=*/write=*``, sorted; or the ``last`` few."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        positions = range(len(matches))[-last if last else 0 :]
+        paths = (matches[position].getPath().toString() for position in positions)
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
@@ -41,7 +47,7 @@ class Folder:
             raise OSError(f"could not rename {self / name} to {new_name}")
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder. Callers pass only names that they generated and wrote themselves."""
+        """Delete an entry. Callers pass only names that they generated and wrote themselves."""
         self._fs.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
@@ -63,36 +69,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(self / name)
-
-
-class Journal:
-    """Numbered JSON entries, of which the last one is the current state.
-
-    Entries are only ever added. One that is written from an outdated number finds its name taken
-    and fails, so a second writer is noticed instead of being overwritten.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        self._number = int(entries[-1].removesuffix(".json")) if entries else 0
-        self._last_read = None, ""
-
-    def latest(self) -> tuple[int, dict]:
-        """The last entry and its number; 0 and an empty entry if there is none."""
-        while self._folder.exists(self._name(self._number + 1)):
-            self._number += 1
-        return self._number, self.entry(self._number) if self._number else {}
-
-    def entry(self, number: int) -> dict:
-        if number != self._last_read[0]:
-            self._last_read = number, self._folder.read_text(self._name(number))
-        return json.loads(self._last_read[1])
-
-    def add(self, after: int, entry: dict) -> None:
-        """Record the entry that follows number ``after``."""
-        self._folder.create_text(self._name(after + 1), json.dumps(entry, sort_keys=True))
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:012d}.json"

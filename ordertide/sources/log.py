@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import from_instant
 from ordertide.schemas import LOG_POSITION, LOG_RECORD
 from ordertide.sources.files import Folder
+from ordertide.sources.layout import Layout
 from ordertide.sources.parquet import read_files, stream_files
-from ordertide.sources.table import Layout
 
 # The topic that holds the orders, and how long the log keeps a record.
 ORDER_TOPIC = "orders"

@@ -1,11 +1,9 @@
 """Parquet inputs, as batches or as streams of newly arriving files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordertide.sources.files import Folder
+from ordertide.sources.files import Folder, escape_glob
 from ordertide.sources.table import DailyTable
 
 _BATCH_BYTES_PER_CORE = 2**30
@@ -38,5 +36,4 @@ def stream_files(
 def _as_pattern(file_path: str) -> str:
     """A glob that matches only this file; the file source takes folders and globs, not files."""
     folder, slash, name = file_path.rpartition("/")
-    escaped = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
-    return f"{folder}{slash}{{{escaped}}}"
+    return f"{folder}{slash}{{{escape_glob(name)}}}"

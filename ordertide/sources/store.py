@@ -24,7 +24,8 @@ from ordertide.schemas import (
 )
 from ordertide.session import side_by_side
 from ordertide.sources.database_table import DatabaseTable
-from ordertide.sources.table import DailyTable, Layout
+from ordertide.sources.layout import Layout
+from ordertide.sources.table import DailyTable
 
 METRICS_TABLE = Layout.keyed(METRICS, KEY)
 

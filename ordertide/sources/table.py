@@ -4,55 +4,28 @@ Overwriting Parquet in place loses rows if the job stops halfway. Here every wri
 subfolders, ``day=<date>/write=<id>``, and takes effect when a journal entry names them.
 
 Late orders make each batch touch many days, which are too large to rewrite every time. An upsert
-therefore writes only its own rows, as a patch that reads lay over the day. A day is rewritten once
-it has gathered many patches.
+therefore writes only its own rows, as a patch that reads lay over the day.
 """
 
 import time
 from collections import deque
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from ordertide.functions.clock import as_utc, within
 from ordertide.schemas import LONG, extend
-from ordertide.sources.files import Folder, Journal
+from ordertide.sources.files import Folder
+from ordertide.sources.journal import Journal
+from ordertide.sources.layout import Layout, Snapshot, listed
 
-WritesByDay = dict[str, list[str]]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and key, and how its rows are filed.
-
-    Rows go to the folder of ``time_column``'s date, which serves reads by time; a key must always
-    come with the same time. Files are sorted by ``sort_by``, so that Parquet statistics serve reads
-    by those columns. ``rebalance`` spends a shuffle on getting files of an even size.
-    """
-
-    schema: StructType
-    time_column: str
-    key: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    rebalance: bool = True
-    revision: str = "1"
-
-    @classmethod
-    def keyed(cls, schema: StructType, key: tuple[str, ...]) -> "Layout":
-        """For a key that starts with a time: filed by that time, sorted by the rest of the key."""
-        time_column, *rest = key
-        plain_schema = extend(schema.toNullable())
-        return cls(plain_schema, time_column, key, sort_by=(*rest, time_column))
-
-    def day(self) -> Column:
-        """A row's day as it appears in folder names: an ISO date, or ``undated``."""
-        return F.expr(f"coalesce(string(date({self.time_column})), 'undated')")
+_JOURNAL = "_journal"
 
 
 class Batch(NamedTuple):
@@ -62,52 +35,12 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
-    """One journal entry: all that the table consists of after a change."""
-
-    number: int
-    layout: Layout
-    writes: WritesByDay = field(default_factory=dict)
-    patches: WritesByDay = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def from_entry(cls, entry: dict) -> "_Version":
-        layout = {k: tuple(v) if isinstance(v, list) else v for k, v in entry["layout"].items()}
-        layout["schema"] = StructType.fromJson(layout["schema"])
-        return cls(**entry | {"layout": Layout(**layout)})
-
-    def to_entry(self) -> dict:
-        entry = asdict(self)
-        entry["layout"]["schema"] = self.layout.schema.jsonValue()
-        return entry
-
-    def without(self, days: Collection[str]) -> "_Version":
-        writes, patches = (
-            {day: ids for day, ids in by_day.items() if day not in days}
-            for by_day in (self.writes, self.patches)
-        )
-        return replace(self, writes=writes, patches=patches)
-
-    def adding(self, write: str, days: Collection[str], is_patch: bool) -> "_Version":
-        """A day's first write needs no merging; any write after a patch has to overrule it."""
-        writes, patches = dict(self.writes), dict(self.patches)
-        for day in days:
-            target = patches if day in patches or (is_patch and day in writes) else writes
-            target[day] = [*target.get(day, ()), write]
-        return replace(self, writes=writes, patches=patches)
-
-    def subfolders(self) -> set[str]:
-        return {*_subfolders(self.writes, self.writes), *_subfolders(self.patches, self.patches)}
-
-
 class DailyTable:
     """A table folder with one writer at a time and any number of readers.
 
-    Subfolders that this object wrote and later replaced are removed once readers have had
-    ``reader_grace`` to finish with them. Those of earlier runs are never removed;
-    :meth:`obsolete_folders` lists them.
+    A day is rewritten in one piece once it has more than ``max_pieces`` subfolders. Subfolders that
+    this object wrote and later replaced are removed when readers have had ``reader_grace`` to
+    finish with them. Those of earlier runs are never removed; :meth:`obsolete_folders` lists them.
     """
 
     def __init__(
@@ -115,14 +48,14 @@ class DailyTable:
         spark: SparkSession,
         path: str,
         layout: Layout,
-        max_patches: int = 60,
+        max_pieces: int | None = 60,
         reader_grace: timedelta = timedelta(minutes=30),
     ):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._journal = Journal(spark, self._folder / "_journal")
-        self._max_patches = max_patches
+        self._journal = Journal(spark, self._folder / _JOURNAL)
+        self._max_pieces = max_pieces
         self._grace_seconds = reader_grace.total_seconds()
         self._own_folders: set[str] = set()
         self._replaced_own_folders: deque[tuple[float, str]] = deque()
@@ -130,19 +63,19 @@ class DailyTable:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         folder = Folder(spark, path)
-        return not folder.is_file() and folder.exists("_journal")
+        return not folder.is_file() and folder.exists(_JOURNAL)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
         """An existing table, with the layout that it was last written in."""
-        number, entry = Journal(spark, f"{path}/_journal").latest()
-        if not number:
+        version, entry = Journal(spark, f"{path}/{_JOURNAL}").latest()
+        if not version:
             raise FileNotFoundError(f"no table in {path}")
-        return cls(spark, path, _Version.from_entry(entry).layout)
+        return cls(spark, path, Snapshot.from_json(entry).layout)
 
     def version(self) -> int:
         """How many changes the table has had."""
-        return self._current().number
+        return self._journal.latest()[0]
 
     def days(self) -> list[str]:
         """The days that have a folder, in order."""
@@ -164,74 +97,73 @@ class DailyTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The days that ``rows`` fall on: all stored rows that could share a key with them."""
-        return self.read(self.days() and rows.agg(F.collect_set(self.layout.day())).first()[0])
+        if not self.days():
+            return self.read()
+        return self.read(rows.agg(F.collect_set(self.layout.day())).first()[0])
 
-    def read_version(self, number: int) -> DataFrame:
+    def read_version(self, version: int) -> DataFrame:
         """The table after an earlier change, in its layout of then, while those files exist."""
-        version = _Version.from_entry(self._journal.entry(number))
-        return self._read(version, version.writes)
+        snapshot = Snapshot.from_json(self._journal.entry(version))
+        return self._read(snapshot, snapshot.writes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Nothing happens if ``batch`` has been applied before."""
         if batch is None or not self.has_applied(batch):
             self._change(rows, batch=batch)
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace all rows."""
-        self._change(rows, replaced=self.days(), batch=batch)
-
-    def overwrite_as(self, layout: Layout, rows: DataFrame) -> None:
-        """Replace all rows and the layout. Jobs that expect the old columns fail from then on."""
-        self._change(rows, replaced=self.days(), layout=layout)
-
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
-        """Replace all rows of ``days``. Those for which ``rows`` has nothing become empty."""
-        self._change(rows, replaced=days)
+            self.compact(self._max_pieces)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
-        layout = self.layout
+        layout, days = self.layout, self.days()
         if not layout.key:
             raise ValueError(f"{self._folder.path} has no key to replace rows by")
-        if removed is not None and self.days():
-            marks = removed.where(layout.day().isin(self.days())).select(
+        if removed is not None and days:
+            marks = removed.where(layout.day().isin(days)).select(
                 *{*layout.key, layout.time_column}, F.lit(True).alias("_removed")
             )
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._change(rows, is_patch=True)
-        patches = self._current().patches
-        self._rewrite([day for day in patches if len(patches[day]) > self._max_patches])
+        self.compact(self._max_pieces)
 
-    def compact(self) -> None:
-        """Rewrite each day that consists of several writes as one."""
-        current = self._current()
-        self._rewrite({day for day, ids in current.writes.items() if ids[1:]} | {*current.patches})
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Replace all rows of ``days``. Those for which ``rows`` has nothing become empty."""
+        self._change(rows, replaced=days)
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows."""
+        self._change(rows, replaced=self.days(), batch=batch)
+
+    def overwrite_as(self, layout: Layout, rows: DataFrame) -> None:
+        """Replace all rows and the layout. Jobs that expect the old columns fail from then on."""
+        self._change(rows, replaced=self.days(), layout=layout)
+        self.layout = layout
+
+    def compact(self, max_pieces: int | None = 1) -> None:
+        """Rewrite in one piece each day that has more subfolders than ``max_pieces``."""
+        if max_pieces is not None:
+            current = self._current()
+            days = [day for day in current.writes if len(current.subfolders([day])) > max_pieces]
+            if days:
+                self.replace_days(self._read(current, days), days)
 
     def obsolete_folders(self) -> list[str]:
         """Subfolders that are no part of the table: replaced, expired or left by a failed write.
 
         They can be deleted whenever no writer is running and earlier readers have finished.
         """
-        live = self._current().subfolders()
-        present = (
-            f"day={day}/{write}"
-            for day in self._days_on_disk()
-            for write in self._folder.names(f"day={day}")
-        )
-        return [self._folder / name for name in present if name not in live]
+        current = self._current()
+        obsolete = set(self._folder.glob("day=*/write=*")) - set(current.subfolders(current.writes))
+        return [self._folder / name for name in sorted(obsolete)]
 
-    def _current(self) -> _Version:
-        number, entry = self._journal.latest()
-        version = _Version.from_entry(entry) if number else _Version(0, self.layout)
-        found, expected = version.layout.schema, self.layout.schema
+    def _current(self) -> Snapshot:
+        version, entry = self._journal.latest()
+        snapshot = Snapshot.from_json(entry) if version else Snapshot(self.layout)
+        found, expected = snapshot.layout.schema, self.layout.schema
         if found != expected:
             raise ValueError(
                 f"{self._folder.path} holds {found.simpleString()}, not {expected.simpleString()}"
             )
-        return version
-
-    def _days_on_disk(self) -> list[str]:
-        return [name[len("day=") :] for name in self._folder.names() if name.startswith("day=")]
+        return snapshot
 
     def _scan(self, schema: StructType, subfolders: list[str]) -> DataFrame:
         if subfolders:
@@ -239,25 +171,21 @@ class DailyTable:
         nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _read(self, version: _Version, days: Collection[str]) -> DataFrame:
-        schema, key = version.layout.schema, list(version.layout.key)
-        patched = set(days) & set(version.patches)
-        plain = self._scan(schema, _subfolders(version.writes, set(days) - patched))
+    def _read(self, snapshot: Snapshot, days: Collection[str]) -> DataFrame:
+        schema, key = snapshot.layout.schema, list(snapshot.layout.key)
+        patched = set(days) & set(snapshot.patches)
+        plain = self._scan(schema, listed(snapshot.writes, set(days) - patched))
         if not patched:
             return plain
-        patches = self._scan(_with_marks(schema), _subfolders(version.patches, patched))
-        before = self._scan(schema, _subfolders(version.writes, patched))
+        patches = self._scan(_with_marks(schema), listed(snapshot.patches, patched))
+        before = self._scan(schema, listed(snapshot.writes, patched))
         untouched = before.join(patches.select(*key), key, "left_anti")
-        if any(version.patches[day][1:] for day in patched):
+        if any(len(snapshot.patches[day]) > 1 for day in patched):
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
             patches = patches.withColumn("_age", age).where("_age = 1")
         latest = patches.where("_removed IS NULL").select(*schema.names)
         return plain.unionByName(untouched).unionByName(latest)
 
-    def _rewrite(self, days: Collection[str]) -> None:
-        if days:
-            self._change(self.read(days), replaced=days)
-
     def _change(
         self,
         rows: DataFrame,
@@ -266,24 +194,22 @@ class DailyTable:
         batch: Batch | None = None,
         layout: Layout | None = None,
     ) -> None:
-        """Publish a version without the ``replaced`` days and with ``rows`` added."""
-        before, layout, write = self._current(), layout or self.layout, uuid4().hex[:16]
-        number = before.number + 1
-        written = self._write(rows.withColumn("_version", F.lit(number)), layout, write)
+        """Publish a snapshot without the ``replaced`` days and with ``rows`` added."""
+        version, before, layout = self.version(), self._current(), layout or self.layout
+        written = self._write(rows.withColumn("_version", F.lit(version + 1)), layout)
         after = replace(
-            before.without(replaced).adding(write, written, is_patch),
+            before.without(replaced).adding(written, is_patch),
             layout=layout,
-            last_batches=before.last_batches | dict([batch] if batch else []),
+            last_batches=before.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
-        if after != before or before.number == 0:
-            self._journal.add(before.number, replace(after, number=number).to_entry())
-        self.layout = layout
-        self._own_folders.update(_subfolder(day, write) for day in written)
-        self._release(before.subfolders() - after.subfolders())
-
-    def _write(self, rows: DataFrame, layout: Layout, write: str) -> list[str]:
-        """Write subfolders that nothing refers to yet, and return the days that got one."""
-        schema = _with_marks(layout.schema)
+        if after != before or not version:
+            self._journal.add(version, after.to_json())
+        self._own_folders.update(written.values())
+        self._release(set(before.subfolders(replaced)))
+
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+        """Write one new subfolder for each day of ``rows``, and return them by day."""
+        schema, write = _with_marks(layout.schema), uuid4().hex[:16]
         # The union moves the write to the table's session. That of a stateful stream's batch has
         # adaptive execution off, which the rebalance needs to split a large day over tasks.
         filed = (
@@ -295,7 +221,8 @@ class DailyTable:
             filed = filed.hint("rebalance", "day")
         ordered = filed.sortWithinPartitions("day", "write", *layout.sort_by)
         ordered.write.partitionBy("day", "write").parquet(self._folder.path, mode="append")
-        return [day for day in self._days_on_disk() if self._folder.exists(_subfolder(day, write))]
+        subfolders = self._folder.glob(f"day=*/write={write}")
+        return {name.split("/")[0].removeprefix("day="): name for name in subfolders}
 
     def _release(self, replaced_folders: set[str]) -> None:
         """Remove this object's own replaced subfolders whose grace period is over."""
@@ -310,11 +237,3 @@ class DailyTable:
 def _with_marks(schema: StructType) -> StructType:
     """A file's columns: the table's, the change that wrote each row, and whether it deletes."""
     return extend(schema, _version=LONG, _removed=BooleanType())
-
-
-def _subfolder(day: str, write: str) -> str:
-    return f"day={day}/write={write}"
-
-
-def _subfolders(writes: WritesByDay, days: Collection[str]) -> list[str]:
-    return [_subfolder(day, write) for day in sorted(days) for write in writes.get(day, ())]

@@ -6,8 +6,9 @@ from ordertide.analytics.activity import SpikeRule, busy_spans, busy_windows, si
 from ordertide.functions.clock import HOUR
 from ordertide.operators.orders import complete_orders, windowed_orders
 from ordertide.schemas import KEY, TEXT, TIME, columns
-from ordertide.sources.scratch import cached
-from ordertide.sources.table import Batch, DailyTable, Layout
+from ordertide.scratch import cached
+from ordertide.sources.layout import Layout
+from ordertide.sources.table import Batch, DailyTable
 from ordertide.streaming.runner import Job, Run
 
 _SPANS = Layout.keyed(

@@ -8,6 +8,9 @@ from ordertide.streaming.runner import Job, Run
 
 
 def archive_log(spark: SparkSession, source: str, topic: str, archive_folder: str, run: Run) -> Job:
-    """Append each record of the topic, undecoded and exactly once, to the folder of its date."""
-    archive = DailyTable(spark, archive_folder, ARCHIVE)
+    """Append each record of the topic, undecoded and exactly once, to the folder of its date.
+
+    The archive is as large as the log, so its days aren't compacted along the way.
+    """
+    archive = DailyTable(spark, archive_folder, ARCHIVE, max_pieces=None)
     return Job(run, archive.read).start("archive", stream_log(spark, source, topic), archive.append)

@@ -20,11 +20,12 @@ from ordertide.operators.orders import (
     windowed_orders,
 )
 from ordertide.schemas import KEY, LONG, TEXT, TIME, TOTAL, columns
+from ordertide.scratch import cached
 from ordertide.session import side_by_side
-from ordertide.sources.files import Journal
-from ordertide.sources.scratch import cached
+from ordertide.sources.journal import Journal
+from ordertide.sources.layout import Layout
 from ordertide.sources.store import METRICS_TABLE, Quarantine
-from ordertide.sources.table import Batch, DailyTable, Layout
+from ordertide.sources.table import Batch, DailyTable
 from ordertide.streaming.runner import Job, Run
 
 _OPEN_SALES = Layout(

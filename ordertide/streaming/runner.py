@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.session import default_settings, is_local
 from ordertide.sources.arrivals import Playback
 from ordertide.sources.files import Folder
-from ordertide.sources.table import Batch, DailyTable, Layout
+from ordertide.sources.layout import Layout
+from ordertide.sources.table import Batch, DailyTable
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 

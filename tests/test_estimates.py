@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.analytics import sketches
 from ordertide.functions.clock import DAY, HOUR, floor_moment, time_literal
+from ordertide.plans.rollups import write_product_sketches
 from ordertide.queries import estimates, streams
 from tests.builders import START, read_orders
 
@@ -93,7 +94,7 @@ def crowd(spark, size):
 def test_sketches_stay_small_and_close_far_beyond_their_capacity(spark, tmp_path):
     orders = crowd(spark, 1_000_000)
 
-    stored = sketches.write_product_sketches(orders, str(tmp_path)).read()
+    stored = write_product_sketches(orders, str(tmp_path)).read()
     assert stored.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     for row in sketches.product_estimates(stored).collect():
         assert abs(row.product_estimate - 500_100) < 0.03 * 500_100

@@ -10,12 +10,12 @@ from ordertide.functions.clock import DAY, HOUR
 from ordertide.operators.constraints import ConstraintError
 from ordertide.operators.loads import upsert
 from ordertide.operators.strict_insert import insert_outcomes
-from ordertide.plans.hourly_rollup import build_rollup, refresh_rollup
 from ordertide.plans.load import load_metrics, write_table
+from ordertide.plans.rollups import build_rollup, refresh_rollup
 from ordertide.queries import sql
 from ordertide.queries.loads import metrics_insert_strict
 from ordertide.schemas import KEY, METRICS, REVENUE, STAGED_METRICS
-from ordertide.sources.files import Journal
+from ordertide.sources.journal import Journal
 from tests.builders import at, frame, metric, read_rows, staged_rows, values
 from tests.compare import run_sql
 

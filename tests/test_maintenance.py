@@ -16,7 +16,7 @@ from ordertide.plans.replay import replay, whole_windows
 from ordertide.plans.retention import expire_archive
 from ordertide.schemas import KEY, LOG_RECORD, MEASURES, METRICS, OFFSET_COMMIT, REVENUE, VOLUME
 from ordertide.sources.dataset import Dataset
-from ordertide.sources.files import Journal
+from ordertide.sources.journal import Journal
 from ordertide.sources.log import ARCHIVE
 from ordertide.sources.store import MetricsStore
 from ordertide.sources.table import DailyTable

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY
 from ordertide.schemas import KEY, METRICS, REVENUE, VOLUME
-from ordertide.sources.files import Journal
+from ordertide.sources.journal import Journal
 from ordertide.sources.log import ARCHIVE
 from ordertide.sources.store import METRICS_TABLE
 from ordertide.sources.table import Batch, DailyTable
@@ -38,7 +38,7 @@ def test_a_new_table_reads_as_empty_with_its_schema(table):
 
 
 def test_any_sequence_of_changes_matches_a_dictionary(spark, tmp_path, rows):
-    table = DailyTable(spark, str(tmp_path), METRICS_TABLE, max_patches=3)
+    table = DailyTable(spark, str(tmp_path), METRICS_TABLE, max_pieces=4)
     random, model = Random(1), {}
     keys = [(seconds, name) for seconds in (0, 30, DAY, 2 * DAY) for name in ("A", "A ")]
     for step in range(16):
@@ -130,6 +130,22 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert second.latest() == (1, {"by": "first"})
 
 
+def test_a_long_running_writer_keeps_a_bounded_number_of_pieces_and_entries(spark, tmp_path, rows):
+    table = DailyTable(spark, str(tmp_path / "table"), METRICS_TABLE, max_pieces=2)
+    for number in range(5):
+        table.append(rows(metric(30 * number)), Batch("stream", number))
+    assert table.read().count() == 5 and len(table.read().inputFiles()) <= 2
+    assert table.has_applied(Batch("stream", 4))
+
+    earlier_run = Journal(spark, str(tmp_path / "journal"))
+    earlier_run.add(0, {})
+    journal = Journal(spark, str(tmp_path / "journal"), history=2)
+    for number in range(1, 6):
+        journal.add(number, {"n": number})
+    assert sorted(int(path.stem) for path in tmp_path.glob("journal/*.json")) == [1, 5, 6]
+    assert earlier_run.latest() == (6, {"n": 5})
+
+
 def test_a_folder_with_another_table_is_refused(spark, tmp_path, table, rows):
     table.overwrite(rows(metric(0)))
     with pytest.raises(ValueError, match="holds struct<window_start"):
