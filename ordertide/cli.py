@@ -37,7 +37,6 @@ from ordertide.streaming import alerts, archive, closed_windows, live_tables, me
 from ordertide.streaming.runner import LogJob, OrderJob, Run
 
 LOG_JOBS: dict[str, LogJob] = {
-    "archive": archive.archive_log,
     "continent-volume": live_tables.stream_continent_volume,
     "partition-traffic": live_tables.stream_partition_traffic,
     "reject-rate": live_tables.stream_reject_rate,
@@ -124,9 +123,18 @@ def _stream_table(
     metrics.stream_log_to_table(spark, source, topic, table, run, lateness_seconds).wait()
 
 
+@_command
+def _archive(
+    spark, source, archive_folder, checkpoint, topic=ORDER_TOPIC, trigger=None, hours=None
+):
+    """Land the raw order log in daily folders."""
+    run = Run(checkpoint, trigger)
+    archive.archive_log(spark, source, topic, archive_folder, run, hours).wait()
+
+
 @_command
 def _stream_log(spark, log_job, source, table, checkpoint, topic=ORDER_TOPIC, trigger=None):
-    """Archive the order log, or keep another table current from it."""
+    """Keep another table current from the order log."""
     LOG_JOBS[log_job](spark, source, topic, table, Run(checkpoint, trigger)).wait()
 
 

@@ -35,19 +35,19 @@ def sales_and_products() -> list[Column]:
     return [*sales(), product_text(F.collect_set("product")).alias("products")]
 
 
+def listed_products() -> Column:
+    """Aggregate: the ``products`` of rows that each have a different one."""
+    return product_text(F.collect_list("product")).alias("products")
+
+
 def average_order_value() -> Column:
     """The mean order value of a row that has the results of :func:`sales`."""
     return average(F.col("revenue"), F.col("order_volume"))
 
 
-def product_sales(orders: DataFrame) -> DataFrame:
-    """Revenue and volume per key and product."""
-    return orders.groupBy(*KEY, "product").agg(*sales())
-
-
 def totals_of_products(per_product: DataFrame) -> DataFrame:
-    """Totals from the rows of :func:`product_sales`."""
-    return per_product.groupBy(*KEY).agg(*summed_sales(), _listed_products())
+    """Totals from revenue and volume per key and product."""
+    return per_product.groupBy(*KEY).agg(*summed_sales(), listed_products())
 
 
 def window_totals(orders: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def window_totals(orders: DataFrame) -> DataFrame:
     """
     if orders.isStreaming:
         return orders.groupBy(*KEY).agg(*sales_and_products())
-    return totals_of_products(product_sales(orders))
+    return totals_of_products(orders.groupBy(*KEY, "product").agg(*sales()))
 
 
 def stamp_loaded_at(rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def unique_products(orders: DataFrame, *within_window: str) -> DataFrame:
     """The distinct products of each window, or of each group in it, as JSON text and a count."""
     group = ["window_start", *within_window]
     distinct = orders.select(*group, "product").distinct()
-    return distinct.groupBy(*group).agg(_listed_products(), _row_count("product_count"))
+    return distinct.groupBy(*group).agg(listed_products(), _row_count("product_count"))
 
 
 def continent_volume(orders: DataFrame) -> DataFrame:
@@ -145,8 +145,3 @@ def continent_breakdown(orders: DataFrame) -> DataFrame:
 
 def _row_count(name: str) -> Column:
     return F.count("*").cast("int").alias(name)
-
-
-def _listed_products() -> Column:
-    """Aggregate over rows whose products are distinct already."""
-    return product_text(F.collect_list("product")).alias("products")

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.clock import utc_now
+from ordertide.operators.digest import digest_log
 from ordertide.operators.joins import lookup_join
-from ordertide.operators.messages import accepted_orders, decode, log_orders, rejected_records
-from ordertide.operators.metrics import recompute_keys
 from ordertide.operators.offsets import PARTITION, current_positions, retained_ranges
-from ordertide.operators.orders import tumbling_window
 from ordertide.schemas import OFFSET_COMMIT
-from ordertide.scratch import cached, materialize
+from ordertide.scratch import materialize
 from ordertide.session import side_by_side
 from ordertide.sources.layout import Layout
 from ordertide.sources.log import read_log
@@ -46,15 +44,12 @@ def catch_up(
 
     offset = F.col("record_offset")
     placed = lookup_join(records, backlog, PARTITION).where(offset < F.col("end_offset"))
-    already_read = tumbling_window(log_orders(placed.where(offset < F.col("next_offset"))))
-    with cached(decode(placed.where(offset >= F.col("next_offset")))) as unread:
-        new_orders = tumbling_window(accepted_orders(unread))
-        computed = materialize(recompute_keys(already_read.union(new_orders), new_orders))
-        side_by_side(
-            spark,
-            lambda: store.replace_keys(computed),
-            lambda: store.quarantine.messages.upsert(rejected_records(unread)),
-        )
+    digest = digest_log(placed, is_new=offset >= F.col("next_offset"))
+    side_by_side(
+        spark,
+        lambda: store.replace_keys(digest.computed),
+        lambda: store.quarantine.messages.upsert(digest.rejected),
+    )
     saved.append(_commits_at_end(behind, commits, group))
 
 

@@ -12,17 +12,23 @@ from ordertide.sources.table import DailyTable
 def expire_archive(
     spark: SparkSession, archive_folder: str, as_of: datetime, hours: int = RETENTION_HOURS
 ) -> DailyTable:
+    """Open an archive and apply :func:`expire` to it."""
+    if not DailyTable.exists(spark, archive_folder):
+        raise FileNotFoundError(f"no archive in {archive_folder}")
+    archive = DailyTable(spark, archive_folder, ARCHIVE)
+    expire(archive, as_of, hours)
+    return archive
+
+
+def expire(archive: DailyTable, as_of: datetime, hours: int = RETENTION_HOURS) -> None:
     """Take the records sent more than ``hours`` before ``as_of`` out of the archive.
 
     Wholly expired days leave without being read, and only the day of the cut-off is rewritten.
-    Both happen in one step, so a run that stops midway loses nothing. The expired files then show
-    up in the archive's ``obsolete_folders()``; deleting them is left to the storage's owner.
+    Both happen in one step, so a run that stops midway loses nothing. Expired files are deleted if
+    this run wrote them; those of earlier runs show up in the archive's ``obsolete_folders()``.
     """
     if hours < 0:
         raise ValueError(f"retention can't be negative: {hours} hours")
-    archive = DailyTable(spark, archive_folder, ARCHIVE)
-    if not archive.version():
-        raise FileNotFoundError(f"no archive in {archive_folder}")
     cutoff = as_utc(as_of) - timedelta(hours=hours)
     cutoff_day = cutoff.date().isoformat()
     is_kept = within("record_time", cutoff, None)
@@ -31,4 +37,3 @@ def expire_archive(
     split_days = [] if archive.read([cutoff_day]).where(~is_kept).isEmpty() else [cutoff_day]
     if expired_days or split_days:
         archive.replace_days(archive.read(split_days).where(is_kept), expired_days + split_days)
-    return archive

@@ -1,17 +1,17 @@
 """Decoding, filling, expiring and checking the order log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.analytics import log_health
-from ordertide.plans.retention import expire_archive
+from ordertide.plans.retention import expire
 from ordertide.plans.transcode import decode_log, publish_orders
 from ordertide.queries._inputs import landed, log_source
 from ordertide.schemas import ORDER
 from ordertide.scratch import scratch_folder
 from ordertide.sources.dataset import Dataset
-from ordertide.sources.log import ARCHIVE, ORDER_TOPIC, read_log
+from ordertide.sources.log import ARCHIVE, ORDER_TOPIC, RETENTION_HOURS, read_log
 from ordertide.sources.table import DailyTable
 
 
@@ -33,8 +33,10 @@ def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the whole log, expired down to the 168 hours before 2024-03-12 18:01."""
     folder = scratch_folder(spark, "archive")
-    DailyTable(spark, folder, ARCHIVE).overwrite(Dataset(spark, data_dir).read("order_log"))
-    return expire_archive(spark, folder, as_of=datetime(2024, 3, 12, 18, 1)).read()
+    archive = DailyTable(spark, folder, ARCHIVE, reader_grace=timedelta(0))
+    archive.overwrite(Dataset(spark, data_dir).read("order_log"))
+    expire(archive, as_of=datetime(2024, 3, 12, 18, 1), hours=RETENTION_HOURS)
+    return archive.read()
 
 
 def order_log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

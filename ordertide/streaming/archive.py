@@ -1,16 +1,38 @@
 """Landing the raw order log in daily folders, from where it can be replayed."""
 
-from pyspark.sql import SparkSession
+from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.functions.clock import DAY, floor_moment
+from ordertide.plans.retention import expire
 from ordertide.sources.log import ARCHIVE, stream_log
-from ordertide.sources.table import DailyTable
+from ordertide.sources.table import Batch, DailyTable
 from ordertide.streaming.runner import Job, Run
 
 
-def archive_log(spark: SparkSession, source: str, topic: str, archive_folder: str, run: Run) -> Job:
+def archive_log(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    archive_folder: str,
+    run: Run,
+    retention_hours: int | None = None,
+) -> Job:
     """Append each record of the topic, undecoded and exactly once, to the folder of its date.
 
-    The archive is as large as the log, so its days aren't compacted along the way.
+    The archive is as large as the log, so its days aren't compacted along the way. As it takes one
+    writer at a time, the job can itself apply ``retention_hours``, once a day as of midnight.
     """
     archive = DailyTable(spark, archive_folder, ARCHIVE, max_pieces=None)
-    return Job(run, archive.read).start("archive", stream_log(spark, source, topic), archive.append)
+    last_expiry = None
+
+    def write(records: DataFrame, batch: Batch) -> None:
+        nonlocal last_expiry
+        archive.append(records, batch)
+        midnight = floor_moment(datetime.now(UTC), DAY)
+        if retention_hours is not None and midnight != last_expiry:
+            expire(archive, midnight, retention_hours)
+            last_expiry = midnight
+
+    return Job(run, archive.read).start("archive", stream_log(spark, source, topic), write)
