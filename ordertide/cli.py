@@ -13,6 +13,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from ordertide.operators.loads import ConflictPolicy
+from ordertide.operators.lookups import by_category
 from ordertide.operators.metrics import ProductScope
 from ordertide.plans import (
     catch_up,
@@ -22,6 +23,7 @@ from ordertide.plans import (
     rebuild,
     replay,
     retention,
+    rollups,
     transcode,
 )
 from ordertide.queries.catalog import all_queries
@@ -66,6 +68,7 @@ _OPTIONS = {
     "commits": {"help": "Parquet files of the consumers' saved offsets"},
     "group": {"help": "the consumer group to take over from"},
     "table": {"help": "the table folder"},
+    "rollup": {"help": "the table folder of the hourly totals"},
     "archive_folder": {"help": "the archive of the log"},
     "quarantine": {"help": "the folder for rejected rows"},
     "output": {"help": "a new folder for the result"},
@@ -76,8 +79,9 @@ _OPTIONS = {
     "order_job": {"choices": ORDER_JOBS},
     "positions": {"help": "the folder for the read positions that this job saves"},
     "database": {"help": f"'{_POSTGRES}' for the one that POSTGRES_* names, or a local folder"},
-    "start": _TIME | {"help": "the first event time, inclusive"},
-    "end": _TIME | {"help": "the last event time, exclusive"},
+    "start": _TIME | {"help": "the start of the range, inclusive"},
+    "end": _TIME | {"help": "the end of the range, exclusive"},
+    "category": {"action": "append", "help": "a category to keep; may be given several times"},
     "loaded_at": _TIME | {"help": "the load time to stamp; now if left out"},
     "as_of": _TIME | {"help": "the time to count back from; now if left out"},
     "hours": {"type": int, "help": "how long records are kept"},
@@ -183,6 +187,12 @@ def _write_table(spark, rows, table):
     load.write_table(read_files(spark, rows, METRICS), table)
 
 
+@_command
+def _validate(spark, staged, output):
+    """Split staged rows into those that the table can hold and the others, without loading them."""
+    load.split_by_validity(read_files(spark, staged, STAGED_METRICS), output)
+
+
 @_command
 def _load(spark, staged, table, on_conflict="replace"):
     """Apply staged loads to a table folder."""
@@ -204,6 +214,16 @@ def _copy_to_database(spark, table, database=_POSTGRES):
     load.copy_to_database(rows, _database_table(spark, database))
 
 
+@_command
+def _roll_up(spark, table, rollup, staged=None):
+    """Write a table's hourly totals, or redo only the hours that loaded staged rows fall in."""
+    rows = read_files(spark, table, METRICS)
+    if staged:
+        rollups.refresh_rollup(rows, read_files(spark, staged, STAGED_METRICS), rollup)
+    else:
+        rollups.build_rollup(rows, rollup)
+
+
 @_command
 def _migrate(spark, table, revision):
     """Upgrade or downgrade a table folder to a schema revision."""
@@ -243,9 +263,10 @@ def _obsolete(spark, table):
 
 
 @_command
-def _export(spark, table, output):
-    """Write a table's current rows as plain Parquet, for other tools to read."""
-    DailyTable.open(spark, table).read().write.parquet(output)
+def _export(spark, table, output, start=None, end=None, category=None):
+    """Write a table, or a time range or some categories of it, as plain Parquet."""
+    rows = DailyTable.open(spark, table).read_range(start, end)
+    (by_category(rows, category) if category else rows).write.parquet(output)
 
 
 @_command

@@ -4,9 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordertide.operators.orders import all_present
-from ordertide.schemas import AVERAGE, KEY, MAX_CATEGORY_LENGTH, MEASURES, METRICS, REVENUE, VOLUME
+from ordertide.schemas import KEY, MAX_CATEGORY_LENGTH, MEASURES, METRICS
+
+
+def _reason(name: str) -> str:
+    """SQL for why a column's value can't be stored, which is null if it can."""
+    checks = {"null": f"{name} IS NULL"}
+    if name == "product_category":
+        checks["too_long"] = f"length({name}) > {MAX_CATEGORY_LENGTH}"
+    if isinstance(kind := METRICS[name].dataType, NumericType):
+        checks["out_of_range"] = f"try_cast({name} AS {kind.simpleString()}) IS NULL"
+    branches = (f"WHEN {is_broken} THEN '{reason}'" for reason, is_broken in checks.items())
+    return f"CASE {' '.join(branches)} END"
+
+
+_REASONS = {name: _reason(name) for name in (*KEY, *MEASURES)}
 
 
 class ConstraintError(ValueError):
@@ -18,18 +33,14 @@ def validate(rows: DataFrame) -> DataFrame:
 
     Reasons are ``null``, ``too_long`` and ``out_of_range``. Money is judged after rounding.
     """
-    findings = F.array(
-        *(
-            F.struct(F.lit(name).alias("column"), _reason(name).alias("reason"))
-            for name in (*KEY, *MEASURES)
-        )
-    )
-    return rows.withColumn("violations", F.filter(findings, lambda found: found.reason.isNotNull()))
+    findings = (f"struct('{name}' AS column, {why} AS reason)" for name, why in _REASONS.items())
+    violations = f"filter(array({', '.join(findings)}), finding -> finding.reason IS NOT NULL)"
+    return rows.withColumn("violations", F.expr(violations))
 
 
 def is_valid() -> Column:
     """Whether a metric row keeps all of the table's limits."""
-    return F.coalesce(*(_reason(name) for name in (*KEY, *MEASURES))).isNull()
+    return F.expr(f"coalesce({', '.join(_REASONS.values())}) IS NULL")
 
 
 def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +48,8 @@ def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Money is rounded to cents, ties away from zero.
     """
-    return rows.select(*keep, *(F.col(field.name).cast(field.dataType) for field in METRICS))
+    casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in METRICS)
+    return rows.selectExpr(*keep, *casts)
 
 
 def valid_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,13 +90,3 @@ def require_storable(rows: DataFrame) -> None:
     )
     if invalid or repeated:
         raise ConstraintError(f"{invalid} rows break a limit and {repeated} keys are repeated")
-
-
-def _reason(name: str) -> Column:
-    value = F.col(name)
-    reason = F.when(value.isNull(), "null")
-    if name == "product_category":
-        return reason.when(F.length(value) > MAX_CATEGORY_LENGTH, "too_long")
-    if name in (REVENUE, AVERAGE, VOLUME):
-        return reason.when(value.try_cast(METRICS[name].dataType).isNull(), "out_of_range")
-    return reason

@@ -1,8 +1,6 @@
 """Typed orders: which ones are usable, and which window each belongs to."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ LATENESS_SECONDS = 30
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def complete_orders(landed: DataFrame) -> DataFrame:

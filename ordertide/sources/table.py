@@ -7,6 +7,7 @@ Late orders make each batch touch many days, which are too large to rewrite ever
 therefore writes only its own rows, as a patch that reads lay over the day.
 """
 
+import logging
 import time
 from collections import deque
 from collections.abc import Collection
@@ -27,6 +28,8 @@ from ordertide.sources.layout import Layout, Snapshot, listed
 
 _JOURNAL = "_journal"
 
+_log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Identifies a stream's micro-batch, so that one repeated after a crash is recognised."""
@@ -89,10 +92,10 @@ class DailyTable:
         current = self._current()
         return self._read(current, current.writes if days is None else days)
 
-    def read_range(self, start: datetime, end: datetime) -> DataFrame:
+    def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows whose time is in ``[start, end)``. Other days' folders aren't even listed."""
-        first, last = (as_utc(bound).date().isoformat() for bound in (start, end))
-        days = [day for day in self.days() if first <= day <= last]
+        first, last = (bound and as_utc(bound).date().isoformat() for bound in (start, end))
+        days = [day for day in self.days() if (first or day) <= day <= (last or day)]
         return self.read(days).where(within(self.layout.time_column, start, end))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -204,6 +207,7 @@ class DailyTable:
         )
         if after != before or not version:
             self._journal.add(version, after.to_json())
+            _log.info("%s: version %d wrote %d days", self._folder.path, version + 1, len(written))
         self._own_folders.update(written.values())
         self._release(set(before.subfolders(replaced)))
 

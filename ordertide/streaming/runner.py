@@ -1,5 +1,7 @@
 """Starting streams and waiting for them."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,6 +20,8 @@ BatchWriter = Callable[[DataFrame, Batch], object]
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -87,7 +91,9 @@ class Job:
         after_batch = None if self.queries else run.after_batch
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             write(rows, Batch(stream_id, number))
+            _log.info("%s: batch %d took %.1f s", name, number, time.monotonic() - started)
             if after_batch:
                 after_batch()
 

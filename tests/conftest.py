@@ -11,9 +11,12 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone whose clocks jump on 2024-03-10, so that any use of the zone shows."""
+    """A session in a zone whose clocks jump on 2024-03-10, so that any use of the zone shows.
+
+    Each task gets a second attempt, as it would on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
