@@ -62,7 +62,8 @@ def salted_join(
     ways = F.col("_ways")
     salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % ways)
     copied = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    never_broadcast = copied.drop("_ways").hint("merge")
+    return salted.drop("_ways").join(never_broadcast, [*on, "_salt"], how).drop("_salt")
 
 
 def _crowded_buckets(buckets: DataFrame) -> DataFrame:

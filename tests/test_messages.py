@@ -1,9 +1,12 @@
 """Decoding and encoding log messages. The corrupted messages here are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from datetime import UTC, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
+from random import Random
 
 from ordertide.functions.clock import as_utc
 from ordertide.operators.messages import accepted_orders, decode, encode, rejected_records
@@ -14,7 +17,9 @@ from ordertide.schemas import LANDED_ORDER, LOG_POSITION, LOG_RECORD, ORDER
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import from_kafka, read_log, to_kafka
 from ordertide.sources.store import Quarantine
-from tests.builders import add_file, frame, order, read_orders, record, values
+from tests.builders import add_file, frame, order, read_orders, read_rows, record, values
+
+ISO_TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?")
 
 
 def body(time='"2024-03-10T02:30:00Z"', amount="1", more="") -> bytes:
@@ -96,6 +101,37 @@ def test_times_are_converted_to_utc(spark):
     assert dict(zip(cases, decoded(spark, messages, "event_time"))) == cases
 
 
+def read_in_python(message: bytes) -> tuple | None:
+    """The order in a message according to Python's own parsers; None if it holds none."""
+    try:
+        text = message.decode().lstrip(" \t\r\n")
+        sent, _ = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal).raw_decode(text)
+        amount = sent["amount"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        placed = as_utc(datetime.fromisoformat(ISO_TIME.fullmatch(sent["event_time"])[0]))
+        fields = itemgetter(*ORDER.names)(sent | {"event_time": placed, "amount": amount})
+    except (ArithmeticError, AttributeError, KeyError, TypeError, ValueError):
+        return None
+    return fields if None not in fields and abs(amount) < 10**10 else None
+
+
+def test_damaged_messages_are_read_as_python_reads_them(spark, shop_data):
+    random = Random(8)
+    intact = [row["record_value"] for row in read_rows(shop_data, "order_log")]
+    messages = []
+    for message in filter(None, intact * 8):
+        cut = random.randrange(len(message))
+        noise = bytes(random.choices(b'0159.-+e:,"{}[]\\ \tTZ\x00\xc3', k=random.randint(0, 2)))
+        messages.append(message[:cut] + noise + message[cut + random.randint(0, 2) :])
+    # Half of a surrogate pair is no text at all, so parsers are free to differ on it.
+    messages = [message for message in messages if b"\\ud" not in message]
+
+    records = frame(spark, LOG_RECORD, [record(*numbered) for numbered in enumerate(messages)])
+    orders = decode(records).where("status = 'ok'").select("record_offset", *ORDER.names)
+    found = {offset: tuple(fields) for offset, *fields in orders.collect()}
+    differing = [text for n, text in enumerate(messages) if found.get(n) != read_in_python(text)]
+    assert differing == [] and 0.1 < len(found) / len(messages) < 0.9
+
+
 def test_rejected_records_keep_their_position_and_bytes(spark, tmp_path):
     records = [record(0, order()), record(1, b"\xff{", record_key=b"k"), record(2, None)]
     source = add_file(tmp_path / "log", LOG_RECORD, records)
