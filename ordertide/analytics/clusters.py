@@ -37,7 +37,6 @@ def cluster_profiles(orders: DataFrame, groups: int = 4, min_orders: int = 20) -
     volume = F.col("order_volume")
     profiles = materialize(
         hourly_counts(orders)
-        .withColumn("order_volume", sum_of("counts"))
         .where(volume >= min_orders)
         .withColumn("profile", F.transform("counts", lambda count: count / volume))
     )

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.arrays import sum_of
 from ordertide.functions.clock import HOUR, interval, time_literal, within
+from ordertide.functions.money import ratio
 from ordertide.operators.profiles import HOURS_OF_DAY, hourly_counts
 from ordertide.scratch import materialize
 
@@ -31,30 +32,49 @@ def forecast_day(
 ) -> Forecast:
     """Forecast the 24 hours of ``day`` from the ``training_days`` before it, and from nothing else.
 
-    A category's mean daily volume is spread over the hours by its own rhythm, blended with that of
-    all trade as if it had ``prior_orders`` more orders that follow it. Large categories thus keep
-    their rhythm, while small ones aren't predicted to repeat their chance hours.
+    A category's mean count per hour of day is pulled towards the rhythm of all trade, so that a
+    small category isn't predicted to repeat its chance hours. The pull is at most that of
+    ``prior_orders`` further orders, and at most what the category's day-to-day noise justifies.
     """
     midnight = datetime.combine(day, time())
     training = within("event_time", midnight - timedelta(days=training_days), midnight)
     held_out = within("event_time", midnight, midnight + timedelta(days=1))
-    learned = materialize(hourly_counts(orders.where(training)))
-    actual = hourly_counts(orders.where(held_out)).withColumnRenamed("counts", "actual_counts")
+    learned = _with_common_rhythm(materialize(hourly_counts(orders.where(training))))
+    actual = hourly_counts(orders.where(held_out)).selectExpr("product_category", "counts actual")
 
-    all_trade = learned.agg(F.array(*(F.sum(F.col("counts")[h]) for h in HOURS_OF_DAY))).scalar()
-    hour, count, volume = F.col("hour"), F.col("count"), sum_of("counts")
-    common_share = F.col("all_trade")[hour] / sum_of("all_trade")
-    share = (count + prior_orders * common_share) / (volume + prior_orders)
+    hour = F.col("hour")
+    own, common = F.col("count") / training_days, F.col("common")[hour] / training_days
+    pull = F.least(prior_orders / (prior_orders + F.col("order_volume")), _noise(training_days))
     hours = (
-        learned.withColumn("all_trade", all_trade)
+        learned.withColumn("pull", pull)
         .join(actual, "product_category", "left")
         .select("*", F.posexplode("counts").alias("hour", "count"))
         .select(
             "product_category",
             (time_literal(midnight) + interval(HOUR) * hour).alias("hour_start"),
-            F.coalesce(F.col("actual_counts")[hour], F.lit(0)).alias("actual_orders"),
-            (share * volume / training_days).alias("predicted_orders"),
-            (count / training_days).alias("baseline_orders"),
+            F.coalesce(F.col("actual")[hour], F.lit(0)).alias("actual_orders"),
+            (own + F.col("pull") * (common - own)).alias("predicted_orders"),
+            own.alias("baseline_orders"),
         )
     )
     return Forecast(materialize(hours))
+
+
+def _with_common_rhythm(categories: DataFrame) -> DataFrame:
+    """Add ``common``: the counts that a category would have if it sold when all trade does."""
+    shares = (f"sum(counts[{hour}]) / sum(order_volume)" for hour in HOURS_OF_DAY)
+    all_trade = categories.selectExpr(f"array({', '.join(shares)})").scalar()
+    return categories.withColumn("shares", all_trade).withColumn(
+        "common", F.transform("shares", lambda share: share * F.col("order_volume"))
+    )
+
+
+def _noise(days: int) -> Column:
+    """The share of a category's departure from the common rhythm that chance can explain.
+
+    This is the James-Stein weight: the variance of its counts over their squared departure.
+    """
+    own_squares = sum_of(F.transform("counts", lambda count: count**2), "double")
+    variance = ratio(F.col("squares") * days - own_squares, F.lit(days - 1))
+    departures = F.zip_with("counts", "common", lambda count, common: (count - common) ** 2)
+    return ratio(F.abs(variance), sum_of(departures, "double"))

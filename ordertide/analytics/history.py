@@ -19,7 +19,7 @@ def version_history(staged: DataFrame) -> DataFrame:
     """
     block = F.shiftright("load_id", _BLOCK_BITS)
     values, previous = F.col("values"), F.col("previous.values")
-    sent = (
+    sent = materialize(
         staged.where(all_present(KEY))
         .groupBy(*KEY, "load_id")
         .agg(F.max_by(F.struct(*MEASURES), "row_id").alias("values"))

@@ -21,13 +21,15 @@ def or_zero(amount: Column | str) -> Column:
 def average(revenue: Column, volume: Column) -> Column:
     """``revenue / volume`` rounded once to cents, ties away from zero; null unless volume > 0.
 
-    Decimal division and ``avg`` round their result, and rounding that again to cents can be off
-    by one. Taking off the remainder first cuts the quotient exactly after its third decimal,
-    which is the only digit that the rounding looks at.
+    Rounding a rounded quotient again can be a cent off, as it is with the 6 decimals of ``avg``.
+    This division keeps 15, which can't tip a cent below a trillion orders. Beyond that, the slower
+    way takes off the remainder first, and so cuts the quotient exactly after its third decimal.
     """
-    revenue = revenue.cast(TOTAL)
+    revenue, volume = revenue.cast(TOTAL), volume.cast("long")
     divisible = revenue - revenue % (volume * F.lit(Decimal("0.001")))
-    return F.when(volume > 0, (divisible / volume).cast(TOTAL))
+    return F.when(volume >= 10**12, (divisible / volume).cast(TOTAL)).when(
+        volume > 0, (revenue / volume).cast(TOTAL)
+    )
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.clock import day_of
+
 HOURS_OF_DAY = range(24)
 
 
 def hourly_counts(orders: DataFrame) -> DataFrame:
-    """Per category, ``counts``: its number of orders in each of the 24 hours of the day."""
-    per_hour = orders.groupBy("product_category", F.hour("event_time").alias("hour")).count()
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    hours = F.sequence(F.lit(HOURS_OF_DAY[0]), F.lit(HOURS_OF_DAY[-1]))
-    counts = F.transform(hours, lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
+    """Per category, its ``order_volume`` and the ``counts`` of orders in each hour of the day.
+
+    ``squares`` sums the squared count of every single hour, which tells how much days differ.
+    """
+    counts = (f"sum(if(hour = {hour}, count, 0))" for hour in HOURS_OF_DAY)
     return (
-        per_hour.groupBy("product_category")
-        .agg(by_hour.alias("by_hour"))
-        .select("product_category", counts.alias("counts"))
+        orders.groupBy("product_category", day_of("event_time"), F.hour("event_time").alias("hour"))
+        .count()
+        .groupBy("product_category")
+        .agg(
+            F.sum("count").alias("order_volume"),
+            F.expr(f"array({', '.join(counts)})").alias("counts"),
+            F.sum(F.col("count") ** 2).alias("squares"),
+        )
     )

@@ -63,12 +63,12 @@ class _WindowCloser:
         self._closes = closing_time(lateness_seconds)
 
     def write(self, landed: DataFrame, batch: Batch) -> None:
-        if not self._open.has_applied(batch):
-            with cached(landed):
-                self._apply(landed, batch)
+        """Every append is done once per batch, and the state moves on only after all of them.
 
-    def _apply(self, landed: DataFrame, batch: Batch) -> None:
-        """Every append is done once per batch, and the state moves on only after all of them."""
+        The batch is scanned for each output, which costs less than caching it.
+        """
+        if self._open.has_applied(batch):
+            return
         before, after = map(time_literal, self._advance_clock(landed, batch))
         orders = windowed_orders(landed)
         is_late = F.greatest("received_at", before) >= self._closes

@@ -83,6 +83,17 @@ def test_forecast_beats_the_hourly_mean_on_the_held_out_day(spark, shop_data):
     assert sum(model_errors) <= sum(baseline_errors)
 
 
+def test_perfectly_regular_categories_keep_their_own_rhythm(spark):
+    hours = {"bread": 7, "wine": 20}
+    rows = [
+        order(day * DAY + hour * HOUR, product_category=name)
+        for day in range(-3, 1)
+        for name, hour in hours.items()
+    ]
+    forecast = forecast_day(frame(spark, LANDED_ORDER, rows), at(0).date(), training_days=3)
+    assert tuple(forecast.errors().first()) == (0, 0)
+
+
 def test_forecast_ignores_orders_outside_the_training_days(spark):
     training = [order(-DAY), order(-DAY + HOUR), order(-2 * DAY)]
     others = [order(-2 * DAY - 1), order(0), order(5 * HOUR), order(DAY)]
