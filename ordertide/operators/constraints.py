@@ -62,6 +62,17 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
     return validate(rows.where(~is_valid()))
 
 
+def has_nul() -> Column:
+    """Whether a row's category holds U+0000, which a message can carry but PostgreSQL can't."""
+    return F.col("product_category").contains(F.char(F.lit(0)))
+
+
+def rows_with_nul(rows: DataFrame) -> DataFrame:
+    """The otherwise valid rows for which :func:`has_nul` is true, with that as their violation."""
+    violations = "array(struct('product_category' AS column, 'nul_character' AS reason))"
+    return rows.where(is_valid() & has_nul()).withColumn("violations", F.expr(violations))
+
+
 def key_violations(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The keys that occur more than once ``within`` a group, and whether their values differ."""
     values = F.struct(*MEASURES)

@@ -24,8 +24,8 @@ def order_log_to_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def metrics_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a stream is stopped in mid-window, and after a new one has continued it."""
-    after_stop = within("record_time", datetime(2024, 3, 7, 18, 0, 45), None)
-    log = Playback(Dataset(spark, data_dir).read("order_log"), after_stop)
+    before_stop = within("record_time", None, datetime(2024, 3, 7, 18, 0, 45))
+    log = Playback(Dataset(spark, data_dir).read("order_log"), F.when(before_stop, 1).otherwise(2))
     folder, run = scratch_folder(spark, "table"), Run(scratch_folder(spark, "checkpoint"))
 
     def run_over(part: int, stage: str) -> DataFrame:
@@ -33,7 +33,7 @@ def metrics_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         table = metrics.stream_log_to_table(spark, log.inbox, ORDER_TOPIC, folder, run).wait()
         return table.select(F.lit(stage).alias("stage"), "*")
 
-    return run_over(0, "stopped").union(run_over(1, "resumed"))
+    return run_over(1, "stopped").union(run_over(2, "resumed"))
 
 
 def order_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ class Dialect:
     text_type: str
     pads_text: bool
     """Whether comparisons ignore trailing spaces, so that ``'a'`` equals ``'a '``."""
+    stores_nul: bool
+    """Whether text may hold the character U+0000."""
 
 
 POSTGRESQL = Dialect(
@@ -33,6 +35,7 @@ POSTGRESQL = Dialect(
     category_type=f"VARCHAR({MAX_CATEGORY_LENGTH})",
     text_type="TEXT",
     pads_text=False,
+    stores_nul=False,
 )
 # Derby counts UTF-16 units, of which a code point may take two.
 DERBY = Dialect(
@@ -40,6 +43,7 @@ DERBY = Dialect(
     category_type=f"VARCHAR({2 * MAX_CATEGORY_LENGTH})",
     text_type="CLOB",
     pads_text=True,
+    stores_nul=True,
 )
 
 

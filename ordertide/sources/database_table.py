@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ordertide.functions.clock import as_utc
-from ordertide.operators.constraints import conform
+from ordertide.operators.constraints import conform, has_nul
 from ordertide.schemas import (
     AVERAGE,
     KEY,
@@ -86,6 +86,8 @@ class DatabaseTable:
         """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
         if removed is not None:
             storable = removed.where(F.length("product_category") <= MAX_CATEGORY_LENGTH)
+            if not self._dialect.stores_nul:
+                storable = storable.where(~has_nul())
             marks = storable.select(*KEY, F.lit(True).alias("removed"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         with self._staged(rows) as stage:

@@ -17,13 +17,13 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, history: int = 200):
         self._folder = Folder(spark, path)
         self._history = history
-        self._last_read = 0, "{}"
+        self._last_read = None, ""
         self._own_entries: deque[str] = deque()
 
     def latest(self) -> tuple[int, dict]:
         """The last entry's number and content; 0 and an empty entry if there is none."""
         number = self._last_number()
-        return number, self.entry(number)
+        return number, self.entry(number) if number else {}
 
     def entry(self, number: int) -> dict:
         if number != self._last_read[0]:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from ordertide.operators.constraints import invalid_rows, valid_rows
+from ordertide.operators.constraints import has_nul, invalid_rows, rows_with_nul, valid_rows
 from ordertide.schemas import (
     COMPUTED_METRICS,
     KEY,
@@ -112,6 +112,7 @@ class MetricsStore:
 
     table: KeyedTable
     quarantine: Quarantine
+    stores_nul: bool = True
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> "MetricsStore":
@@ -121,14 +122,16 @@ class MetricsStore:
     def in_database(cls, table: DatabaseTable, quarantine_folder: str) -> "MetricsStore":
         """Creates the database table if it is absent."""
         table.create_if_absent()
-        return cls(table, Quarantine(table.spark, quarantine_folder))
+        quarantine = Quarantine(table.spark, quarantine_folder)
+        return cls(table, quarantine, table.database.dialect.stores_nul)
 
     def replace_all(self, computed: DataFrame) -> None:
         """Make ``computed`` the whole content."""
+        valid, invalid = self._split(computed)
         side_by_side(
             computed.sparkSession,
-            lambda: self.table.overwrite(valid_rows(computed)),
-            lambda: self.quarantine.metric_rows.overwrite(invalid_rows(computed)),
+            lambda: self.table.overwrite(valid),
+            lambda: self.quarantine.metric_rows.overwrite(invalid),
         )
 
     def replace_keys(self, computed: DataFrame, withdraw_invalid: bool = True) -> None:
@@ -137,7 +140,7 @@ class MetricsStore:
         More orders can push a row over a limit or bring it back. A key then moves between table
         and quarantine, unless ``withdraw_invalid`` is off and the table keeps its older row.
         """
-        valid, invalid = valid_rows(computed), invalid_rows(computed)
+        valid, invalid = self._split(computed)
         held = self.quarantine.metric_rows
 
         def update_quarantine() -> None:
@@ -149,3 +152,9 @@ class MetricsStore:
             lambda: self.table.upsert(valid, removed=invalid if withdraw_invalid else None),
             update_quarantine,
         )
+
+    def _split(self, computed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        valid, invalid = valid_rows(computed), invalid_rows(computed)
+        if self.stores_nul:
+            return valid, invalid
+        return valid.where(~has_nul()), invalid.unionByName(rows_with_nul(computed))

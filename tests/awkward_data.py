@@ -1,4 +1,4 @@
-"""Random tables drawn from boundary values. All of it, the broken messages too, is made up."""
+"""Random tables drawn from boundary values."""
 
 import json
 from datetime import datetime, timedelta
@@ -40,6 +40,7 @@ PRODUCT_TEXTS = [
     "['pen']",
     '{"pen":"pen"}',
 ]
+# These corrupted messages are made up for the tests.
 BROKEN_MESSAGES = [None, b"", b" ", b"{}", b"{bad", b"[1]", b"\xff{}", b'{"amount": "abc"}']
 # Midnights, the ranges that the queries use, and an hour that the test session's zone skips.
 MOMENTS = [

@@ -1,5 +1,6 @@
 """The metrics table in a relational database, on an embedded one."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from ordertide.functions.clock import DAY, HOUR
 from ordertide.plans.load import merge_into_database
 from ordertide.schemas import KEY, LOG_RECORD, METRICS, PRODUCTS, REVENUE, STAGED_METRICS, VOLUME
-from ordertide.sources.database import Database
+from ordertide.sources.database import DERBY, Database
 from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.store import Quarantine
 from ordertide.streaming.metrics import stream_log_to_database
@@ -165,3 +166,18 @@ def test_the_stream_survives_a_crash_after_its_transaction(spark, tmp_path, tabl
     with crash(DatabaseTable, "upsert", after_work=True):
         consume(record(2, order(1)), record(3, order(31, amount="9999999999.99")))
     assert values(consume(record(4, order(2))), *KEY, VOLUME) == [(at(0), "A", 3)]
+
+
+@pytest.mark.parametrize("stores_nul", [True, False])
+def test_a_nul_character_is_stored_or_quarantined_but_stops_nothing(spark, tmp_path, stores_nul):
+    embedded = Database.embedded(spark, str(tmp_path / "db"))
+    table = DatabaseTable(spark, replace(embedded, dialect=replace(DERBY, stores_nul=stores_nul)))
+    records = [record(0, order(product="\0")), record(1, order(product_category="B\0"))]
+    source, folder = add_file(tmp_path / "log", LOG_RECORD, records), str(tmp_path / "quarantine")
+
+    run = Run(str(tmp_path / "checkpoint"))
+    stored = stream_log_to_database(spark, source, "orders", table, folder, run).wait()
+
+    held = values(Quarantine(spark, folder).metric_rows.read(), "violations")
+    assert values(stored, "product_category") == (["A", "B\0"] if stores_nul else ["A"])
+    assert held == ([] if stores_nul else [[("product_category", "nul_character")]])

@@ -117,6 +117,7 @@ def read_in_python(message: bytes) -> tuple | None:
 def test_damaged_messages_are_read_as_python_reads_them(spark, shop_data):
     random = Random(8)
     intact = [row["record_value"] for row in read_rows(shop_data, "order_log")]
+    # The damage is made up for the test: up to two bytes of each message are replaced at random.
     messages = []
     for message in filter(None, intact * 8):
         cut = random.randrange(len(message))
