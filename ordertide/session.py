@@ -1,6 +1,7 @@
 """The Spark session: building one, and small helpers for working in someone else's."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_settings_lock = threading.RLock()
+
 
 def get_session(name: str = "ordertide") -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit``."""
@@ -22,14 +25,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, for the length of a block."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -37,7 +37,7 @@ from ordertide.sources.database import Database
 TABLE_NAME = "metrics_in_30_seconds"
 INDEXES = {"idx_product_category": "product_category", "idx_window_start": "window_start"}
 
-_ROWS_PER_CALL = 5_000
+_ROWS_PER_CALL = 1_000
 _STAGED = extend(METRICS, removed=BooleanType())
 _TIMES = ("window_start", "loaded_at")
 
@@ -116,14 +116,24 @@ class DatabaseTable:
         return conform(self._select(query, slices))
 
     def _cuts(self, condition: str) -> list[datetime]:
-        """Times that divide the span of the matching rows evenly among the connections."""
+        """Times that give each connection about the same number of the matching rows.
+
+        They follow the rows per day. Even steps of time would leave all work to one connection as
+        soon as a single order is dated 1970.
+        """
         ends = (_as_text(f"{end}(window_start)", f"{end}_start") for end in ("min", "max"))
-        span = self._select(f"SELECT {', '.join(ends)} FROM {self.name} WHERE {condition}").first()
-        if span[0] == span[1]:
-            return []
-        first, last = map(datetime.fromisoformat, span)
-        step = (last - first) / self.connections
-        return sorted({first + step * number for number in range(1, self.connections)})
+        days = self._select(
+            f"SELECT {', '.join(ends)}, COUNT(*) AS row_count FROM {self.name}"
+            f" WHERE {condition} GROUP BY CAST(window_start AS DATE)"
+        ).collect()
+        share = sum(count for *_, count in days) / self.connections
+        cuts, rows_before = set(), 0
+        for *span, count in sorted(days):
+            first, last = map(datetime.fromisoformat, span)
+            places = ((share * n - rows_before) / count for n in range(1, self.connections))
+            cuts.update(first + (last - first) * place for place in places if 0 <= place < 1)
+            rows_before += count
+        return sorted(cuts)
 
     def _select(self, query: str, slices: list[str] | None = None) -> DataFrame:
         options = self.database.options() | {

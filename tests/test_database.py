@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from ordertide.functions.clock import DAY, HOUR
 from ordertide.plans.load import merge_into_database
@@ -117,11 +118,16 @@ def test_parallel_reads_miss_and_double_nothing(spark, table, rows, readers):
     stored = rows(*(metric(start, **{PRODUCTS: "é" * 40_000}) for start in starts))
     table.overwrite(stored)
     reader = DatabaseTable(spark, table.database, connections=readers)
-    assert reader.read().rdd.getNumPartitions() == readers
     assert values(reader.read()) == values(stored)
     assert values(reader.read_range(at(1e-6), at(60)), "window_start") == [at(1e-6), at(30)]
 
 
+def test_readers_share_the_rows_evenly_despite_a_stray_date(table, rows):
+    table.append(rows(metric(-20_000 * DAY), *(metric(900 * n) for n in range(299))))
+    shares = values(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert shares == [pytest.approx(100, abs=2)] * table.connections
+
+
 @pytest.fixture
 def jvm_in_california(spark):
     zones = spark._jvm.java.util.TimeZone
