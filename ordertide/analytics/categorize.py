@@ -1,9 +1,9 @@
 """Learning categories from product names, to file new products and orders without a category.
 
-The model is a decision list. A clue is a whole name, one of its words, or its first word together
-with another, which tells a brand's kettles from kettles at large. Training keeps each clue's most
-likely category with a confidence, and a product follows its most confident clue. With one rule per
-clue, prediction is a plain join that never pairs products with categories.
+The model is a decision list. A clue is a word of a name, or its first word together with another,
+which tells a brand's kettles from kettles at large. Training keeps each clue's most likely category
+with a confidence, and a product follows its most confident clue. With one rule per clue, prediction
+is a plain join that never pairs products with categories.
 """
 
 from dataclasses import dataclass
