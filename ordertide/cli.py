@@ -83,6 +83,7 @@ _OPTIONS = {
     "end": _TIME | {"help": "the end of the range, exclusive"},
     "category": {"action": "append", "help": "a category to keep; may be given several times"},
     "loaded_at": _TIME | {"help": "the load time to stamp; now if left out"},
+    "sent_within_hours": {"type": int, "help": "skip records sent further from the range"},
     "as_of": _TIME | {"help": "the time to count back from; now if left out"},
     "hours": {"type": int, "help": "how long records are kept"},
     "on_conflict": {"choices": get_args(ConflictPolicy), "help": "what to do if a key exists"},
@@ -163,9 +164,20 @@ def _summarize(spark, orders, table, loaded_at=None, product_scope="category"):
 
 
 @_command
-def _replay(spark, source, table, start, end, topic=ORDER_TOPIC, loaded_at=None, database=None):
+def _replay(
+    spark,
+    source,
+    table,
+    start,
+    end,
+    topic=ORDER_TOPIC,
+    loaded_at=None,
+    sent_within_hours=None,
+    database=None,
+):
     """Recompute a time range from the log. With a database, the folder only holds rejects."""
-    replay.replay(spark, source, topic, _store(spark, table, database), start, end, loaded_at)
+    store = _store(spark, table, database)
+    replay.replay(spark, source, topic, store, start, end, loaded_at, sent_within_hours)
 
 
 @_command

@@ -1,6 +1,6 @@
 """Backfill: recomputing a time range of the metrics table from the retained log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +29,20 @@ def replay(
     start: datetime,
     end: datetime,
     loaded_at: datetime | None = None,
+    sent_within_hours: int | None = None,
 ) -> None:
     """Replace or add the rows of all orders placed in the range. Other stored rows stay.
 
-    The whole topic is read, because a late or misdated order may be anywhere in it. A recomputed
-    row that the table can't hold is quarantined, and the stored row of its key is kept.
+    The whole topic is read, because a late or misdated order may be anywhere in it. If every order
+    is known to be ``sent_within_hours`` of its event time, only that part of the log is decoded.
+
+    A recomputed row that the table can't hold is quarantined, and its key's stored row is kept.
     """
-    in_range = within("event_time", *whole_windows(start, end))
-    orders = log_orders(read_log(spark, source, topic)).where(in_range)
+    start, end = whole_windows(start, end)
+    records = read_log(spark, source, topic)
+    if sent_within_hours is not None:
+        margin = timedelta(hours=sent_within_hours)
+        records = records.where(within("record_time", start - margin, end + margin))
+    orders = log_orders(records).where(within("event_time", start, end))
     computed = materialize(compute_metrics(tumbling_window(orders), loaded_at))
     store.replace_keys(computed, withdraw_invalid=False)

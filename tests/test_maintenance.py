@@ -61,6 +61,16 @@ def test_a_replay_covers_whole_windows_and_can_be_repeated(spark, tmp_path):
         assert values(store.quarantine.metric_rows.read(), "window_start") == [at(60)]
 
 
+@pytest.mark.parametrize(("hours", "volume"), [(None, 4), (1, 3)])
+def test_a_replay_searches_the_whole_log_unless_told_otherwise(spark, tmp_path, hours, volume):
+    sent = enumerate([-HOUR, 0, HOUR, 5 * DAY])
+    records = [record(offset, order(0), record_time=at(seconds)) for offset, seconds in sent]
+    source = add_file(tmp_path / "log", LOG_RECORD, records)
+    store = MetricsStore.in_folder(spark, str(tmp_path / "table"))
+    replay(spark, source, "orders", store, at(0), at(30), sent_within_hours=hours)
+    assert values(store.table.read(), VOLUME) == [volume]
+
+
 def test_a_range_on_the_grid_is_not_widened_and_an_empty_one_is_refused():
     assert whole_windows(at(30), at(60)) == (at(30), at(60))
     with pytest.raises(ValueError, match="empty"):
