@@ -4,12 +4,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.session import is_local
+from ordertide.session import default_settings, is_local
+from ordertide.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folder behind each result that this module wrote. Only these can be released.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,7 +26,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     _application_folder(rows.sparkSession)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    _written[result] = result._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return result
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for large results of batch jobs.
+
+    The rows are kept as Parquet, so that readers can skip columns, and the shuffle files that
+    made them are freed at once.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
+    result = spark.read.schema(rows.schema).parquet(folder)
+    _written[result] = folder
+    return result
+
+
+def release(*results: DataFrame) -> None:
+    """Delete the files of :func:`materialize` or :func:`scratch_table` results that are used up."""
+    for result in results:
+        parent, _, name = _written.pop(result).rpartition("/")
+        Folder(result.sparkSession, parent).remove(name)
 
 
 @contextmanager
