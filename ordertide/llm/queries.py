@@ -14,12 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.bpe import BytePairCodec
+from ordertide.llm.capture_index import capture_histories
 from ordertide.llm.jaccard_join import jaccard_join
+from ordertide.llm.line_dedup import remove_repeated_lines
 from ordertide.llm.neighbours import OneBitIndex
 from ordertide.llm.packing import pack_best_fit
 from ordertide.llm.pieces import token_pieces
+from ordertide.llm.quality import grade_documents, train_quality_model
 from ordertide.llm.substring_dedup import remove_repeated_passages
-from ordertide.llm.tables import read_table
+from ordertide.llm.tables import GOOD, read_ratings, read_table
+from ordertide.llm.url_filter import ALLOW, BLOCK, filter_urls
+from ordertide.llm.warc import list_captures, read_archives, write_archives
+from ordertide.scratch import scratch_folder
+
+# The pages carry no fetch times, so all are archived under the time of their crawl.
+CRAWL_TIME = "2024-03-12 00:00:00"
+
+# Host, path and verdict.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +75,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "spans")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives, with its place in the index of all captures."""
+    folder = scratch_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), folder, F.lit(CRAWL_TIME))
+    return capture_histories(list_captures(read_archives(spark, folder))).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "captured_at", "position", "capture_number", "archive", "offset", "size"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier, and which runs those were."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
+    rows = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
+    rules = spark.tvf.inline(F.array(*rows)).toDF("host", "path", "verdict")
+    return filter_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from toxic (0) to good (2), and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, read_ratings(spark, data_dir))
+    return grade_documents(docs, model, GOOD).drop("text")

@@ -3,6 +3,7 @@
 import re
 import string
 from itertools import combinations
+from os.path import commonprefix
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -44,3 +45,19 @@ def kept_words(texts: dict, width: int = 13) -> dict:
         kept[doc_id] = [word for i, word in enumerate(own) if i not in covered]
         seen.update(windows)
     return kept
+
+
+def kept_lines(texts: dict, min_lines: int = 1, min_chars: int = 40) -> dict:
+    """The texts without every run of lines that is long enough and also starts earlier."""
+    places, kept = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, deleted = text.split("\n") if text else [], set()
+        for start, line in enumerate(lines):
+            earlier = places.setdefault(line, [])
+            run = max((commonprefix([lines[start:], other]) for other in earlier), key=len, default=[])
+            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                deleted.update(range(start, start + len(run)))
+            earlier.append(lines[start:])
+        rest = (line for place, line in enumerate(lines) if place not in deleted)
+        kept[doc_id] = "\n".join(rest) if text else text
+    return kept
