@@ -11,6 +11,7 @@ from ordertide.llm import arrays
 _ENTRANTS = 24
 _SWEEPS = 4
 _MAX_STEPS = 60
+_MIN_GAIN = 0.002
 _RIDGE = 0.005
 
 
@@ -34,18 +35,19 @@ def fit_ordinal(
         rows[np.argsort(features, kind="stable")],
         np.cumsum(np.bincount(features, minlength=n_features))[:-1],
     )
-    weights = np.zeros(n_features)
+    weights, cost = np.zeros(n_features), np.inf
     for _ in range(_MAX_STEPS):
-        slopes, _ = fit.derivatives(slice(None))
-        pulls = np.abs(np.bincount(features, slopes[rows], n_features)) * (weights == 0)
-        gains = (pulls - penalty) / np.sqrt(np.bincount(features, slopes[rows] ** 2, n_features) + 1)
+        slopes = fit.derivatives(slice(None))[0][rows]
+        pulls = np.abs(np.bincount(features, slopes, n_features)) * (weights == 0)
+        gains = (pulls - penalty) / np.sqrt(np.bincount(features, slopes**2, n_features) + 1)
         entrants = [feature for feature in np.argsort(-gains)[:_ENTRANTS] if gains[feature] > 0]
-        before = weights.copy()
+        active = [*np.flatnonzero(weights), *entrants]
         for _ in range(_SWEEPS):
-            for feature in [*np.flatnonzero(before), *entrants]:
+            for feature in active:
                 weights[feature] = fit.move_weight(weights[feature], by_feature[feature], penalty)
             fit.move_cuts()
-        if np.abs(weights - before).max(initial=0) < 0.02:
+        before, cost = cost, fit.loss() + penalty * np.abs(weights).sum()
+        if cost >= (1 - _MIN_GAIN) * before:
             break
     return weights, fit.bounds[1:-1]
 
@@ -58,6 +60,11 @@ class _Fit:
         self.bounds = np.concatenate([[-np.inf], np.log(below / (1 - below)), [np.inf]])
         self._levels, self._scores = levels, np.zeros(len(levels))
 
+    def loss(self) -> float:
+        """The negative log-likelihood of all rows."""
+        lower, upper = (_sigmoid(self.bounds[self._levels + n] - self._scores) for n in (0, 1))
+        return -np.log(np.maximum(upper - lower, 1e-15)).sum()
+
     def derivatives(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """Slope and curvature of each row's negative log-likelihood in its score."""
         levels, scores = self._levels[rows], self._scores[rows]

@@ -30,7 +30,7 @@ def train_quality_model(
     ratings: DataFrame,
     max_examples: int = 40_000,
     features_per_grade: int = 1024,
-    penalty: float = 0.5,
+    penalty: float = 0.25,
 ) -> QualityModel:
     """Fit a model to ``ratings`` of ``doc_id`` and an integer ``grade``, where higher is better.
 
