@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.arrays import sum_of
 from ordertide.functions.clock import HOUR, floor_time, interval
 from ordertide.operators.window_counts import counts_by_slot, slot_in, slot_start
-from ordertide.schemas import WINDOW_SECONDS
+from ordertide.schemas import TIME, WINDOW_SECONDS
 
 
 @dataclass(frozen=True)
@@ -54,22 +54,24 @@ def busy_windows(orders: DataFrame, rule: SpikeRule) -> DataFrame:
     )
 
 
-def busy_spans(orders: DataFrame, known_spans: DataFrame, seconds: int) -> DataFrame:
-    """Merge orders into each category's spans, inside which no pause reaches ``seconds``.
+def period_spans(orders: DataFrame, seconds: int) -> DataFrame:
+    """Each category's first and last order in every period, which is too short for a silence.
 
-    No such pause fits into a period of that length, so orders are first reduced to the first and
-    last of each period. A category then has at most one new row per period, however busy it is.
+    A category then has at most one row per period, however busy it is.
     """
-    new_spans = (
+    return (
         orders.groupBy("product_category", floor_time("event_time", seconds).alias("period"))
         .agg(F.min("event_time").alias("first_order"), F.max("event_time").alias("last_order"))
         .drop("period")
     )
+
+
+def busy_spans(spans: DataFrame, seconds: int) -> DataFrame:
+    """Merge each category's spans into those inside which no pause reaches ``seconds``."""
     in_order = Window.partitionBy("product_category").orderBy("first_order")
     busy_until = F.max("last_order").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        known_spans.unionByName(new_spans)
-        .withColumn("after_pause", F.col("first_order") >= busy_until + interval(seconds))
+        spans.withColumn("after_pause", F.col("first_order") >= busy_until + interval(seconds))
         .withColumn("span", F.count_if("after_pause").over(in_order))
         .groupBy("product_category", "span")
         .agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
@@ -77,14 +79,35 @@ def busy_spans(orders: DataFrame, known_spans: DataFrame, seconds: int) -> DataF
     )
 
 
-def silences(spans: DataFrame, seconds: int) -> DataFrame:
-    """The pauses between busy spans, and those still open at the newest order of any category."""
+def pauses(spans: DataFrame) -> DataFrame:
+    """The silences between each category's busy spans."""
     in_order = Window.partitionBy("product_category").orderBy("first_order")
-    newest_order = spans.agg(F.max("last_order")).scalar()
-    pauses = spans.select(
+    return spans.select(
         "product_category",
         F.col("last_order").alias("silent_from"),
         F.lead("first_order").over(in_order).alias("silent_until"),
+    ).dropna()
+
+
+def spans_around(silences: DataFrame, extents: DataFrame) -> DataFrame:
+    """The inverse of :func:`pauses`, given each category's very first and last order."""
+    ends = extents.selectExpr(
+        "product_category", "last_order AS silent_from", "first_order AS very_first"
+    )
+    in_order = Window.partitionBy("product_category").orderBy("silent_from")
+    very_first = F.max("very_first").over(Window.partitionBy("product_category"))
+    return silences.unionByName(ends, allowMissingColumns=True).select(
+        "product_category",
+        F.coalesce(F.lag("silent_until").over(in_order), very_first).alias("first_order"),
+        F.col("silent_from").alias("last_order"),
+    )
+
+
+def open_silences(extents: DataFrame, seconds: int) -> DataFrame:
+    """The categories whose last order is ``seconds`` or more before the newest of any category."""
+    newest_order = extents.agg(F.max("last_order")).scalar()
+    return extents.where(newest_order >= F.col("last_order") + interval(seconds)).select(
+        "product_category",
+        F.col("last_order").alias("silent_from"),
+        F.lit(None).cast(TIME).alias("silent_until"),
     )
-    lasted_until = F.coalesce("silent_until", newest_order)
-    return pauses.where(lasted_until >= F.col("silent_from") + interval(seconds))

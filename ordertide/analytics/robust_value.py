@@ -6,18 +6,20 @@ narrows the range. The sums are whole numbers of cents: an amount at exactly the
 whatever the order of addition.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import broadcast_join, fits_broadcast, salted_join
-from ordertide.scratch import materialize
+from ordertide.scratch import materialize, release
 
 
 def clipped_order_value(orders: DataFrame, deviations: int = 3, passes: int = 10) -> DataFrame:
     """The mean and standard deviation of the amounts that are left after ``passes`` passes.
 
     A pass discards for good all amounts more than ``deviations`` population standard deviations
-    from the mean of those kept. Once one discards nothing, later ones change nothing either.
+    from the mean of those kept. A category in which nothing would go is settled and drops out.
     """
     if deviations < 1:
         raise ValueError("less than one deviation could discard all of a category's amounts")
@@ -29,9 +31,22 @@ def clipped_order_value(orders: DataFrame, deviations: int = 3, passes: int = 10
     everything = kept = materialize(_moments(histogram))
     # Ranges are smaller than the moments that they come from, so one check covers all passes.
     join = broadcast_join if fits_broadcast(everything) else salted_join
+    settled = []
     for _ in range(passes):
-        bounded = join(histogram, _next_range(kept, deviations), ["product_category"])
+        limited = _with_limits(kept, deviations)
+        is_settled = (F.col("least") <= F.col("lowest")) & (F.col("highest") <= F.col("most"))
+        narrowed = limited.where(~is_settled).select(
+            "product_category",
+            F.greatest("lowest", "least").alias("lowest"),
+            F.least("highest", "most").alias("highest"),
+        )
+        if narrowed.isEmpty():
+            break
+        settled.append(limited.where(is_settled).select(*kept.columns))
+        bounded = join(histogram, narrowed, ["product_category"])
         kept = materialize(_moments(bounded.where("cents BETWEEN lowest AND highest")))
+    release(histogram)
+    kept = reduce(DataFrame.union, settled, kept)
 
     volumes = everything.selectExpr("product_category", "n AS order_volume")
     return volumes.join(kept, "product_category").selectExpr(
@@ -69,8 +84,8 @@ def _moments(histogram: DataFrame) -> DataFrame:
     )
 
 
-def _next_range(moments: DataFrame, deviations: int) -> DataFrame:
-    """The ``lowest`` and ``highest`` amount that a category keeps in the next pass.
+def _with_limits(moments: DataFrame, deviations: int) -> DataFrame:
+    """Add the ``least`` and ``most`` that an amount may be to stay in the next pass.
 
     Doubles place each limit to within a cent. The exact test that decides on that last cent is
     ``(offset - mean_offset)^2 <= deviations^2 * variance``, rearranged into whole numbers.
@@ -86,7 +101,7 @@ def _next_range(moments: DataFrame, deviations: int) -> DataFrame:
         f"CAST(mean_offset - {deviations} * deviation AS DECIMAL(18, 0)) AS below",
         f"CAST(mean_offset + {deviations} * deviation AS DECIMAL(18, 0)) AS above",
     ).selectExpr(
-        "product_category",
-        f"greatest(lowest, center + bigint(below) + if({stays('below')}, 0, 1)) AS lowest",
-        f"least(highest, center + bigint(above) - if({stays('above')}, 0, 1)) AS highest",
+        "*",
+        f"center + bigint(below) + if({stays('below')}, 0, 1) AS least",
+        f"center + bigint(above) - if({stays('above')}, 0, 1) AS most",
     )

@@ -13,7 +13,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from ordertide.operators.loads import ConflictPolicy
-from ordertide.operators.lookups import by_category
+from ordertide.operators.lookups import by_category, by_key
 from ordertide.operators.metrics import ProductScope
 from ordertide.plans import (
     catch_up,
@@ -27,14 +27,15 @@ from ordertide.plans import (
     transcode,
 )
 from ordertide.queries.catalog import all_queries
-from ordertide.schemas import LANDED_ORDER, METRICS, OFFSET_COMMIT, STAGED_METRICS
+from ordertide.revisions import REVISIONS
+from ordertide.schemas import KEY_LOOKUP, LANDED_ORDER, METRICS, OFFSET_COMMIT, STAGED_METRICS
 from ordertide.session import get_session
 from ordertide.sources.database import Database
 from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.log import ORDER_TOPIC, RETENTION_HOURS
 from ordertide.sources.parquet import read_files, stream_files
 from ordertide.sources.store import MetricsStore
-from ordertide.sources.table import DailyTable
+from ordertide.sources.table import DailyTable, free_replaced_folders
 from ordertide.streaming import alerts, archive, closed_windows, live_tables, metrics, watermark
 from ordertide.streaming.runner import LogJob, OrderJob, Run
 
@@ -55,6 +56,8 @@ ORDER_JOBS: dict[str, OrderJob] = {
     "spikes": alerts.stream_volume_spikes,
     "silences": alerts.stream_silences,
 }
+# These close windows as time passes, so they take a backlog whole: its files may overlap in time.
+_CLOSING_JOBS = {"by-arrival", "closed-windows", "admitted-sales"}
 
 _POSTGRES = "postgres"
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
@@ -83,12 +86,13 @@ _OPTIONS = {
     "end": _TIME | {"help": "the end of the range, exclusive"},
     "category": {"action": "append", "help": "a category to keep; may be given several times"},
     "loaded_at": _TIME | {"help": "the load time to stamp; now if left out"},
-    "sent_within_hours": {"type": int, "help": "skip records sent further from the range"},
+    "keys": {"help": "Parquet files with the window_start and product_category to look up"},
+    "keep_history": {"action": "store_true", "help": "keep the rows from before the log's start"},
     "as_of": _TIME | {"help": "the time to count back from; now if left out"},
     "hours": {"type": int, "help": "how long records are kept"},
     "on_conflict": {"choices": get_args(ConflictPolicy), "help": "what to do if a key exists"},
     "product_scope": {"choices": get_args(ProductScope), "help": "whose products a row lists"},
-    "revision": {"choices": [revision.name for revision in migrate.REVISIONS]},
+    "revision": {"choices": list(REVISIONS)},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "a folder with order_events.parquet, order_log.parquet and the other tables"},
 }
@@ -146,14 +150,22 @@ def _stream_log(spark, log_job, source, table, checkpoint, topic=ORDER_TOPIC, tr
 @_command
 def _stream_orders(spark, order_job, orders, table, checkpoint, trigger=None):
     """Keep a table current from typed orders that land in a folder."""
-    landed = stream_files(spark, orders, LANDED_ORDER)
+    landed = stream_files(spark, orders, LANDED_ORDER, split_backlog=order_job not in _CLOSING_JOBS)
     ORDER_JOBS[order_job](landed, table, Run(checkpoint, trigger)).wait()
 
 
 @_command
-def _rebuild(spark, source, table, topic=ORDER_TOPIC):
-    """Rebuild the whole metrics table from the retained log."""
-    rebuild.rebuild_from_log(spark, source, topic, table)
+def _rebuild(
+    spark, source, table, topic=ORDER_TOPIC, loaded_at=None, keep_history=False, database=None
+):
+    """Rebuild the metrics table from the log. With a database, the folder only holds rejects."""
+    store = _store(spark, table, database)
+    if keep_history:
+        coverage = rebuild.rebuild_keeping_history(spark, source, topic, store, loaded_at)
+        print(f"The log starts at {coverage.log_start}. Kept rows that have orders in it:")
+        coverage.uncovered.show()
+    else:
+        rebuild.rebuild_from_log(spark, source, topic, store, loaded_at)
 
 
 @_command
@@ -164,20 +176,10 @@ def _summarize(spark, orders, table, loaded_at=None, product_scope="category"):
 
 
 @_command
-def _replay(
-    spark,
-    source,
-    table,
-    start,
-    end,
-    topic=ORDER_TOPIC,
-    loaded_at=None,
-    sent_within_hours=None,
-    database=None,
-):
+def _replay(spark, source, table, start, end, topic=ORDER_TOPIC, loaded_at=None, database=None):
     """Recompute a time range from the log. With a database, the folder only holds rejects."""
     store = _store(spark, table, database)
-    replay.replay(spark, source, topic, store, start, end, loaded_at, sent_within_hours)
+    replay.replay(spark, source, topic, store, start, end, loaded_at)
 
 
 @_command
@@ -188,9 +190,16 @@ def _catch_up(spark, source, group, commits, positions, table, topic=ORDER_TOPIC
 
 
 @_command
-def _repair(spark, orders, table):
-    """Recompute the rows that the table's quarantined late orders belong to."""
-    late_repair.repair_late_orders(read_files(spark, orders, LANDED_ORDER), table)
+def _repair(spark, orders, table, loaded_at=None, database=None):
+    """Recompute, from typed orders, the rows that the quarantined late orders belong to."""
+    landed = read_files(spark, orders, LANDED_ORDER)
+    late_repair.repair_late_orders(landed, _store(spark, table, database), loaded_at)
+
+
+@_command
+def _repair_from_log(spark, source, table, topic=ORDER_TOPIC, loaded_at=None, database=None):
+    """The same from the log. With a database, the folder is the stream's quarantine."""
+    late_repair.repair_from_log(spark, source, topic, _store(spark, table, database), loaded_at)
 
 
 @_command
@@ -222,18 +231,29 @@ def _load_database(spark, staged, quarantine, database=_POSTGRES):
 @_command
 def _copy_to_database(spark, table, database=_POSTGRES):
     """Copy a table folder into the database table."""
-    rows = DailyTable.open(spark, table).read()
-    load.copy_to_database(rows, _database_table(spark, database))
+    load.copy_to_database(read_files(spark, table, METRICS), _database_table(spark, database))
+
+
+@_command
+def _export_database(spark, output, category=None, keys=None, database=_POSTGRES):
+    """Write the database table, or some categories or keys of it, as plain Parquet."""
+    table = _database_table(spark, database)
+    if keys:
+        rows = table.read_around(read_files(spark, keys, KEY_LOOKUP))
+    else:
+        rows = table.read_categories(category) if category else table.read()
+    (by_category(rows, category) if category else rows).write.parquet(output)
 
 
 @_command
 def _roll_up(spark, table, rollup, staged=None):
     """Write a table's hourly totals, or redo only the hours that loaded staged rows fall in."""
-    rows = read_files(spark, table, METRICS)
     if staged:
-        rollups.refresh_rollup(rows, read_files(spark, staged, STAGED_METRICS), rollup)
+        stored, changed = DailyTable.open(spark, table), read_files(spark, staged, STAGED_METRICS)
+        touched_days = REVISIONS[stored.layout.revision].from_stored(stored.read_around(changed))
+        rollups.refresh_rollup(touched_days, changed, rollup)
     else:
-        rollups.build_rollup(rows, rollup)
+        rollups.build_rollup(read_files(spark, table, METRICS), rollup)
 
 
 @_command
@@ -257,8 +277,10 @@ def _publish(spark, orders, destination, quarantine, topic=ORDER_TOPIC):
 
 @_command
 def _expire(spark, archive_folder, as_of=None, hours=RETENTION_HOURS):
-    """Take old records out of an archive of the log."""
-    retention.expire_archive(spark, archive_folder, as_of or datetime.now(UTC), hours)
+    """Take old records out of an archive of the log, and list the subfolders left to delete."""
+    left = retention.expire_archive(spark, archive_folder, as_of or datetime.now(UTC), hours)
+    for folder in left:
+        print(folder)
 
 
 @_command
@@ -275,9 +297,11 @@ def _obsolete(spark, table):
 
 
 @_command
-def _export(spark, table, output, start=None, end=None, category=None):
-    """Write a table, or a time range or some categories of it, as plain Parquet."""
+def _export(spark, table, output, start=None, end=None, category=None, keys=None):
+    """Write a table, or a time range or some categories or keys of it, as plain Parquet."""
     rows = DailyTable.open(spark, table).read_range(start, end)
+    if keys:
+        rows = by_key(rows, read_files(spark, keys, KEY_LOOKUP))
     (by_category(rows, category) if category else rows).write.parquet(output)
 
 
@@ -326,3 +350,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("ordertide").setLevel(logging.INFO)
     _COMMANDS[command](get_session(f"ordertide {command}"), **options)
+    free_replaced_folders()

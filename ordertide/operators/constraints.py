@@ -1,65 +1,72 @@
-"""The metrics table's constraints as DataFrame checks, since Parquet enforces none of them."""
+"""The metrics table's constraints as DataFrame checks, since Parquet enforces none of them.
+
+``limits`` are the table's columns in the types of its revision.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from ordertide.operators.orders import all_present
 from ordertide.schemas import KEY, MAX_CATEGORY_LENGTH, MEASURES, METRICS
 
 
-def _reason(name: str) -> str:
+def _reason(name: str, limits: StructType) -> str:
     """SQL for why a column's value can't be stored, which is null if it can."""
     checks = {"null": f"{name} IS NULL"}
     if name == "product_category":
         checks["too_long"] = f"length({name}) > {MAX_CATEGORY_LENGTH}"
-    if isinstance(kind := METRICS[name].dataType, NumericType):
+    if isinstance(kind := limits[name].dataType, NumericType):
         checks["out_of_range"] = f"try_cast({name} AS {kind.simpleString()}) IS NULL"
     branches = (f"WHEN {is_broken} THEN '{reason}'" for reason, is_broken in checks.items())
     return f"CASE {' '.join(branches)} END"
 
 
-_REASONS = {name: _reason(name) for name in (*KEY, *MEASURES)}
+def _reasons(limits: StructType) -> dict[str, str]:
+    return {name: _reason(name, limits) for name in (*KEY, *MEASURES)}
 
 
 class ConstraintError(ValueError):
     """Rows can't be stored as they are. Nothing has been written."""
 
 
-def validate(rows: DataFrame) -> DataFrame:
+def validate(rows: DataFrame, limits: StructType = METRICS) -> DataFrame:
     """Add ``violations``: a ``column`` and a ``reason`` for each broken limit, in table order.
 
     Reasons are ``null``, ``too_long`` and ``out_of_range``. Money is judged after rounding.
     """
-    findings = (f"struct('{name}' AS column, {why} AS reason)" for name, why in _REASONS.items())
+    reasons = _reasons(limits).items()
+    findings = (f"struct('{name}' AS column, {why} AS reason)" for name, why in reasons)
     violations = f"filter(array({', '.join(findings)}), finding -> finding.reason IS NOT NULL)"
     return rows.withColumn("violations", F.expr(violations))
 
 
-def is_valid() -> Column:
+def is_valid(limits: StructType = METRICS) -> Column:
     """Whether a metric row keeps all of the table's limits."""
-    return F.expr(f"coalesce({', '.join(_REASONS.values())}) IS NULL")
+    return F.expr(f"coalesce({', '.join(_reasons(limits).values())}) IS NULL")
 
 
-def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def conform(rows: DataFrame, keep: Sequence[str] = (), limits: StructType = METRICS) -> DataFrame:
     """Valid rows in the table's seven columns and exact types, after the ``keep`` columns.
 
     Money is rounded to cents, ties away from zero.
     """
-    casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in METRICS)
+    casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in limits)
     return rows.selectExpr(*keep, *casts)
 
 
-def valid_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def valid_rows(
+    rows: DataFrame, keep: Sequence[str] = (), limits: StructType = METRICS
+) -> DataFrame:
     """The rows that the table can hold, conformed to it."""
-    return conform(rows.where(is_valid()), keep)
+    return conform(rows.where(is_valid(limits)), keep, limits)
 
 
-def invalid_rows(rows: DataFrame) -> DataFrame:
+def invalid_rows(rows: DataFrame, limits: StructType = METRICS) -> DataFrame:
     """The other rows, unchanged and never truncated, with their ``violations``."""
-    return validate(rows.where(~is_valid()))
+    return validate(rows.where(~is_valid(limits)), limits)
 
 
 def has_nul() -> Column:

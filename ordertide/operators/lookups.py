@@ -2,20 +2,25 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.clock import HOUR, epoch_micros, floor_time, within
+from ordertide.functions.clock import HOUR, MICROS, epoch_micros, floor_time, within
 from ordertide.functions.money import total
 from ordertide.operators.joins import lookup_join
 from ordertide.operators.metrics import average_order_value
 from ordertide.operators.orders import all_present
 from ordertide.operators.running import running_max, running_sum, with_running
-from ordertide.schemas import AVERAGE, KEY, REVENUE, VOLUME
+from ordertide.schemas import AVERAGE, KEY, REVENUE, VOLUME, WINDOW_SECONDS
 
 _BEYOND_ALL_TIMES = 2**62
 _BLOCK_BITS = 32  # 2**32 microseconds are about 72 minutes.
+_MAX_RANGES = 64
 
 
 def by_category(metrics: DataFrame, categories: Collection[str]) -> DataFrame:
@@ -33,6 +38,25 @@ def by_key(metrics: DataFrame, keys: DataFrame) -> DataFrame:
     return metrics.join(_distinct_keys(keys), list(KEY), "left_semi")
 
 
+def near_times_of(rows: DataFrame, micros: Column, seconds: int = WINDOW_SECONDS) -> Column:
+    """A filter on epoch ``micros`` that keeps every period in which a window of ``rows`` starts.
+
+    It consists of a few ranges, which leave out the widest gaps between those periods. So one row
+    dated 1970 adds one short range, not all of history.
+    """
+    period = epoch_micros(floor_time("window_start", seconds))
+    starts = rows.select("window_start").dropna()
+    by_hour = starts.groupBy(floor_time("window_start", HOUR).alias("hour"))
+    spans = sorted(by_hour.agg(F.min(period), F.max(period)).drop("hour").collect())
+    if not spans:
+        return F.lit(False)
+    gaps = ((end, start) for (_, end), (start, _) in pairwise(spans))
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
+    ranges = zip(edges[::2], edges[1::2])
+    return reduce(or_, (micros.between(a, b + seconds * MICROS - 1) for a, b in ranges))
+
+
 def as_of(metrics: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each lookup, its category's latest row at or before its time; nulls if there is none.
 

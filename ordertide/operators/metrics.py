@@ -30,11 +30,6 @@ def summed_sales() -> list[Column]:
     return [total("revenue").alias("revenue"), F.sum("order_volume").alias("order_volume")]
 
 
-def sales_and_products() -> list[Column]:
-    """Aggregates that give totals in a single step, as a stream's state needs them."""
-    return [*sales(), product_text(F.collect_set("product")).alias("products")]
-
-
 def listed_products() -> Column:
     """Aggregate: the ``products`` of rows that each have a different one."""
     return product_text(F.collect_list("product")).alias("products")
@@ -51,14 +46,11 @@ def totals_of_products(per_product: DataFrame) -> DataFrame:
 
 
 def window_totals(orders: DataFrame) -> DataFrame:
-    """Totals per key, for a batch or a stream.
+    """Totals per key.
 
-    A batch is first summed by product, which spreads a crowded key over all tasks and leaves the
-    task that builds its list one row per listed product. A stream keeps one state row per key
-    instead; its micro-batches are bounded, and each task reduces its share before the shuffle.
+    Orders are first summed by product, which spreads a crowded key over all tasks and leaves the
+    task that builds its list one row per listed product.
     """
-    if orders.isStreaming:
-        return orders.groupBy(*KEY).agg(*sales_and_products())
     return totals_of_products(orders.groupBy(*KEY, "product").agg(*sales()))
 
 
@@ -94,10 +86,12 @@ def compute_metrics(
     raise ValueError(f"unknown product scope: {product_scope!r}")
 
 
-def recompute_keys(orders: DataFrame, touched: DataFrame) -> DataFrame:
+def recompute_keys(
+    orders: DataFrame, touched: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
     """Unvalidated metric rows for only the keys that occur in ``touched``."""
-    needed = orders.select(*KEY, "product", "amount")
-    return compute_metrics(lookup_join(needed, touched.select(*KEY).distinct(), KEY, "left_semi"))
+    needed, keys = orders.select(*KEY, "product", "amount"), touched.select(*KEY).distinct()
+    return compute_metrics(lookup_join(needed, keys, KEY, "left_semi"), loaded_at)
 
 
 def category_sales(orders: DataFrame) -> DataFrame:

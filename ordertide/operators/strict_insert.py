@@ -6,24 +6,23 @@ loads that want the same new key, which are settled in passes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.operators.constraints import is_valid
 from ordertide.operators.joins import lookup_join
-from ordertide.schemas import KEY
-from ordertide.scratch import materialize
+from ordertide.schemas import KEY, METRICS
+from ordertide.scratch import materialize, release
 
 COMMITTED = "committed"
-_CLAIMS_PER_WALK = 100_000
 
 
 def insert_outcomes(
-    staged: DataFrame, stored: DataFrame, claims_per_walk: int = _CLAIMS_PER_WALK
+    staged: DataFrame, stored: DataFrame, limits: StructType = METRICS, loads_per_walk: int = 8192
 ) -> DataFrame:
     """One row per load: ``load_id``, ``row_count`` and ``outcome``.
 
@@ -32,13 +31,13 @@ def insert_outcomes(
     """
     wanted = materialize(
         staged.groupBy("load_id", *KEY).agg(
-            F.count("*").alias("copies"), F.bool_and(is_valid()).alias("valid")
+            F.count("*").alias("copies"), F.bool_and(is_valid(limits)).alias("valid")
         )
     )
     loads = materialize(_check_each_load(wanted, stored))
     failed = loads.where(F.col("failure").isNotNull()).select("load_id")
     claims = lookup_join(wanted.select("load_id", *KEY), failed, ["load_id"], "left_anti")
-    beaten = _beaten_loads(claims, claims_per_walk).withColumn("beaten", F.lit("key_exists"))
+    beaten = _beaten_loads(claims, loads_per_walk).withColumn("beaten", F.lit("key_exists"))
     return loads.join(beaten, "load_id", "left").select(
         "load_id", "row_count", F.coalesce("failure", "beaten", F.lit(COMMITTED)).alias("outcome")
     )
@@ -58,22 +57,20 @@ def _check_each_load(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _beaten_loads(claims: DataFrame, claims_per_walk: int) -> DataFrame:
+def _beaten_loads(claims: DataFrame, loads_per_walk: int) -> DataFrame:
     """The loads that lose a key to an earlier committed load.
 
-    In each pass, loads that are first in line for all of their keys commit, and beat the others
-    that want those keys. A chain of loads that each overlap the next would take a pass per link,
-    so a pass also walks through a bounded number of the earliest claims in order.
+    Each pass cuts the undecided loads into stretches and walks through all of those in parallel,
+    each in order. Only a load that depends on an earlier stretch has to wait for the next pass.
     """
-    decisions = []
+    beaten = [claims.select("load_id").limit(0)]
     claims = _contested(claims)
-    while claims.count() > claims_per_walk:
-        walked = _walk(claims, claims_per_walk, is_whole=False)
-        winners = _first_in_line(claims).union(walked.where("commits").select("load_id"))
-        decisions.append(materialize(_decided_by(winners, claims)))
-        claims = _contested(lookup_join(claims, decisions[-1], ["load_id"], "left_anti"))
-    decided = reduce(DataFrame.union, decisions, _walk(claims, claims_per_walk, is_whole=True))
-    return decided.where("NOT commits").select("load_id")
+    while not claims.isEmpty():
+        decided = materialize(_decided_by(_sure_winners(claims, loads_per_walk), claims))
+        beaten.append(decided.where("NOT commits").select("load_id"))
+        before, claims = claims, _contested(lookup_join(claims, decided, ["load_id"], "left_anti"))
+        release(before)
+    return reduce(DataFrame.union, beaten)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -87,11 +84,6 @@ def _contested(claims: DataFrame) -> DataFrame:
     return materialize(lookup_join(claims.select("load_id", *KEY), queues, KEY))
 
 
-def _first_in_line(claims: DataFrame) -> DataFrame:
-    is_first = F.bool_and(F.col("load_id") == F.col("first_load"))
-    return claims.groupBy("load_id").agg(is_first.alias("first")).where("first").select("load_id")
-
-
 def _decided_by(winners: DataFrame, claims: DataFrame) -> DataFrame:
     """The winners and every load that shares a key with one, with whether it ``commits``."""
     taken = lookup_join(claims, winners, ["load_id"], "left_semi").select(
@@ -101,23 +93,39 @@ def _decided_by(winners: DataFrame, claims: DataFrame) -> DataFrame:
     return lookup_join(claims, taken, KEY).groupBy("load_id").agg(owns_all.alias("commits"))
 
 
-def _walk(claims: DataFrame, size: int, is_whole: bool) -> DataFrame:
-    """Decide in order the loads that the earliest ``size`` claims hold completely."""
-
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys_by_load = defaultdict(list)
-        for batch in batches:
-            for load_id, *key in batch.itertuples(index=False):
-                keys_by_load[load_id].append(tuple(key))
-        load_ids = sorted(keys_by_load) if is_whole else sorted(keys_by_load)[:-1]
-        taken, decisions = set(), []
-        for load_id in load_ids:
-            commits = taken.isdisjoint(keys_by_load[load_id])
-            if commits:
-                taken.update(keys_by_load[load_id])
-            decisions.append((load_id, commits))
-        yield pd.DataFrame(decisions, columns=["load_id", "commits"])
-
-    earliest = claims.select("load_id", *KEY).orderBy("load_id").limit(size).coalesce(1)
-    as_text = earliest.withColumn("window_start", F.col("window_start").cast("string"))
-    return as_text.mapInPandas(decide, "load_id long, commits boolean")
+def _sure_winners(claims: DataFrame, loads_per_walk: int) -> DataFrame:
+    """The loads that commit whatever becomes of earlier stretches.
+
+    Keys that the same loads queue for are one row to a walk, so a load's size doesn't matter.
+    """
+    stretch = F.expr(f"monotonically_increasing_id() div {loads_per_walk}")
+    in_order = claims.select("load_id").distinct().orderBy("load_id")
+    stretches = in_order.withColumn("stretch", stretch)
+    queues = (
+        lookup_join(claims, stretches, ["load_id"])
+        .groupBy("stretch", *KEY)
+        .agg(
+            F.sort_array(F.collect_list("load_id")).alias("loads"),
+            (F.min("first_load") < F.min("load_id")).alias("has_earlier"),
+        )
+        .drop(*KEY)
+        .distinct()
+    )
+
+    def walk(own: pd.DataFrame) -> pd.DataFrame:
+        queues_of = defaultdict(list)
+        for queue, loads in own["loads"].items():
+            for load_id in loads:
+                queues_of[load_id].append(queue)
+        winners, taken, in_doubt = [], set(), set(own.index[own["has_earlier"]])
+        for load_id, wanted in sorted(queues_of.items()):
+            if not taken.isdisjoint(wanted):
+                continue
+            if in_doubt.isdisjoint(wanted):
+                winners.append(load_id)
+                taken.update(wanted)
+            else:
+                in_doubt.update(wanted)
+        return pd.DataFrame({"load_id": winners}, dtype="int64")
+
+    return queues.groupBy("stretch").applyInPandas(walk, "load_id long")

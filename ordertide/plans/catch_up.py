@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from ordertide.functions.clock import utc_now
 from ordertide.operators.digest import digest_log
 from ordertide.operators.joins import lookup_join
+from ordertide.operators.messages import log_orders
+from ordertide.operators.metrics import recompute_keys
 from ordertide.operators.offsets import PARTITION, current_positions, retained_ranges
+from ordertide.operators.orders import tumbling_window
+from ordertide.plans.coverage import Coverage, log_start, report_coverage
 from ordertide.schemas import OFFSET_COMMIT
 from ordertide.scratch import materialize
 from ordertide.session import side_by_side
@@ -26,12 +30,15 @@ def catch_up(
     commits: DataFrame,
     store: MetricsStore,
     positions_folder: str,
-) -> None:
+) -> Coverage | None:
     """Rebuild every metric row that the group's unread orders touch, then move its positions.
 
     ``commits`` are the stopped consumer's; this job's own are kept in ``positions_folder``. Rows
     are rebuilt from all their orders, read or not, and positions are saved last. So a run that
-    fails can be repeated, and a run with nothing unread writes nothing.
+    fails can be repeated, and a run with nothing unread writes and returns nothing.
+
+    The unread records are decoded first, and only their keys are aggregated. Rebuilt rows from
+    before the log's start may lack expired orders, and are reported.
     """
     saved = DailyTable(spark, positions_folder, _COMMITS)
     commits = commits.unionByName(saved.read())
@@ -44,13 +51,17 @@ def catch_up(
 
     offset = F.col("record_offset")
     placed = lookup_join(records, backlog, PARTITION).where(offset < F.col("end_offset"))
-    digest = digest_log(placed, is_new=offset >= F.col("next_offset"))
+    unread = digest_log(placed.where(offset >= F.col("next_offset")))
+    read = tumbling_window(log_orders(placed.where(offset < F.col("next_offset"))))
+    orders = unread.orders.union(read.select(*unread.orders.columns))
+    computed = materialize(recompute_keys(orders, unread.orders))
     side_by_side(
         spark,
-        lambda: store.replace_keys(digest.computed),
-        lambda: store.quarantine.messages.upsert(digest.rejected),
+        lambda: store.replace_keys(computed),
+        lambda: store.quarantine.messages.upsert(unread.rejected),
     )
     saved.append(_commits_at_end(behind, commits, group))
+    return report_coverage(log_start(records), computed, "were rebuilt from what is left of it")
 
 
 def _backlog(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:

@@ -4,75 +4,34 @@ A migration writes a complete copy to new subfolders and only then records the n
 failed run changes nothing. The old copy stays readable through ``DailyTable.read_version``.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from itertools import pairwise
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from ordertide.operators.constraints import ConstraintError
-from ordertide.schemas import INT, LONG, METRICS, TEXT, TIME, VOLUME, columns
+from ordertide.revisions import REVISIONS
+from ordertide.schemas import METRICS
 from ordertide.sources.table import DailyTable
 
 
-@dataclass(frozen=True)
-class Revision:
-    """A schema of the table, and how it comes from the one before. Types change by casting."""
-
-    name: str
-    schema: StructType
-    renamed: Mapping[str, str] = field(default_factory=dict)
-    """New column names by their old ones."""
-    defaults: Mapping[str, object] = field(default_factory=dict)
-    """The values that added columns get."""
-
-
-REVISIONS = (
-    Revision("1", METRICS),
-    Revision(
-        "2",
-        columns(
-            window_start=TIME,
-            product_category=TEXT,
-            revenue_per_window_per_category=DecimalType(18, 2),
-            avg_order_value_per_category=DecimalType(10, 2),
-            order_volume=LONG,
-            unique_products_ordered_per_window=TEXT,
-            loaded_at=TIME,
-            window_seconds=INT,
-        ),
-        renamed={VOLUME: "order_volume"},
-        defaults={"window_seconds": 30},
-    ),
-)
-
-
-def migrate(
-    spark: SparkSession, table_folder: str, target: str, revisions: Sequence[Revision] = REVISIONS
-) -> DailyTable:
+def migrate(spark: SparkSession, table_folder: str, target: str) -> DailyTable:
     """Upgrade or downgrade a table to the named revision; do nothing if that is its current one.
 
     Raises :class:`ConstraintError` if any value would be cut or lost.
     """
-    names = [revision.name for revision in revisions]
-    if target not in names:
-        raise ValueError(f"unknown revision {target!r}; known: {', '.join(names)}")
+    if target not in REVISIONS:
+        raise ValueError(f"unknown revision {target!r}; known: {', '.join(REVISIONS)}")
     table = DailyTable.open(spark, table_folder)
-    start, end = names.index(table.layout.revision), names.index(target)
-    if table.layout.schema != revisions[start].schema:
-        raise ValueError(f"{table_folder} doesn't have the columns of revision {names[start]}")
-    if start == end:
-        return table
-
-    rows = table.read()
-    for newer in revisions[start + 1 : end + 1]:
-        old_names = {new: old for old, new in newer.renamed.items()}
-        rows = rewrite(rows, newer.schema, old_names, newer.defaults)
-    for newer, older in pairwise(reversed(revisions[end : start + 1])):
-        rows = rewrite(rows, older.schema, newer.renamed, newer.defaults)
-    table.overwrite_as(replace(table.layout, schema=revisions[end].schema, revision=target), rows)
+    old, new = REVISIONS[table.layout.revision], REVISIONS[target]
+    if table.layout.schema != old.schema:
+        raise ValueError(f"{table_folder} doesn't have the columns of revision {old.name}")
+    if old != new:
+        old_names = {new.name_of(name): old.name_of(name) for name in METRICS.names}
+        rows = rewrite(table.read(), new.schema, old_names, {**old.defaults, **new.defaults})
+        table.overwrite_as(replace(table.layout, schema=new.schema, revision=target), rows)
     return table
 
 

@@ -1,6 +1,6 @@
 """Backfill: recomputing a time range of the metrics table from the retained log."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,7 @@ from ordertide.functions.clock import as_utc, ceil_moment, floor_moment, within
 from ordertide.operators.messages import log_orders
 from ordertide.operators.metrics import compute_metrics
 from ordertide.operators.orders import tumbling_window
+from ordertide.plans.coverage import Coverage, log_start, report_coverage
 from ordertide.schemas import WINDOW_SECONDS
 from ordertide.scratch import materialize
 from ordertide.sources.log import read_log
@@ -29,20 +30,17 @@ def replay(
     start: datetime,
     end: datetime,
     loaded_at: datetime | None = None,
-    sent_within_hours: int | None = None,
-) -> None:
+) -> Coverage:
     """Replace or add the rows of all orders placed in the range. Other stored rows stay.
 
-    The whole topic is read, because a late or misdated order may be anywhere in it. If every order
-    is known to be ``sent_within_hours`` of its event time, only that part of the log is decoded.
+    The whole topic is read, because a late or misdated order may be anywhere in it. Rows from
+    before the log's start may lack expired orders, and are reported.
 
     A recomputed row that the table can't hold is quarantined, and its key's stored row is kept.
     """
     start, end = whole_windows(start, end)
     records = read_log(spark, source, topic)
-    if sent_within_hours is not None:
-        margin = timedelta(hours=sent_within_hours)
-        records = records.where(within("record_time", start - margin, end + margin))
     orders = log_orders(records).where(within("event_time", start, end))
     computed = materialize(compute_metrics(tumbling_window(orders), loaded_at))
     store.replace_keys(computed, withdraw_invalid=False)
+    return report_coverage(log_start(records), computed, "were replayed from what is left of it")

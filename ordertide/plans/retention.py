@@ -6,26 +6,30 @@ from pyspark.sql import SparkSession
 
 from ordertide.functions.clock import as_utc, within
 from ordertide.sources.log import ARCHIVE, RETENTION_HOURS
-from ordertide.sources.table import DailyTable
+from ordertide.sources.table import DailyTable, free_replaced_folders
 
 
 def expire_archive(
     spark: SparkSession, archive_folder: str, as_of: datetime, hours: int = RETENTION_HOURS
-) -> DailyTable:
-    """Open an archive and apply :func:`expire` to it."""
+) -> list[str]:
+    """Apply :func:`expire` to an archive, and delete the expired files that this run wrote.
+
+    Returns the subfolders that are no longer part of the archive but still on disk. They come from
+    earlier runs, whose files a job never deletes.
+    """
     if not DailyTable.exists(spark, archive_folder):
         raise FileNotFoundError(f"no archive in {archive_folder}")
     archive = DailyTable(spark, archive_folder, ARCHIVE)
     expire(archive, as_of, hours)
-    return archive
+    free_replaced_folders(archive_folder)
+    return archive.obsolete_folders()
 
 
 def expire(archive: DailyTable, as_of: datetime, hours: int = RETENTION_HOURS) -> None:
     """Take the records sent more than ``hours`` before ``as_of`` out of the archive.
 
     Wholly expired days leave without being read, and only the day of the cut-off is rewritten.
-    Both happen in one step, so a run that stops midway loses nothing. Expired files are deleted if
-    this run wrote them; those of earlier runs show up in the archive's ``obsolete_folders()``.
+    Both happen in one step, so a run that stops midway loses nothing.
     """
     if hours < 0:
         raise ValueError(f"retention can't be negative: {hours} hours")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ordertide.analytics.rollups import HOUR_KEY, hourly_totals, with_hour
 from ordertide.analytics.sketches import hourly_sketches
-from ordertide.functions.clock import HOUR, interval
+from ordertide.functions.clock import HOUR, epoch_micros
 from ordertide.functions.money import or_zero
-from ordertide.operators.lookups import by_time_range
+from ordertide.operators.joins import lookup_join
+from ordertide.operators.lookups import near_times_of
 from ordertide.schemas import BYTES, LONG, TEXT, TIME, TOTAL, columns
 from ordertide.scratch import materialize
 from ordertide.sources.layout import Layout
@@ -38,14 +39,14 @@ def build_rollup(metrics: DataFrame, rollup_folder: str) -> DailyTable:
 def refresh_rollup(metrics: DataFrame, changed: DataFrame, rollup_folder: str) -> DataFrame:
     """Redo the hours and categories in which ``metrics`` have received the ``changed`` rows.
 
-    They are summed afresh rather than adjusted, so refreshing twice does no harm. Only the span of
-    time that they cover is read. Returns each with its revenue and volume before and after.
+    They are summed afresh rather than adjusted, so refreshing twice does no harm. No other rows
+    are aggregated. Returns each with its revenue and volume before and after.
     """
     rollup = DailyTable(changed.sparkSession, rollup_folder, HOURLY_ROLLUP)
-    touched = with_hour(changed).select(*HOUR_KEY)
-    start, end = touched.agg(F.min("hour_start"), F.max("hour_start") + interval(HOUR)).first()
-    hours = hourly_totals(by_time_range(metrics, start, end))
-    fresh = materialize(hours.join(touched.distinct(), list(HOUR_KEY), "left_semi"))
+    touched = with_hour(changed).select(*HOUR_KEY).distinct()
+    nearby = metrics.where(near_times_of(changed, epoch_micros("window_start"), HOUR))
+    affected = lookup_join(with_hour(nearby), touched, HOUR_KEY, "left_semi")
+    fresh = materialize(hourly_totals(affected))
     before = rollup.read_around(fresh).withColumnsRenamed(
         {"revenue": "old_revenue", "order_volume": "old_order_volume"}
     )

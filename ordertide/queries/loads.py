@@ -78,6 +78,13 @@ def metrics_schema_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrate(spark, copy_of_stored(spark, data_dir), "2").read()
 
 
+def metrics_load_after_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table at revision 2, after the staged loads have gone in within its limits."""
+    folder = copy_of_stored(spark, data_dir)
+    migrate(spark, folder, "2")
+    return load.load_metrics(staged(spark, data_dir), folder).table.read()
+
+
 def metrics_schema_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after an upgrade to revision 2 has been rolled back."""
     folder = copy_of_stored(spark, data_dir)

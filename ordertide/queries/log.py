@@ -1,11 +1,12 @@
 """Decoding, filling, expiring and checking the order log."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.analytics import log_health
-from ordertide.plans.retention import expire
+from ordertide.analytics.message_fields import field_drift
+from ordertide.plans.retention import expire_archive
 from ordertide.plans.transcode import decode_log, publish_orders
 from ordertide.queries._inputs import landed, log_source
 from ordertide.schemas import ORDER
@@ -33,12 +34,17 @@ def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the whole log, expired down to the 168 hours before 2024-03-12 18:01."""
     folder = scratch_folder(spark, "archive")
-    archive = DailyTable(spark, folder, ARCHIVE, reader_grace=timedelta(0))
+    archive = DailyTable(spark, folder, ARCHIVE)
     archive.overwrite(Dataset(spark, data_dir).read("order_log"))
-    expire(archive, as_of=datetime(2024, 3, 12, 18, 1), hours=RETENTION_HOURS)
+    expire_archive(spark, folder, as_of=datetime(2024, 3, 12, 18, 1), hours=RETENTION_HOURS)
     return archive.read()
 
 
+def order_message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the fields and JSON types that producers send on the order topic."""
+    return field_drift(read_log(spark, log_source(spark, data_dir), ORDER_TOPIC))
+
+
 def order_log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets missing from the retained log, to check it before a replay."""
     return log_health.offset_gaps(Dataset(spark, data_dir).read("order_log"))

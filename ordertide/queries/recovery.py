@@ -13,6 +13,7 @@ from ordertide.plans.rebuild import rebuild_from_log, summarize_orders
 from ordertide.plans.refile import file_uncategorized, with_usual_spellings
 from ordertide.plans.replay import replay
 from ordertide.queries._inputs import LOAD_TIME, copy_of_stored, landed, log_source, stored
+from ordertide.schemas import KEY
 from ordertide.scratch import scratch_folder
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.log import ORDER_TOPIC, read_log
@@ -21,8 +22,9 @@ from ordertide.sources.store import MetricsStore, Quarantine
 
 def order_log_to_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole metrics table, rebuilt from the retained log in one batch run."""
-    folder = scratch_folder(spark, "metrics")
-    return rebuild_from_log(spark, log_source(spark, data_dir), ORDER_TOPIC, folder).table.read()
+    store = MetricsStore.in_folder(spark, scratch_folder(spark, "metrics"))
+    rebuild_from_log(spark, log_source(spark, data_dir), ORDER_TOPIC, store)
+    return store.table.read()
 
 
 def order_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,10 @@ def metrics_catch_up_from_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric rows that late orders belong to, after they are repaired in an on-time table."""
-    folder = scratch_folder(spark, "metrics")
-    store_on_time_orders(landed(spark, data_dir), folder)
-    return repair_late_orders(landed(spark, data_dir), folder)
+    store = MetricsStore.in_folder(spark, scratch_folder(spark, "metrics"))
+    store_on_time_orders(landed(spark, data_dir), store)
+    late_counts = repair_late_orders(landed(spark, data_dir), store)
+    return store.table.read().join(late_counts, list(KEY))
 
 
 def metrics_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder behind each result that this module wrote. Only these can be released.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_block: ContextVar[list[DataFrame]] = ContextVar("results_to_release")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,23 +29,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     _application_folder(rows.sparkSession)
     result = rows.checkpoint()
-    _written[result] = result._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return result
+    return _remember(result, result._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(rows: DataFrame, purpose: str, free_shuffles: bool = True) -> DataFrame:
     """Like :func:`materialize`, for large results of batch jobs.
 
-    The rows are kept as Parquet, so that readers can skip columns, and the shuffle files that
-    made them are freed at once.
+    The rows are kept as Parquet, so that readers can skip columns. With ``free_shuffles``, the
+    shuffle files that made them go at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with default_settings(spark, _FREE_SHUFFLE_FILES):
+    with default_settings(spark, _FREE_SHUFFLE_FILES) if free_shuffles else nullcontext():
         rows.write.parquet(folder)
-    result = spark.read.schema(rows.schema).parquet(folder)
-    _written[result] = folder
-    return result
+    return _remember(spark.read.schema(rows.schema).parquet(folder), folder)
 
 
 def release(*results: DataFrame) -> None:
@@ -53,6 +52,17 @@ def release(*results: DataFrame) -> None:
         Folder(result.sparkSession, parent).remove(name)
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release, at the end of a block, all results that this thread stored within it."""
+    token = _in_block.set(results := [])
+    try:
+        yield
+    finally:
+        _in_block.reset(token)
+        release(*(result for result in results if result in _written))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
@@ -63,6 +73,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _remember(result: DataFrame, folder: str) -> DataFrame:
+    _written[result] = folder
+    _in_block.get([]).append(result)
+    return result
+
+
 def _application_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder."""
     context = spark.sparkContext

@@ -28,6 +28,8 @@ class Dialect:
     """Whether comparisons ignore trailing spaces, so that ``'a'`` equals ``'a '``."""
     stores_nul: bool
     """Whether text may hold the character U+0000."""
+    analyse: str
+    """The statement that gathers planner statistics on ``{table}``."""
 
 
 POSTGRESQL = Dialect(
@@ -36,6 +38,7 @@ POSTGRESQL = Dialect(
     text_type="TEXT",
     pads_text=False,
     stores_nul=False,
+    analyse="ANALYZE {table}",
 )
 # Derby counts UTF-16 units, of which a code point may take two.
 DERBY = Dialect(
@@ -44,6 +47,7 @@ DERBY = Dialect(
     text_type="CLOB",
     pads_text=True,
     stores_nul=True,
+    analyse="CALL SYSCS_UTIL.SYSCS_UPDATE_STATISTICS(CURRENT SCHEMA, UPPER('{table}'), NULL)",
 )
 
 

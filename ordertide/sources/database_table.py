@@ -1,25 +1,27 @@
 """The metrics table in a relational database, written and read by many tasks at once.
 
 Spark's JDBC writer has no upsert, commits task by task, and repeats rows when a task is retried.
-So tasks fill a staging table of this run's own, and one transaction then moves a single copy of
-each staged key into the table.
+So for a change that must be all or nothing, tasks fill a staging table of this run's own, and one
+transaction then moves a single copy of each staged key into the table. Bulk copies go straight in.
 
 Times travel as text in both directions, because JDBC would shift them by the JVM's time zone.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ordertide.functions.clock import as_utc
 from ordertide.operators.constraints import conform, has_nul
+from ordertide.operators.lookups import by_category
 from ordertide.schemas import (
     AVERAGE,
     KEY,
@@ -31,6 +33,7 @@ from ordertide.schemas import (
     VOLUME,
     extend,
 )
+from ordertide.scratch import materialize, releasing
 from ordertide.sources.database import Database
 
 # Names of the metrics table and of its two secondary indexes.
@@ -38,6 +41,7 @@ TABLE_NAME = "metrics_in_30_seconds"
 INDEXES = {"idx_product_category": "product_category", "idx_window_start": "window_start"}
 
 _ROWS_PER_CALL = 1_000
+_FIRST_ROW = "FETCH FIRST 1 ROW ONLY"
 _STAGED = extend(METRICS, removed=BooleanType())
 _TIMES = ("window_start", "loaded_at")
 
@@ -57,6 +61,8 @@ class DatabaseTable:
         self._dialect = database.dialect
         # Where text is padded for comparison, its length tells 'a' from 'a ' in the key.
         self._key = (*KEY, "category_length") if self._dialect.pads_text else KEY
+        self._keeps_stage = False
+        self._idle_stages: list[str] = []
 
     def create_if_absent(self) -> None:
         """Create the table with its primary key, six non-null columns and two indexes."""
@@ -72,6 +78,37 @@ class DatabaseTable:
             *(f"CREATE INDEX {name}{suffix} ON {self.name} ({on})" for name, on in INDEXES.items()),
         ]
 
+    def copy(self, rows: DataFrame) -> None:
+        """Insert rows with unique keys straight into the table, a range of keys per connection.
+
+        Each range commits on its own. Rows that are there already are skipped, so a copy that was
+        cut short can be repeated. That also happens by itself when a task commits and is then
+        retried, for as long as it gets further. A key that is stored with other values is an error.
+        """
+        rows, waiting, failure = rows.to(METRICS), None, None
+        with releasing():
+            while True:
+                is_empty = self._select(f"SELECT 1 AS n FROM {self.name} {_FIRST_ROW}").isEmpty()
+                missing = rows if is_empty else materialize(rows.subtract(self.read_around(rows)))
+                before, waiting = waiting, missing.count()
+                if waiting == before:
+                    raise failure
+                try:
+                    return self._insert(missing)
+                except Py4JJavaError as error:
+                    failure = error
+
+    def keep_stage(self) -> Callable[[], None]:
+        """Reuse one staging table from change to change, until the returned function is called."""
+
+        def drop_stage() -> None:
+            self._keeps_stage = False
+            while self._idle_stages:
+                self._execute(f"DROP TABLE {self._idle_stages.pop()}")
+
+        self._keeps_stage = True
+        return drop_stage
+
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. If any key exists, the database refuses them all."""
         with self._staged(rows) as stage:
@@ -82,13 +119,16 @@ class DatabaseTable:
         with self._staged(rows) as stage:
             self._execute(f"DELETE FROM {self.name}", self._insert_from(stage))
 
+    def overwrite_from(self, start: datetime, rows: DataFrame) -> None:
+        """Drop the rows from ``start`` on, and add ``rows``, which share no key with the others."""
+        with self._staged(rows) as stage:
+            delete = f"DELETE FROM {self.name} WHERE {_between('window_start', start, None)}"
+            self._execute(delete, self._insert_from(stage))
+
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
         if removed is not None:
-            storable = removed.where(F.length("product_category") <= MAX_CATEGORY_LENGTH)
-            if not self._dialect.stores_nul:
-                storable = storable.where(~has_nul())
-            marks = storable.select(*KEY, F.lit(True).alias("removed"))
+            marks = removed.where(self._is_storable()).select(*KEY, F.lit(True).alias("removed"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         with self._staged(rows) as stage:
             staged_key = f"SELECT 1 FROM {stage} s WHERE {self._same_key('s', self.name)}"
@@ -99,21 +139,46 @@ class DatabaseTable:
         """All rows, scanned in parallel."""
         return self.read_range(None, None)
 
+    def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows whose window starts in ``[start, end)``."""
+        return self._read_where(_between("window_start", start, end))
+
+    def read_categories(self, categories: Collection[str]) -> DataFrame:
+        """The whole series of the categories, spelled exactly so, through the category index."""
+        literals = [
+            "'" + name.replace("'", "''") + "'"
+            for name in categories
+            if len(name) <= MAX_CATEGORY_LENGTH and (self._dialect.stores_nul or "\0" not in name)
+        ]
+        condition = f"product_category IN ({', '.join(literals)})" if literals else "1 = 0"
+        return by_category(self._read_where(condition), categories)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The time span of ``rows``: all stored rows that could share a key with them."""
-        first, last = rows.agg(F.min("window_start"), F.max("window_start")).first()
-        if first is None:
-            return self.read().limit(0)
-        return self.read_range(first, last + timedelta.resolution if last < datetime.max else None)
+        """The stored rows that share a key with ``rows``, once each, as they are now.
 
-    def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows whose window starts in ``[start, end)``, one slice of time per connection."""
-        start, end = (bound and as_utc(bound) for bound in (start, end))
-        bounds = [start, *self._cuts(_between("window_start", start, end)), end]
+        The distinct keys are sent to the database and looked up there in the primary key, so
+        nothing else is fetched, however far apart they lie.
+        """
+        with self._staged(rows.where(self._is_storable()).select(*KEY).distinct()) as stage:
+            query = (
+                f"SELECT {_SELECTED}, MOD(s.copy_number, {self.connections}) AS reader"
+                f" FROM {stage} s JOIN {self.name} t ON {self._same_key('s', 't')}"
+            )
+            found = self._select(query, [f"reader = {n}" for n in range(self.connections)])
+            return materialize(conform(found).distinct())
+
+    def _read_where(self, condition: str) -> DataFrame:
+        """The matching rows, one slice of time per connection."""
+        bounds = [None, *self._cuts(condition), None]
         slices = [_between("slice_time", *ends) for ends in pairwise(bounds)]
-        selected = ", ".join(_as_text(c, c) if c in _TIMES else c for c in METRICS.names)
-        query = f"SELECT {selected}, window_start AS slice_time FROM {self.name}"
-        return conform(self._select(query, slices))
+        query = f"SELECT {_SELECTED}, window_start AS slice_time FROM {self.name} t"
+        return conform(self._select(f"{query} WHERE {condition}", slices))
+
+    def _is_storable(self) -> Column:
+        """Whether a row's key is one that the table could have."""
+        fits = F.length("product_category") <= MAX_CATEGORY_LENGTH
+        is_key = fits & F.col("window_start").isNotNull()
+        return is_key if self._dialect.stores_nul else is_key & ~has_nul()
 
     def _cuts(self, condition: str) -> list[datetime]:
         """Times that give each connection about the same number of the matching rows.
@@ -146,9 +211,39 @@ class DatabaseTable:
     def _execute(self, *statements: str) -> None:
         self.database.execute(self.spark, *statements)
 
+    def _insert(self, rows: DataFrame) -> None:
+        """A null can't be sent as text to a column of times, so such rows leave the column out."""
+        is_stamped = F.col("loaded_at").isNotNull()
+        for some in (rows.where(is_stamped), rows.where(~is_stamped).drop("loaded_at")):
+            texts = {name: F.col(name).cast("string") for name in _TIMES if name in some.columns}
+            in_ranges = some.repartitionByRange(self.connections, *KEY)
+            self._send(in_ranges.withColumns(texts), self.name)
+
+    def _send(self, rows: DataFrame, table: str) -> None:
+        options = self.database.options() | {"batchsize": str(_ROWS_PER_CALL)}
+        rows.write.jdbc(self.database.url, table, mode="append", properties=options)
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds ``rows`` at least once each, for the length of a block."""
+        """A table of this run's own that holds ``rows`` at least once each, during a block."""
+        texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _TIMES}
+        spread = rows.to(_STAGED).repartition(self.connections, *KEY).withColumns(texts)
+        is_new = not self._idle_stages
+        stage = self._create_stage() if is_new else self._idle_stages.pop()
+        try:
+            self._send(spread, stage)
+            indexed = ", ".join([*self._key, "copy_number"])
+            index = [f"CREATE INDEX {stage}_key ON {stage} ({indexed})"] if is_new else []
+            self._execute(*index, self._dialect.analyse.format(table=stage))
+            yield stage
+        finally:
+            if self._keeps_stage:
+                self._execute(f"TRUNCATE TABLE {stage}")
+                self._idle_stages.append(stage)
+            else:
+                self._execute(f"DROP TABLE {stage}")
+
+    def _create_stage(self) -> str:
         stage = f"stage_{uuid4().hex}"
         columns = self._columns(
             required=KEY,
@@ -156,18 +251,8 @@ class DatabaseTable:
             removed="BOOLEAN",
             copy_number="BIGINT GENERATED ALWAYS AS IDENTITY",
         )
-        texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _TIMES}
-        spread = rows.to(_STAGED).repartition(self.connections, *KEY).withColumns(texts)
-        options = self.database.options() | {"batchsize": str(_ROWS_PER_CALL)}
-
         self._execute(f"CREATE TABLE {stage} ({columns})")
-        try:
-            spread.write.jdbc(self.database.url, stage, mode="append", properties=options)
-            indexed = ", ".join([*self._key, "copy_number"])
-            self._execute(f"CREATE INDEX {stage}_key ON {stage} ({indexed})")
-            yield stage
-        finally:
-            self._execute(f"DROP TABLE {stage}")
+        return stage
 
     def _insert_from(self, stage: str) -> str:
         names = ", ".join(name for name in METRICS.names if name != "loaded_at")
@@ -208,9 +293,12 @@ def _as_text(time: str, name: str) -> str:
     return f"CAST({time} AS VARCHAR(29)) AS {name}"
 
 
+_SELECTED = ", ".join(_as_text(f"t.{c}", c) if c in _TIMES else f"t.{c}" for c in METRICS.names)
+
+
 def _between(column: str, start: datetime | None, end: datetime | None) -> str:
     bounds = [
-        f"{column} {comparison} CAST('{bound}' AS TIMESTAMP)"
+        f"{column} {comparison} CAST('{as_utc(bound)}' AS TIMESTAMP)"
         for comparison, bound in ((">=", start), ("<", end))
         if bound is not None
     ]

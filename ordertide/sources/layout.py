@@ -17,8 +17,9 @@ class Layout:
     """A table's columns and key, and how its rows are filed.
 
     Rows go to the folder of ``time_column``'s date, which serves reads by time; a key must always
-    come with the same time. Files are sorted by ``sort_by``, so that Parquet statistics serve reads
-    by those columns. ``rebalance`` spends a shuffle on getting files of an even size.
+    come with the same time. A day's files hold consecutive ranges of ``sort_by``, so that Parquet
+    statistics serve reads by those columns. Without any, ``rebalance`` spends a shuffle on getting
+    files of an even size.
     """
 
     schema: StructType
@@ -67,12 +68,12 @@ class Snapshot:
         """All writes and patches of the given days."""
         return listed(self.writes, days) + listed(self.patches, days)
 
-    def without(self, days: Collection[str]) -> "Snapshot":
-        writes, patches = (
-            {day: names for day, names in by_day.items() if day not in days}
-            for by_day in (self.writes, self.patches)
-        )
-        return replace(self, writes=writes, patches=patches)
+    def without(self, subfolders: Collection[str]) -> "Snapshot":
+        def others(by_day: SubfoldersByDay) -> SubfoldersByDay:
+            left = {day: [n for n in names if n not in subfolders] for day, names in by_day.items()}
+            return {day: names for day, names in left.items() if names}
+
+        return replace(self, writes=others(self.writes), patches=others(self.patches))
 
     def adding(self, subfolder_by_day: dict[str, str], is_patch: bool) -> "Snapshot":
         """A day's first rows have nothing to overrule, while any that follow a patch must."""

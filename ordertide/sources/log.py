@@ -35,13 +35,20 @@ def read_log(spark: SparkSession, source: str, topic: str) -> DataFrame:
     return read_files(spark, source, LOG_RECORD).where(F.col("topic") == topic)
 
 
-def stream_log(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """A topic's records as a stream, from the oldest retained one."""
+def stream_log(
+    spark: SparkSession, source: str, topic: str, split_backlog: bool = True
+) -> DataFrame:
+    """A topic's records as a stream, from the oldest retained one.
+
+    ``split_backlog`` is as in :func:`~ordertide.sources.parquet.stream_files`.
+    """
     if source.startswith(_KAFKA):
-        batch_size = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
-        reader = spark.readStream.option("maxOffsetsPerTrigger", batch_size)
+        reader = spark.readStream
+        if split_backlog:
+            batch_size = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
+            reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_kafka(reader.load(format="kafka", **_subscription(spark, source, topic)))
-    return stream_files(spark, source, LOG_RECORD).where(F.col("topic") == topic)
+    return stream_files(spark, source, LOG_RECORD, split_backlog).where(F.col("topic") == topic)
 
 
 def write_log(records: DataFrame, destination: str) -> None:

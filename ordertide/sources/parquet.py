@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordertide.revisions import REVISIONS
+from ordertide.schemas import METRICS
 from ordertide.sources.files import Folder, escape_glob
 from ordertide.sources.table import DailyTable
 
@@ -10,9 +12,15 @@ _BATCH_BYTES_PER_CORE = 2**30
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, a folder of them or a table folder, with a declared schema."""
+    """A Parquet file, a folder of them or a table folder, with a declared schema.
+
+    A metrics table of a later revision comes under the declared names, but keeps its wider types.
+    """
     if DailyTable.exists(spark, path):
-        return DailyTable.open(spark, path).read().select(*schema.names).to(schema)
+        table = DailyTable.open(spark, path)
+        if schema == METRICS:
+            return REVISIONS[table.layout.revision].from_stored(table.read())
+        return table.read().select(*schema.names).to(schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -21,8 +29,9 @@ def stream_files(
 ) -> DataFrame:
     """A Parquet file or folder as a stream.
 
-    A backlog is worked off in batches sized to the cluster, oldest files first. With
-    ``split_backlog=False`` each batch takes all the files that are waiting.
+    A backlog is worked off in batches sized to the cluster, oldest files first. Files may overlap
+    in time, so a job that closes windows needs ``split_backlog=False``: each batch then takes all
+    the files that are waiting, and the result doesn't depend on their size.
     """
     if DailyTable.exists(spark, path):
         raise ValueError(f"{path} is a table folder, whose files get rewritten: read it as a batch")

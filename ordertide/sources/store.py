@@ -1,6 +1,7 @@
 """The metrics table together with the quarantine for everything that is kept out of it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from ordertide.operators.constraints import has_nul, invalid_rows, rows_with_nul, valid_rows
+from ordertide.revisions import FIRST_REVISION, REVISIONS, Revision
 from ordertide.schemas import (
     COMPUTED_METRICS,
     KEY,
@@ -102,6 +104,8 @@ class KeyedTable(Protocol):
 
     def overwrite(self, rows: DataFrame) -> None: ...
 
+    def overwrite_from(self, start: datetime, rows: DataFrame) -> None: ...
+
 
 @dataclass(frozen=True)
 class MetricsStore:
@@ -112,22 +116,29 @@ class MetricsStore:
 
     table: KeyedTable
     quarantine: Quarantine
+    revision: Revision = FIRST_REVISION
     stores_nul: bool = True
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> "MetricsStore":
-        return cls(DailyTable(spark, path, METRICS_TABLE), Quarantine.of_table(spark, path))
+        """A table folder at whatever revision it has; a new one starts at the first."""
+        layout = METRICS_TABLE
+        if DailyTable.exists(spark, path):
+            revision = REVISIONS[DailyTable.open(spark, path).layout.revision]
+            layout = replace(layout, schema=revision.schema, revision=revision.name)
+        table = DailyTable(spark, path, layout)
+        return cls(table, Quarantine.of_table(spark, path), REVISIONS[layout.revision])
 
     @classmethod
     def in_database(cls, table: DatabaseTable, quarantine_folder: str) -> "MetricsStore":
         """Creates the database table if it is absent."""
         table.create_if_absent()
         quarantine = Quarantine(table.spark, quarantine_folder)
-        return cls(table, quarantine, table.database.dialect.stores_nul)
+        return cls(table, quarantine, stores_nul=table.database.dialect.stores_nul)
 
     def replace_all(self, computed: DataFrame) -> None:
         """Make ``computed`` the whole content."""
-        valid, invalid = self._split(computed)
+        valid, invalid = self.split(computed)
         side_by_side(
             computed.sparkSession,
             lambda: self.table.overwrite(valid),
@@ -140,7 +151,7 @@ class MetricsStore:
         More orders can push a row over a limit or bring it back. A key then moves between table
         and quarantine, unless ``withdraw_invalid`` is off and the table keeps its older row.
         """
-        valid, invalid = self._split(computed)
+        valid, invalid = self.split(computed)
         held = self.quarantine.metric_rows
 
         def update_quarantine() -> None:
@@ -153,8 +164,10 @@ class MetricsStore:
             update_quarantine,
         )
 
-    def _split(self, computed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        valid, invalid = valid_rows(computed), invalid_rows(computed)
-        if self.stores_nul:
-            return valid, invalid
-        return valid.where(~has_nul()), invalid.unionByName(rows_with_nul(computed))
+    def split(self, computed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that the table can hold, in its columns, and the others with their reasons."""
+        limits = self.revision.limits
+        valid, invalid = valid_rows(computed, limits=limits), invalid_rows(computed, limits)
+        if not self.stores_nul:
+            valid, invalid = valid.where(~has_nul()), invalid.unionByName(rows_with_nul(computed))
+        return self.revision.to_stored(valid), invalid

@@ -9,8 +9,7 @@ therefore writes only its own rows, as a patch that reads lay over the day.
 
 import logging
 import time
-from collections import deque
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -27,9 +26,24 @@ from ordertide.sources.journal import Journal
 from ordertide.sources.layout import Layout, Snapshot, listed
 
 _JOURNAL = "_journal"
+_ENTRIES = f"{_JOURNAL}/*.json"
 
 _log = logging.getLogger(__name__)
 
+# The subfolders that this run has written, and for those that it has replaced again, when. No
+# other subfolder is ever removed.
+_own_folders: set[str] = set()
+_replaced_own_folders: dict[tuple[Folder, str], float] = {}
+
+
+def free_replaced_folders(table_folder: str | None = None, grace: timedelta = timedelta(0)) -> None:
+    """Remove, in one table or all, what this run wrote and replaced at least ``grace`` ago."""
+    for (folder, name), replaced_at in _replaced_own_folders.copy().items():
+        is_wanted = table_folder is None or folder.path == table_folder.rstrip("/")
+        if is_wanted and time.monotonic() - replaced_at >= grace.total_seconds():
+            folder.remove(name)
+            _replaced_own_folders.pop((folder, name), None)
+
 
 class Batch(NamedTuple):
     """Identifies a stream's micro-batch, so that one repeated after a crash is recognised."""
@@ -41,9 +55,10 @@ class Batch(NamedTuple):
 class DailyTable:
     """A table folder with one writer at a time and any number of readers.
 
-    A day is rewritten in one piece once it has more than ``max_pieces`` subfolders. Subfolders that
-    this object wrote and later replaced are removed when readers have had ``reader_grace`` to
-    finish with them. Those of earlier runs are never removed; :meth:`obsolete_folders` lists them.
+    Small changes are merged with each other, ``merge_at`` at a time and at most ``merges`` times
+    over, which bounds both a day's subfolders and the cost of any one change. Only :meth:`compact`
+    rewrites whole days. Subfolders that this run wrote and later replaced are removed when readers
+    have had ``reader_grace`` to finish with them; :meth:`obsolete_folders` lists all others.
     """
 
     def __init__(
@@ -51,22 +66,21 @@ class DailyTable:
         spark: SparkSession,
         path: str,
         layout: Layout,
-        max_pieces: int | None = 60,
+        merge_at: int = 12,
+        merges: int = 2,
         reader_grace: timedelta = timedelta(minutes=30),
     ):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / _JOURNAL)
-        self._max_pieces = max_pieces
-        self._grace_seconds = reader_grace.total_seconds()
-        self._own_folders: set[str] = set()
-        self._replaced_own_folders: deque[tuple[float, str]] = deque()
+        self._merge_at, self._merges = merge_at, merges
+        self._reader_grace = reader_grace
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         folder = Folder(spark, path)
-        return not folder.is_file() and folder.exists(_JOURNAL)
+        return folder.exists() and not folder.is_file() and bool(folder.glob(_ENTRIES, last=1))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
@@ -113,7 +127,7 @@ class DailyTable:
         """Add rows. Nothing happens if ``batch`` has been applied before."""
         if batch is None or not self.has_applied(batch):
             self._change(rows, batch=batch)
-            self.compact(self._max_pieces)
+            self._merge_small_pieces()
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace or add ``rows``, which have unique keys, and delete other, ``removed`` keys."""
@@ -126,28 +140,32 @@ class DailyTable:
             )
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._change(rows, is_patch=True)
-        self.compact(self._max_pieces)
+        self._merge_small_pieces()
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Replace all rows of ``days``. Those for which ``rows`` has nothing become empty."""
-        self._change(rows, replaced=days)
+        self._change(rows, self._current().subfolders(days))
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
-        self._change(rows, replaced=self.days(), batch=batch)
+        self._change(rows, self._current().subfolders(self.days()), batch=batch)
+
+    def overwrite_from(self, start: datetime, rows: DataFrame) -> None:
+        """Drop the rows from ``start`` on, and add ``rows``, which share no key with the others."""
+        days = [day for day in self.days() if day >= as_utc(start).date().isoformat()]
+        kept = self.read(days[:1]).where(within(self.layout.time_column, None, start))
+        self.replace_days(kept.unionByName(rows), days)
 
     def overwrite_as(self, layout: Layout, rows: DataFrame) -> None:
-        """Replace all rows and the layout. Jobs that expect the old columns fail from then on."""
-        self._change(rows, replaced=self.days(), layout=layout)
+        """Replace all rows and the layout. Running jobs fail, and have to open the table again."""
+        self._change(rows, self._current().subfolders(self.days()), layout=layout)
         self.layout = layout
 
-    def compact(self, max_pieces: int | None = 1) -> None:
-        """Rewrite in one piece each day that has more subfolders than ``max_pieces``."""
-        if max_pieces is not None:
-            current = self._current()
-            days = [day for day in current.writes if len(current.subfolders([day])) > max_pieces]
-            if days:
-                self.replace_days(self._read(current, days), days)
+    def compact(self) -> None:
+        """Rewrite in one piece each day that has several."""
+        current = self._current()
+        if days := [day for day in current.writes if len(current.subfolders([day])) > 1]:
+            self.replace_days(self._read(current, days), days)
 
     def obsolete_folders(self) -> list[str]:
         """Subfolders that are no part of the table: replaced, expired or left by a failed write.
@@ -184,11 +202,26 @@ class DailyTable:
         before = self._scan(schema, listed(snapshot.writes, patched))
         untouched = before.join(patches.select(*key), key, "left_anti")
         if any(len(snapshot.patches[day]) > 1 for day in patched):
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-            patches = patches.withColumn("_age", age).where("_age = 1")
+            patches = _latest_by_key(patches, key)
         latest = patches.where("_removed IS NULL").select(*schema.names)
         return plain.unionByName(untouched).unionByName(latest)
 
+    def _merge_small_pieces(self) -> None:
+        """A day's first write may be of any size, so it takes no part."""
+        schema, key = self.layout.schema, list(self.layout.key)
+        for tier in range(self._merges):
+            current = self._current()
+            appended = (w[1:] for day, w in current.writes.items() if day not in current.patches)
+            if due := self._due(appended, tier):
+                self._change(self._scan(schema, due), due, tier=tier + 1)
+            if due := self._due(current.patches.values(), tier):
+                latest = _latest_by_key(self._scan(_with_marks(schema), due), key)
+                self._change(latest, due, is_patch=True, tier=tier + 1)
+
+    def _due(self, pieces_by_day: Iterable[list[str]], tier: int) -> list[str]:
+        peers = ([name for name in names if f"write={tier}-" in name] for names in pieces_by_day)
+        return [name for names in peers if len(names) >= self._merge_at for name in names]
+
     def _change(
         self,
         rows: DataFrame,
@@ -196,48 +229,53 @@ class DailyTable:
         is_patch: bool = False,
         batch: Batch | None = None,
         layout: Layout | None = None,
+        tier: int = 0,
     ) -> None:
-        """Publish a snapshot without the ``replaced`` days and with ``rows`` added."""
+        """Publish a snapshot without the ``replaced`` subfolders and with ``rows`` added."""
         version, before, layout = self.version(), self._current(), layout or self.layout
-        written = self._write(rows.withColumn("_version", F.lit(version + 1)), layout)
+        left = before.without(set(replaced))
+        may_overrule = left.patches or (is_patch and left.writes)
+        schema = _with_marks(layout.schema) if may_overrule else layout.schema
+        if "_version" not in rows.columns:
+            rows = rows.withColumn("_version", F.lit(version + 1))
+        written = self._write(rows.to(schema), layout, f"{tier}-{uuid4().hex[:16]}")
         after = replace(
-            before.without(replaced).adding(written, is_patch),
+            left.adding(written, is_patch),
             layout=layout,
             last_batches=before.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
         if after != before or not version:
             self._journal.add(version, after.to_json())
             _log.info("%s: version %d wrote %d days", self._folder.path, version + 1, len(written))
-        self._own_folders.update(written.values())
-        self._release(set(before.subfolders(replaced)))
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+        _own_folders.update(self._folder / name for name in written.values())
+        for name in replaced:
+            if self._folder / name in _own_folders:
+                _own_folders.remove(self._folder / name)
+                _replaced_own_folders[self._folder, name] = time.monotonic()
+        free_replaced_folders(self._folder.path, self._reader_grace)
+
+    def _write(self, rows: DataFrame, layout: Layout, write: str) -> dict[str, str]:
         """Write one new subfolder for each day of ``rows``, and return them by day."""
-        schema, write = _with_marks(layout.schema), uuid4().hex[:16]
         # The union moves the write to the table's session. That of a stateful stream's batch has
-        # adaptive execution off, which the rebalance needs to split a large day over tasks.
-        filed = (
-            self._scan(schema, [])
-            .union(rows.to(schema))
-            .withColumns({"day": layout.day(), "write": F.lit(write)})
-        )
-        if layout.rebalance:
+        # adaptive execution off, which is needed to size the files.
+        filed = self._scan(rows.schema, []).union(rows).withColumn("day", layout.day())
+        if layout.sort_by:
+            filed = filed.repartitionByRange("day", *layout.sort_by)
+        elif layout.rebalance:
             filed = filed.hint("rebalance", "day")
-        ordered = filed.sortWithinPartitions("day", "write", *layout.sort_by)
+        ordered = filed.withColumn("write", F.lit(write))
+        ordered = ordered.sortWithinPartitions("day", "write", *layout.sort_by)
         ordered.write.partitionBy("day", "write").parquet(self._folder.path, mode="append")
         subfolders = self._folder.glob(f"day=*/write={write}")
         return {name.split("/")[0].removeprefix("day="): name for name in subfolders}
 
-    def _release(self, replaced_folders: set[str]) -> None:
-        """Remove this object's own replaced subfolders whose grace period is over."""
-        now = time.monotonic()
-        waiting = self._replaced_own_folders
-        waiting.extend((now, name) for name in replaced_folders & self._own_folders)
-        self._own_folders -= replaced_folders
-        while waiting and now - waiting[0][0] >= self._grace_seconds:
-            self._folder.remove(waiting.popleft()[1])
-
 
 def _with_marks(schema: StructType) -> StructType:
-    """A file's columns: the table's, the change that wrote each row, and whether it deletes."""
+    """A patch's columns: the table's, the change that wrote each row, and whether it deletes."""
     return extend(schema, _version=LONG, _removed=BooleanType())
+
+
+def _latest_by_key(patches: DataFrame, key: list[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+    return patches.withColumn("_age", age).where("_age = 1")

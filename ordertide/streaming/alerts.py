@@ -1,19 +1,30 @@
 """Streams that watch for unusual trade. Late orders raise, revise and withdraw their alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordertide.analytics.activity import SpikeRule, busy_spans, busy_windows, silences
-from ordertide.functions.clock import HOUR
+from ordertide.analytics.activity import (
+    SpikeRule,
+    busy_spans,
+    busy_windows,
+    open_silences,
+    pauses,
+    period_spans,
+    spans_around,
+)
+from ordertide.functions.clock import HOUR, epoch_micros, from_epoch_micros
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.orders import complete_orders, windowed_orders
-from ordertide.schemas import KEY, TEXT, TIME, columns
-from ordertide.scratch import cached
+from ordertide.schemas import KEY, LONG, TEXT, TIME, columns
+from ordertide.scratch import cached, materialize, releasing
 from ordertide.sources.layout import Layout
 from ordertide.sources.table import Batch, DailyTable
 from ordertide.streaming.runner import Job, Run
 
-_SPANS = Layout.keyed(
-    columns(product_category=TEXT, first_order=TIME, last_order=TIME),
-    ("first_order", "product_category"),
+_CATEGORY = "product_category"
+_EXTENTS = Layout(
+    columns(product_category=TEXT, first_order=TIME, last_order=TIME, longest_micros=LONG),
+    time_column="last_order",
 )
 _SILENCES = Layout.keyed(
     columns(product_category=TEXT, silent_from=TIME, silent_until=TIME),
@@ -39,24 +50,66 @@ def stream_volume_spikes(
 def stream_silences(landed: DataFrame, table_folder: str, run: Run, seconds: int = HOUR) -> Job:
     """Keep a table of the stretches of at least ``seconds`` in which a category had no order.
 
-    The state is the opposite: each category's busy spans, about one per silence. Merging the same
-    orders into them twice changes nothing, which makes a repeated batch harmless.
+    The state is one row per category: its first and last order and its longest silence. A batch
+    extends those, and redoes only the stored silences that its late orders may fall into.
     """
     spark = landed.sparkSession
-    spans = run.state_table(spark, "busy_spans", _SPANS)
+    extents = run.state_table(spark, "extents", _EXTENTS)
     table = DailyTable(spark, table_folder, _SILENCES)
 
-    def write(orders: DataFrame, _: Batch) -> None:
-        with cached(busy_spans(orders, spans.read(), seconds)) as merged:
-            _write_differences(table, silences(merged, seconds))
-            _write_differences(spans, merged)
+    def write(orders: DataFrame, batch: Batch) -> None:
+        if extents.has_applied(batch):
+            return
+        with releasing():
+            before, periods = extents.read(), materialize(period_spans(orders, seconds))
+            touched = materialize(_touched_extents(before, periods))
+            redone = materialize(_silences_reached(table, touched))
+            spans = materialize(busy_spans(periods.union(spans_around(redone, touched)), seconds))
+            after = materialize(_extend(before, spans))
+
+            old = redone.union(open_silences(before, seconds))
+            new = materialize(pauses(spans).union(open_silences(after, seconds)))
+            gone = old.join(new, list(_SILENCES.key), "left_anti")
+            table.upsert(new.subtract(old), removed=gone)
+            extents.overwrite(after, batch)
 
-    order_times = complete_orders(landed).select("product_category", "event_time")
+    order_times = complete_orders(landed).select(_CATEGORY, "event_time")
     return Job(run, table.read).start("orders", order_times, write)
 
 
-def _write_differences(table: DailyTable, rows: DataFrame) -> None:
-    """Make the table equal to ``rows`` by writing only what has changed."""
-    stored = table.read()
-    gone = stored.join(rows, list(table.layout.key), "left_anti")
-    table.upsert(rows.subtract(stored), removed=gone)
+def _touched_extents(extents: DataFrame, periods: DataFrame) -> DataFrame:
+    """The known categories that have new orders, with the first and last of those inside them."""
+    time = F.col("time")
+    inside = F.when((F.col("first_order") < time) & (time < F.col("last_order")), time)
+    return (
+        periods.select(_CATEGORY, F.explode(F.array("first_order", "last_order")).alias("time"))
+        .join(extents, _CATEGORY)
+        .groupBy(*extents.columns)
+        .agg(F.min(inside).alias("first_late"), F.max(inside).alias("last_late"))
+    )
+
+
+def _silences_reached(table: DailyTable, touched: DataFrame) -> DataFrame:
+    """The stored silences that overlap a category's late orders. Without any, nothing is read."""
+    late = touched.dropna()
+    reach = epoch_micros("first_late") - F.col("longest_micros")
+    earliest = F.greatest("first_order", from_epoch_micros(reach))
+    start, end = late.agg(F.min(earliest), F.max("last_late")).first()
+    nearby = table.read_range(start, end) if start else table.read([])
+    overlaps = "silent_from < last_late AND first_late < silent_until"
+    return lookup_join(nearby, late, [_CATEGORY]).where(overlaps).select(*nearby.columns)
+
+
+def _extend(extents: DataFrame, spans: DataFrame) -> DataFrame:
+    length = epoch_micros("silent_until") - epoch_micros("silent_from")
+    lengths = pauses(spans).select(_CATEGORY, length.alias("longest_micros"))
+    return (
+        extents.unionByName(spans, allowMissingColumns=True)
+        .unionByName(lengths, allowMissingColumns=True)
+        .groupBy(_CATEGORY)
+        .agg(
+            F.min("first_order").alias("first_order"),
+            F.max("last_order").alias("last_order"),
+            F.max("longest_micros").alias("longest_micros"),
+        )
+    )

@@ -21,10 +21,10 @@ def archive_log(
 ) -> Job:
     """Append each record of the topic, undecoded and exactly once, to the folder of its date.
 
-    The archive is as large as the log, so its days aren't compacted along the way. As it takes one
-    writer at a time, the job can itself apply ``retention_hours``, once a day as of midnight.
+    The archive is as large as the log, so each record is merged into a larger piece only once. As
+    it takes one writer at a time, the job can itself apply ``retention_hours``, daily at midnight.
     """
-    archive = DailyTable(spark, archive_folder, ARCHIVE, max_pieces=None)
+    archive = DailyTable(spark, archive_folder, ARCHIVE, merge_at=32, merges=1)
     last_expiry = None
 
     def write(records: DataFrame, batch: Batch) -> None:

@@ -5,35 +5,22 @@ can't close them early. Spark's watermark can't use one column for each, nor han
 drops. The job therefore keeps the open windows in a small table inside its checkpoint.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.clock import time_literal
-from ordertide.operators.constraints import invalid_rows, valid_rows
-from ordertide.operators.metrics import metric_rows, summed_sales, totals_of_products
+from ordertide.operators.metrics import metric_rows, totals_of_products
 from ordertide.operators.orders import (
     LATENESS_SECONDS,
     closing_time,
     incomplete_orders,
     windowed_orders,
 )
-from ordertide.schemas import KEY, LONG, TEXT, TIME, TOTAL, columns
 from ordertide.scratch import cached
 from ordertide.session import side_by_side
-from ordertide.sources.journal import Journal
-from ordertide.sources.layout import Layout
-from ordertide.sources.store import METRICS_TABLE, Quarantine
-from ordertide.sources.table import Batch, DailyTable
+from ordertide.sources.store import MetricsStore
+from ordertide.sources.table import Batch
 from ordertide.streaming.runner import Job, Run
-
-_OPEN_SALES = Layout(
-    columns(
-        window_start=TIME, product_category=TEXT, product=TEXT, revenue=TOTAL, order_volume=LONG
-    ),
-    time_column="window_start",
-)
+from ordertide.streaming.state import Clock, ProductSales
 
 
 def stream_closed_windows(
@@ -44,60 +31,33 @@ def stream_closed_windows(
     Orders that arrive from then on go to the quarantine's late orders, from where
     :func:`~ordertide.plans.late_repair.repair_late_orders` can recover them.
     """
-    closer = _WindowCloser(landed.sparkSession, table_folder, run, lateness_seconds)
-    return Job(run, closer.table.read).start("orders", landed, closer.write)
-
-
-def open_windows(spark: SparkSession, run: Run) -> DailyTable:
-    """The job's state: sales per product in the windows that haven't closed yet."""
-    return run.state_table(spark, "open_windows", _OPEN_SALES)
+    spark = landed.sparkSession
+    store = MetricsStore.in_folder(spark, table_folder)
+    quarantine, open_sales, clock = store.quarantine, ProductSales(spark, run), Clock(spark, run)
+    closes = closing_time(lateness_seconds)
 
-
-class _WindowCloser:
-    def __init__(self, spark: SparkSession, table_folder: str, run: Run, lateness_seconds: int):
-        self.table = DailyTable(spark, table_folder, METRICS_TABLE)
-        self._spark = spark
-        self._quarantine = Quarantine.of_table(spark, table_folder)
-        self._open = open_windows(spark, run)
-        self._clock = Journal(spark, f"{run.checkpoint_folder}/clock")
-        self._closes = closing_time(lateness_seconds)
-
-    def write(self, landed: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> None:
         """Every append is done once per batch, and the state moves on only after all of them.
 
         The batch is scanned for each output, which costs less than caching it.
         """
-        if self._open.has_applied(batch):
+        if open_sales.table.has_applied(batch):
             return
-        before, after = map(time_literal, self._advance_clock(landed, batch))
-        orders = windowed_orders(landed)
-        is_late = F.greatest("received_at", before) >= self._closes
-        is_closed = self._closes <= after
-        quarantine = self._quarantine
-
-        per_product = self._with_open_sales(orders.where(~is_late))
-        with cached(metric_rows(totals_of_products(per_product.where(is_closed)))) as rows:
+        before, after = clock.advance(rows, F.col("received_at"), batch)
+        orders = windowed_orders(rows)
+        is_late = F.greatest("received_at", before) >= closes
+        new = open_sales.reduce(orders.where(~is_late))
+        per_product = open_sales.per_product(open_sales.read().unionByName(new))
+
+        with cached(metric_rows(totals_of_products(per_product.where(closes <= after)))) as closed:
+            valid, invalid = store.split(closed)
             side_by_side(
-                self._spark,
-                lambda: self.table.append(valid_rows(rows), batch),
-                lambda: quarantine.metric_rows.append(invalid_rows(rows), batch),
+                spark,
+                lambda: store.table.append(valid, batch),
+                lambda: quarantine.metric_rows.append(invalid, batch),
                 lambda: quarantine.late_orders.append(orders.where(is_late), batch),
-                lambda: quarantine.incomplete_orders.append(incomplete_orders(landed), batch),
+                lambda: quarantine.incomplete_orders.append(incomplete_orders(rows), batch),
             )
-        self._open.overwrite(per_product.where(~is_closed), batch)
-
-    def _with_open_sales(self, orders: DataFrame) -> DataFrame:
-        new = orders.select(
-            *KEY, "product", F.col("amount").alias("revenue"), F.lit(1).alias("order_volume")
-        )
-        return self._open.read().unionByName(new).groupBy(*KEY, "product").agg(*summed_sales())
+        open_sales.add(new, batch, keep=closes > after)
 
-    def _advance_clock(self, landed: DataFrame, batch: Batch) -> tuple[datetime, datetime]:
-        """The greatest arrival time before and after this batch; the same if it is repeated."""
-        number, entry = self._clock.latest()
-        if entry.get("batch") != batch.number:
-            before = datetime.fromisoformat(entry["after"]) if entry else datetime.min
-            after = max(before, landed.agg(F.max("received_at")).first()[0] or before)
-            entry = {"batch": batch.number, "before": str(before), "after": str(after)}
-            self._clock.add(number, entry)
-        return datetime.fromisoformat(entry["before"]), datetime.fromisoformat(entry["after"])
+    return Job(run, store.table.read).start("orders", landed, write)

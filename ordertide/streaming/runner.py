@@ -4,11 +4,13 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.scratch import cached
 from ordertide.session import default_settings, is_local
 from ordertide.sources.arrivals import Playback
 from ordertide.sources.files import Folder
@@ -38,16 +40,23 @@ class Run:
 
     def state_table(self, spark: SparkSession, name: str, layout: Layout) -> DailyTable:
         """A table of the job's own working data, kept with its checkpoint."""
-        return DailyTable(spark, f"{self.checkpoint_folder}/tables/{name}", layout)
+        folder = f"{self.checkpoint_folder}/tables/{name}"
+        return DailyTable(spark, folder, layout, reader_grace=timedelta(0))
 
 
 class Job:
     """Running streaming queries that stop together, and the table that they maintain."""
 
-    def __init__(self, run: Run, read_result: Callable[[], DataFrame]):
+    def __init__(
+        self,
+        run: Run,
+        read_result: Callable[[], DataFrame],
+        on_stop: Callable[[], object] | None = None,
+    ):
         self.queries: list[StreamingQuery] = []
         self.read_result = read_result
         self._run = run
+        self._on_stop = on_stop
 
     def start(self, name: str, stream: DataFrame, write: BatchWriter) -> "Job":
         """Start a query that hands each batch's new or changed rows to ``write``.
@@ -83,6 +92,8 @@ class Job:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        if self._on_stop:
+            self._on_stop()
 
     def _start_query(self, name: str, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         run, spark = self._run, stream.sparkSession
@@ -112,7 +123,12 @@ OrderJob = Callable[[DataFrame, str, Run], Job]
 def keep_current(changes: DataFrame, key: tuple[str, ...], table_folder: str, run: Run) -> Job:
     """Mirror a streaming aggregate in a table: each batch's changed rows replace theirs by key."""
     table = DailyTable(changes.sparkSession, table_folder, Layout.keyed(changes.schema, key))
-    return Job(run, table.read).start("totals", changes, lambda rows, _: table.upsert(rows))
+
+    def write(rows: DataFrame, _: Batch) -> None:
+        with cached(rows):
+            table.upsert(rows)
+
+    return Job(run, table.read).start("totals", changes, write)
 
 
 def play_through(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordertide.schemas import AVERAGE, ORDER, PRODUCTS, REVENUE, VOLUME
+from ordertide.schemas import AVERAGE, METRICS, ORDER, PRODUCTS, REVENUE, VOLUME
 from ordertide.sources.dataset import TABLES
 
 START = datetime(2024, 3, 10)
@@ -83,6 +83,16 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
     return spark.createDataFrame(arrow(schema, rows), schema)
 
 
+def many_metrics(spark: SparkSession, windows: int, categories: int) -> DataFrame:
+    """A row for each of so many windows from :data:`START` and categories "0", "1", and so on."""
+    rows = spark.range(windows * categories).selectExpr(
+        f"TIMESTAMP_NTZ '{START}' + INTERVAL 30 SECONDS * (id div {categories})",
+        f"string(id % {categories})",
+        *("1.00", "1.00", "1", """'["pen"]'""", "CAST(NULL AS TIMESTAMP_NTZ)"),
+    )
+    return rows.toDF(*METRICS.names).to(METRICS)
+
+
 def add_file(folder: Path, schema: StructType, rows: Iterable[dict]) -> str:
     """Drop one more Parquet file into a folder, and return the folder."""
     folder.mkdir(exist_ok=True)

@@ -1,6 +1,7 @@
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,12 @@ from tests import awkward_data
 from tests.builders import write_dataset
 
 
+class TaskMetrics(NamedTuple):
+    scanned_rows: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone whose clocks jump on 2024-03-10, so that any use of the zone shows.
@@ -34,6 +41,8 @@ def spark():
 @pytest.fixture(scope="session")
 def shop_data() -> str:
     """Ten days of a shop's orders and three weeks of its metrics."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -69,6 +78,30 @@ def setting(spark):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@pytest.fixture
+def tasks(spark):
+    """A block that gives, once it has ended, the metrics of all tasks that ran within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    @contextmanager
+    def watching():
+        before, metrics = newest_stage(), []
+        yield metrics
+        for stage in range(before + 1, newest_stage()):
+            found = context.statusStore().taskList(stage, 0, 1_000)
+            for task in (found.apply(n).taskMetrics().get() for n in range(found.size())):
+                read = task.shuffleReadMetrics()
+                scanned = task.inputMetrics().recordsRead()
+                metrics.append(TaskMetrics(scanned, read.recordsRead(), read.localBytesRead()))
+
+    return watching
+
+
 @pytest.fixture
 def crash():
     """A block in which a method fails, before or after doing its work, and ends the job."""

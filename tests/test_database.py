@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,17 @@ from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.store import Quarantine
 from ordertide.streaming.metrics import stream_log_to_database
 from ordertide.streaming.runner import Run
-from tests.builders import add_file, at, frame, metric, order, record, staged_rows, values
+from tests.builders import (
+    add_file,
+    at,
+    frame,
+    many_metrics,
+    metric,
+    order,
+    record,
+    staged_rows,
+    values,
+)
 
 # These credentials are made up for the test.
 ENVIRONMENT = {
@@ -112,6 +123,60 @@ def test_a_change_that_the_database_refuses_leaves_the_table_as_it_was(table, ro
     assert values(table.read(), "window_start", REVENUE) == [(at(0), 1)]
 
 
+def test_a_copy_goes_straight_into_the_table_over_several_connections(spark, table, tasks):
+    stored = many_metrics(spark, windows=30, categories=10)
+    with tasks() as ran, patch.object(DatabaseTable, "_create_stage", side_effect=AssertionError):
+        table.copy(stored)
+    shares = [task.shuffled_rows for task in ran if task.shuffled_rows > 50]
+    assert shares == [pytest.approx(100, abs=10)] * table.connections
+    assert values(table.read()) == values(stored)
+
+
+def test_a_copy_survives_tasks_that_are_retried_after_their_commit(table, rows):
+    stored = rows(*(metric(30 * n, loaded_at=at(n) if n % 2 else None) for n in range(9)))
+    send, already_committed = DatabaseTable._send, [3]
+
+    def send_some_twice(self, some, name):
+        if name == table.name and already_committed:
+            send(self, some.limit(already_committed.pop()), name)
+        send(self, some, name)
+
+    with patch.object(DatabaseTable, "_send", send_some_twice):
+        table.copy(stored)
+    table.copy(stored)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.copy(rows(metric(0, revenue="2")))
+    assert values(table.read()) == values(stored)
+
+
+def test_reads_by_key_and_by_category_fetch_only_what_was_asked_for(spark, table, rows, tasks):
+    long_ago = metric(-20_000 * DAY, "O'Neill")
+    table.copy(many_metrics(spark, windows=50, categories=20).union(rows(long_ago)))
+    misses = [metric(0, "7 "), metric(1, "7"), metric(0, None)]
+    keys = rows(long_ago, *[metric(1_470, "7")] * 3, *misses)
+
+    with tasks() as ran:
+        by_key = values(table.read_around(keys), *KEY)
+        series = values(table.read_categories(["O'Neill", "7", "8 ", "x" * 40_000]), KEY[1])
+
+    assert by_key == [(at(-20_000 * DAY), "O'Neill"), (at(1_470), "7")]
+    assert series == ["7"] * 50 + ["O'Neill"] and table.read_categories([]).isEmpty()
+    assert sum(task.scanned_rows for task in ran) < 150
+
+
+def test_a_stream_stages_all_its_batches_in_one_table(table, rows):
+    def stages() -> set[str]:
+        return catalog(table, "SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGE%'")
+
+    drop_stage = table.keep_stage()
+    table.upsert(rows(metric(0), metric(30)))
+    (first,) = stages()
+    table.upsert(rows(metric(60)), removed=rows(metric(0)))
+    assert stages() == {first}
+    drop_stage()
+    assert not stages() and values(table.read(), "window_start") == [at(30), at(60)]
+
+
 @pytest.mark.parametrize("readers", [1, 2, 7])
 def test_parallel_reads_miss_and_double_nothing(spark, table, rows, readers):
     starts = [-20_000 * DAY, 0, 1e-6, 30, 60, 9_000, DAY]

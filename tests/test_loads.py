@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from ordertide.analytics.rollups import hourly_totals
 from ordertide.functions.clock import DAY, HOUR
+from ordertide.operators import strict_insert
 from ordertide.operators.constraints import ConstraintError
 from ordertide.operators.loads import upsert
 from ordertide.operators.strict_insert import insert_outcomes
@@ -16,7 +18,7 @@ from ordertide.queries import sql
 from ordertide.queries.loads import metrics_insert_strict
 from ordertide.schemas import KEY, METRICS, REVENUE, STAGED_METRICS
 from ordertide.sources.journal import Journal
-from tests.builders import at, frame, metric, read_rows, staged_rows, values
+from tests.builders import at, frame, many_metrics, metric, read_rows, staged_rows, values
 from tests.compare import run_sql
 
 LOADS = staged_rows(
@@ -99,15 +101,15 @@ def test_strict_inserts_equal_trying_the_loads_one_by_one(spark, data_dir):
     assert values(metrics_insert_strict(spark, data_dir)) == one_by_one(staged, stored, invalid_ids)
 
 
-@pytest.mark.parametrize("claims_per_walk", [25, 10_000])
-def test_long_chains_of_overlapping_loads_are_settled(spark, claims_per_walk):
+@pytest.mark.parametrize("stretch", [15, 10_000])
+def test_long_chains_of_overlapping_loads_are_settled(spark, stretch):
     random = Random(3)
     chain = [[metric(30 * n), metric(30 * n + 30)] for n in range(40)]
     tangle = [[metric(30 * n) for n in random.sample(range(35, 120), 3)] for _ in range(40)]
     backfill = [metric(30 * n, "B") for n in range(40)]
     loads = staged_rows(*chain, [*backfill, metric(1200)], *tangle, *([row] for row in backfill))
     staged, stored = frame(spark, STAGED_METRICS, loads), frame(spark, METRICS, [])
-    assert values(insert_outcomes(staged, stored, claims_per_walk)) == one_by_one(loads, [])
+    assert values(insert_outcomes(staged, stored, loads_per_walk=stretch)) == one_by_one(loads, [])
 
 
 def test_a_refreshed_rollup_equals_a_rebuilt_one(spark, tmp_path):
@@ -120,3 +122,23 @@ def test_a_refreshed_rollup_equals_a_rebuilt_one(spark, tmp_path):
 
     assert values(report) == [(at(0), "A", 2, 6, 2, 2), (at(DAY), "C", 0, 1, 0, 1)]
     assert values(rollup.read()) == values(hourly_totals(merged))
+
+
+def test_a_refresh_shuffles_only_the_touched_hours_however_far_apart(spark, tmp_path, tasks):
+    stored = many_metrics(spark, windows=1_200, categories=200)
+    build_rollup(stored, str(tmp_path))
+    changed = frame(spark, METRICS, [metric(-20_000 * DAY, "7"), metric(9 * HOUR, "7")])
+    with tasks() as ran:
+        report = refresh_rollup(stored, changed, str(tmp_path))
+    assert sum(task.shuffled_rows for task in ran) < 50
+    assert values(report, "hour_start", "order_volume") == [(at(9 * HOUR), 120)]
+
+
+def test_separate_groups_of_overlapping_loads_are_settled_in_one_pass(spark, monkeypatch):
+    passes = Mock(wraps=strict_insert._sure_winners)
+    monkeypatch.setattr(strict_insert, "_sure_winners", passes)
+    chains = ([metric(30 * n, name), metric(30 * n + 30, name)] for name in "ABC" for n in range(8))
+    loads = staged_rows(*chains)
+    staged, stored = frame(spark, STAGED_METRICS, loads), frame(spark, METRICS, [])
+    assert values(insert_outcomes(staged, stored, loads_per_walk=8)) == one_by_one(loads, [])
+    assert passes.call_count == 1

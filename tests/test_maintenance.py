@@ -1,5 +1,6 @@
 """Rebuilds, replays, catch-ups, repairs, retention and migrations. Broken messages are made up."""
 
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -11,10 +12,12 @@ from ordertide.plans.catch_up import catch_up
 from ordertide.plans.late_repair import repair_late_orders, store_on_time_orders
 from ordertide.plans.load import write_table
 from ordertide.plans.migrate import migrate
-from ordertide.plans.rebuild import rebuild_from_log, rebuild_from_orders
+from ordertide.plans.rebuild import rebuild_from_log, rebuild_from_orders, rebuild_keeping_history
 from ordertide.plans.replay import replay, whole_windows
 from ordertide.plans.retention import expire_archive
 from ordertide.schemas import KEY, LOG_RECORD, MEASURES, METRICS, OFFSET_COMMIT, REVENUE, VOLUME
+from ordertide.sources.database import Database
+from ordertide.sources.database_table import DatabaseTable
 from ordertide.sources.dataset import Dataset
 from ordertide.sources.journal import Journal
 from ordertide.sources.log import ARCHIVE
@@ -24,7 +27,8 @@ from tests.builders import add_file, at, frame, metric, order, read_rows, record
 
 
 def test_a_rebuild_accounts_for_every_record_of_the_topic(spark, tmp_path, awkward):
-    store = rebuild_from_log(spark, f"{awkward}/order_log.parquet", "orders", str(tmp_path))
+    store = MetricsStore.in_folder(spark, str(tmp_path))
+    rebuild_from_log(spark, f"{awkward}/order_log.parquet", "orders", store)
     stored, left_out = store.table.read(), store.quarantine.metric_rows.read()
     counts = [*values(stored, VOLUME), *values(left_out, VOLUME)]
     topic = [row for row in read_rows(awkward, "order_log") if row["topic"] == "orders"]
@@ -35,12 +39,42 @@ def test_a_second_rebuild_replaces_the_first(spark, tmp_path):
     first = [record(0, order(0)), record(1, b"{"), record(2, order(0, product_category="x" * 401))]
     for name, records in (("first", first), ("second", [record(0, order(DAY))])):
         source = add_file(tmp_path / name, LOG_RECORD, records)
-        store = rebuild_from_log(spark, source, "orders", str(tmp_path / "table"))
+        store = MetricsStore.in_folder(spark, str(tmp_path / "table"))
+        rebuild_from_log(spark, source, "orders", store)
     assert values(store.table.read(), "window_start") == [at(DAY)]
     assert store.quarantine.messages.read().isEmpty()
     assert store.quarantine.metric_rows.read().isEmpty()
 
 
+@pytest.fixture(params=["folder", "database"])
+def any_store(request, spark, tmp_path):
+    if request.param == "folder":
+        return MetricsStore.in_folder(spark, str(tmp_path / "table"))
+    table = DatabaseTable(spark, Database.embedded(spark, str(tmp_path / "db")), connections=2)
+    return MetricsStore.in_database(table, str(tmp_path / "quarantine"))
+
+
+def test_a_rebuild_can_keep_the_history_from_before_the_log(spark, tmp_path, any_store):
+    stale = [metric(seconds, revenue="7") for seconds in (-DAY, 0, 30, 60, DAY)]
+    any_store.table.overwrite(frame(spark, METRICS, stale))
+    sent = [*map(order, (-30, 0, 30)), order(30, product_category="x" * 401), b"{"]
+    records = [record(*pair, record_time=at(30)) for pair in enumerate(sent)]
+    source = add_file(tmp_path / "log", LOG_RECORD, records)
+
+    assert rebuild_keeping_history(spark, source, "other", any_store).log_start is None
+    assert any_store.table.read().count() == 5
+    first = rebuild_keeping_history(spark, source, "orders", any_store, at(DAY))
+    rebuilt = values(any_store.table.read(), "window_start", REVENUE, "loaded_at")
+    rebuild_keeping_history(spark, source, "orders", any_store, at(DAY))
+
+    assert first.log_start == at(30) and values(first.uncovered, "window_start") == [at(0)]
+    kept, new = (7, None), (1, at(DAY))
+    assert rebuilt == [(at(-DAY), *kept), (at(-30), *new), (at(0), *kept), (at(30), *new)]
+    assert values(any_store.table.read(), "window_start", REVENUE, "loaded_at") == rebuilt
+    assert values(any_store.quarantine.messages.read(), "record_value") == [b"{"]
+    assert values(any_store.quarantine.metric_rows.read(), "product_category") == ["x" * 401]
+
+
 def test_a_replay_covers_whole_windows_and_can_be_repeated(spark, tmp_path):
     placed = [*map(order, (29, 30, 59, 119, 120)), order(60, amount="100000000.00")]
     source = add_file(tmp_path / "log", LOG_RECORD, [record(*pair) for pair in enumerate(placed)])
@@ -61,14 +95,18 @@ def test_a_replay_covers_whole_windows_and_can_be_repeated(spark, tmp_path):
         assert values(store.quarantine.metric_rows.read(), "window_start") == [at(60)]
 
 
-@pytest.mark.parametrize(("hours", "volume"), [(None, 4), (1, 3)])
-def test_a_replay_searches_the_whole_log_unless_told_otherwise(spark, tmp_path, hours, volume):
-    sent = enumerate([-HOUR, 0, HOUR, 5 * DAY])
+def test_a_replay_searches_the_whole_log_and_reports_what_it_may_lack(spark, tmp_path, caplog):
+    sent = enumerate([-HOUR, 0, HOUR, 5 * DAY], 1)
     records = [record(offset, order(0), record_time=at(seconds)) for offset, seconds in sent]
-    source = add_file(tmp_path / "log", LOG_RECORD, records)
+    source = add_file(tmp_path / "log", LOG_RECORD, [record(0, order(-2 * HOUR)), *records])
     store = MetricsStore.in_folder(spark, str(tmp_path / "table"))
-    replay(spark, source, "orders", store, at(0), at(30), sent_within_hours=hours)
-    assert values(store.table.read(), VOLUME) == [volume]
+
+    assert replay(spark, source, "orders", store, at(0), at(30)).uncovered.isEmpty()
+    assert values(store.table.read(), VOLUME) == [4] and "the log starts" not in caplog.text
+
+    coverage = replay(spark, source, "orders", store, at(-DAY), at(30))
+    assert coverage.log_start == at(-HOUR) and "1 earlier rows" in caplog.text
+    assert values(coverage.uncovered, "window_start") == [at(-2 * HOUR)]
 
 
 def test_a_range_on_the_grid_is_not_widened_and_an_empty_one_is_refused():
@@ -114,13 +152,25 @@ def test_catching_up_saves_positions_last_and_then_has_nothing_to_do(spark, tmp_
     assert values(store.table.read(), "window_start", VOLUME) == [(at(30), 2), (at(60), 2)]
 
 
-def test_a_repaired_table_equals_a_full_recomputation(spark, tmp_path, awkward):
-    landed, folder = Dataset(spark, awkward).read("order_events"), str(tmp_path / "repaired")
+def test_catching_up_shuffles_only_the_keys_of_unread_orders(spark, tmp_path, tasks):
+    records = [record(offset, order(30 * offset - 30)) for offset in range(2_000)]
+    source = add_file(tmp_path / "log", LOG_RECORD, [*records, record(2_000, order(-1))])
+    commit = {"commit_id": 1, "consumer_group": "g", "topic": "orders", "record_partition": 0}
+    commits = frame(spark, OFFSET_COMMIT, [commit | {"next_offset": 2_000}])
+    store = MetricsStore.in_folder(spark, str(tmp_path / "table"))
+    with tasks() as ran:
+        coverage = catch_up(spark, source, "orders", "g", commits, store, str(tmp_path / "saved"))
+    assert sum(task.shuffled_rows for task in ran) < 100
+    assert values(store.table.read(), VOLUME) == values(coverage.uncovered, VOLUME) == [2]
+
+
+def test_a_repaired_table_equals_a_full_recomputation(spark, tmp_path, awkward, any_store):
+    landed, store = Dataset(spark, awkward).read("order_events"), any_store
     full = rebuild_from_orders(landed, str(tmp_path / "full"))
-    store = store_on_time_orders(landed, folder)
+    store_on_time_orders(landed, store)
     assert set(values(store.table.read(), *KEY)) - set(values(full.table.read(), *KEY))
 
-    repair_late_orders(landed, folder)
+    repair_late_orders(landed, store)
 
     content = (*KEY, *MEASURES)
     assert values(store.table.read(), *content) == values(full.table.read(), *content)
@@ -139,11 +189,25 @@ def test_retention_rewrites_only_the_day_of_the_cut_off(spark, tmp_path, crash):
         expire_archive(spark, str(tmp_path), as_of=at(169 * HOUR))
     assert archive.read().count() == 5
     for _ in range(2):
-        expire_archive(spark, str(tmp_path), as_of=at(169 * HOUR))
+        (unpublished,) = expire_archive(spark, str(tmp_path), as_of=at(169 * HOUR))
 
     assert values(archive.read(), "record_offset") == [2, 3, 4] and archive.version() == 2
     assert archive.read(["2024-03-11"]).inputFiles() == later_files
-    assert any("day=2024-03-09" in folder for folder in archive.obsolete_folders())
+    assert "day=2024-03-10" in unpublished and not list(tmp_path.glob("day=2024-03-09/*"))
+
+
+def test_retention_deletes_this_runs_files_and_lists_those_of_earlier_runs(spark, tmp_path):
+    records = [record(n, None, record_time=at(s)) for n, s in enumerate([-DAY, 0, HOUR])]
+    own = str(tmp_path / "own")
+    DailyTable(spark, own, ARCHIVE).overwrite(frame(spark, LOG_RECORD, records))
+    earlier = str(shutil.copytree(own, tmp_path / "of-earlier-run"))
+
+    assert expire_archive(spark, own, as_of=at(169 * HOUR)) == []
+    left = expire_archive(spark, earlier, as_of=at(169 * HOUR))
+
+    assert values(spark.read.parquet(own), "record_offset") == [2]
+    assert values(spark.read.parquet(*left), "record_offset") == [0, 1, 2]
+    assert values(DailyTable.open(spark, earlier).read(), "record_offset") == [2]
 
 
 @pytest.fixture
@@ -166,7 +230,7 @@ def test_a_revision_is_recorded_once_its_rows_are_complete(spark, tmp_path, stor
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_jobs_for_the_old_columns_stop_until_the_table_is_downgraded(spark, tmp_path, stored):
+def test_a_job_that_is_running_stops_when_its_table_is_migrated(spark, tmp_path, stored):
     new_row = frame(spark, METRICS, [metric(30)])
     migrate(spark, str(tmp_path), "2")
     with pytest.raises(ValueError, match="window_seconds"):

@@ -1,5 +1,6 @@
 """Table folders: changes by key, all or nothing."""
 
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,8 +16,8 @@ from ordertide.schemas import KEY, METRICS, REVENUE, VOLUME
 from ordertide.sources.journal import Journal
 from ordertide.sources.log import ARCHIVE
 from ordertide.sources.store import METRICS_TABLE
-from ordertide.sources.table import Batch, DailyTable
-from tests.builders import at, frame, metric, values
+from ordertide.sources.table import Batch, DailyTable, free_replaced_folders
+from tests.builders import at, frame, many_metrics, metric, values
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def test_a_new_table_reads_as_empty_with_its_schema(table):
 
 
 def test_any_sequence_of_changes_matches_a_dictionary(spark, tmp_path, rows):
-    table = DailyTable(spark, str(tmp_path), METRICS_TABLE, max_pieces=4)
+    table = DailyTable(spark, str(tmp_path), METRICS_TABLE, merge_at=2)
     random, model = Random(1), {}
     keys = [(seconds, name) for seconds in (0, 30, DAY, 2 * DAY) for name in ("A", "A ")]
     for step in range(16):
@@ -67,6 +68,23 @@ def test_an_upsert_writes_only_its_own_rows(tmp_path, table, rows):
     assert [pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before] == [1]
 
 
+def test_small_upserts_are_merged_without_rewriting_their_day(spark, tmp_path, rows):
+    table = DailyTable(spark, str(tmp_path), METRICS_TABLE, merge_at=2)
+    table.overwrite(many_metrics(spark, windows=100, categories=10))
+    whole_day = data_files(tmp_path)
+    for step in range(4):
+        table.upsert(rows(metric(30 * step, "new")))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - whole_day) == 4
+    assert table.read().count() == 1_004 and len(table.read().inputFiles()) == len(whole_day) + 1
+
+
+def test_a_category_lies_in_few_of_a_large_days_files(spark, tmp_path, setting, table):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.overwrite(many_metrics(spark, windows=200, categories=100))
+    spans = [pq.read_metadata(f).row_group(0).column(1).statistics for f in data_files(tmp_path)]
+    assert len(spans) == 8 and sum(span.min <= "42" <= span.max for span in spans) <= 2
+
+
 def test_files_are_filed_by_day_and_sorted_by_category(tmp_path, table, rows):
     table.overwrite(rows(metric(0, "B"), metric(30, "A"), metric(60, "B"), metric(DAY, "C")))
     (first_day,) = data_files(tmp_path / "day=2024-03-10")
@@ -109,19 +127,27 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     assert values(table.read_version(1)) == values(opened)
 
 
-def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path, table, rows):
-    table.overwrite(rows(metric(0)))
-    (tmp_path / "notes.txt").write_text("someone else's")
-    (of_earlier_run,) = data_files(tmp_path)
+def test_a_run_removes_only_what_it_wrote_itself(spark, tmp_path, rows):
+    DailyTable(spark, str(tmp_path / "original"), METRICS_TABLE).overwrite(rows(metric(0)))
+    folder = shutil.copytree(tmp_path / "original", tmp_path / "of-earlier-run")
+    (folder / "notes.txt").write_text("someone else's")
+    (of_earlier_run,) = data_files(folder)
 
-    later_run = DailyTable(spark, str(tmp_path), METRICS_TABLE, reader_grace=timedelta(0))
+    later_run = DailyTable(spark, str(folder), METRICS_TABLE, reader_grace=timedelta(0))
     for revenue in "234":
         later_run.overwrite(rows(metric(0, revenue=revenue)))
 
-    assert len(data_files(tmp_path)) == 2 and (tmp_path / "notes.txt").exists()
+    assert len(data_files(folder)) == 2 and (folder / "notes.txt").exists()
     assert later_run.obsolete_folders() == [str(of_earlier_run.parent)]
 
 
+def test_a_rewritten_table_is_plain_parquet_once_its_run_has_ended(spark, tmp_path, table, rows):
+    table.overwrite(rows(metric(0), metric(DAY)))
+    DailyTable.open(spark, str(tmp_path)).overwrite(rows(metric(0, revenue="2")))
+    free_replaced_folders(str(tmp_path))
+    assert values(spark.read.parquet(str(tmp_path)).drop("day", "write")) == values(table.read())
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.add(0, {"by": "first"})
@@ -131,7 +157,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_a_long_running_writer_keeps_a_bounded_number_of_pieces_and_entries(spark, tmp_path, rows):
-    table = DailyTable(spark, str(tmp_path / "table"), METRICS_TABLE, max_pieces=2)
+    table = DailyTable(spark, str(tmp_path / "table"), METRICS_TABLE, merge_at=2)
     for number in range(5):
         table.append(rows(metric(30 * number)), Batch("stream", number))
     assert table.read().count() == 5 and len(table.read().inputFiles()) <= 2
