@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 from uuid import uuid4
@@ -53,11 +53,14 @@ def release(*results: DataFrame) -> None:
 
 
 @contextmanager
-def releasing() -> Iterator[None]:
-    """Release, at the end of a block, all results that this thread stored within it."""
+def releasing() -> Iterator[Callable[[DataFrame], None]]:
+    """Release, at the end of a block, all results that this thread stored within it.
+
+    The block gets a function with which to keep one of them.
+    """
     token = _in_block.set(results := [])
     try:
-        yield
+        yield results.remove
     finally:
         _in_block.reset(token)
         release(*(result for result in results if result in _written))

@@ -45,9 +45,11 @@ def test_a_share_is_of_the_whole_window_and_null_without_a_positive_total(run):
 
 
 def test_the_product_index_unescapes_and_counts_a_window_once(run):
-    lists = [(0, "A", '["p", "\\u0070"]'), (0, "B", '["p"]'), (30, "A", '["p"]'), (60, "C", '["p",1]')]
-    stored = [metric(seconds, name, **{PRODUCTS: text}) for seconds, name, text in lists]
-    assert values(run("product_window_index", stored_metrics=stored)) == [("p", at(0), at(30), 2, 2)]
+    keys = [(0, "A"), (0, "B"), (30, "A"), (60, "C")]
+    lists = ['["p", "\\u0070"]', '["p"]', '["p"]', '["p",1]']
+    stored = [metric(*key, **{PRODUCTS: text}) for key, text in zip(keys, lists)]
+    index = run("product_window_index", stored_metrics=stored)
+    assert values(index) == [("p", at(0), at(30), 2, 2)]
 
 
 def test_five_minutes_cross_midnight_and_leave_out_their_first_instant(run):
@@ -65,7 +67,7 @@ def test_growth_is_measured_against_a_loss_and_null_for_a_newcomer(run):
 
 def test_the_audit_flags_each_contradiction_and_passes_a_rounded_tie(run):
     stored = [
-        metric(0, "fine", "-0.05", **{VOLUME: 2, AVERAGE: Decimal("-0.03"), PRODUCTS: '["b", "a"]'}),
+        metric(0, "ok", "-0.05", **{VOLUME: 2, AVERAGE: Decimal("-0.03"), PRODUCTS: '["b", "a"]'}),
         metric(0, "average", "0.05", **{VOLUME: 2, AVERAGE: Decimal("0.02")}),
         metric(1e-6, "grid"),
         metric(0, "products", **{PRODUCTS: '["a","b"]'}),
