@@ -32,7 +32,8 @@ def capture_histories(captures: DataFrame, range_rows: int = 250_000) -> DataFra
     use_small_batches(captures.sparkSession)
     rows = captures.drop("position", "capture_number")
     rows = rows.withColumn("url_key", urls.sort_key_of(F.col("url")))
-    keyed = scratch_table(rows.select(_sort_key().alias("key"), F.struct("*").alias("row")), "keyed")
+    keyed = rows.select(_sort_key().alias("key"), F.struct("*").alias("row"))
+    keyed = scratch_table(keyed, "captures")
     cuts = captures.sparkSession.sparkContext.broadcast(_sample_cuts(keyed, range_rows))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +46,8 @@ def capture_histories(captures: DataFrame, range_rows: int = 250_000) -> DataFra
 
     run_type = StructType().add("range", "long").add("run", ArrayType(keyed.schema))
     merged_type = StructType.fromDDL("range long, place long, number long").add(keyed.schema["row"])
-    merged = keyed.mapInArrow(sort_runs, run_type).groupBy("range").applyInArrow(_merge, merged_type)
-    merged = scratch_table(merged, "index")
+    slices = keyed.mapInArrow(sort_runs, run_type)
+    merged = scratch_table(slices.groupBy("range").applyInArrow(_merge, merged_type), "index")
     release(keyed)
 
     continues = F.col("row.url_key") == F.col("open_key")
@@ -63,7 +64,7 @@ def merge_order(keys: Sequence, offsets: Sequence[int]) -> list[int]:
     """The places of all keys in rising order, given the offsets of their sorted runs.
 
     In a loser tree, every inner node remembers the run that lost there. The winner's next key has
-    only to be played against the losers on the way from its leaf to the root. Ties keep their order.
+    only to be played against the losers on the way from its leaf to the root. It is stable.
     """
     heads, ends = list(offsets[:-1]), offsets[1:]
     count = len(heads)
@@ -110,7 +111,8 @@ def _sample_cuts(keyed: DataFrame, range_rows: int) -> list[bytes]:
 
 def _merge(slices: pa.Table) -> pa.Table:
     entries, offsets = arrays.items_of(slices["run"])
-    rows = entries.field("row").take(merge_order(entries.field("key").to_pylist(), offsets.tolist()))
+    order = merge_order(entries.field("key").to_pylist(), offsets.tolist())
+    rows = entries.field("row").take(order)
     histories = arrays.run_offsets(rows.field("url_key").dictionary_encode().indices.to_numpy())
     return pa.table(
         {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import lookup_join
-from ordertide.scratch import release, scratch_table
+from ordertide.scratch import release, releasing, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     links = scratch_table(links.distinct().withColumn("moved", F.lit(True)), "links")
     while not links.where("moved").isEmpty():
-        before, links = links, scratch_table(_small_star(_large_star(links)), "links")
+        with releasing() as keep:
+            before, links = links, scratch_table(_small_star(_large_star(links)), "links")
+            keep(links)
         release(before)
     return links.select("node", F.col("parent").alias("component"))
 

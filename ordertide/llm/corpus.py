@@ -1,8 +1,12 @@
 """What the operators share on the Spark side: document identity and the sizing of work."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.operators.parsing import with_parsed
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
@@ -22,12 +26,10 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """``rows`` with the fields of a struct as columns, which replace those of the same name."""
-    both = rows.select(F.struct("*").alias("given"), result.alias("result"))
-    fields = {name: F.col("result")[name] for name in both.schema["result"].dataType.names}
-    merged = F.col("given")
-    for name, value in fields.items():
-        merged = merged.withField(name, value)
-    return both.select(merged.alias("row")).select("row.*")
+    name = f"result_{uuid4().hex}"
+    both = with_parsed(rows, name, result)
+    fields = {field: F.col(name)[field] for field in both.schema[name].dataType.names}
+    return both.withColumns(fields).drop(name)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ from ordertide.llm.suffix_array import build_suffix_array, longest_earlier_match
 from ordertide.operators.joins import lookup_join
 from ordertide.scratch import release, scratch_table
 
-_CUT = "text string, n_lines long, n_removed_lines long, runs array<struct<start: int, length: int>>"
+_CUT = "text string, n_lines long, n_removed_lines long, runs array<struct<start:int, length:int>>"
 _RUNS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
 

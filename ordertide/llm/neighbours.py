@@ -53,7 +53,7 @@ class OneBitIndex:
 
     Vectors and queries have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no
     part if its id is null, or if its vector is null or zero or has a null or non-finite component.
-    Shorter vectors count as padded with zeros. Of rows that share an id, the greatest vector counts.
+    Shorter vectors count as padded with zeros. An id that repeats has its greatest vector.
     """
 
     quantizer: Quantizer

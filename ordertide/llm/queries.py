@@ -42,13 +42,13 @@ URL_RULES = [
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links, at a similarity of 0.8."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(_texts(spark, data_dir))
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     codec = BytePairCodec(spark)
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     return docs.select("doc_id", codec.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -59,7 +59,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    pieces = token_pieces(_texts(spark, data_dir))
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -71,7 +71,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 13 or more words that an earlier one has."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_passages(_texts(spark, data_dir))
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "spans")
@@ -89,7 +89,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that came earlier, and which runs those were."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(_texts(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade from toxic (0) to good (2), and whether to keep it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     model = train_quality_model(docs, read_ratings(spark, data_dir))
     return grade_documents(docs, model, GOOD).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

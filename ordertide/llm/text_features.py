@@ -22,7 +22,8 @@ _LENGTHS = 4 ** np.arange(1, 8)
 _SMOOTHING_WORDS = 8
 
 # Kinds of bytes, of which a word's first and last make its shape. All other bytes are kind 0.
-_KINDS = [string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~"]
+_SYMBOLS = "#$%&*+/<=>@\\^_`{|}~"
+_KINDS = [string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]-", _SYMBOLS]
 _KIND_COUNT = len(_KINDS) + 1
 _KIND_OF = np.array(
     [sum(n * (chr(byte) in kind) for n, kind in enumerate(_KINDS, 1)) for byte in range(256)]

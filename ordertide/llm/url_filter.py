@@ -49,7 +49,7 @@ def filter_urls(
     ends = edges.select(F.explode(F.array("url", "target")).alias("url"))
     known = slim.select("page_id", "url", F.lit(True).alias("is_page"))
     known = _with_rule(known.unionByName(ends, allowMissingColumns=True), rules)
-    classes = connected_components(edges.select(*(urls.address_of(edges[c]) for c in edges.columns)))
+    classes = connected_components(edges.select(*map(urls.address_of, (edges.url, edges.target))))
     known = known.withColumn("node", urls.address_of(F.col("url")))
     known = lookup_join(known, classes, ["node"], "left")
     known = scratch_table(known.withColumn("component", F.coalesce("component", "node")), "urls")

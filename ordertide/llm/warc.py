@@ -5,8 +5,7 @@ Tasks reach the archives through ``pyarrow.fs``, so the folder must be one that
 
 import hashlib
 import re
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -23,7 +22,8 @@ from ordertide.operators.joins import lookup_join
 from ordertide.scratch import scratch_table
 
 _MANIFEST = "manifest.parquet"
-_RECORDS_PER_BATCH = 256
+_BATCH_BYTES = 4 * 2**20
+_HEADER_BYTES = 512
 _ARCHIVE = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _HEADERS = {
     "record_type": "warc-type",
@@ -79,7 +79,7 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(**row) for batch in batches for row in batch.to_pylist())
-        for number, archive in enumerate(_fill_archives(records, archive_bytes)):
+        for number, archive in enumerate(_in_portions(records, len, archive_bytes)):
             yield pa.RecordBatch.from_pylist([_store(folder, number, archive)], _ARCHIVE)
 
     marked.mapInArrow(write, from_arrow_schema(_ARCHIVE)).write.parquet(f"{folder}/{_MANIFEST}")
@@ -101,7 +101,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (name for batch in batches for name in batch["archive"].to_pylist())
         waiting = (row for name in names for row in rows(name))
-        while some := list(islice(waiting, _RECORDS_PER_BATCH)):
+        for some in _in_portions(waiting, lambda row: len(row[3]) + _HEADER_BYTES, _BATCH_BYTES):
             yield pa.record_batch(list(zip(*some)), schema=_RECORD)
 
     archives = spark.read.parquet(f"{folder}/{_MANIFEST}").repartition(shuffle_tasks(spark))
@@ -170,16 +170,17 @@ def _record_id(digest: str, page_id: int | None, url: str | None, date: str) ->
     return f"<{uuid5(NAMESPACE_URL, f'{url} {date} {page_id} {digest}').urn}>"
 
 
-def _fill_archives(records: Iterator[bytes], limit: int) -> Iterator[list[bytes]]:
-    archive, size = [], 0
-    for record in records:
-        archive.append(record)
-        size += len(record)
+def _in_portions(items: Iterator, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Lists of consecutive items, each ending as soon as it has reached ``limit``."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
         if size >= limit:
-            yield archive
-            archive, size = [], 0
-    if archive:
-        yield archive
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def _store(folder: str, number: int, records: list[bytes]) -> dict:

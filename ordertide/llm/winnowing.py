@@ -23,7 +23,7 @@ def winnow(text: Column | str, k: int = 5, window: int = 4) -> Column:
     """A whole text's marks in order, as an array of ``hash`` and ``position`` in words from 0.
 
     Case and the white space between words don't matter. A text of fewer than ``k`` words has one
-    hash, and one of fewer than ``window`` hashes has one window. Null and blank texts have no marks.
+    hash, and one of fewer than ``window`` hashes has one window. Null and blank texts have none.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window must be at least 1")

@@ -41,7 +41,8 @@ def kept_words(texts: dict, width: int = 13) -> dict:
     for doc_id in sorted(texts):
         own = words(texts[doc_id])
         windows = [tuple(own[start : start + width]) for start in range(len(own) - width + 1)]
-        covered = {i + j for i, window in enumerate(windows) if window in seen for j in range(width)}
+        repeats = [start for start, window in enumerate(windows) if window in seen]
+        covered = {start + step for start in repeats for step in range(width)}
         kept[doc_id] = [word for i, word in enumerate(own) if i not in covered]
         seen.update(windows)
     return kept
@@ -54,7 +55,8 @@ def kept_lines(texts: dict, min_lines: int = 1, min_chars: int = 40) -> dict:
         lines, deleted = text.split("\n") if text else [], set()
         for start, line in enumerate(lines):
             earlier = places.setdefault(line, [])
-            run = max((commonprefix([lines[start:], other]) for other in earlier), key=len, default=[])
+            runs = (commonprefix([lines[start:], other]) for other in earlier)
+            run = max(runs, key=len, default=[])
             if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 deleted.update(range(start, start + len(run)))
             earlier.append(lines[start:])

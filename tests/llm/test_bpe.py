@@ -44,7 +44,7 @@ def test_any_text_encodes_as_the_library_does(library, vocabulary):
 
 def test_any_ids_decode_as_the_library_does(library, vocabulary):
     random = Random(9)
-    lists = [[random.choice([*range(90, 260), 50_256, 60_000]) for _ in range(n)] for n in range(99)]
+    lists = [random.choices([*range(90, 260), 50_256, 60_000], k=n) for n in range(99)]
     decoded = decode_batch(vocabulary, pa.array([*lists, None, [None, -1]], IDS)).to_pylist()
     assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", ""]
 
@@ -63,7 +63,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_odd_rows_and_long_texts(spark, library):
     random = Random(10)
     unbroken = ["".join(random.choices(letters, k=100_000)) for letters in ("ACGT", "aeiqzx", " ")]
-    docs, codec = untidy(documents(spark, numbered(ODD_TEXTS + unbroken)), "ids"), BytePairCodec(spark)
+    docs = untidy(documents(spark, numbered(ODD_TEXTS + unbroken)), "ids")
+    codec = BytePairCodec(spark)
     rows = docs.select("text", codec.encode("text"), codec.decode(codec.encode("text"))).collect()
     assert len(rows) == docs.count()
     assert all(ids == ids_of(library, text) and back == (text or "") for text, ids, back in rows)

@@ -28,7 +28,7 @@ def test_order_common_prefixes_and_earlier_matches(spark, as_if_large, monkeypat
     assert [suffixes[entry.doc_id, entry.position] for entry in entries] == in_order
     assert [e.lcp for e in entries] == [0, *(len(commonprefix(two)) for two in pairwise(in_order))]
     matches = {
-        place: max(len(commonprefix([own, suffixes[other]])) * (other < place) for other in suffixes)
+        place: max(len(commonprefix([own, suffixes[at]])) * (at < place) for at in suffixes)
         for place, own in suffixes.items()
     }
     found = sorted(longest_earlier_matches(array).collect())

@@ -62,6 +62,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_sample_embeddings(spark, shop_data):
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in read_rows(shop_data, "embeddings")}
+    rows = read_rows(shop_data, "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}
     queries = [id_ for id_ in vectors if id_ % 20 == 0]
     assert recall(nearest_embeddings(spark, shop_data), vectors, queries, 20) > 0.98

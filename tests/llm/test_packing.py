@@ -103,7 +103,8 @@ def test_a_piece_that_fits_no_sequence_is_an_error(spark, length):
 
 
 def test_sample_documents(spark, shop_data, sample_texts):
-    rows, pieces = packed_documents(spark, shop_data).collect(), plain_pieces(sample_texts, WORD_BPE, 4096)
-    assert {tuple(r[:4]): r.ids_crc32 for r in rows} == {k: zlib.crc32(v) for k, v in pieces.items()}
+    rows = packed_documents(spark, shop_data).collect()
+    pieces = plain_pieces(sample_texts, WORD_BPE, 4096)
+    assert {row[:5] for row in rows} == {(*piece, zlib.crc32(ids)) for piece, ids in pieces.items()}
     places = [(row.sequence_id, row.offset, row.length) for row in rows]
     assert fills_of(places) == plain_fills([row.length for row in rows], 4096)

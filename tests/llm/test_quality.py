@@ -42,7 +42,8 @@ def test_held_out_odd_and_very_long_texts(spark):
     ratings = with_clashes(spark.createDataFrame(ratings, RATINGS), "text")
     model = train_quality_model(untidy(documents(spark, texts), "grade"), ratings, max_examples=500)
 
-    held_out = grade_documents(documents(spark, texts).where("doc_id >= 600"), model, GOOD).collect()
+    unrated = documents(spark, texts).where("doc_id >= 600")
+    held_out = grade_documents(unrated, model, GOOD).collect()
     assert all(row.keep == (grades[row.doc_id] == GOOD) for row in held_out)
     assert all(round(row.expected_grade) == grades[row.doc_id] for row in held_out)
 
@@ -67,4 +68,4 @@ def test_held_out_sample_documents(spark, shop_data):
     docs, ratings = read_table(spark, shop_data, "documents"), read_ratings(spark, shop_data)
     model = train_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, GOOD)
-    assert np.mean([keep == (grade == GOOD) for keep, grade in values(graded, "keep", "grade")]) > 0.9
+    assert np.mean([row.keep == (row.grade == GOOD) for row in graded.collect()]) > 0.9

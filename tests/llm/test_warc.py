@@ -96,4 +96,4 @@ def test_histories_are_in_global_order_even_for_a_url_with_most_captures(spark,
     assert order == sorted(order) and [row.position for row in index] == list(range(402))
     found = [row.url_key for row in index]
     assert found == [keys[row.url] for row in index] and index[0].key == "extra"
-    assert [row.capture_number for row in index] == [n - found.index(k) for n, k in enumerate(found)]
+    assert all(row.capture_number == row.position - found.index(row.url_key) for row in index)

@@ -21,7 +21,7 @@ def rolled(text: str | None, k: int, window: int) -> list[tuple[int, int]]:
         hash_ = (hash_ * BASE + symbol - leaving * BASE**k) % MODULUS
         hashes += [hash_] * (place >= k - 1)
     places = range(len(hashes))
-    windows = (places[start : start + window] for start in places[: max(len(hashes) - window + 1, 1)])
+    windows = (places[n : n + window] for n in places[: max(len(hashes) - window + 1, 1)])
     chosen = {min(reversed(some), key=hashes.__getitem__) for some in windows}
     return [(hashes[place], place) for place in sorted(chosen)]
 
