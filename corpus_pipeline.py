@@ -16,7 +16,7 @@ from ordertide.llm.quality import grade_documents, train_quality_model
 from ordertide.llm.substring_dedup import remove_repeated_passages
 from ordertide.llm.tables import GOOD, read_ratings, read_table
 from ordertide.operators.joins import lookup_join
-from ordertide.scratch import scratch_table
+from ordertide.scratch import releasing, scratch_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,7 +65,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads its predecessor's result from Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        with releasing() as keep:
+            docs = scratch_table(stage(spark, docs, sf_dir), name)
+            keep(docs)
     return docs
 
 
