@@ -55,8 +55,12 @@ def filter_urls(
     known = scratch_table(known.withColumn("component", F.coalesce("component", "node")), "urls")
 
     # "allow" sorts before "block", which gives it precedence within a class.
-    ruled = known.where(F.col("rule").isNotNull())
-    by_class = ruled.groupBy("component").agg(F.min(F.struct("verdict", "rule")).alias("shared"))
+    decision = F.when(F.col("rule").isNotNull(), F.struct("verdict", "rule"))
+    by_class = (
+        known.groupBy("component")
+        .agg(F.min(decision).alias("shared"), F.bool_or(decision.isNull()).alias("has_heir"))
+        .where("has_heir AND shared IS NOT NULL")
+    )
     return lookup_join(known.where("is_page"), by_class, ["component"], "left").select(
         "page_id",
         "host",
