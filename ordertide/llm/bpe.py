@@ -22,14 +22,11 @@ from tokenizers import pre_tokenizers
 from ordertide.llm import arrays
 from ordertide.llm.chunk_cache import IDS, ChunkCache
 from ordertide.llm.corpus import use_small_batches
-from ordertide.llm.tokenizer_files import BYTE_BPE, read_tokenizer
+from ordertide.llm.tokenizer_files import BYTE_BPE, BYTE_OF_ALIAS, read_tokenizer
 from ordertide.llm.words import is_ascii_letter, is_space
 
 _NO_MERGE = np.iinfo(np.int32).max
 
-# The bytes that vocabulary files write as themselves. The others get code points from 256 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 class BytePairCodec:
     """Column functions for one byte-level BPE tokenizer. Every row is treated on its own."""
@@ -85,10 +82,8 @@ def load_vocabulary(definition: str) -> Vocabulary:
     """The tables of a tokenizer file. Raises if the file asks for more than plain byte BPE."""
     config = json.loads(definition)
     _require_plain(config)
-    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {256 + place: byte for place, byte in enumerate(hidden)}
     id_of = config["model"]["vocab"]
-    by_bytes = {token.translate(byte_of).encode("latin-1"): id_ for token, id_ in id_of.items()}
+    by_bytes = {t.translate(BYTE_OF_ALIAS).encode("latin-1"): id_ for t, id_ in id_of.items()}
     added = {token["content"].encode(): token["id"] for token in config["added_tokens"]}
     by_id = {id_: token for token, id_ in (by_bytes | added).items()}
 

@@ -13,11 +13,11 @@ from tokenizers import Tokenizer
 from ordertide.llm import arrays
 from ordertide.llm.chunk_cache import IDS, ChunkCache
 from ordertide.llm.corpus import unique_documents, use_small_batches
-from ordertide.llm.tokenizer_files import WORD_BPE, read_tokenizer
+from ordertide.llm.tokenizer_files import ALIAS_OF_BYTE, WORD_BPE, read_tokenizer
 from ordertide.llm.words import is_ascii_letter, is_space
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_WORDS_PER_CALL = 2_000
+_WORDS_AT_ONCE = 500
 
 # The steps of a tokenizer that lower-cases text, drops white space and ends words at non-letters.
 _WORDWISE_NORMALIZERS = [
@@ -25,12 +25,17 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# A word that those steps neither change nor split.
+_PLAIN_WORD = r"^ ?[a-zß-öø-ÿ]+$"
 
 
 def token_pieces(
@@ -67,12 +72,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = ChunkCache(self._ask) if is_wordwise else None
+        self._words = ChunkCache(self._encode_words) if is_wordwise else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.fill_null("")
         if self._words is None:
-            return self._ask(texts)
+            return pa.array(map(self._encode_text, texts.to_pylist()), IDS)
         # Added tokens are matched before anything else, so texts that hold one stay whole.
         stays_whole = np.zeros(len(texts), bool)
         for token in self._added:
@@ -83,23 +88,34 @@ class TextEncoder:
         is_cut[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         return self._words.encode(data, offsets, is_cut & ~np.repeat(stays_whole, np.diff(offsets)))
 
-    def _ask(self, chunks: pa.Array) -> pa.ListArray:
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the tokenizer's model, which takes a quarter of the time."""
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids(word: bytes, is_plain: bool) -> list[int]:
+            if not is_plain:
+                return self._encode_text(word.decode())
+            spelled = word.lstrip().decode("latin-1").translate(ALIAS_OF_BYTE)
+            return [token.id for token in tokenize(spelled)]
+
         parts = [pa.array([], IDS)]
-        for start in range(0, len(chunks), _WORDS_PER_CALL):
-            texts = chunks.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-            parts.append(pa.array([encoding.ids for encoding in encoded], IDS))
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(start, _WORDS_AT_ONCE)
+            are_plain = pc.match_substring_regex(some.cast(pa.string()), _PLAIN_WORD)
+            parts.append(pa.array(map(ids, some.to_pylist(), are_plain.to_pylist()), IDS))
         return pa.concat_arrays(parts)
 
 
 def _is_wordwise(config: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
     normalizers = (config["normalizer"] or {}).get("normalizers")
-    splitters = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    splitters = (config["pre_tokenizer"] or {}).get("pretokenizers")
     return (
         normalizers == _WORDWISE_NORMALIZERS
-        and splitters[:1] == [_WORDWISE_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and splitters == _WORDWISE_SPLITTERS
         and not config["model"].get("dropout")
         and not any(token["normalized"] for token in config["added_tokens"])
     )

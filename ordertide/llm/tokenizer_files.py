@@ -6,6 +6,11 @@ from pathlib import Path
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
+# Vocabularies write these bytes as themselves, and the others as code points from 256 on.
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_OF_ALIAS = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), 256))
+ALIAS_OF_BYTE = {byte: alias for alias, byte in BYTE_OF_ALIAS.items()}
+
 
 def read_tokenizer(file: str) -> str:
     """A tokenizer's definition. A relative path starts in the folder ``TOKENIZER_DIR``, if set.
