@@ -349,5 +349,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig()
     logging.getLogger("ordertide").setLevel(logging.INFO)
-    _COMMANDS[command](get_session(f"ordertide {command}"), **options)
-    free_replaced_folders()
+    try:
+        _COMMANDS[command](get_session(f"ordertide {command}"), **options)
+    finally:
+        free_replaced_folders()
