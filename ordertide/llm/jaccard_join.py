@@ -4,10 +4,10 @@
 2. Every shingle of the corpus is counted and gets a *leader*, the least document that has it.
 3. Similar sets must share one of their rarest shingles (prefix filtering), so a document joins the
    *block* of each such shingle's leader. Most documents have enough unique shingles to join none.
-4. Signature trees find the similar pairs of each block. A large block is cut into tiles, and each
-   pair of tiles is a task's group.
-5. Pairs never leave a task. It reports link counts and a spanning forest, which connected
-   components then join across tasks.
+4. Signature trees find the similar pairs within each tile of a block. Pairs never leave a task: it
+   reports a spanning forest, which connected components join across tasks.
+5. In a block of several tiles, members are then matched across tiles, except those that are
+   connected already or whose sizes rule it out. So a crowd of near copies isn't paired off.
 """
 
 from functools import partial
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm import arrays
@@ -30,18 +30,30 @@ from ordertide.scratch import release, scratch_table
 _CHUNK_BYTES = 4 * 2**20
 _TILE_SETS = 768
 _TILE_SHINGLES = 400_000
+# One member in this many also visits a parent tile, which has that many children.
+_VISITOR_SHARE, _TILE_CHILDREN = 32, 8
+
+# Kinds of members. Two connected ones needn't be compared, nor two that can link only with smaller
+# sets than themselves.
+_OPEN, _CONNECTED, _NEEDS_SMALLER = _KINDS = range(3)
 
 _TALLY = np.dtype([("key", "<u8"), ("count", "<u4"), ("leader", "<i8"), ("chunk", "<u4")])
-_SET = "doc_id long, copies long, n_shingles long, blocks array<long>, shingles binary"
+_SET = (
+    "doc_id long, copies long, n_shingles long, shingles binary,"
+    " blocks array<struct<block: long, reach: long>>"
+)
 _TILE_LINKS = "doc_id long, root long, n_links long"
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """Link the documents whose shingle sets have a similarity of ``percent`` or more.
 
     Takes ``doc_id`` and ``text``, and ignores other columns. Returns per document ``doc_id``,
-    ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links`` (the number
-    of other documents that it links with, copies included).
+    ``n_shingles`` and ``component_id``, the least id that links lead to. ``count_links`` adds
+    ``n_links``, the number of other documents that it links with, copies included. That takes a
+    look at every pair of different texts in a group of near copies.
 
     A-Z is lower-cased, and shingles are compared by 64-bit hashes. A text of fewer than
     ``shingle_words`` words is one shingle. A null or blank text has none and links with nothing.
@@ -59,19 +71,24 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     )
     chunks = part_count(docs.sparkSession, text_bytes, _CHUNK_BYTES)
     sets = scratch_table(_sets_in_blocks(originals, chunks, shingle_words, percent), "sets")
-    links = scratch_table(_links_by_tile(sets, percent), "tile-links")
+    connect = _components_and_links if count_links else _components
+    found = connect(sets.select("*", F.inline("blocks")), percent)
 
-    classes = _classes(sets, links)
+    classes = (
+        sets.select("doc_id", "copies", "n_shingles")
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
     of_copied = classes.where(F.col("copies") > 1).withColumnRenamed("doc_id", "original")
     later = copies.where(F.col("doc_id") != F.col("original")).drop("copies")
     everyone = classes.unionByName(lookup_join(later, of_copied, ["original"]).drop("original"))
+
     has_words = F.col("n_shingles") > 0
-    return everyone.select(
-        "doc_id",
-        "n_shingles",
-        F.when(has_words, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("n_links") + F.col("copies") - 1).otherwise(0).alias("n_links"),
-    )
+    results = {"component_id": F.when(has_words, F.col("component")).otherwise(F.col("doc_id"))}
+    if count_links:
+        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+        results["n_links"] = F.when(has_words, n_links).otherwise(0)
+    return everyone.withColumns(results).select("doc_id", "n_shingles", *results)
 
 
 def _exact_copies(docs: DataFrame) -> tuple[DataFrame, int | None]:
@@ -92,6 +109,9 @@ def _exact_copies(docs: DataFrame) -> tuple[DataFrame, int | None]:
 def _sets_in_blocks(originals: DataFrame, chunks: int, width: int, percent: int) -> DataFrame:
     """Each document's set size and blocks, and its shingles if it has any block.
 
+    With each block comes the document's ``reach``: the size of the largest set that it could link
+    with, if their rarest common shingle belongs to that block.
+
     A chunk of documents asks once about each of its shingles, so a shingle that is everywhere
     makes a record per chunk rather than per document.
     """
@@ -154,8 +174,13 @@ def _choose_blocks(
     shared_counts = np.bincount(rows, minlength=len(sizes))
     prefix_sizes = np.clip(shared_counts - needed + 1, 0, shared_counts)
     rarest_first = np.lexsort((shared["leader"], shared["count"], rows))
-    prefix = rarest_first[arrays.ranges(arrays.offsets_of(shared_counts)[:-1], prefix_sizes)]
-    rows, blocks = np.unique(np.stack([rows[prefix], shared["leader"][prefix]]), axis=1)
+    places = arrays.ranges(0, prefix_sizes)
+    prefix = rarest_first[np.repeat(arrays.offsets_of(shared_counts)[:-1], prefix_sizes) + places]
+    pairs = np.stack([rows[prefix], shared["leader"][prefix]])
+    (rows, leaders), firsts = np.unique(pairs, axis=1, return_index=True)
+    overlaps = shared_counts[rows] - places[firsts]
+    reaches = overlaps * (100 + percent) // percent - sizes[rows]
+    blocks = pa.StructArray.from_arrays([leaders, reaches], ["block", "reach"])
 
     is_member = prefix_sizes > 0
     kept = shingles[np.repeat(is_member, sizes)]
@@ -164,36 +189,89 @@ def _choose_blocks(
             "doc_id": docs["doc_id"],
             "copies": docs["copies"],
             "n_shingles": sizes,
-            "blocks": arrays.list_column(blocks, np.searchsorted(rows, np.arange(len(offsets)))),
             "shingles": arrays.binary_column(kept, arrays.offsets_of(sizes * is_member)),
+            "blocks": arrays.list_column(blocks, np.searchsorted(rows, np.arange(len(offsets)))),
         }
     )
 
 
-def _links_by_tile(sets: DataFrame, percent: int) -> DataFrame:
-    """For each pair of tiles, a row for every document that has links in it."""
-    members = sets.withColumn("block", F.explode("blocks"))
-    tiles = F.ceil(F.greatest(F.count("*") / _TILE_SETS, F.sum("n_shingles") / _TILE_SHINGLES))
-    blocks = members.groupBy("block").agg(F.count("*").alias("size"), tiles.alias("tiles"))
-    blocks = blocks.where(F.col("size") > 1)
-    blocks = blocks.select("block", F.least("tiles", "size").alias("tiles"))
-    tiled = (
-        lookup_join(members, blocks, ["block"])
-        .withColumn("tile", hash_part(F.col("tiles"), "doc_id", "block"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            "block",
-            F.least("tile", "other").alias("low"),
-            F.greatest("tile", "other").alias("high"),
-            "tile",
-            "doc_id",
-            "copies",
-            "shingles",
-            F.filter("blocks", lambda block: block < F.col("block")).alias("lower_blocks"),
-        )
+def _components(members: DataFrame, percent: int) -> DataFrame:
+    """Join within tiles, and then across tiles where that could still connect something."""
+    blocks = members.groupBy("block").agg(F.count("*").alias("size"), _tile_count())
+    members = lookup_join(members, blocks.where(F.col("size") > 1).drop("size"), ["block"])
+
+    home = hash_part(F.col("tiles"), "doc_id", "block")
+    is_visitor = (home > 0) & (hash_part(_VISITOR_SHARE, "doc_id") == 0)
+    tiles = F.array_compact(F.array(home, F.when(is_visitor, F.floor(home / _TILE_CHILDREN))))
+    dealt = members.withColumn("tile", F.explode(tiles)).withColumn("other_tile", F.col("tile"))
+    components = connected_components(_join_tile_pairs(dealt, percent).select("doc_id", "root"))
+
+    crowds = members.where(F.col("tiles") > 1).drop("tiles")
+    if crowds.isEmpty():
+        return components
+    crowds = lookup_join(crowds, components.toDF("doc_id", "component"), ["doc_id"], "left")
+    crowds = crowds.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = crowds.groupBy("block", "component").count()
+    largest = sizes.groupBy("block").agg(F.max_by("component", "count").alias("largest"))
+    crowds = lookup_join(crowds, largest, ["block"])
+    across = _across_tiles(crowds, is_connected=F.col("component") == F.col("largest"))
+    links = _join_tile_pairs(across, percent).select("doc_id", "root")
+    return connected_components(components.union(links))
+
+
+def _components_and_links(members: DataFrame, percent: int) -> DataFrame:
+    """Join all tiles of a block. A pair that meets in several blocks counts in the lowest."""
+    lower_blocks = F.filter("blocks.block", lambda block: block < F.col("block"))
+    in_any_block = members.withColumn("reach", F.array_max("blocks.reach"))
+    links = _join_tile_pairs(_across_tiles(in_any_block, F.lit(False)), percent, lower_blocks)
+    links = scratch_table(links.withColumnRenamed("doc_id", "node"), "tile-links")
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return degrees.join(connected_components(links.select("node", "root")), "node", "left")
+
+
+def _tile_count() -> Column:
+    """Aggregate: enough ``tiles`` for a group of members."""
+    needed = F.greatest(F.count("*") / _TILE_SETS, F.sum("n_shingles") / _TILE_SHINGLES)
+    return F.least(F.ceil(needed), F.count("*")).alias("tiles")
+
+
+def _across_tiles(members: DataFrame, is_connected: Column) -> DataFrame:
+    """A row with a member's ``tile`` for each ``other_tile`` of its block that may hold a partner.
+
+    This is the top of the block's tree: a node per kind of member, with its range of sizes.
+    """
+    size, reach, kind, other = map(F.col, ("n_shingles", "reach", "kind", "other"))
+    by_size = F.when(reach < size, _NEEDS_SMALLER).otherwise(_OPEN)
+    members = members.withColumn("kind", F.when(is_connected, _CONNECTED).otherwise(by_size))
+    nodes = members.groupBy("block", kind.alias("other")).agg(
+        F.min(size).alias("min_size"), F.max(reach).alias("max_reach")
+    )
+    may_link = (size <= F.col("max_reach")) & (F.col("min_size") <= reach)
+    is_needed = (kind != other) | (kind == _OPEN)
+    sides = lookup_join(members, nodes, ["block"]).where(may_link & is_needed)
+
+    side = ["block", "kind", "other"]
+    counts = sides.groupBy(*side).agg(_tile_count())
+    counts = counts.join(counts.toDF("block", "other", "kind", "other_tiles"), side)
+    own = hash_part(F.col("tiles"), "doc_id", "block") * len(_KINDS) + kind
+    others = F.sequence(other, F.col("other_tiles") * len(_KINDS) - 1, F.lit(len(_KINDS)))
+    tiled = lookup_join(sides, counts, side).withColumn("tile", own)
+    return tiled.withColumn("other_tile", F.explode(others))
+
+
+def _join_tile_pairs(dealt: DataFrame, percent: int, skip: Column | None = None) -> DataFrame:
+    """For each pair of tiles, a row for every document that has links in it.
+
+    Two documents that have one of the blocks in ``skip`` in common aren't linked here.
+    """
+    rows = dealt.select(
+        *("block", "tile", "doc_id", "copies", "shingles"),
+        F.least("tile", "other_tile").alias("low"),
+        F.greatest("tile", "other_tile").alias("high"),
+        (F.array() if skip is None else skip).cast("array<long>").alias("skip_blocks"),
     )
-    by_tile_pair = tiled.groupBy("block", "low", "high")
-    return by_tile_pair.applyInArrow(lambda rows: _join_tiles(percent, rows), _TILE_LINKS)
+    by_tile_pair = rows.groupBy("block", "low", "high")
+    return by_tile_pair.applyInArrow(lambda members: _join_tiles(percent, members), _TILE_LINKS)
 
 
 def _join_tiles(percent: int, members: pa.Table) -> pa.Table:
@@ -213,11 +291,11 @@ def _join_tiles(percent: int, members: pa.Table) -> pa.Table:
     a, b = similar_pairs(left, right, percent)
     a, b = left_rows[a], right_rows[b]
 
-    # A pair that meets in several blocks counts in the lowest of them.
-    lower, lower_offsets = arrays.items_of(members["lower_blocks"])
-    lower = token_bitmaps(lower.to_numpy(), lower_offsets)
-    counts_here = common_bits(lower, lower, a, b) == 0
-    a, b = a[counts_here], b[counts_here]
+    skipped, skipped_offsets = arrays.items_of(members["skip_blocks"])
+    if len(skipped):
+        skipped = token_bitmaps(skipped.to_numpy(), skipped_offsets)
+        counts_here = common_bits(skipped, skipped, a, b) == 0
+        a, b = a[counts_here], b[counts_here]
 
     doc_ids, copies = members["doc_id"].to_numpy(), members["copies"].to_numpy()
     n_links = np.zeros(len(doc_ids), np.int64)

@@ -24,8 +24,7 @@ WITH RECURSIVE texts AS (
     SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = node
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(node) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(node) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

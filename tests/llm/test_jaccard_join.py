@@ -2,22 +2,24 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordertide.llm import arrays, signature_tree
+from ordertide.llm import jaccard_join as jaccard_join_module
 from ordertide.llm.jaccard_join import jaccard_join
 from ordertide.llm.signature_tree import Level, similar_pairs, token_bitmaps
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, untidy
 
 
-def by_id(result) -> dict:
-    rows = result.collect()
-    assert len({row.doc_id for row in rows}) == len(rows)
-    return {doc_id: tuple(rest) for doc_id, *rest in rows}
+def check(result, texts: dict, *options: int) -> None:
+    expected = [(d, *found) for d, found in plain.jaccard_classes(texts, *options).items()]
+    assert sorted(result.collect()) == sorted(row[: len(result.columns)] for row in expected)
 
 
 def leaves(sets: list[set]) -> Level:
@@ -51,7 +53,8 @@ def test_unrelated_sets_are_pruned_above_the_leaves(monkeypatch):
     assert len(similar_pairs(leaves(twins), None, 80)[0]) == 512 and sum(compared) < 4_000
 
 
-def test_odd_rows_chains_and_the_exact_threshold(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_odd_rows_chains_and_the_exact_threshold(spark, count_links):
     random = Random(2)
     words, long = prose(random, 200).split(), prose(random, 60_000)
     at_the_limit = [" ".join(words[:length]) for length in (104, 84, 83, 67)]
@@ -59,18 +62,36 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     copies = [prose(random, 30)] * 5
     texts = numbered([*ODD_TEXTS, *at_the_limit, *chain, *copies, long, edited(random, long, 50)])
 
-    result = jaccard_join(untidy(documents(spark, texts), "copies", "blocks", "component_id"))
+    docs = untidy(documents(spark, texts), "copies", "blocks", "component_id")
+    result = jaccard_join(docs, count_links=count_links)
 
-    assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
-    assert by_id(result) == plain.jaccard_classes(texts)
+    assert result.columns == ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    check(result, texts)
 
 
-def test_a_crowd_of_near_copies_is_joined_tile_by_tile(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("ordertide.llm.jaccard_join._TILE_SETS", 20)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_link_is_lost_between_tiles(request, spark, monkeypatch, count_links):
+    if count_links:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr("ordertide.llm.jaccard_join._TILE_SETS", 4)
     random = Random(3)
     original = prose(random, 60)
-    crowd = [edited(random, original, random.randrange(5)) for _ in range(90)]
-    few_words = [prose(random, random.randrange(12), vocabulary=2) for _ in range(60)]
+    crowd = [edited(random, original[random.randrange(60) :], n % 7) for n in range(120)]
+    few_words = [prose(random, random.randrange(14), vocabulary=3) for _ in range(200)]
     texts = numbered(crowd + few_words)
-    result = jaccard_join(documents(spark, texts), shingle_words=3, percent=70)
-    assert by_id(result) == plain.jaccard_classes(texts, 3, 70)
+    check(jaccard_join(documents(spark, texts), 3, 70, count_links), texts, 3, 70)
+
+
+def test_a_crowd_of_near_copies_is_not_paired_off(spark, monkeypatch):
+    monkeypatch.setattr("ordertide.llm.jaccard_join._TILE_SETS", 200)
+    join = Mock(wraps=jaccard_join_module._join_tile_pairs)
+    monkeypatch.setattr(jaccard_join_module, "_join_tile_pairs", join)
+    random = Random(4)
+    original = prose(random, 150)
+    texts = numbered([edited(random, original, random.choice([1, 2, 5])) for _ in range(9_000)])
+
+    classes = jaccard_join(documents(spark, texts)).groupBy("component_id").count()
+
+    assert max(count for _, count in classes.collect()) > 6_000
+    for (dealt, _), _ in join.call_args_list:
+        assert dealt.count() < 2 * dealt.select("block", "doc_id").distinct().count()
