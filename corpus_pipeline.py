@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables described in
-:mod:`ordertide.llm.queries`. All but the last return the columns of ``documents``.
+:mod:`ordertide.llm.queries`. All but the last return the columns of ``documents``, and no others.
+
+The first stage judges every row on its own and drops null and blank texts. The others leave out
+rows without an id, and take the greatest text of an id that repeats. A null or blank text that
+reaches them passes unchanged, and is packed as a single end token. Nulls in other columns are
+kept. Ties go to the lower id, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
