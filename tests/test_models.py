@@ -6,10 +6,12 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 from operator import itemgetter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from ordertide.analytics import robust_value
 from ordertide.analytics.anomalies import score_windows
 from ordertide.analytics.categorize import categorize_products
 from ordertide.analytics.clusters import cluster_profiles
@@ -225,3 +227,12 @@ def test_what_is_normal_in_the_evening_is_an_anomaly_at_night(spark):
     ]
     baselines = values(scored.where(scored.revenue == Decimal(100)), "product_category", "baseline")
     assert baselines == [("A", "category"), ("B", "all")]
+
+
+def test_clipping_stops_as_soon_as_every_category_is_settled(spark, monkeypatch):
+    passes = Mock(wraps=robust_value._moments)
+    monkeypatch.setattr(robust_value, "_moments", passes)
+    placed = [*[order()] * 20, order(amount="900.00"), order(product_category="B")]
+    result = clipped_order_value(frame(spark, LANDED_ORDER, placed))
+    assert values(result, "product_category", "kept_orders") == [("A", 20), ("B", 1)]
+    assert passes.call_count == 2
