@@ -21,6 +21,8 @@ class ChunkCache:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the byte positions at which it may be cut into chunks."""
+        # Arrow would keep the last batch's memory, although NumPy can't reuse it.
+        pa.default_memory_pool().release_unused()
         is_edge = np.append(is_cut, True)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)

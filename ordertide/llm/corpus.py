@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.operators.parsing import with_parsed
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def hash_part(parts: int | Column, *columns: str | Column) -> Column:
 def use_small_batches(spark: SparkSession) -> None:
     """Hand Python a few megabytes at a time, unless the session has chosen another limit.
 
-    Working on words takes about twenty times the memory of their text. The setting has to stay in
+    Working on words takes about forty times the memory of their text. The setting has to stay in
     place, because it is read when a result is computed.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -24,7 +24,7 @@ from ordertide.operators.joins import lookup_join, salted_join
 from ordertide.scratch import scratch_table
 
 _BLOCK_WINDOWS = 64
-_BUCKET_TEXT_BYTES = 8 * 2**20
+_BUCKET_TEXT_BYTES = 4 * 2**20
 
 _ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("block", "<i4")])
 _ROUTE = "doc_id long, source_id long, block int"
