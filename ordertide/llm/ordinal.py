@@ -4,6 +4,8 @@ All levels share one score, the sum of the weights of a row's features, and diff
 cuts alone (McCullagh, "Regression Models for Ordinal Data", 1980).
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from ordertide.llm import arrays
@@ -25,21 +27,16 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and cuts of greatest likelihood under an L1 ``penalty``.
 
-    Row ``i`` has ``features[offsets[i]:offsets[i + 1]]``, and every level from 0 on must occur.
+    Row ``i`` has the distinct ``features[offsets[i]:offsets[i + 1]]``. No level may be skipped.
     Coordinate descent starts without weights and admits, a few at a time, the features that best
     explain what is still wrong. Most never get a weight, so a long text gathers no noise.
     """
     fit = _Fit(levels)
-    rows = arrays.rows_of(offsets).astype(np.int32)
-    by_feature = np.split(
-        rows[np.argsort(features, kind="stable")],
-        np.cumsum(np.bincount(features, minlength=n_features))[:-1],
-    )
+    by_feature = _rows_by_feature(features, offsets, n_features)
     weights, cost = np.zeros(n_features), np.inf
     for _ in range(_MAX_STEPS):
-        slopes = fit.derivatives(slice(None))[0][rows]
-        pulls = np.abs(np.bincount(features, slopes, n_features)) * (weights == 0)
-        gains = (pulls - penalty) / np.sqrt(np.bincount(features, slopes**2, n_features) + 1)
+        slopes, _ = fit.derivatives(slice(None))
+        gains = np.array([_gain(slopes[rows], penalty) for rows in by_feature]) * (weights == 0)
         entrants = [feature for feature in np.argsort(-gains)[:_ENTRANTS] if gains[feature] > 0]
         active = [*np.flatnonzero(weights), *entrants]
         for _ in range(_SWEEPS):
@@ -52,6 +49,24 @@ def fit_ordinal(
     return weights, fit.bounds[1:-1]
 
 
+def _rows_by_feature(features: np.ndarray, offsets: np.ndarray, count: int) -> list[np.ndarray]:
+    """A counting sort, row by row, which needs no memory beyond its result."""
+    sizes = np.zeros(count, np.int64)
+    np.add.at(sizes, features, 1)
+    starts = arrays.offsets_of(sizes)
+    rows, free = np.empty(len(features), np.int32), starts.copy()
+    for row, (start, end) in enumerate(pairwise(offsets)):
+        own = features[start:end]
+        rows[free[own]] = row
+        free[own] += 1
+    return [rows[start:end] for start, end in pairwise(starts)]
+
+
+def _gain(slopes: np.ndarray, penalty: float) -> float:
+    """How clearly a feature's rows pull its weight away from zero."""
+    return (abs(slopes.sum()) - penalty) / np.sqrt(slopes @ slopes + 1)
+
+
 class _Fit:
     """The rows' current scores and the cuts, with Newton steps on one number at a time."""
 

@@ -53,10 +53,9 @@ def train_quality_model(
     def known_features(texts: pa.Array) -> pa.Array:
         return text_features(texts, known)
 
-    examples = rated.select("doc_id", "grade", known_features("text").alias("features")).toArrow()
+    examples = rated.select("grade", known_features("text").alias("features")).toArrow()
     release(rated)
 
-    examples = examples.sort_by("doc_id")
     seen, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     places, offsets = arrays.items_of(examples["features"])
     weights, cuts = fit_ordinal(places.to_numpy(), offsets, levels, len(known), penalty)
