@@ -61,7 +61,7 @@ def catch_up(
         lambda: store.quarantine.messages.upsert(unread.rejected),
     )
     saved.append(_commits_at_end(behind, commits, group))
-    return report_coverage(log_start(records), computed, "were rebuilt from what is left of it")
+    return report_coverage(log_start(records), computed, "were rebuilt from what is left")
 
 
 def _backlog(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:

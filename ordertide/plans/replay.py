@@ -11,6 +11,7 @@ from ordertide.operators.orders import tumbling_window
 from ordertide.plans.coverage import Coverage, log_start, report_coverage
 from ordertide.schemas import WINDOW_SECONDS
 from ordertide.scratch import materialize
+from ordertide.session import side_by_side
 from ordertide.sources.log import read_log
 from ordertide.sources.store import MetricsStore
 
@@ -42,5 +43,9 @@ def replay(
     records = read_log(spark, source, topic)
     orders = log_orders(records).where(within("event_time", start, end))
     computed = materialize(compute_metrics(tumbling_window(orders), loaded_at))
-    store.replace_keys(computed, withdraw_invalid=False)
-    return report_coverage(log_start(records), computed, "were replayed from what is left of it")
+    coverage, _ = side_by_side(
+        spark,
+        lambda: report_coverage(log_start(records), computed, "were replayed from what is left"),
+        lambda: store.replace_keys(computed, withdraw_invalid=False),
+    )
+    return coverage

@@ -54,7 +54,7 @@ def release(*results: DataFrame) -> None:
 
 @contextmanager
 def releasing() -> Iterator[Callable[[DataFrame], None]]:
-    """Release, at the end of a block, all results that this thread stored within it.
+    """Release, at the end of a block, all results that were stored within it.
 
     The block gets a function with which to keep one of them.
     """

@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,5 +43,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Waits for all of them, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        runs = [pool.submit(copy_context().run, target) for target in targets]
     return [run.result() for run in runs]
