@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,27 +53,27 @@ def salted_join(
     Only the lookup rows of crowded keys are copied. The salt is a row's input partition, which
     stays the same when a task is retried and separates even exact copies of a row.
     """
-    bucket = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in on)), F.lit(_KEY_BUCKETS))
-    crowded = _crowded_buckets(rows.select(bucket.alias("_bucket")))
+    of_key = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in on)), F.lit(_KEY_BUCKETS))
+    bucket, ways, salt = (f"{name}_{uuid4().hex[:8]}" for name in ("bucket", "ways", "salt"))
+    crowded = _crowded_buckets(rows.select(of_key.alias("bucket"))).toDF(bucket, ways)
 
     def with_ways(side: DataFrame) -> DataFrame:
-        marked = broadcast_join(side.withColumn("_bucket", bucket), crowded, ["_bucket"], "left")
-        return marked.fillna({"_ways": 1}).drop("_bucket")
+        marked = broadcast_join(side.withColumn(bucket, of_key), crowded, [bucket], "left")
+        return marked.fillna({ways: 1}).drop(bucket)
 
-    ways = F.col("_ways")
-    salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % ways)
-    copied = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    never_broadcast = copied.drop("_ways").hint("merge")
-    return salted.drop("_ways").join(never_broadcast, [*on, "_salt"], how).drop("_salt")
+    salted = with_ways(rows).withColumn(salt, F.spark_partition_id() % F.col(ways))
+    copied = with_ways(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(ways) - 1)))
+    never_broadcast = copied.drop(ways).hint("merge")
+    return salted.drop(ways).join(never_broadcast, [*on, salt], how).drop(salt)
 
 
 def _crowded_buckets(buckets: DataFrame) -> DataFrame:
     """The key buckets that hold more than one task's share: at most 65,536 rows of two numbers."""
     tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = buckets.groupBy("_bucket").count()
+    sizes = buckets.groupBy("bucket").count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    ways = sizes.select("_bucket", F.ceil(share * tasks).cast("int").alias("_ways"))
-    return materialize(ways.where(F.col("_ways") > 1))
+    ways = sizes.select("bucket", F.ceil(share * tasks).cast("int").alias("ways"))
+    return materialize(ways.where(F.col("ways") > 1))
 
 
 def _bytes(field: StructField) -> Column:
