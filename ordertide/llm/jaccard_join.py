@@ -315,16 +315,3 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         a, b = roots[a], roots[b]
         a, b = a[a != b], b[a != b]
     return roots
-
-
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct text's component, and its links with documents of other texts."""
-    components = connected_components(links.select("doc_id", "root"))
-    degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    return (
-        sets.select("doc_id", "copies", "n_shingles")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(degrees, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .fillna({"n_links": 0})
-    )

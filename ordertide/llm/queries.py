@@ -41,7 +41,7 @@ URL_RULES = [
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies and its number of links, at a similarity of 0.8."""
+    """Each document's number of shingles and its class of near copies, at a similarity of 0.8."""
     return jaccard_join(_texts(spark, data_dir))
 
 
