@@ -1,8 +1,8 @@
 """One globally ordered index of web captures, by an external merge of sorted runs.
 
 Each task sorts its captures into runs and cuts them at sampled keys. The shuffle brings the slices
-of one key range together, and a loser tree merges them. The cuts take the time into account, so
-the history of a URL with very many captures spreads over several ranges.
+of one key range together, and a loser tree merges them. No two captures have the same sort key, so
+the history of a URL with very many of them spreads over several ranges, even if they are all alike.
 """
 
 from bisect import bisect_right
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ordertide.llm import arrays, urls
 from ordertide.llm.corpus import hash_part, part_count, use_small_batches
+from ordertide.operators.joins import lookup_join
 from ordertide.scratch import release, scratch_table
 
 _SAMPLES_PER_RANGE = 8
@@ -51,7 +52,7 @@ def capture_histories(captures: DataFrame, range_rows: int = 250_000) -> DataFra
     release(keyed)
 
     continues = F.col("row.url_key") == F.col("open_key")
-    return merged.join(F.broadcast(_range_starts(merged)), "range").select(
+    return lookup_join(merged, _range_starts(merged), ["range"]).select(
         "row.*",
         (F.col("rows_before") + F.col("place")).alias("position"),
         (F.when(continues, F.col("open_rows")).otherwise(0) + F.col("number")).alias(
@@ -91,21 +92,22 @@ def merge_order(keys: Sequence, offsets: Sequence[int]) -> list[int]:
 
 
 def _sort_key() -> Column:
-    """Bytes in the order of the index."""
+    """Bytes in the order of the index. A serial number ends them, so they have to be stored."""
 
     def sortable(number: Column) -> Column:
         return F.coalesce(F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0"), F.lit(""))
 
     time = F.coalesce(F.col("captured_at").cast("timestamp_ntz").cast("string"), F.lit(""))
     page = sortable(F.col("page_id").cast("long"))
-    return F.concat_ws("\0", "url_key", time, page).cast("binary")
+    serial = F.hex(F.monotonically_increasing_id())
+    return F.concat_ws("\0", "url_key", time, page, serial).cast("binary")
 
 
 def _sample_cuts(keyed: DataFrame, range_rows: int) -> list[bytes]:
     """The keys at which ranges begin, from a sample of a few keys for each range."""
     total = keyed.count()
     samples = _SAMPLES_PER_RANGE * part_count(keyed.sparkSession, total, range_rows)
-    sample = keyed.select("key").where(hash_part(max(total // samples, 1), "key") == 0).distinct()
+    sample = keyed.select("key").where(hash_part(max(total // samples, 1), "key") == 0)
     return sorted(bytes(row.key) for row in sample.collect())[::_SAMPLES_PER_RANGE]
 
 

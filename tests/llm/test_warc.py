@@ -97,3 +97,15 @@ def test_histories_are_in_global_order_even_for_a_url_with_most_captures(spark,
     found = [row.url_key for row in index]
     assert found == [keys[row.url] for row in index] and index[0].key == "extra"
     assert all(row.capture_number == row.position - found.index(row.url_key) for row in index)
+
+
+def test_captures_that_are_all_alike_are_merged_by_several_tasks(spark, as_if_large, tasks):
+    alike = spark.range(6_000).selectExpr(
+        "CAST(NULL AS long) page_id", "'http://a.example/' url", "timestamp_ntz'2024' captured_at"
+    )
+    with tasks() as metrics:
+        index = capture_histories(alike, range_rows=200)
+
+    assert values(index, "position", "capture_number") == [(n, n) for n in range(6_000)]
+    shuffled = [task.shuffled_bytes for task in metrics]
+    assert max(shuffled) < 0.6 * sum(shuffled)
