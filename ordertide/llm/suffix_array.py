@@ -4,8 +4,13 @@ The input has a row per sequence: ``doc_id``, ``start`` and ``symbols``, an arra
 A suffix is known by its ``doc_id`` and ``position``, which is ``start`` plus its index. That is
 also the order in which one suffix is *earlier* than another.
 
-Ranks rise with the suffixes' order but aren't dense: they are Spark's increasing row ids, with the
-sorted partition's number above 33 bits of row number.
+A suffix collects *names* for its first 1, 2, 4, ... symbols, and lists of names compare as the
+suffixes do. It is settled, and sorted no more, once its last name is unique or covers all of it
+(Dementiev et al., "Better External Memory Suffix Array Construction", 2008). So a long repeat adds
+passes over its own sequences only.
+
+Names and ranks aren't dense: they are Spark's increasing row ids, with the sorted partition's
+number above 33 bits of row number.
 """
 
 from collections.abc import Iterator
@@ -17,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.joins import broadcast_join, fits_broadcast, salted_join
-from ordertide.scratch import release, scratch_table
+from ordertide.operators.joins import lookup_join
+from ordertide.scratch import release, releasing, scratch_table
 
-_END = -1
 _ROW_BITS = 33
 # Stretches of the array that one task scans: 262,144 entries, then 256 partitions, then all.
 _STRETCH_SHIFTS = (18, _ROW_BITS + 8, 63)
@@ -29,48 +33,43 @@ _SCANNED = "rank long, doc_id long, position int, lcp int, match int, is_open bo
 
 class SuffixArray(NamedTuple):
     suffixes: DataFrame
-    """Every suffix's ``doc_id``, ``position``, ``length`` and ``rank``; equal ones share a rank."""
+    """Every suffix's ``doc_id``, ``position``, ``length`` and ``names``."""
     entries: DataFrame
-    """Each ``rank`` with its earliest ``doc_id`` and ``position``, and the ``lcp`` (longest common
-    prefix) with the rank before."""
+    """Each distinct suffix's ``rank``, its earliest ``doc_id`` and ``position``, and the ``lcp``
+    (longest common prefix) with the rank before."""
 
 
 def build_suffix_array(sequences: DataFrame) -> SuffixArray:
-    """Rank all suffixes by their first 1, 2, 4, ... symbols, and then compare neighbours.
-
-    Each pass sorts only the distinct pairs of ranks, so a very common prefix is a single row there.
-    """
+    """Name ever longer prefixes until all suffixes are settled, and then compare neighbours."""
+    length = F.col("size") - F.col("pos")
     suffixes = sequences.select(
         "doc_id", "start", F.size("symbols").alias("size"), F.posexplode("symbols")
     ).select(
         "doc_id",
         "start",
         (F.col("start") + F.col("pos")).alias("position"),
-        (F.col("size") - F.col("pos")).alias("length"),
-        F.col("col").alias("rank"),
+        length.alias("length"),
+        F.array("col").alias("names"),
+        (length > 1).alias("is_tied"),
     )
-    longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
-    # No pass has more names, of three numbers each, than there are suffixes.
-    is_small = fits_broadcast(suffixes.select("doc_id", "position", "rank"))
-    join = broadcast_join if is_small else salted_join
-    in_sequence = Window.partitionBy("doc_id", "start").orderBy("position")
-
-    ranks_by_span, used_up, span = {}, [], 1
-    while span < longest:
-        following = F.lead("rank", span, _END).over(in_sequence)
-        pairs = scratch_table(suffixes.withColumn("following", following), "ranks")
-        release(*used_up)
-        names = pairs.select("rank", "following").distinct().orderBy("rank", "following")
-        names = scratch_table(names.withColumn("name", F.monotonically_increasing_id()), "names")
-        suffixes = join(pairs, names, ["rank", "following"]).select(
-            "doc_id", "start", "position", "length", F.col("name").alias("rank")
-        )
-        ranks_by_span[span], used_up, span = pairs, [names], 2 * span
-
-    suffixes = scratch_table(suffixes.drop("start"), "suffixes")
-    neighbours = scratch_table(_neighbours(suffixes), "neighbours")
-    entries = scratch_table(_common_prefixes(neighbours, ranks_by_span), "entries")
-    release(*used_up, *ranks_by_span.values(), neighbours)
+    passes = [_with_following(suffixes, span=1)]
+    while not passes[-1].where("is_tied").isEmpty():
+        span = 2 ** len(passes)
+        with releasing() as keep:
+            passes.append(_with_following(_name_prefixes(passes[-1], span), span))
+            keep(passes[-1])
+
+    settled = reduce(DataFrame.union, passes).where(~F.col("is_needed"))
+    suffixes = scratch_table(settled.select("doc_id", "position", "length", "names"), "suffixes")
+    release(*passes)
+
+    earliest = F.min(F.struct("doc_id", "position", "length")).alias("earliest")
+    in_order = suffixes.groupBy("names").agg(earliest).orderBy("names")
+    rank = F.monotonically_increasing_id().alias("rank")
+    ranked = scratch_table(in_order.select(rank, "earliest.*", "names"), "ranks")
+    neighbours = scratch_table(_neighbours(ranked), "neighbours")
+    entries = scratch_table(_common_prefixes(neighbours, suffixes, len(passes) - 1), "entries")
+    release(ranked, neighbours)
     return SuffixArray(suffixes, entries)
 
 
@@ -93,42 +92,80 @@ def longest_earlier_matches(array: SuffixArray) -> DataFrame:
     return reduce(DataFrame.union, settled).where(F.col("match") > 0)
 
 
-def _neighbours(suffixes: DataFrame) -> DataFrame:
-    """Each rank's earliest suffix beside that of the rank before, and the shorter one's length."""
-    earliest = F.min(F.struct("doc_id", "position", "length"))
-    entries = suffixes.groupBy("rank").agg(earliest.alias("own"))
+def _with_following(suffixes: DataFrame, span: int) -> DataFrame:
+    """A table in which each tied suffix has the names of what follows its first ``span`` symbols.
+
+    A settled suffix ``is_needed`` for as long as a tied one comes before it in its sequence.
+    """
+    in_sequence = Window.partitionBy("doc_id", "start").orderBy("position")
+    columns = {
+        "following": F.when(F.col("is_tied"), F.lead("names", span).over(in_sequence)),
+        "is_needed": F.bool_or("is_tied").over(in_sequence),
+    }
+    return scratch_table(suffixes.withColumns(columns), "prefixes")
+
+
+def _name_prefixes(suffixes: DataFrame, span: int) -> DataFrame:
+    """The suffixes that are still needed, the tied ones with a name for their first ``span``.
+
+    Only distinct pairs of halves are sorted, so a very common prefix is a single row there.
+    """
+    halves = ["leading", "following"]
+    tied = suffixes.where("is_tied").withColumn("leading", F.element_at("names", -1))
+    prefixes = tied.groupBy(*halves).count().orderBy(*halves)
+    named = lookup_join(tied, prefixes.withColumn("name", F.monotonically_increasing_id()), halves)
+    named = named.withColumns(
+        {
+            "names": F.array_append("names", F.col("name")),
+            "is_tied": (F.col("count") > 1) & (F.col("length") > span),
+        }
+    )
+    return named.select(*suffixes.columns).union(suffixes.where("is_needed AND NOT is_tied"))
+
+
+def _neighbours(ranked: DataFrame) -> DataFrame:
+    """Each rank's suffix beside that of the rank before, and the shorter one's length.
+
+    ``lcp`` starts as the span of the last name that they share, which is its highest bit.
+    """
     partition = F.shiftright("rank", _ROW_BITS).alias("partition")
-    ends = suffixes.groupBy(partition).agg(F.min("rank").alias("rank"), F.max("rank").alias("last"))
+    ends = ranked.groupBy(partition).agg(F.min("rank").alias("rank"), F.max("rank").alias("last"))
     seams = ends.select("rank", F.lag("last").over(Window.orderBy("partition")).alias("across"))
-    before = entries.select(F.col("rank").alias("previous"), F.col("own").alias("other"))
+    other = F.struct("doc_id", "position", "length", "names").alias("other")
+    shared = F.size(F.filter("names", lambda name, level: name == F.get("other.names", level)))
     return (
-        entries.join(F.broadcast(seams), "rank", "left")
+        ranked.join(F.broadcast(seams), "rank", "left")
         .withColumn("previous", F.coalesce("across", F.col("rank") - 1))
-        .join(before, "previous", "left")
+        .join(ranked.select(F.col("rank").alias("previous"), other), "previous", "left")
         .select(
             "rank",
-            "own.doc_id",
-            "own.position",
+            "doc_id",
+            "position",
             F.col("other.doc_id").alias("other_id"),
             F.col("other.position").alias("other_position"),
-            F.least("own.length", F.coalesce("other.length", F.lit(0))).alias("limit"),
+            F.least("length", F.coalesce("other.length", F.lit(0))).alias("limit"),
+            F.pow(2, shared - 1).cast("int").alias("lcp"),
         )
     )
 
 
-def _common_prefixes(neighbours: DataFrame, ranks_by_span: dict[int, DataFrame]) -> DataFrame:
-    """Measure each common prefix bit by bit, from the longest span down, by comparing ranks."""
-    waiting = neighbours.withColumn("lcp", F.lit(0))
+def _common_prefixes(neighbours: DataFrame, suffixes: DataFrame, doublings: int) -> DataFrame:
+    """Find the lower bits of each common prefix, from the highest down, by comparing names.
+
+    Neighbours differ in the name of the last doubling, so their highest bit is below that.
+    """
+    waiting = neighbours
     active = waiting.limit(0)
-    for span, ranks in sorted(ranks_by_span.items(), reverse=True):
-        active = active.unionByName(waiting.where(F.col("limit") >= span))
-        waiting = waiting.where(F.col("limit") < span)
-        whole = ranks.where(F.col("length") >= span).select("doc_id", "position", "rank")
+    for level in reversed(range(doublings - 1)):
+        span = 2**level
+        is_due = (F.col("lcp") > span) & (F.col("lcp") + span <= F.col("limit"))
+        active, waiting = active.unionByName(waiting.where(is_due)), waiting.where(~is_due)
+        names = suffixes.select("doc_id", "position", F.get("names", level).alias("name")).dropna()
         for doc, position in (("doc_id", "position"), ("other_id", "other_position")):
             active = active.withColumn("at", F.col(position) + F.col("lcp"))
-            active = active.join(whole.toDF(doc, "at", f"{doc}_rank"), [doc, "at"], "left")
+            active = active.join(names.toDF(doc, "at", f"{doc}_name"), [doc, "at"], "left")
         longer = F.col("lcp") + span
-        goes_on = (F.col("doc_id_rank") == F.col("other_id_rank")) & (longer <= F.col("limit"))
+        goes_on = (F.col("doc_id_name") == F.col("other_id_name")) & (longer <= F.col("limit"))
         active = active.withColumn("lcp", F.when(goes_on, longer).otherwise(F.col("lcp")))
         active = active.select(*waiting.columns)
     return active.unionByName(waiting).select("rank", "doc_id", "position", "lcp")

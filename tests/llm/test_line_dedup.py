@@ -4,6 +4,7 @@ from itertools import pairwise
 from os.path import commonprefix
 from random import Random
 
+from ordertide.llm import suffix_array
 from ordertide.llm.line_dedup import remove_repeated_lines
 from ordertide.llm.queries import repeated_lines
 from ordertide.llm.suffix_array import build_suffix_array, longest_earlier_matches
@@ -11,14 +12,7 @@ from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, untidy
 
 
-def test_order_common_prefixes_and_earlier_matches(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("ordertide.llm.suffix_array._STRETCH_SHIFTS", (3, 34, 63))
-    random = Random(6)
-    rows = [
-        (doc_id, start, random.choices(range(3), k=random.randint(1, 7)))
-        for doc_id in range(20)
-        for start in (0, 7)
-    ]
+def check_array(spark, rows: list[tuple]) -> None:
     suffixes = {(d, start + n): tuple(s[n:]) for d, start, s in rows for n in range(len(s))}
     schema = "doc_id long, start int, symbols array<long>"
 
@@ -35,6 +29,34 @@ def test_order_common_prefixes_and_earlier_matches(spark, as_if_large, monkeypat
     assert found == sorted((*place, match) for place, match in matches.items() if match)
 
 
+def test_order_common_prefixes_and_earlier_matches(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("ordertide.llm.suffix_array._STRETCH_SHIFTS", (3, 34, 63))
+    random = Random(6)
+    rows = [
+        (doc_id, start, random.choices(range(3), k=random.randint(1, 7)))
+        for doc_id in range(20)
+        for start in (0, 7)
+    ]
+    check_array(spark, rows)
+
+
+def test_only_long_repeats_take_part_in_late_passes(spark, monkeypatch):
+    sizes, with_following = [], suffix_array._with_following
+
+    def counted(suffixes, span):
+        table = with_following(suffixes, span)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(suffix_array, "_with_following", counted)
+    repeats = [[0] * 20, [1, 2] * 8, [1, 2] * 8 + [3], [4, *[1, 2] * 7, 0]]
+    without_repeats = list(range(10, 400))
+
+    check_array(spark, [(n, 0, symbols) for n, symbols in enumerate([*repeats, without_repeats])])
+
+    assert len(sizes) == 6 and max(sizes[2:]) <= sum(map(len, repeats))
+
+
 def test_odd_rows_and_short_lines(spark):
     random = Random(7)
     notice, long = prose(random, 10), prose(random, 100_000)
