@@ -85,7 +85,7 @@ class OneBitIndex:
         The score is the exact inner product in double precision, and ties go to the smaller id. A
         query never finds its own id, and gets all other vectors if there are fewer than ``k``. The
         error bound is ``deviations`` standard deviations wide: a neighbour is missed only if its
-        estimate is too low by more than that.
+        estimate is too low by more than that. No queries or no vectors give no rows.
         """
         queries = scratch_table(_one_per_id(_usable(queries)), "queries")
         block_rows = max(_BLOCK_NUMBERS // self.quantizer.rotation.shape[1], k)
@@ -99,7 +99,8 @@ class OneBitIndex:
             return rows.groupBy("query_block", "code_block")
 
         asked = tiled(queries, "query_block", query_blocks, "code_block", code_blocks)
-        known = tiled(self.codes, "code_block", code_blocks, "query_block", query_blocks)
+        contenders = _first_copies(self.codes, k + 1)
+        known = tiled(contenders, "code_block", code_blocks, "query_block", query_blocks)
         search = partial(_search_tile, self.quantizer, k, deviations)
         found = asked.cogroup(known).applyInArrow(search, _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -120,6 +121,15 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _first_copies(codes: DataFrame, count: int) -> DataFrame:
+    """The ``count`` least ids of each distinct vector, which win every tie with its other copies.
+
+    Spark applies such a limit in each task before the shuffle, so a crowd of copies never meets.
+    """
+    turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return codes.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn")
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of doubles. What lies beyond the index's dimensions would only meet zeros."""
     values, offsets = arrays.items_of(embeddings)

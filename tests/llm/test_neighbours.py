@@ -52,6 +52,21 @@ def test_clusters_uneven_lengths_and_a_crowd_of_copies(spark, as_if_large):
     assert recall(found, dict(enumerate(points)), range(0, 3_000, 50), 10) > 0.98
 
 
+def test_a_crowd_of_copies_is_not_shuffled(spark, as_if_large, tasks):
+    embedding = "array(IF(id = 7, 2D, 1D), 1D) AS embedding"
+    vectors = spark.range(30_000).selectExpr("id AS vec_id", embedding)
+    found = OneBitIndex.build(vectors).search(vectors.where("vec_id IN (1, 29999)"), k=3)
+
+    with tasks() as metrics:
+        rows = sorted(found.collect())
+
+    assert [(row.query_id, row.vec_id) for row in rows] == [
+        *((1, id_) for id_ in (7, 0, 2)),
+        *((29_999, id_) for id_ in (7, 0, 1)),
+    ]
+    assert sum(task.shuffled_rows for task in metrics) < 200
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (4, [-1e150, 0.0])]
