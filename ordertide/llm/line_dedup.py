@@ -6,6 +6,7 @@ LCP intervals then give every maximal run that also occurs earlier in the corpus
 """
 
 from itertools import accumulate
+from string import whitespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,12 +21,13 @@ _CUT = "text string, n_lines long, n_removed_lines long, runs array<struct<start
 _RUNS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Delete every run of lines that also starts earlier, in a lower ``doc_id`` or the same text.
 
-    A run counts if it has ``min_lines`` lines and ``min_chars`` characters without the line breaks.
-    So a short line such as ``}`` or "Yes." goes only as part of a longer repeat, and the first
-    occurrence of every line stays. Lines end at ``\\n`` and compare exactly, by 128-bit hashes.
+    By default only the first occurrence of a non-blank line stays, however short it is. Blank lines
+    (nothing but ASCII white space) separate paragraphs, so they go only in a run that has text too.
+    A caller can spare runs of under ``min_lines`` lines or ``min_chars`` characters without the
+    line breaks. Lines end at ``\\n`` and compare exactly, by 128-bit hashes.
 
     Returns the documents with ``text`` cut, and with ``n_lines`` (before), ``n_removed_lines`` and
     the maximal ``runs`` (first line from 0, and length), which replace columns of those names. A
@@ -92,9 +94,12 @@ def _delete(
         return text, text.count("\n") + 1 if text else 0, 0, []
     lines = text.split("\n")
     chars_before = [0, *accumulate(map(len, lines))]
+    non_blank_before = [0, *accumulate(bool(line.strip(whitespace)) for line in lines)]
     kept, deleted, resume = [], [], 0
     for run in runs:
         start, end = run["start"], run["start"] + run["length"]
+        if non_blank_before[end] == non_blank_before[start]:
+            continue
         if end - start >= min_lines and chars_before[end] - chars_before[start] >= min_chars:
             kept += lines[resume:start]
             deleted.append(run)

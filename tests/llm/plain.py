@@ -48,8 +48,8 @@ def kept_words(texts: dict, width: int = 13) -> dict:
     return kept
 
 
-def kept_lines(texts: dict, min_lines: int = 1, min_chars: int = 40) -> dict:
-    """The texts without every run of lines that is long enough and also starts earlier."""
+def kept_lines(texts: dict, min_lines: int = 1, min_chars: int = 0) -> dict:
+    """The texts without every non-blank run of lines that is long enough and starts earlier too."""
     places, kept = {}, {}
     for doc_id, text in sorted(texts.items()):
         lines, deleted = text.split("\n") if text else [], set()
@@ -57,7 +57,7 @@ def kept_lines(texts: dict, min_lines: int = 1, min_chars: int = 40) -> dict:
             earlier = places.setdefault(line, [])
             runs = (commonprefix([lines[start:], other]) for other in earlier)
             run = max(runs, key=len, default=[])
-            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            if any(map(words, run)) and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 deleted.update(range(start, start + len(run)))
             earlier.append(lines[start:])
         rest = (line for place, line in enumerate(lines) if place not in deleted)

@@ -4,6 +4,7 @@ from itertools import pairwise
 from os.path import commonprefix
 from random import Random
 
+from corpus_pipeline import drop_repeated_lines
 from ordertide.llm import suffix_array
 from ordertide.llm.line_dedup import remove_repeated_lines
 from ordertide.llm.queries import repeated_lines
@@ -73,7 +74,7 @@ def test_odd_rows_and_short_lines(spark):
     rows = {row.doc_id: row for row in result.collect()}
     assert {doc_id: row.text for doc_id, row in rows.items()} == plain.kept_lines(texts)
     assert [(rows[d].text, rows[d].n_lines, rows[d].runs) for d in range(-103, -99)] == [
-        ("mine\nown\nYes.\n", 5, [(1, 1)]),
+        ("mine\nown\n", 5, [(1, 1), (3, 1)]),
         ("end", 5, [(0, 4)]),
         (notice.upper(), 4, [(1, 3)]),
         ("", 1, [(0, 1)]),
@@ -81,6 +82,19 @@ def test_odd_rows_and_short_lines(spark):
     assert rows[-101].n_removed_lines == 3 and rows[-101].start == "extra"
 
 
+def test_a_short_line_stays_once_however_many_documents_share_it(spark, tmp_path):
+    # The texts are made up for the test.
+    texts = {n: f"top {n}\nAll rights reserved.\nend {n}" for n in range(300)}
+    expected = {n: f"top {n}\nend {n}" for n in texts} | {0: texts[0]}
+    texts |= {300: "a\n}\nb\n\nc\n \t\nd", 301: "e\n}\nf\n\ng\n \t\nh", 302: " \t"}
+    expected |= {300: texts[300], 301: "e\nf\n\ng\n \t\nh", 302: " \t"}
+    docs = documents(spark, texts).selectExpr("*", "'en' lang", "'web' source", "len(text) n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    for cut in (repeated_lines(spark, tmp_path), drop_repeated_lines(spark, docs, tmp_path)):
+        assert dict(cut.select("doc_id", "text").collect()) == expected
+
+
 def test_runs_of_a_least_number_of_lines(spark):
     random = Random(8)
     lines = ["", "a", "bb", "cccc"]
