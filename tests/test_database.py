@@ -112,6 +112,35 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(table, rows):
     assert values(table.read(), "window_start") == [at(0), at(30)]
 
 
+def test_a_whole_write_that_is_staged_again_is_stored_and_found_once(table, rows):
+    stored, send = rows(*(metric(30 * n) for n in range(9))), DatabaseTable._send
+
+    def send_twice(self, some, name):
+        send(self, some, name)
+        send(self, some, name)
+
+    with patch.object(DatabaseTable, "_send", send_twice):
+        table.upsert(stored)
+        assert values(table.read_around(stored)) == values(stored)
+    assert values(table.read()) == values(stored)
+
+
+def test_staging_needs_no_lock_on_a_counter_that_its_writers_share(spark, table):
+    stored, send = many_metrics(spark, windows=30, categories=10), DatabaseTable._send
+
+    def send_while_counters_are_locked(self, some, name):
+        with self.database._connection(spark) as other:
+            locking_read = "SELECT * FROM sys.syssequences WITH RS"
+            counters = other.createStatement().executeQuery(locking_read)
+            while counters.next():
+                pass
+            send(self, some, name)
+
+    with patch.object(DatabaseTable, "_send", send_while_counters_are_locked):
+        table.upsert(stored)
+    assert values(table.read()) == values(stored)
+
+
 def test_a_change_that_the_database_refuses_leaves_the_table_as_it_was(table, rows):
     table.append(rows(metric(0)))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
