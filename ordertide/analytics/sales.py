@@ -10,22 +10,37 @@ from ordertide.operators.metrics import average_order_value, sales, summed_sales
 from ordertide.operators.ranking import top_earners
 from ordertide.schemas import AMOUNT, KEY, PRODUCTS, REVENUE
 
+_DIMENSIONS = ("order_date", "product_category", "continent")
+_ORDERS_PER_TASK = 250_000
+
 
 def subtotals(orders: DataFrame) -> DataFrame:
     """The four sales metrics for every subset of day, category and continent; null means "all".
 
-    Orders are summed by product first, so the cube multiplies those sums instead of the orders.
+    Orders are summed by product first, which shrinks a crowded product. The sums are dealt by
+    product to a number of tasks that follows the number of orders. Each task works out all subsets
+    for its own products, so their counts simply add up and the eightfold rows are never shuffled.
     """
+    least_tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, orders.count() // _ORDERS_PER_TASK + 1)
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(_DIMENSIONS) - 1))
+    in_subset = {
+        name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(_DIMENSIONS)
+    }
     return (
         orders.withColumn("order_date", day_of("event_time"))
-        .groupBy("order_date", "product_category", "continent", "product")
+        .groupBy(*_DIMENSIONS, "product")
         .agg(*sales())
-        .cube("order_date", "product_category", "continent")
-        .agg(*summed_sales(), F.count_distinct("product").alias("product_count"))
+        .repartition(tasks, "product")
+        .withColumn("subset", F.explode(subsets))
+        .withColumns(in_subset)
+        .groupBy("subset", *_DIMENSIONS, "product")
+        .agg(*summed_sales())
+        .groupBy("subset", *_DIMENSIONS)
+        .agg(*summed_sales(), F.count("product").alias("product_count"))
         .select(
-            "order_date",
-            "product_category",
-            "continent",
+            *_DIMENSIONS,
             "revenue",
             "order_volume",
             average_order_value().cast(AMOUNT).alias("avg_order_value"),

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordertide.analytics.sales import subtotals
 from ordertide.analytics.trends import revenue_trend, smoothed_revenue
-from ordertide.functions.clock import DAY, HOUR
+from ordertide.functions.clock import DAY, HOUR, time_literal
 from ordertide.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from ordertide.operators.messages import log_orders
 from ordertide.operators.quantiles import exact_percentiles
 from ordertide.operators.running import neighbours, running_min, running_sum, with_running
 from ordertide.queries.catalog import all_queries
-from ordertide.schemas import LONG, METRICS, columns
+from ordertide.schemas import AMOUNT, LONG, METRICS, columns
 from ordertide.sources.dataset import Dataset
 from tests.builders import at, frame, metric, values
 from tests.compare import assert_same_table
@@ -91,6 +92,31 @@ def test_results_do_not_depend_on_lookups_being_small(spark, awkward, without_br
     assert_same_table(result(), with_broadcasts)
 
 
+@pytest.fixture
+def one_order_per_product(spark):
+    return spark.range(20_000).select(
+        time_literal(at(0)).alias("event_time"),
+        F.lit("A").alias("product_category"),
+        F.lit("Asia").alias("continent"),
+        F.col("id").cast("string").alias("product"),
+        F.lit(1).cast(AMOUNT).alias("amount"),
+    )
+
+
+def test_subtotals_do_not_shuffle_a_product_once_per_subset(one_order_per_product, tasks):
+    with tasks() as ran:
+        totals = values(subtotals(one_order_per_product), "revenue", "product_count")
+    assert totals == [(20_000, 20_000)] * 8
+    assert sum(task.shuffled_rows for task in ran) < 3 * 20_000
+
+
+def test_subtotals_of_more_orders_take_more_tasks(one_order_per_product, plan, monkeypatch):
+    monkeypatch.setattr("ordertide.analytics.sales._ORDERS_PER_TASK", 900)
+    for orders, expected in ((10_000, 12), (20_000, 23)):
+        text = plan(subtotals(one_order_per_product.limit(orders)))
+        assert f", {expected}), REPARTITION_BY_NUM" in text
+
+
 @pytest.fixture
 def series(spark):
     random = Random(2)
